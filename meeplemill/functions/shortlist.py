@@ -1,0 +1,52 @@
+"""Approximate content scoring, which looks only at games that carry a caller's strongest tags."""
+
+import numpy as np
+
+from meeplemill.functions.batches import offsets_of
+from meeplemill.functions.scoring import GameBlock
+
+PROBED_TAGS = 8
+RESCORED_PER_RESULT = 10
+LEAST_RESCORED = 100
+
+
+class ShortlistBlock(GameBlock):
+    """A block whose work per caller follows a few tags' game lists instead of the catalog's size.
+
+    The games that score highest on the probed tags alone get their true score. A caller for whom
+    those tags find too few open games is scored against the whole block.
+    """
+
+    def index_vectors(self, sizes: np.ndarray, positions: np.ndarray, weights: np.ndarray) -> None:
+        """Keep the vectors by game as well, for scoring a shortlist."""
+        super().index_vectors(sizes, positions, weights)
+        self.starts, self.sizes = offsets_of(sizes), sizes
+        self.positions, self.weights = positions, weights
+
+    def candidates(self, caller: dict) -> tuple[np.ndarray, np.ndarray]:
+        """The caller's shortlist, with true cosines."""
+        wanted = max(RESCORED_PER_RESULT * caller["top_k"], LEAST_RESCORED)
+        by_weight = sorted(zip(-caller["weights"], caller["positions"].tolist()))
+        probes = [(-weight, *self.postings[at]) for weight, at in by_weight if at in self.postings]
+        if not probes:
+            return super().candidates(caller)
+        tagged = np.concatenate([games for _, games, _ in probes[:PROBED_TAGS]])
+        shares = np.concatenate([weight * values for weight, _, values in probes[:PROBED_TAGS]])
+        passes = self.in_session(caller, tagged)
+        games, owners = np.unique(tagged[passes], return_inverse=True)
+        excluded = self.places_of(caller["excluded"])
+        if len(games) < wanted + len(excluded):
+            return super().candidates(caller)
+        partial = np.bincount(owners, shares[passes])
+        kept = wanted + len(excluded)
+        shortlist = np.setdiff1d(games[np.argpartition(partial, -kept)[-kept:]], excluded)
+        return shortlist, self._cosines(caller, shortlist)
+
+    def _cosines(self, caller: dict, games: np.ndarray) -> np.ndarray:
+        sizes = self.sizes[games]
+        offsets = offsets_of(sizes)
+        entries = np.arange(offsets[-1]) + np.repeat(self.starts[games] - offsets[:-1], sizes)
+        positions = self.positions[entries]
+        profile = np.bincount(caller["positions"], caller["weights"], positions.max() + 1)
+        products = profile[positions] * self.weights[entries]
+        return np.minimum(np.add.reduceat(products, offsets[:-1]), 1)
