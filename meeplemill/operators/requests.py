@@ -27,7 +27,7 @@ def check_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     ``errors`` names the failing fields. Only a request without any has its likes looked up in
     the catalog. One aggregation both gathers the unknown ids and merges repeated deliveries.
     """
-    fields = ["request_id", "liked_game_ids", *REQUEST_DEFAULTS]
+    fields = ["request_id", "requested_at", "liked_game_ids", *REQUEST_DEFAULTS]
     filled = requests.select(fields).fillna(REQUEST_DEFAULTS).withColumn("errors", _field_errors())
     to_look_up = F.when(F.size("errors") == 0, F.col("liked_game_ids"))
     likes = filled.withColumn("game_id", F.explode_outer(to_look_up))
@@ -57,6 +57,18 @@ def is_cold_start() -> Column:
     return F.size("liked_game_ids") < COLD_START_LIKES
 
 
+def daily_outcomes(checked: DataFrame) -> DataFrame:
+    """For each UTC day, its checked requests and how many took each of the four paths."""
+    valid, unknown = F.col("valid"), F.array_contains("errors", UNKNOWN_GAMES)
+    return checked.groupBy(F.col("requested_at").cast("date").alias("request_day")).agg(
+        F.count("*").alias("requests"),
+        F.count_if(~valid & ~unknown).alias("bad_fields"),
+        F.count_if(unknown).alias("unknown_games"),
+        F.count_if(valid & is_cold_start()).alias("cold_start"),
+        F.count_if(valid & ~is_cold_start()).alias("hybrid"),
+    )
+
+
 def liked_games(requests: DataFrame) -> DataFrame:
     """(request_id, game_id) for each distinct like."""
     return requests.select(

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meeplemill.operators import fingerprints
+from meeplemill.operators.als import AlsSettings, usable_factors
 from meeplemill.operators.catalog import (
     SERVING_COLUMNS,
     clean_games,
@@ -11,9 +13,13 @@ from meeplemill.operators.catalog import (
 )
 from meeplemill.operators.features import FeatureSpace, with_vectors
 from meeplemill.operators.ratings import clean_ratings
+from meeplemill.operators.registry import resolve_registry
 from meeplemill.sources.tables import read_table
 from meeplemill.workspace import materialize
 
+# The factors in the ``embeddings`` table come from an earlier model of this size.
+SAVED_SETTINGS = AlsSettings(factors=64)
+
 
 def load_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean catalog rows, in which an id may repeat."""
@@ -52,3 +58,27 @@ def encode_catalog(catalog: DataFrame) -> tuple[DataFrame, FeatureSpace]:
 def load_encoded_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean catalog with content vectors."""
     return encode_catalog(load_catalog(spark, data_dir))[0]
+
+
+def load_saved_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable (game_id, factor) rows of the ``embeddings`` table."""
+    saved = read_table(spark, data_dir, "embeddings").toDF("game_id", "factor")
+    return usable_factors(saved, load_game_ids(spark, data_dir), SAVED_SETTINGS.factors)
+
+
+def load_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The (slug, filename) of every registered rulebook."""
+    registry = resolve_registry(read_table(spark, data_dir, "rulebook_registry"))
+    return materialize(registry.select("slug", "filename"))
+
+
+def load_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprinted rulebook folder before any logged change."""
+    return fingerprints.fingerprinted(read_table(spark, data_dir, "rulebook_files"))
+
+
+def load_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprinted rulebook folder after all logged changes."""
+    return fingerprints.after_changes(
+        read_table(spark, data_dir, "rulebook_files"), read_table(spark, data_dir, "rulebook_changes")
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meeplemill.functions.shortlist import ShortlistBlock
 from meeplemill.operators import features
-from meeplemill.operators.als import AlsSettings, GameFactors, usable_factors
+from meeplemill.operators.als import GameFactors
 from meeplemill.operators.catalog import SERVING_COLUMNS
 from meeplemill.operators.liked_lists import as_requests, parse_liked_lists
 from meeplemill.operators.ranking import GameRanker
@@ -20,16 +20,19 @@ from meeplemill.operators.requests import (
     rejected,
     session_counts,
 )
-from meeplemill.plans.inputs import encode_catalog, load_catalog, load_encoded_games, load_game_ids
+from meeplemill.plans.inputs import (
+    SAVED_SETTINGS,
+    encode_catalog,
+    load_catalog,
+    load_encoded_games,
+    load_saved_factors,
+)
 from meeplemill.session import run_together
 from meeplemill.sources import artifacts
 from meeplemill.sources.exports import export, read_export, write_export
 from meeplemill.sources.tables import read_table, report_table
 from meeplemill.workspace import materialize, output_folder
 
-# The factors in the ``embeddings`` table come from an earlier model of this size.
-SAVED_SETTINGS = AlsSettings(factors=64)
-
 
 def recommend(
     spark: SparkSession, requests: DataFrame, model_dir: str, output_dir: str
@@ -48,15 +51,9 @@ def recommend(
     return answers
 
 
-def load_saved_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable (game_id, factor) rows of the ``embeddings`` table."""
-    saved = read_table(spark, data_dir, "embeddings").toDF("game_id", "factor")
-    return usable_factors(saved, load_game_ids(spark, data_dir), SAVED_SETTINGS.factors)
-
-
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with its defaults applied, whether it is valid, and if not, why."""
-    return _checked(spark, data_dir).drop("liked_game_ids", "invalid_game_ids")
+    return _checked(spark, data_dir).drop("requested_at", "liked_game_ids", "invalid_game_ids")
 
 
 def invalid_game_ids(spark: SparkSession, data_dir: str) -> DataFrame:

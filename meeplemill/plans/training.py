@@ -17,11 +17,13 @@ from meeplemill.operators.recommend import DEFAULT_WEIGHTS, HybridWeights, Recom
 from meeplemill.operators.requests import COLD_START_LIKES
 from meeplemill.plans import preparation, serving
 from meeplemill.plans.inputs import (
+    SAVED_SETTINGS,
     encode_catalog,
     load_catalog,
     load_encoded_games,
     load_games,
     load_ratings,
+    load_saved_factors,
 )
 from meeplemill.session import run_together
 from meeplemill.sources import artifacts, files
@@ -178,8 +180,8 @@ def als_loss_curve(spark: SparkSession, data_dir: str, output_dir: str | None =
 def als_warm_start(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Retrain from the saved game factors, store the new ones apart, and return the losses."""
     trainer = AlsTrainer(_train_side(spark, data_dir))
-    saved = serving.load_saved_factors(spark, data_dir)
-    iterations = list(trainer.iterate(serving.SAVED_SETTINGS, saved))
+    saved = load_saved_factors(spark, data_dir)
+    iterations = list(trainer.iterate(SAVED_SETTINGS, saved))
     final = iterations[-1].after.table
     write_export(final, output_folder(spark, output_dir), artifacts.ITEM_FACTORS)
     rows = [(iteration.number, iteration.loss) for iteration in iterations]

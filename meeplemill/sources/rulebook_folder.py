@@ -1,0 +1,25 @@
+"""A folder of rulebook files as the ``rulebook_files`` table."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from meeplemill.sources.tables import report_table
+
+
+def read_rulebook_folder(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """(filename, modified_at, content) of the files whose names match the pattern.
+
+    Spark lists empty files but does not scan them. They are added back from its listing, with no
+    bytes and no time, so that an emptied rulebook is not taken for a deleted one.
+    """
+    scanned = spark.read.load(path, "binaryFile", pathGlobFilter=pattern)
+    with_bytes = scanned.selectExpr(
+        "substring_index(path, '/', -1) AS filename",
+        "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
+        " AS modified_at",
+        "content",
+    )
+    listed = report_table(spark, zip(scanned.inputFiles()), "uri string")
+    name = F.url_decode(F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B")))
+    empty = listed.select(name.alias("filename")).join(with_bytes, "filename", "left_anti")
+    return with_bytes.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
