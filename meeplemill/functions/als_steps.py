@@ -41,7 +41,7 @@ def pack_ratings(ratings: pa.Table) -> pa.Table:
     )
 
 
-def solve_users(block: pa.Table, gram: np.ndarray, ridge: float, game_blocks: int) -> pa.Table:
+def solve_users(block: pa.Table, gram: np.ndarray, ridge: float, receivers: int) -> pa.Table:
     """Solve a block's users from the game factors, and address its equations to the game blocks."""
     block = block.sort_by([("game_block", "ascending"), ("game_id", "ascending")])
     raters, users = list_parts(block["users"])
@@ -61,7 +61,7 @@ def solve_users(block: pa.Table, gram: np.ndarray, ridge: float, game_blocks: in
     # The loss if all game factors were zero; each game block subtracts what its games gain.
     loss = np.sum(1 + strengths[is_positive]) + user_ridge @ np.sum(tastes**2, axis=1)
     user_gram = tastes.T @ tastes
-    cuts = np.searchsorted(block["game_block"], np.arange(game_blocks + 1))
+    cuts = np.searchsorted(block["game_block"], np.arange(receivers + 1))
     row_cuts = offsets_of(sizes)[cuts]
     return pa.concat_tables(
         _message(
@@ -69,14 +69,15 @@ def solve_users(block: pa.Table, gram: np.ndarray, ridge: float, game_blocks: in
             [values[cuts[to] : cuts[to + 1]] for values in per_game],
             rows[row_cuts[to] : row_cuts[to + 1]],
             user_gram,
-            loss / game_blocks,
+            loss / receivers,
         )
-        for to in range(game_blocks)
+        for to in range(receivers)
     )
 
 
 def merge_equations(messages: pa.Table, width: int) -> pa.Table:
     """Reduce several senders' messages to one game block to a single, equivalent one."""
+    messages = _in_sender_order(messages)
     (game_ids, sizes, positives), rows = _by_game(messages, width)
     rows, sizes = least_squares.compress(rows, sizes)
     address = messages["game_block"][0].as_py(), messages["sender"][0].as_py()
@@ -86,7 +87,7 @@ def merge_equations(messages: pa.Table, width: int) -> pa.Table:
 
 def solve_games(messages: pa.Table, width: int, ridge: float) -> pa.Table:
     """Solve one block's games from the messages of all user blocks."""
-    messages = messages.sort_by("sender")
+    messages = _in_sender_order(messages)
     (game_ids, sizes, positives), rows = _by_game(messages, width)
     exact, gain = least_squares.solve(rows, sizes, ridge * positives, total_gram(messages, width))
     factors = exact.astype(np.float32)
@@ -135,11 +136,17 @@ def _message(
     )
 
 
+def _in_sender_order(messages: pa.Table) -> pa.Table:
+    """A shuffle delivers in any order; a fixed one makes a retried task round exactly as before."""
+    return pa.concat_tables(messages.slice(row, 1) for row in np.argsort(messages["sender"]))
+
+
 def _by_game(messages: pa.Table, width: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct games with their sizes and positives, and their equations in that order."""
     game_ids, owners = np.unique(list_parts(messages["game_ids"])[1], return_inverse=True)
     sizes, positives = (list_parts(messages[name])[1] for name in ("sizes", "positives"))
-    rows = np.frombuffer(b"".join(messages["equations"].to_pylist()), np.float32)
+    sent = (message.as_buffer() for message in messages["equations"])
+    rows = np.concatenate([np.frombuffer(buffer, np.float32) for buffer in sent])
     in_order = rows.reshape(-1, width + 1)[np.argsort(np.repeat(owners, sizes), kind="stable")]
     totals = (np.bincount(owners, values).astype(np.int64) for values in (sizes, positives))
     return [game_ids, *totals], in_order

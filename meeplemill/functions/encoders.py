@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meeplemill.functions.batches import list_parts, to_vectors
+from meeplemill.functions.batches import list_parts, to_vectors, unit_rows
 from meeplemill.functions.vectors import VECTOR_TYPE
 
 SLOTS = 384
@@ -46,12 +46,6 @@ class Encoder:
         return embed(column)
 
 
-def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """Each row at length 1, in double precision. A row of zeros stays."""
-    lengths = np.linalg.norm(matrix.astype(np.float64), axis=1, keepdims=True)
-    return matrix / np.where(lengths > 0, lengths, 1)
-
-
 def count_hashed_terms(texts: pa.Array) -> np.ndarray:
     """How often each text's terms fall into each slot, which is their ``portable_hash`` mod 384.
 

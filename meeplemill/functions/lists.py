@@ -16,7 +16,9 @@ def split_list(column: str) -> Column:
     It never fails and never gives null, but it also splits a name that holds a comma.
     """
     text = F.trim(column)
-    entries = F.split(F.regexp_replace(text, r"\A\[|\]\z|'", ""), r",\s*")
+    opens, closes = text.startswith("[").cast("int"), text.endswith("]").cast("int")
+    inside = F.substr(text, opens + 1, F.length(text) - opens - closes)
+    entries = F.split(F.replace(inside, F.lit("'")), r",\s*")
     return F.when(~text.isin("", "[]"), entries).otherwise(F.array())
 
 

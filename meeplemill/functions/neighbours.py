@@ -1,25 +1,53 @@
 """Finding the nearest chunks for the questions of one tile, inside a task."""
 
+import math
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 
-from meeplemill.functions.batches import offsets_of, vector_parts
+from meeplemill.functions.batches import offsets_of, unit_rows, vector_parts
 from meeplemill.functions.scoring import rounded
 
 # (questions, chunks, count) -> for each question, the rows of `count` chunks and their cosines.
 Search = Callable[[np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarray]]
 
+LEAST_CLUSTERED_CHUNKS = 64
+CLUSTERING_PASSES = 4
+
 
 def exact_search(
     questions: np.ndarray, chunks: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Compare every question with every chunk. Best first; ties go to the earlier chunk."""
-    cosines = questions @ chunks.T
-    order = np.arange(len(chunks)) - rounded(cosines).astype(np.int64) * len(chunks)
-    best = np.sort(np.partition(order, count - 1)[:, :count]) % len(chunks)
-    return best, np.take_along_axis(cosines, best, axis=1)
+    return _best(questions @ chunks.T, count)
+
+
+def clustered_search(
+    questions: np.ndarray, chunks: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """An inverted-file search: cluster the chunks, and search each question's nearest clusters.
+
+    The share of the chunks that a question meets falls from about a half to a quarter as they grow
+    in number. Where clustering would cost more than it saves, the search is exact.
+    """
+    cells = int(2 * len(chunks) ** 0.5)
+    if len(chunks) < LEAST_CLUSTERED_CHUNKS or len(questions) < 2 * CLUSTERING_PASSES * cells:
+        return exact_search(questions, chunks, count)
+
+    centres = chunks[np.linspace(0, len(chunks) - 1, cells).astype(int)]
+    for _ in range(CLUSTERING_PASSES):
+        nearest = (chunks @ centres.T).argmax(axis=1)
+        members = np.unique(nearest)[:, None] == nearest
+        centres = unit_rows(members @ chunks)
+
+    # No cluster is empty, so probing at least `count` of them always finds enough chunks.
+    probes = max(count, math.ceil(2.5 * cells**0.5))
+    is_probed = np.argsort(np.argsort(-questions @ centres.T)) < probes
+    cosines = np.full((len(questions), len(chunks)), -2.0)
+    for asking, held in zip(is_probed.T, members):
+        cosines[np.ix_(asking, held)] = questions[asking] @ chunks[held].T
+    return _best(cosines, count)
 
 
 def search_tiles(
@@ -44,3 +72,10 @@ def search_tiles(
         kept = np.arange(best.shape[1]) < limits[:, None]
         results.append((start + chunks + np.nonzero(kept)[0], start + best[kept], cosines[kept]))
     return tuple(map(np.concatenate, zip(*results)))
+
+
+def _best(cosines: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    chunks = cosines.shape[1]
+    order = np.arange(chunks) - rounded(cosines).astype(np.int64) * chunks
+    best = np.sort(np.partition(order, count - 1)[:, :count]) % chunks
+    return best, np.take_along_axis(cosines, best, axis=1)

@@ -22,6 +22,11 @@ def parse_double(column: str) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(number) < math.inf), number)
 
 
+def evaluated_once(*columns: Column) -> Column:
+    """Select named columns so that Spark does not repeat their work in each later filter."""
+    return F.inline_outer(F.array(F.struct(*columns)))
+
+
 def clamp(value: Column, low: int, high: int) -> Column:
     """Bound a value to low..high. Null becomes low."""
     return F.when(value > high, high).when(value > low, value).otherwise(low)

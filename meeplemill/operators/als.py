@@ -11,8 +11,9 @@ bounded number of equations, and only those are shuffled to solve the games.
 
 import math
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meeplemill.functions import als_steps
-from meeplemill.functions.als_steps import EQUATIONS_SCHEMA, SOLVED_SCHEMA
+from meeplemill.functions.als_steps import EQUATIONS_SCHEMA, PACKED_SCHEMA, SOLVED_SCHEMA
 from meeplemill.functions.batches import to_matrix, whole_groups
 from meeplemill.functions.hashing import DEFAULT_SEED, seeded_uniform
 from meeplemill.functions.vectors import dense_dot
 from meeplemill.operators.joins import block_of, lookup_join
-from meeplemill.session import rows_per_task, task_count
+from meeplemill.session import broadcast_limit, rows_per_task, task_count
 from meeplemill.workspace import materialize, size_of
 
 # The most game blocks, and the most user blocks whose equations one task takes in.
@@ -106,7 +107,7 @@ class AlsModel:
 
 
 class AlsTrainer:
-    """Clean ratings, laid out once for any number of fits."""
+    """Clean ratings, laid out once as one partition per user block, for any number of fits."""
 
     def __init__(self, ratings: DataFrame):
         spark = ratings.sparkSession
@@ -114,14 +115,14 @@ class AlsTrainer:
         needed = math.ceil(size_of(self._ratings).rows / rows_per_task(spark))
         self._user_blocks = max(needed, spark.sparkContext.defaultParallelism)
         self._game_blocks = min(self._user_blocks, FAN_IN)
-        self._blocks = materialize(
+        by_user = (
             self._ratings.select("username", "game_id", "implicit_strength")
             .withColumn("user_block", block_of(self._user_blocks, "username"))
             .repartitionById(self._user_blocks, "user_block")
-            .groupBy("user_block")
-            .applyInArrow(als_steps.pack_ratings, als_steps.PACKED_SCHEMA)
-            .withColumn("game_block", block_of(self._game_blocks, "game_id"))
         )
+        packed = _per_block(by_user, als_steps.pack_ratings, PACKED_SCHEMA)
+        game_block = block_of(self._game_blocks, "game_id")
+        self._blocks = materialize(packed.withColumn("game_block", game_block))
 
     def fit(self, settings: AlsSettings = DEFAULT_SETTINGS) -> AlsModel:
         """Run all iterations from a seeded start."""
@@ -139,18 +140,13 @@ class AlsTrainer:
         table they start from seeded random factors. Every iteration ends in a checkpoint.
         """
         games = GameFactors.of(self._starting_factors(settings, start), settings.factors)
-        # The cache tells Spark how the blocks are partitioned, so they are not shuffled again.
-        blocks = self._blocks.repartitionById(self._user_blocks, "user_block").persist()
-        try:
-            for number in range(first, settings.iterations + 1):
-                solved = materialize(self._next_factors(blocks, games, settings))
-                totals = solved.select("gram", "loss").toArrow()
-                gram = als_steps.total_gram(totals, settings.factors)
-                after = GameFactors(solved.select(F.inline("games")), gram, size_of(solved).bytes)
-                yield Iteration(number, math.fsum(totals["loss"].to_pylist()), games, after)
-                games = after
-        finally:
-            blocks.unpersist()
+        for number in range(first, settings.iterations + 1):
+            solved = materialize(self._next_factors(games, settings))
+            totals = solved.select("gram", "loss").toArrow()
+            gram = als_steps.total_gram(totals, settings.factors)
+            after = GameFactors(solved.select(F.inline("games")), gram, size_of(solved).bytes)
+            yield Iteration(number, math.fsum(totals["loss"].to_pylist()), games, after)
+            games = after
 
     def _starting_factors(self, settings: AlsSettings, start: DataFrame | None) -> DataFrame:
         rated = self._blocks.select("game_id").repartition(self._game_blocks, "game_id").distinct()
@@ -165,33 +161,25 @@ class AlsTrainer:
         )
         return rated.select("game_id", random.cast("array<float>").alias("factor"))
 
-    def _next_factors(
-        self, blocks: DataFrame, games: GameFactors, settings: AlsSettings
-    ) -> DataFrame:
-        gram, width, ridge = games.gram, settings.factors, settings.regularization
+    def _next_factors(self, games: GameFactors, settings: AlsSettings) -> DataFrame:
+        width, ridge = settings.factors, settings.regularization
         game_blocks, senders = self._game_blocks, self._user_blocks
-        equations = (
-            games.join_to(blocks)
-            .repartitionById(senders, "user_block")
-            .groupBy("user_block")
-            .applyInArrow(
-                lambda block: als_steps.solve_users(block, gram, ridge, game_blocks),
-                EQUATIONS_SCHEMA,
-            )
-        )
+        blocks = games.join_to(self._blocks)
+        if games.table_bytes > broadcast_limit(blocks.sparkSession):
+            blocks = blocks.repartitionById(senders, "user_block")
+
+        user_step = partial(als_steps.solve_users, gram=games.gram, ridge=ridge, receivers=game_blocks)
+        equations = _per_block(blocks, user_step, EQUATIONS_SCHEMA)
         while senders > FAN_IN:
             senders = math.ceil(senders / FAN_IN)
-            equations = (
-                equations.withColumn("sender", F.col("sender") % senders)
-                .repartition(senders * game_blocks, "game_block", "sender")
-                .groupBy("game_block", "sender")
-                .applyInArrow(lambda sent: als_steps.merge_equations(sent, width), EQUATIONS_SCHEMA)
+            merging = equations.withColumn("sender", F.col("sender") % senders).repartitionById(
+                senders * game_blocks, F.col("sender") * game_blocks + F.col("game_block")
             )
-        return (
-            equations.repartitionById(game_blocks, "game_block")
-            .groupBy("game_block")
-            .applyInArrow(lambda sent: als_steps.solve_games(sent, width, ridge), SOLVED_SCHEMA)
-        )
+            merge_step = partial(als_steps.merge_equations, width=width)
+            equations = _per_block(merging, merge_step, EQUATIONS_SCHEMA)
+        by_game = equations.repartitionById(game_blocks, "game_block")
+        game_step = partial(als_steps.solve_games, width=width, ridge=ridge)
+        return _per_block(by_game, game_step, SOLVED_SCHEMA)
 
 
 def fold_in(ratings: DataFrame, games: GameFactors, key: str, regularization: float) -> DataFrame:
@@ -218,3 +206,13 @@ def usable_factors(saved: DataFrame, catalog: DataFrame, width: int) -> DataFram
     finite = F.forall("factor", lambda value: F.abs(value) < math.inf)
     whole = saved.where((F.array_size("factor") == width) & finite)
     return whole.join(catalog.select("game_id"), "game_id", "left_semi")
+
+
+def _per_block(blocks: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply a step to each partition of a table that has one bounded block per partition."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if block := list(filter(len, batches)):
+            yield from step(pa.Table.from_batches(block)).to_batches()
+
+    return blocks.mapInArrow(apply, schema)

@@ -12,7 +12,7 @@ from meeplemill.operators.joins import lookup_join
 from meeplemill.operators.tags import TAG_FAMILIES, catalog_tags
 from meeplemill.operators.top_k import top_per_group
 from meeplemill.session import run_together, task_count
-from meeplemill.workspace import materialize
+from meeplemill.workspace import materialize, size_of
 
 # The numeric features in vector order, with the name of each once it is scaled.
 NUMERIC_FEATURES = {
@@ -29,7 +29,6 @@ class FeatureSpace:
     """The layout of content vectors: mechanics, then categories, then the numeric features."""
 
     vocabulary: DataFrame
-    sizes: dict[str, int]
     bounds: Bounds
 
     @classmethod
@@ -40,35 +39,33 @@ class FeatureSpace:
             lambda: materialize(build_vocabulary(catalog)),
             lambda: numeric_bounds(catalog),
         )
-        return cls.of(vocabulary, bounds)
-
-    @classmethod
-    def of(cls, vocabulary: DataFrame, bounds: Bounds) -> "FeatureSpace":
-        """The space that a vocabulary and bounds span."""
-        counts = (F.count_if(F.col("family") == family).alias(family) for family in TAG_FAMILIES)
-        return cls(vocabulary, vocabulary.agg(*counts).first().asDict(), bounds)
+        return cls(vocabulary, bounds)
 
     @property
     def tag_count(self) -> int:
         """How many positions the tags take, and so where the numeric features start."""
-        return sum(self.sizes.values())
+        return size_of(materialize(self.vocabulary)).rows
 
     @property
     def length(self) -> int:
         """The length of a whole vector, zeros included."""
         return self.tag_count + len(NUMERIC_FEATURES)
 
-    def vector_position(self) -> Column:
-        """For a vocabulary row, its tag's position along the whole vector."""
-        before = F.when(F.col("family") == "category", self.sizes["mechanic"]).otherwise(0)
-        return F.col("position") + before
-
 
 def build_vocabulary(catalog: DataFrame) -> DataFrame:
-    """(family, tag, games, position), with positions from 0 for the most common tag."""
+    """(family, tag, games, position, vector_position) of every tag, most common first.
+
+    ``position`` counts from 0 within the family, and ``vector_position`` along a content vector.
+    Only the distinct tags are numbered, after their games have been counted in parallel.
+    """
     counts = catalog_tags(catalog).groupBy("family", "tag").agg(F.count("*").alias("games"))
-    order = Window.partitionBy("family").orderBy(F.desc("games"), "tag")
-    return counts.withColumn("position", F.row_number().over(order) - 1)
+    order = F.desc("games"), "tag"
+    along_vector = Window.orderBy(F.col("family") != "mechanic", *order)
+    return (
+        counts.withColumn("vector_position", F.row_number().over(along_vector) - 1)
+        .withColumn("position", F.row_number().over(Window.partitionBy("family").orderBy(*order)) - 1)
+        .select(*counts.columns, "position", "vector_position")
+    )
 
 
 def numeric_bounds(catalog: DataFrame) -> Bounds:
@@ -89,42 +86,38 @@ def scaled_numerics(bounds: Bounds) -> dict[str, Column]:
     }
 
 
-def with_tag_positions(catalog: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Add ``mechanic_positions`` and ``category_positions``, the ones of two 0/1 vectors.
+def multi_hot(catalog: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add a 0/1 vector per family: the ``<family>_positions`` of ones, and ``<family>_size``."""
+    sizes = dict(vocabulary.groupBy("family").count().collect())
 
-    Tags outside the vocabulary are ignored.
-    """
-    columns = {family: f"{family}_positions" for family in TAG_FAMILIES}
-    ones = (
-        F.sort_array(F.collect_list(F.when(F.col("family") == family, F.col("position")))).alias(name)
-        for family, name in columns.items()
-    )
-    known = lookup_join(catalog_tags(catalog), vocabulary, ["family", "tag"], columns=["position"])
-    encoded = catalog.join(known.groupBy("game_id").agg(*ones), "game_id", "left")
-    return encoded.withColumns({name: F.coalesce(name, F.array()) for name in columns.values()})
+    def ones(family: str) -> Column:
+        own = F.when(F.col("family") == family, F.col("position"))
+        return F.sort_array(F.collect_list(own)).alias(f"{family}_positions")
+
+    encoded = _with_known_tags(catalog, vocabulary, *map(ones, TAG_FAMILIES))
+    return encoded.withColumns({f"{name}_size": F.lit(sizes.get(name, 0)) for name in TAG_FAMILIES})
 
 
 def with_vectors(catalog: DataFrame, space: FeatureSpace) -> DataFrame:
     """Add each game's content ``vector``, of length 1 unless it is all zero."""
-    numerics = F.array(
-        [
-            F.struct(F.lit(position).alias("position"), value.alias("weight"))
-            for position, value in enumerate(scaled_numerics(space.bounds).values(), space.tag_count)
-        ]
+    scaled = scaled_numerics(space.bounds)
+    numerics = [F.col(name) for name in scaled]
+    tag_count = F.size("tags")
+    squares = sum((value * value for value in numerics), tag_count)
+    unit = F.col("unit")
+    numeric_positions = F.array(
+        [F.when(value != 0, at).otherwise(-1) for at, value in enumerate(numerics, space.tag_count)]
     )
-    categories = F.transform("category_positions", lambda at: at + space.sizes["mechanic"])
-    squares = F.aggregate(
-        "numerics.weight", F.size("tags").cast("double"), lambda total, x: total + x * x
-    )
-    unscaled = F.concat(F.array_repeat(F.lit(1.0), F.size("tags")), "numerics.weight")
+    numeric_weights = F.array([value * unit for value in numerics])
     vector = sparse_vector(
-        F.concat("tags", "numerics.position"), F.transform(unscaled, lambda x: x / F.col("length"))
+        F.concat("tags", F.array_remove(numeric_positions, -1)),
+        F.concat(F.array_repeat(unit, tag_count), F.array_remove(numeric_weights, 0.0)),
     )
+    tags = F.sort_array(F.collect_list("vector_position")).alias("tags")
     return (
-        with_tag_positions(catalog, space.vocabulary)
-        .withColumn("tags", F.concat("mechanic_positions", categories))
-        .withColumn("numerics", F.filter(numerics, lambda entry: entry.weight != 0))
-        .withColumn("length", F.sqrt(squares))
+        _with_known_tags(catalog, space.vocabulary, tags)
+        .withColumns(scaled)
+        .withColumn("unit", F.when(squares > 0, squares**-0.5).otherwise(0.0))
         .select(*catalog.columns, vector.alias("vector"))
     )
 
@@ -155,13 +148,12 @@ def pack_profiles(profile_rows: DataFrame, key: str) -> DataFrame:
 
 def strongest_tags(profiles: DataFrame, space: FeatureSpace, key: str, limit: int = 5) -> DataFrame:
     """(key, rank, family, tag, weight) of the tags that weigh most in each packed profile."""
-    tags = profiles.select(key, entries("profile", value="weight")).where(
-        F.col("position") < space.tag_count
-    )
+    weights = profiles.select(key, entries("profile", "vector_position", "weight"))
+    tags = weights.where(F.col("vector_position") < space.tag_count)
     millionths = F.floor(F.col("weight") * 10**SCORE_DECIMALS + 0.5)
-    best = top_per_group(tags, [key], [millionths.desc(), "position"], limit)
-    names = space.vocabulary.select(space.vector_position().alias("position"), "family", "tag")
-    return lookup_join(best, names, "position").select(key, "rank", "family", "tag", "weight")
+    best = top_per_group(tags, [key], [millionths.desc(), "vector_position"], limit)
+    named = lookup_join(best, space.vocabulary, "vector_position", columns=["family", "tag"])
+    return named.select(key, "rank", "family", "tag", "weight")
 
 
 def liked_together(requests: DataFrame) -> DataFrame:
@@ -189,3 +181,18 @@ def with_similarity(pairs: DataFrame, games: DataFrame) -> DataFrame:
         joined = with_vector.withColumnRenamed("vector", f"{side}_vector")
     cosine = F.least(sparse_dot("game_a_vector", "game_b_vector"), F.lit(1.0))
     return joined.select(*pairs.columns, cosine.alias("similarity"))
+
+
+def _with_known_tags(catalog: DataFrame, vocabulary: DataFrame, *aggregates: Column) -> DataFrame:
+    """Add aggregates over each game's vocabulary rows. Tags outside the vocabulary are ignored."""
+    known = lookup_join(catalog_tags(catalog), vocabulary, ["family", "tag"])
+    own_row = catalog.select("game_id", F.struct(catalog.columns).alias("game"))
+    return (
+        own_row.unionByName(known, allowMissingColumns=True)
+        .repartition(task_count(catalog.sparkSession), "game_id")
+        .groupBy("game_id")
+        .agg(F.first("game", ignorenulls=True).alias("game"), *aggregates)
+        .drop("game_id")
+        .select("game.*", "*")
+        .drop("game")
+    )

@@ -12,6 +12,7 @@ from meeplemill.operators.fingerprints import CHANGE_ORDER, change_status, lates
 from meeplemill.operators.joins import lookup_join
 from meeplemill.operators.pages import PdfReader, cut_chunks, registered_pages, under_slugs
 from meeplemill.operators.retrieval import Retriever
+from meeplemill.session import run_together
 from meeplemill.sources.table_store import Change, Table, TableStore
 from meeplemill.workspace import materialize, size_of
 
@@ -46,6 +47,18 @@ class IndexRun:
     updated_slugs: DataFrame
 
 
+def embedded_chunks(
+    files: DataFrame,
+    registry: DataFrame,
+    encoder: Encoder = HASHED_TERMS,
+    pdf_reader: PdfReader | None = None,
+) -> DataFrame:
+    """Every registered slug's chunks with their ``embedding``. A shared file is embedded once."""
+    registry = materialize(registry)
+    chunks = cut_chunks(registered_pages(files, registry, pdf_reader))
+    return under_slugs(chunks.withColumn("embedding", encoder.embed("text")), registry)
+
+
 class RulebookIndex:
     """The index in one folder.
 
@@ -80,7 +93,7 @@ class RulebookIndex:
         """Every chunk's identity, with its file's hash and the number of entries in its vector."""
         hashes = self.manifest().selectExpr("slug AS game_slug", "sha256 AS file_sha256")
         sized = self.chunks().withColumn("nonzero_slots", F.size("embedding.positions"))
-        return lookup_join(sized, hashes, "game_slug").select(*LISTING_COLUMNS)
+        return sized.join(hashes, "game_slug").select(*LISTING_COLUMNS)
 
     def retriever(self, registry: DataFrame) -> Retriever:
         """A retriever over the stored chunks. Vectors of different encoders cannot be compared."""
@@ -89,9 +102,8 @@ class RulebookIndex:
         return Retriever(registry, self.chunks(), self.encoder)
 
     def encode(self, files: DataFrame, registry: DataFrame) -> DataFrame:
-        """The chunks that the registered files would be stored as. A shared file is embedded once."""
-        chunks = cut_chunks(registered_pages(files, registry, self._pdf_reader))
-        return under_slugs(chunks.withColumn("embedding", self.encoder.embed("text")), registry)
+        """``embedded_chunks`` with this index's encoder and PDF reader."""
+        return embedded_chunks(files, registry, self.encoder, self._pdf_reader)
 
     def update(self, registry: DataFrame, files: DataFrame, *, full: bool = False) -> IndexRun:
         """Bring the index in line with a resolved registry and a whole ``fingerprinted`` folder.
@@ -99,7 +111,7 @@ class RulebookIndex:
         Only slugs whose file, bytes or encoder differ from the manifest are embedded, unless
         ``full``. Slugs whose entry or file is gone are purged.
         """
-        return self._synchronize(self.manifest(), registry, files, {}, full)
+        return self._synchronize(self.manifest(), registry, files, full or not self.exists(), {})
 
     def apply_changes(self, registry: DataFrame, changes: DataFrame) -> IndexRun:
         """Apply some rows of the change log, ignoring any that a file has already moved past."""
@@ -107,9 +119,9 @@ class RulebookIndex:
         seen = self._store.read("applied").select("filename", place.alias("seen"))
         latest = latest_changes(changes).join(seen, "filename", "left")
         fresh = materialize(latest.where(F.isnull("seen") | (place > F.col("seen"))))
-        affected = lookup_join(self.manifest(), fresh.select("filename"), "filename", "left_semi")
+        affected = self.manifest().join(fresh.select("filename"), "filename", "left_semi")
         written = fresh.where(F.isnotnull("sha256"))
-        return self._synchronize(affected, registry, written, {"applied": Change(fresh)}, False)
+        return self._synchronize(affected, registry, written, False, {"applied": Change(fresh)})
 
     def upsert(self, chunks: DataFrame) -> DataFrame:
         """Merge ``encode``d chunks by id. Returns each one's ``chunk_id`` and ``action``.
@@ -141,41 +153,32 @@ class RulebookIndex:
         recorded: DataFrame,
         registry: DataFrame,
         files: DataFrame,
-        changes: dict[str, Change],
         full: bool,
+        also: dict[str, Change],
     ) -> IndexRun:
         """Replace the ``recorded`` part of the index by what the registry finds among ``files``."""
-        found = lookup_join(registry, files, "filename", columns=["mtime", "sha256"])
-        plan = materialize(_compare(recorded, found.withColumn("encoder", F.lit(self.encoder.name)), full))
-        updated = plan.where(F.col("status").isin("new", "changed")).select("slug", "new.filename")
-        files_updated, files_removed, entries_to_write = _tally(plan)
-
-        changes = dict(changes)
-        if entries_to_write or full:
-            entries = plan.where("new IS NOT NULL AND differs").select("slug", "mtime", "new.*")
-            chunks = self.encode(files, updated) if files_updated else None
-            if full:
-                changes |= {"chunks": Change(chunks, replace=True)}
-                changes |= {"manifest": Change(entries, replace=True)}
-            else:
-                stale = materialize(plan.where(F.col("status").isin("changed", "removed")))
-                changes |= {"chunks": Change(chunks, self._chunks_of(stale))}
-                changes |= {"manifest": Change(entries, stale)}
-        if changes:
-            self._store.commit(changes)
-
-        slugs = materialize(updated.select("slug"))
-        run = IndexRun(files_updated, files_removed, self._chunks_of(slugs).count(), slugs)
-        log.info(
-            "%d files updated, %d removed, %d chunks embedded",
-            run.files_updated, run.files_removed, run.chunks_embedded,
-        )
-        return run
+        found = registry.join(files, "filename").withColumn("encoder", F.lit(self.encoder.name))
+        plan = materialize(_compare(recorded, found, full))
+        updated = materialize(plan.where("status IN ('new', 'changed')")["slug", "new.filename"])
+        chunks = self.encode(files, updated) if size_of(updated).rows else None
+        entries = plan.where("new IS NOT NULL AND differs").select("slug", "mtime", "new.*")
+
+        def store() -> dict[str, int]:
+            stale = None if full else plan.where("status IN ('changed', 'removed')")
+            old_chunks = None if full else self._chunks_of(stale)
+            changes = {
+                "chunks": Change(upserts=chunks, deletes=old_chunks, replace=full),
+                "manifest": Change(upserts=entries, deletes=stale, replace=full),
+            }
+            return self._store.commit(changes | also)
+
+        upserted, file_counts = run_together(plan.sparkSession, store, lambda: _count_files(plan))
+        work = *file_counts, upserted["chunks"]
+        log.info("%d files updated, %d removed, %d chunks embedded", *work)
+        return IndexRun(*work, updated.select("slug"))
 
     def _chunks_of(self, slugs: DataFrame) -> DataFrame:
         chunks = self.chunks().selectExpr("chunk_id", "game_slug AS slug")
-        if size_of(slugs).rows == 0:
-            return chunks.limit(0)
         return lookup_join(chunks, slugs, "slug", "left_semi", columns=())
 
 
@@ -192,14 +195,15 @@ def _compare(recorded: DataFrame, found: DataFrame, full: bool) -> DataFrame:
     return both.withColumn("status", status).withColumn("differs", differs)
 
 
-def _tally(plan: DataFrame) -> tuple[int, int, int]:
-    """The files to embed, the files that no slug uses any more, and the files with entries to write."""
-    mentions = plan.selectExpr("new.filename", "true AS used", "status", "differs").union(
-        plan.selectExpr("old.filename", "false", "status", "differs")
+def _count_files(plan: DataFrame) -> tuple[int, int]:
+    """The files that are embedded for some slug, and the files that no slug uses any more."""
+    mentions = plan.selectExpr("new.filename", "true AS used", "status").union(
+        plan.selectExpr("old.filename", "false", "status")
     )
-    per_file = mentions.where(F.isnotnull("filename")).groupBy("filename").agg(
-        F.expr("any(used AND status != 'unchanged') AS updated"),
-        F.expr("NOT any(used) AS removed"),
-        F.expr("any(differs) AS differs"),
+    return (
+        mentions.where(F.isnotnull("filename"))
+        .groupBy("filename")
+        .agg(F.expr("any(used AND status != 'unchanged') AS updated"), F.expr("any(used) AS used"))
+        .selectExpr("count_if(updated)", "count_if(NOT used)")
+        .first()
     )
-    return per_file.agg(*map(F.count_if, ("updated", "removed", "differs"))).first()

@@ -36,6 +36,8 @@ def lookup_join(
         lookup_bytes = size_of(lookup).bytes
     if lookup_bytes <= broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(wanted), keys, how)
+    if how in ("left_semi", "left_anti"):
+        wanted = wanted.select(keys).distinct()
     if facts.isStreaming:
         return facts.join(wanted.hint("merge"), keys, how)
     return _salted_join(facts, wanted, keys, how)

@@ -83,10 +83,8 @@ def registered_pages(
     files: DataFrame, registry: DataFrame, pdf_reader: PdfReader | None = None
 ) -> DataFrame:
     """``split_pages`` of the files that the registry names, each once however many slugs do."""
-    return split_pages(
-        lookup_join(files, registry.select("filename").distinct(), "filename", "left_semi"),
-        pdf_reader,
-    )
+    named = lookup_join(files, registry, "filename", "left_semi", columns=())
+    return split_pages(named, pdf_reader)
 
 
 def under_slugs(file_chunks: DataFrame, registry: DataFrame) -> DataFrame:

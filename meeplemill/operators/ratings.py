@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meeplemill.functions.hashing import DEFAULT_SEED, portable_hash
-from meeplemill.functions.numbers import parse_double, parse_integer
+from meeplemill.functions.numbers import evaluated_once, parse_double, parse_integer
 from meeplemill.operators.joins import lookup_join
 
 RATING_SCALE = 10.0
@@ -30,14 +30,10 @@ def is_like(threshold: float = LIKE_THRESHOLD) -> Column:
 
 def readable_reviews(reviews_raw: DataFrame) -> DataFrame:
     """(review_id, username, game_id, rating) of the reviews that have all four."""
+    numbers = review_game_id().alias("game_id"), parse_double("rating").alias("rating")
     return (
         reviews_raw.where(F.col("username") != "")
-        .select(
-            "review_id",
-            "username",
-            review_game_id().alias("game_id"),
-            parse_double("rating").alias("rating"),
-        )
+        .select("review_id", "username", evaluated_once(*numbers))
         .where("game_id IS NOT NULL AND rating IS NOT NULL")
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meeplemill.functions.vectors import entries
 from meeplemill.operators import features, search
-from meeplemill.operators.features import NUMERIC_FEATURES, FeatureSpace
+from meeplemill.operators.features import NUMERIC_FEATURES
 from meeplemill.operators.ratings import is_like
 from meeplemill.operators.recommend import nearest_games
 from meeplemill.plans.inputs import encode_catalog, load_catalog, load_encoded_games, load_ratings
@@ -20,17 +20,14 @@ def tag_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Build the indexed vocabularies of mechanics and categories, and store them as JSON."""
     vocabulary = materialize(features.build_vocabulary(load_catalog(spark, data_dir)))
     artifacts.save_vocabulary(vocabulary, output_folder(spark, output_dir))
-    return vocabulary
+    return vocabulary.drop("vector_position")
 
 
 def multi_hot_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's mechanics and categories as 0/1 vectors, given by their ones and lengths."""
-    columns = "game_id", "mechanics", "categories", *NUMERIC_FEATURES
-    catalog = materialize(load_catalog(spark, data_dir).select(*columns))
-    space = FeatureSpace.fit(catalog)
-    sizes = (F.lit(size).alias(f"{family}_size") for family, size in space.sizes.items())
-    encoded = features.with_tag_positions(catalog, space.vocabulary)
-    return encoded.select("game_id", "mechanic_positions", "category_positions", *sizes)
+    catalog = materialize(load_catalog(spark, data_dir)["game_id", "mechanics", "categories"])
+    vocabulary = materialize(features.build_vocabulary(catalog))
+    return features.multi_hot(catalog, vocabulary).drop("mechanics", "categories")
 
 
 def scale_numerics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

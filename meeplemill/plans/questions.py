@@ -5,9 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meeplemill.functions.neighbours import exact_search
+from meeplemill.functions.neighbours import clustered_search
 from meeplemill.operators import answers
 from meeplemill.operators.answers import LanguageModel
+from meeplemill.operators.indexing import embedded_chunks
 from meeplemill.operators.joins import lookup_join
 from meeplemill.operators.pages import registered_pages
 from meeplemill.operators.retrieval import Retriever, check_questions
@@ -50,24 +51,22 @@ def validate_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("question_id", "top_k_chunks", "status")
 
 
-def retrieve_chunks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def retrieve_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunks nearest to each accepted question within its own game's rulebook."""
-    retriever = load_retriever(spark, data_dir, output_folder(spark, output_dir))
+    retriever = _retriever(spark, data_dir)
     return retriever.nearest(retriever.check(_questions(spark, data_dir)))
 
 
-def retrieve_chunks_approx(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """``retrieve_chunks``, searching only the most promising parts of long rulebooks."""
-    retriever = load_retriever(spark, data_dir, output_folder(spark, output_dir))
+def retrieve_chunks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``retrieve_chunks``, searching only the nearest clusters of long, much-asked rulebooks."""
+    retriever = _retriever(spark, data_dir)
     checked = retriever.check(_questions(spark, data_dir))
-    return retriever.nearest(checked, search=exact_search).drop("page")
+    return retriever.nearest(checked, search=clustered_search).drop("page")
 
 
-def assemble_prompts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def assemble_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grounded prompt for every accepted question, filled with its retrieved text."""
-    return answers.prompts(_served(spark, data_dir, output_dir))
+    return answers.prompts(_served(spark, data_dir))
 
 
 def ask_rulebooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,16 +76,13 @@ def ask_rulebooks(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def generate_answers(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    load_model: Callable[[], LanguageModel] | None = None,
+    spark: SparkSession, data_dir: str, load_model: Callable[[], LanguageModel] | None = None
 ) -> DataFrame:
     """A cited answer to every accepted question, or word that the rulebook lacks it.
 
     The answer comes from the language model if one is given, and is otherwise quoted.
     """
-    served = _served(spark, data_dir, output_dir)
+    served = _served(spark, data_dir)
     if load_model is None:
         return answers.quoted_answers(served)
     return answers.model_answers(served, load_model)
@@ -96,6 +92,10 @@ def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rule_questions")
 
 
-def _served(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    retriever = load_retriever(spark, data_dir, output_folder(spark, output_dir))
-    return retriever.serve(_questions(spark, data_dir), carry=["text"])
+def _retriever(spark: SparkSession, data_dir: str) -> Retriever:
+    registry = load_registry(spark, data_dir)
+    return Retriever(registry, materialize(embedded_chunks(load_files(spark, data_dir), registry)))
+
+
+def _served(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _retriever(spark, data_dir).serve(_questions(spark, data_dir), carry=["text"])

@@ -12,6 +12,11 @@ _PACKAGE = Path(__file__).parents[1]
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def statement_names() -> set[str]:
+    """The names of all SQL files."""
+    return {path.stem for path in _PACKAGE.glob("*/sql/*.sql")}
+
+
 def statement(name: str) -> str:
     """The self-contained statement of the SQL file of that name."""
     return with_dependencies(_source(name))
@@ -28,7 +33,8 @@ def with_dependencies(sql: str) -> str:
                 parts[name] = f"{name} AS MATERIALIZED (\n{_source(name)})"
 
     include(sql)
-    return "WITH {}\nSELECT * FROM (\n{}\n)".format(",\n".join(parts.values()), sql) if parts else sql
+    expressions = ",\n".join(parts.values())
+    return f"WITH {expressions}\nSELECT * FROM (\n{sql})" if parts else sql
 
 
 def _source(name: str) -> str:

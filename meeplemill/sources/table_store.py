@@ -12,12 +12,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meeplemill.session import run_together
 from meeplemill.sources import files
-from meeplemill.sources.exports import write_export
 from meeplemill.sources.tables import report_table, table_path
 
 MOST_PARTS = 8
@@ -59,15 +58,20 @@ class TableStore:
         """A table's current rows. Later commits do not affect the returned DataFrame."""
         return self._merged(name, self._parts.get(name, [])).where("NOT deleted").drop("deleted")
 
-    def commit(self, changes: Mapping[str, Change], batch_id: int | None = None) -> None:
-        """Apply changes to several tables together. A stream's replayed batch is ignored."""
+    def commit(self, changes: Mapping[str, Change], batch_id: int | None = None) -> dict[str, int]:
+        """Apply changes to several tables together, and return the rows upserted into each.
+
+        A stream's batch that has been committed before is ignored.
+        """
         if batch_id is not None and batch_id <= self._batch_id:
-            return
+            return dict.fromkeys(changes, 0)
         writes = (partial(self._apply, name, change) for name, change in changes.items())
-        parts = self._parts | dict(zip(changes, run_together(self._spark, *writes)))
+        new_parts, upserted = zip(*run_together(self._spark, *writes))
+        parts = self._parts | dict(zip(changes, new_parts))
         state = {"parts": parts, "batch_id": self._batch_id if batch_id is None else batch_id}
         files.publish_json(self._spark, self._commit_path(self.commits), state)
         self.commits, self._parts, self._batch_id = self.commits + 1, parts, state["batch_id"]
+        return dict(zip(changes, upserted))
 
     def live_paths(self) -> list[str]:
         """The part folders in use. Any other may be expired once no job is running on the store."""
@@ -77,15 +81,17 @@ class TableStore:
     def _commit_path(self, number: int) -> str:
         return f"{self._folder}/commits/{number}.json"
 
-    def _apply(self, name: str, change: Change) -> Parts:
+    def _apply(self, name: str, change: Change) -> tuple[Parts, int]:
         rows = self._merged(name, [])
         if change.upserts is not None:
-            rows = rows.union(change.upserts.withColumn("deleted", F.lit(False)).select(rows.columns))
+            upserts = change.upserts.withColumn("deleted", F.lit(False))
+            rows = rows.union(upserts.select(rows.columns))
         if change.deletes is not None:
-            tombstones = change.deletes.select(*self._tables[name].key, F.lit(True).alias("deleted"))
-            rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        parts = ([] if change.replace else self._parts.get(name, [])) + self._write(name, rows)
-        return self._compact(name, parts) if len(parts) > MOST_PARTS else parts
+            keys = change.deletes.select(*self._tables[name].key).withColumn("deleted", F.lit(True))
+            rows = rows.unionByName(keys, allowMissingColumns=True)
+        added, upserted = self._write(name, rows)
+        parts = added if change.replace else self._parts.get(name, []) + added
+        return self._compact(name, parts) if len(parts) > MOST_PARTS else parts, upserted
 
     def _compact(self, name: str, parts: Parts) -> Parts:
         """Merge the newest parts. An older one joins in only once they outweigh it."""
@@ -93,12 +99,15 @@ class TableStore:
         outweighed = (place for place, rows in enumerate(sizes) if rows <= sum(sizes[place + 1 :]))
         first = next(outweighed, len(parts) - 2)
         merged = self._merged(name, parts[first:])
-        return parts[:first] + self._write(name, merged if first else merged.where("NOT deleted"))
-
-    def _write(self, name: str, rows: DataFrame) -> Parts:
-        part = f"{name}/{self.commits}-{uuid.uuid4().hex}"
-        written = write_export(rows, self._folder, part)
-        return [(part, written)] if written else []
+        return parts[:first] + self._write(name, merged if first else merged.where("NOT deleted"))[0]
+
+    def _write(self, name: str, rows: DataFrame) -> tuple[Parts, int]:
+        """Write a new part. Returns it, unless it is empty, and its rows that are not deletions."""
+        part, counted = f"{name}/{self.commits}-{uuid.uuid4().hex}", Observation()
+        counts = F.expr("count(*) AS rows"), F.expr("count_if(NOT deleted) AS upserts")
+        rows.observe(counted, *counts).write.parquet(table_path(self._folder, part))
+        written = counted.get
+        return [(part, written["rows"])] if written["rows"] else [], written["upserts"]
 
     def _merged(self, name: str, parts: Parts) -> DataFrame:
         """Each key's rows from the last part that has it. Only the later parts' keys are grouped."""

@@ -77,10 +77,13 @@ def _bytes_sql(value: str, data_type: DataType) -> str:
         return f"8L + coalesce(octet_length({value}), 0)"
     if not isinstance(data_type, ArrayType):
         return "8L"
+    slots = f"8L + 8L * coalesce(array_size({value}), 0)"
+    if isinstance(data_type.elementType, StringType):
+        return f"{slots} + octet_length(concat_ws('', {value}))"
     element = _bytes_sql("element", data_type.elementType)
     if element == "8L":
-        return f"8L + 8L * coalesce(array_size({value}), 0)"
-    return f"8L + coalesce(aggregate({value}, 0L, (total, element) -> total + {element}), 0)"
+        return slots
+    return f"{slots} + coalesce(aggregate({value}, 0L, (total, element) -> total + {element}), 0)"
 
 
 def _local_folder(context: SparkContext) -> str:

@@ -2,7 +2,10 @@ import os
 
 import pytest
 
-from meeplemill.session import build_session
+from meeplemill.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session
+from meeplemill.sources.tables import SCHEMAS
+from tests import awkward_tables
+from tests.support import deliver
 
 
 @pytest.fixture(scope="session")
@@ -10,7 +13,8 @@ def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
         # A zone with daylight saving, to catch any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -20,10 +24,33 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def cramped(spark):
+    """A session in which nothing is small enough to broadcast and most keys count as hot."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, "0")
+    session.conf.set(ROWS_PER_TASK, "100")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    return session
 
 
 @pytest.fixture(scope="session")
-def data_dir():
+def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("awkward"))
+    for name, rows in awkward_tables.TABLES.items():
+        deliver(folder, name, rows[::2])
+        deliver(folder, name, rows[1::2])
+    return folder
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("empty"))
+    for name in SCHEMAS:
+        deliver(folder, name, [])
+    return folder

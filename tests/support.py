@@ -1,7 +1,6 @@
 """Helpers for comparing jobs with their SQL statements and for building small tables."""
 
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -64,20 +63,8 @@ def deliver(data_dir, name, rows):
     pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):04}.parquet")
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    earlier = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def physical_plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def _shape(data_type):
