@@ -16,15 +16,15 @@ from meeplemill.functions.batches import (
 # A block's ratings of one game; users are numbered within their block.
 PACKED_SCHEMA = "user_block int, game_id bigint, users array<int>, strengths array<double>"
 
-# What a user block tells a game block. `equations` holds `sizes` rows of 32-bit floats for each
-# game; `gram` and `loss` are the sender's shares of the users' Gram matrix and of the loss.
+# What a user block tells a game block. `equations` holds `sizes` rows for each game;
+# `gram` and `loss` are the sender's shares of the users' Gram matrix and of the loss.
 EQUATIONS_SCHEMA = """
     game_block int, sender int, game_ids array<bigint>, sizes array<bigint>,
     positives array<bigint>, equations binary, gram binary, loss double"""
 
 # A game block's new factors, with its shares of the games' Gram matrix and of the loss.
 SOLVED_SCHEMA = """
-    games array<struct<game_id: bigint, factor: array<float>>>, gram binary, loss double"""
+    games array<struct<game_id: bigint, factor: array<{precision}>>>, gram binary, loss double"""
 
 
 def pack_ratings(ratings: pa.Table) -> pa.Table:
@@ -55,7 +55,7 @@ def solve_users(block: pa.Table, gram: np.ndarray, ridge: float, receivers: int)
     user_ridge = ridge * np.bincount(users, is_positive)
     tastes, _ = least_squares.solve(rows, np.bincount(users), user_ridge, gram)
 
-    rows = least_squares.equations(tastes.astype(np.float32)[users], strengths)
+    rows = least_squares.equations(tastes.astype(game_factors.dtype)[users], strengths)
     rows, sizes = least_squares.compress(rows, raters)
     per_game = np.asarray(block["game_id"]), sizes, np.bincount(games, is_positive)
     # The loss if all game factors were zero; each game block subtracts what its games gain.
@@ -75,22 +75,22 @@ def solve_users(block: pa.Table, gram: np.ndarray, ridge: float, receivers: int)
     )
 
 
-def merge_equations(messages: pa.Table, width: int) -> pa.Table:
+def merge_equations(messages: pa.Table, width: int, dtype: type) -> pa.Table:
     """Reduce several senders' messages to one game block to a single, equivalent one."""
     messages = _in_sender_order(messages)
-    (game_ids, sizes, positives), rows = _by_game(messages, width)
+    (game_ids, sizes, positives), rows = _by_game(messages, width, dtype)
     rows, sizes = least_squares.compress(rows, sizes)
     address = messages["game_block"][0].as_py(), messages["sender"][0].as_py()
     gram, loss = total_gram(messages, width), pc.sum(messages["loss"]).as_py()
     return _message(address, [game_ids, sizes, positives], rows, gram, loss)
 
 
-def solve_games(messages: pa.Table, width: int, ridge: float) -> pa.Table:
+def solve_games(messages: pa.Table, width: int, dtype: type, ridge: float) -> pa.Table:
     """Solve one block's games from the messages of all user blocks."""
     messages = _in_sender_order(messages)
-    (game_ids, sizes, positives), rows = _by_game(messages, width)
+    (game_ids, sizes, positives), rows = _by_game(messages, width, dtype)
     exact, gain = least_squares.solve(rows, sizes, ridge * positives, total_gram(messages, width))
-    factors = exact.astype(np.float32)
+    factors = exact.astype(dtype)
     games = pa.StructArray.from_arrays([game_ids, to_lists(factors)], ["game_id", "factor"])
     stored = factors.astype(np.float64)
     return pa.table(
@@ -137,16 +137,16 @@ def _message(
 
 
 def _in_sender_order(messages: pa.Table) -> pa.Table:
-    """A shuffle delivers in any order; a fixed one makes a retried task round exactly as before."""
+    """A shuffle delivers in any order; a fixed one makes a retried task give the same bits."""
     return pa.concat_tables(messages.slice(row, 1) for row in np.argsort(messages["sender"]))
 
 
-def _by_game(messages: pa.Table, width: int) -> tuple[list[np.ndarray], np.ndarray]:
+def _by_game(messages: pa.Table, width: int, dtype: type) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct games with their sizes and positives, and their equations in that order."""
     game_ids, owners = np.unique(list_parts(messages["game_ids"])[1], return_inverse=True)
     sizes, positives = (list_parts(messages[name])[1] for name in ("sizes", "positives"))
     sent = (message.as_buffer() for message in messages["equations"])
-    rows = np.concatenate([np.frombuffer(buffer, np.float32) for buffer in sent])
+    rows = np.concatenate([np.frombuffer(buffer, dtype) for buffer in sent])
     in_order = rows.reshape(-1, width + 1)[np.argsort(np.repeat(owners, sizes), kind="stable")]
     totals = (np.bincount(owners, values).astype(np.int64) for values in (sizes, positives))
     return [game_ids, *totals], in_order

@@ -5,6 +5,8 @@ array operation over the whole block, and only each caller's best games leave th
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +17,15 @@ Blend = Mapping[str, float]
 Figures = dict[str, np.ndarray]
 
 SCORE_DECIMALS = 6
+SESSION_COLUMNS = ("players", "max_duration_minutes", "mode")
 
 # The components that are min-max scaled over each caller's candidates.
 SCALED_COMPONENTS = ("als_score", "popularity")
 
 _CALLERS_PER_PRODUCT = 32
+_COMMON_SHARE = 1 / 24
 _LANES = 256
+_REMEMBERED_SESSIONS = 256
 
 
 def rounded(scores: np.ndarray) -> np.ndarray:
@@ -50,89 +55,105 @@ def scaled(values: np.ndarray, low: float, high: float) -> np.ndarray:
     return np.fmax((values - low) / (high - low) if high > low else values * 0 + 0.5, 0)
 
 
+def session_of(caller: dict) -> tuple:
+    """A caller's filters, or nothing if it has none."""
+    return tuple(caller[name] for name in SESSION_COLUMNS if name in caller)
+
+
 class GameBlock:
     """Games in id order as arrays; a missing number or factor is NaN."""
 
     def __init__(self, games: pa.Table):
         games = games.sort_by("game_id")
         self.ids = np.asarray(games["game_id"])
-        self.columns = {
-            field.name: np.asarray(games[field.name])
-            for field in games.schema
-            if not pa.types.is_nested(field.type)
-        }
+        self._columns = {name: np.asarray(games[name]) for name in _plain_columns(games.schema)}
+        self.in_session = lru_cache(_REMEMBERED_SESSIONS)(self._passing)
         if "vector" in games.column_names:
             self.index_vectors(*vector_parts(games["vector"]))
         if "factor" in games.column_names:
-            width = list_parts(games["factor"])[0].max(initial=0)
-            self.factors = to_matrix(games["factor"], width, np.nan) if width else None
+            width = list_parts(games["factor"])[0].max(initial=1)
+            self._factors = np.ascontiguousarray(to_matrix(games["factor"], width, np.nan).T)
 
     def index_vectors(self, sizes: np.ndarray, positions: np.ndarray, weights: np.ndarray) -> None:
-        """Invert the content vectors. A position that most games have becomes a dense column."""
-        order = np.argsort(positions, kind="stable")
-        games, weights = np.repeat(np.arange(len(sizes)), sizes)[order], weights[order]
+        """Hold the common positions as a dense matrix, and list the games of each rare one."""
         used, counts = np.unique(positions, return_counts=True)
-        self.dense, self.postings = {}, {}
-        for position, start, count in zip(used.tolist(), offsets_of(counts), counts):
-            posting = games[start : start + count], weights[start : start + count]
-            if 2 * count > len(sizes):
-                self.dense[position] = np.bincount(*posting, minlength=len(sizes))
-            else:
-                self.postings[position] = posting
+        is_common = counts > _COMMON_SHARE * len(sizes)
+        self._dense = self.dense_rows(used[is_common], sizes, positions, weights, np.float64)
+        self._dense_row = {position: row for row, position in enumerate(used[is_common].tolist())}
+        order, cuts = np.argsort(positions, kind="stable"), np.cumsum(counts)
+        games = np.split(np.repeat(np.arange(len(sizes)), sizes)[order], cuts)
+        self._postings = dict(zip(used.tolist(), zip(games, np.split(weights[order], cuts))))
+
+    @staticmethod
+    def dense_rows(
+        chosen: np.ndarray, sizes: np.ndarray, positions: np.ndarray, weights: np.ndarray, dtype: type
+    ) -> np.ndarray:
+        """The chosen positions of sparse vectors, as a row per position and a column per game."""
+        row_of = np.full(positions.max(initial=0) + 1, -1)
+        row_of[chosen] = np.arange(len(chosen))
+        with_spare_row = np.zeros((len(chosen) + 1, len(sizes)), dtype)
+        with_spare_row[row_of[positions], np.repeat(np.arange(len(sizes)), sizes)] = weights
+        return with_spare_row[:-1]
 
     def figures(
         self, callers: pa.RecordBatch, components: Sequence[str]
     ) -> Iterator[tuple[dict, np.ndarray, Figures]]:
         """For each caller: its fields, its candidates, and their components before scaling."""
-        affinities = self._affinities(callers)
-        for caller in _records(callers):
-            games, content = self.candidates(caller)
-            figures = {"content_score": content}
-            if "taste" in callers.column_names:
-                figures["raw_score"] = figures["als_score"] = next(affinities)[games]
-            if "popularity" in components:
-                figures["popularity"] = self.columns["bayes_average"][games]
-            yield caller, games, {name: figures[name] for name in components}
-
-    def candidates(self, caller: dict) -> tuple[np.ndarray, np.ndarray | None]:
-        """The games open to a caller and, if it has a profile, their cosines with it."""
-        is_open = self.in_session(caller, slice(None))
-        is_open[self.places_of(caller["excluded"])] = False
-        games = np.flatnonzero(is_open)
-        if "weights" not in caller:
-            return games, None
-        cosines = np.zeros(len(self.ids))
-        for position, weight in zip(caller["positions"].tolist(), caller["weights"].tolist()):
-            if position in self.dense:
-                cosines += weight * self.dense[position]
-            elif position in self.postings:
-                tagged, values = self.postings[position]
+        for start in range(0, len(callers), _CALLERS_PER_PRODUCT):
+            few = callers.slice(start, _CALLERS_PER_PRODUCT)
+            records = _records(few)
+            if "content_score" in components:
+                matches = self.cosines(records)
+            else:
+                matches = ((self.candidates(caller), None) for caller in records)
+            affinities = None
+            if "taste" in few.column_names:
+                affinities = to_matrix(few["taste"], len(self._factors)) @ self._factors
+
+            for row, (games, cosines) in enumerate(matches):
+                figures = {"content_score": cosines}
+                if affinities is not None:
+                    figures["raw_score"] = figures["als_score"] = affinities[row][games]
+                if "popularity" in components:
+                    figures["popularity"] = self._columns["bayes_average"][games]
+                yield records[row], games, {name: figures[name] for name in components}
+
+    def cosines(self, callers: Sequence[dict]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each caller, its candidates and their cosines with its profile."""
+        common, rare = np.zeros((len(callers), len(self._dense))), [[] for _ in callers]
+        for row, caller in enumerate(callers):
+            for position, weight in zip(caller["positions"].tolist(), caller["weights"].tolist()):
+                if position in self._dense_row:
+                    common[row, self._dense_row[position]] = weight
+                elif position in self._postings:
+                    rare[row].append((weight, *self._postings[position]))
+        for caller, cosines, postings in zip(callers, common @ self._dense, rare):
+            for weight, tagged, values in postings:
                 np.add.at(cosines, tagged, weight * values)
-        return games, np.minimum(cosines[games], 1)
-
-    def in_session(self, caller: dict, games: np.ndarray | slice) -> np.ndarray:
-        """Which of the games pass the caller's filters; all do if it has none."""
-        if "players" not in caller:
-            return np.ones(len(self.ids[games]), bool)
-        passes = self.columns["playing_time"][games] <= caller["max_duration_minutes"]
-        passes &= self.columns["min_players"][games] <= caller["players"]
-        passes &= self.columns["max_players"][games] >= caller["players"]
-        if caller["mode"] != "any":
-            passes &= self.columns["is_cooperative"][games] == (caller["mode"] == "cooperative")
-        return passes
+            games = self.candidates(caller)
+            yield games, cosines[games]
+
+    def candidates(self, caller: dict) -> np.ndarray:
+        """The games that pass a caller's filters, if it has any, and that it does not exclude."""
+        is_open = self.in_session(session_of(caller)).copy()
+        is_open[self.places_of(caller["excluded"])] = False
+        return is_open.nonzero()[0]
 
     def places_of(self, game_ids: np.ndarray) -> np.ndarray:
         """Where the block holds those of the games that it has."""
-        after = np.searchsorted(self.ids, game_ids, side="right")
-        return after[after > np.searchsorted(self.ids, game_ids)] - 1
-
-    def _affinities(self, callers: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for start in range(0, len(callers), _CALLERS_PER_PRODUCT):
-            tastes = callers["taste"][start : start + _CALLERS_PER_PRODUCT]
-            if self.factors is None:
-                yield from np.full((len(tastes), len(self.ids)), np.nan)
-            else:
-                yield from to_matrix(tastes, self.factors.shape[1]) @ self.factors.T
+        places = self.ids.searchsorted(game_ids)
+        return places[places < self.ids.searchsorted(game_ids, "right")]
+
+    def _passing(self, session: tuple) -> np.ndarray:
+        if not session:
+            return np.ones(len(self.ids), bool)
+        players, minutes, mode = session
+        games = self._columns
+        passes = (games["min_players"] <= players) & (players <= games["max_players"])
+        passes &= games["playing_time"] <= minutes
+        if mode != "any":
+            passes &= games["is_cooperative"] == (mode == "cooperative")
+        return passes
 
 
 def component_bounds(
@@ -167,7 +188,10 @@ def best_games(
 
     sizes = np.array([len(chosen) for chosen in ids])
     lists = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-    columns = dict(zip(["score", *components], np.concatenate(values, axis=1)))
+    table = np.concatenate(values, axis=1)
+    # The cosine of equal vectors can come out a hair above 1.
+    table[(table > 1) & (table < 1 + 1e-12)] = 1
+    columns = dict(zip(["score", *components], table))
     return pa.record_batch(
         {
             key: callers[key].take(lists // len(blends)),
@@ -180,15 +204,20 @@ def best_games(
     )
 
 
-def _records(callers: pa.RecordBatch) -> Iterator[dict]:
+def _records(callers: pa.RecordBatch) -> list[dict]:
     """Each caller's plain fields, its ``excluded`` ids, and its profile at length 1."""
-    plain = [field.name for field in callers.schema if not pa.types.is_nested(field.type)]
     arrays = {"excluded": list_parts(callers["excluded"])}
     if "profile" in callers.column_names:
         sizes, positions, weights = vector_parts(callers["profile"])
         owners = np.repeat(np.arange(len(sizes)), sizes)
         lengths = np.sqrt(np.bincount(owners, weights**2))
         arrays |= {"positions": (sizes, positions), "weights": (sizes, weights / lengths[owners])}
-    pieces = {name: np.split(values, np.cumsum(sizes)) for name, (sizes, values) in arrays.items()}
-    for row, record in enumerate(callers.select(plain).to_pylist()):
-        yield record | {name: parts[row] for name, parts in pieces.items()}
+    records = callers.select(_plain_columns(callers.schema)).to_pylist()
+    for name, (sizes, values) in arrays.items():
+        for record, (start, end) in zip(records, pairwise(offsets_of(sizes).tolist())):
+            record[name] = values[start:end]
+    return records
+
+
+def _plain_columns(schema: pa.Schema) -> list[str]:
+    return [field.name for field in schema if not pa.types.is_nested(field.type)]

@@ -1,0 +1,61 @@
+"""Approximate content scoring: a cheap scan of compressed vectors, then true scores for a few."""
+
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from itertools import groupby
+
+import numpy as np
+
+from meeplemill.functions.batches import offsets_of
+from meeplemill.functions.scoring import GameBlock, session_of
+
+SKETCHED_POSITIONS = 512
+KEPT_VARIANCE = 0.7
+RESCORED_PER_RESULT = 20
+LEAST_RESCORED = 200
+
+
+class SketchedBlock(GameBlock):
+    """A block that shortlists by the leading principal components, in single precision.
+
+    Callers with the same filters share one product over just the games that pass them, so it pays
+    off when there are many. A shortlist is longer than ``top_k``, so no result row is ever lost.
+    """
+
+    def index_vectors(self, sizes: np.ndarray, positions: np.ndarray, weights: np.ndarray) -> None:
+        """Project the vectors' most common positions, and keep the vectors for rescoring."""
+        self._sizes, self._positions, self._weights = sizes, positions, weights
+        self._starts = offsets_of(sizes)
+        counts = np.bincount(positions, minlength=1)
+        self._length = len(counts)
+        self._common = np.argsort(-counts, kind="stable")[:SKETCHED_POSITIONS]
+        vectors = self.dense_rows(self._common, sizes, positions, weights, np.float32)
+        variances, axes = np.linalg.eigh(vectors @ vectors.T)
+        self._axes = axes[:, np.cumsum(variances) >= (1 - KEPT_VARIANCE) * variances.sum()]
+        self._sketches = vectors.T @ self._axes
+        self._open_sketches = lru_cache(1)(self._sketches_in)
+
+    def cosines(self, callers: Sequence[dict]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each caller, its shortlist with true cosines."""
+        for session, alike in groupby(callers, session_of):
+            run = list(alike)
+            games, sketches = self._open_sketches(session)
+            profiles = [np.bincount(one["positions"], one["weights"], self._length) for one in run]
+            common = np.array([profile[self._common] for profile in profiles], np.float32)
+            for caller, profile, estimates in zip(run, profiles, common @ self._axes @ sketches.T):
+                excluded = self.places_of(caller["excluded"])
+                kept = max(RESCORED_PER_RESULT * caller["top_k"], LEAST_RESCORED) + len(excluded)
+                best = np.argpartition(estimates, -kept)[-kept:] if len(games) > kept else ...
+                shortlist = np.sort(np.setdiff1d(games[best], excluded, assume_unique=True))
+                yield shortlist, self._true_cosines(profile, shortlist)
+
+    def _sketches_in(self, session: tuple) -> tuple[np.ndarray, np.ndarray]:
+        games = np.flatnonzero(self.in_session(session))
+        return games, self._sketches[games]
+
+    def _true_cosines(self, profile: np.ndarray, games: np.ndarray) -> np.ndarray:
+        sizes = self._sizes[games]
+        owners = np.repeat(np.arange(len(games)), sizes)
+        entries = np.arange(len(owners)) + (self._starts[games] - offsets_of(sizes)[:-1])[owners]
+        products = profile[self._positions[entries]] * self._weights[entries]
+        return np.bincount(owners, products, len(games)).astype(np.float64)

@@ -14,6 +14,7 @@ from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -32,15 +33,23 @@ from meeplemill.workspace import materialize, size_of
 # The most game blocks, and the most user blocks whose equations one task takes in.
 FAN_IN = 256
 
+_DTYPES = {"float": np.float32, "double": np.float64}
+
 
 @dataclass(frozen=True)
 class AlsSettings:
-    """The size of the model and the way it is fitted."""
+    """The size of the model and the way it is fitted.
+
+    Systems are always solved in double precision. ``precision`` is that of the factors and
+    equations between the steps: 'float' halves the shuffle. Take 'double' to reproduce a run in
+    which most games start from zeros, because errors in the last digits then steer its course.
+    """
 
     factors: int = 50
     iterations: int = 10
     regularization: float = 0.1
     seed: int = DEFAULT_SEED
+    precision: Literal["float", "double"] = "float"
 
     def __post_init__(self) -> None:
         if min(self.factors, self.iterations, self.regularization) <= 0:
@@ -150,19 +159,20 @@ class AlsTrainer:
 
     def _starting_factors(self, settings: AlsSettings, start: DataFrame | None) -> DataFrame:
         rated = self._blocks.select("game_id").repartition(self._game_blocks, "game_id").distinct()
-        if start is not None:
-            zeros = F.array_repeat(F.lit(0).cast("float"), settings.factors)
-            saved = rated.join(start, "game_id", "left")
-            return saved.select("game_id", F.coalesce("factor", zeros).alias("factor"))
-        spread = math.sqrt(12 / settings.factors)
-        random = F.transform(
-            F.sequence(F.lit(1), F.lit(settings.factors)),
-            lambda place: (seeded_uniform(settings.seed, "game_id", place) - 0.5) * spread,
-        )
-        return rated.select("game_id", random.cast("array<float>").alias("factor"))
+        if start is None:
+            spread = math.sqrt(12 / settings.factors)
+            factor = F.transform(
+                F.sequence(F.lit(1), F.lit(settings.factors)),
+                lambda place: (seeded_uniform(settings.seed, "game_id", place) - 0.5) * spread,
+            )
+        else:
+            rated = rated.join(start, "game_id", "left")
+            factor = F.coalesce("factor", F.array_repeat(F.lit(0.0), settings.factors))
+        return rated.select("game_id", factor.cast(f"array<{settings.precision}>").alias("factor"))
 
     def _next_factors(self, games: GameFactors, settings: AlsSettings) -> DataFrame:
-        width, ridge = settings.factors, settings.regularization
+        ridge = settings.regularization
+        layout = {"width": settings.factors, "dtype": _DTYPES[settings.precision]}
         game_blocks, senders = self._game_blocks, self._user_blocks
         blocks = games.join_to(self._blocks)
         if games.table_bytes > broadcast_limit(blocks.sparkSession):
@@ -175,11 +185,11 @@ class AlsTrainer:
             merging = equations.withColumn("sender", F.col("sender") % senders).repartitionById(
                 senders * game_blocks, F.col("sender") * game_blocks + F.col("game_block")
             )
-            merge_step = partial(als_steps.merge_equations, width=width)
+            merge_step = partial(als_steps.merge_equations, **layout)
             equations = _per_block(merging, merge_step, EQUATIONS_SCHEMA)
         by_game = equations.repartitionById(game_blocks, "game_block")
-        game_step = partial(als_steps.solve_games, width=width, ridge=ridge)
-        return _per_block(by_game, game_step, SOLVED_SCHEMA)
+        game_step = partial(als_steps.solve_games, ridge=ridge, **layout)
+        return _per_block(by_game, game_step, SOLVED_SCHEMA.format(precision=settings.precision))
 
 
 def fold_in(ratings: DataFrame, games: GameFactors, key: str, regularization: float) -> DataFrame:

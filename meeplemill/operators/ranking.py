@@ -21,17 +21,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meeplemill.functions import scoring
-from meeplemill.functions.scoring import SCALED_COMPONENTS, Blend, GameBlock
+from meeplemill.functions.scoring import SCALED_COMPONENTS, SESSION_COLUMNS, Blend, GameBlock
 from meeplemill.operators.joins import block_of, every_block
 from meeplemill.operators.requests import FILTER_COLUMNS
 from meeplemill.session import broadcast_limit, rows_per_task, task_count
 from meeplemill.workspace import Size, materialize, size_of
 
-SESSION_COLUMNS = ("players", "max_duration_minutes", "mode")
-
 _GAME_COLUMNS = ("game_id", *FILTER_COLUMNS, "bayes_average", "vector", "factor")
 _CALLER_COLUMNS = ("top_k", "excluded", *SESSION_COLUMNS, "profile", "taste")
 _TILE_SIDE_BYTES = 32 << 20
+_FOLDS = {"low": F.min, "high": F.max}
 
 Kernel = Callable[[GameBlock, pa.RecordBatch], pa.RecordBatch]
 
@@ -81,7 +80,10 @@ class GameRanker:
                 block = block or block_type(shared.value)
                 yield kernel(block, batch)
 
-        return callers.repartition(task_count(self._spark), key).mapInArrow(score, schema)
+        # Callers with the same filters come together, so that the filters are applied once.
+        session = [name for name in SESSION_COLUMNS if name in callers.columns]
+        spread = callers.repartition(task_count(self._spark), key)
+        return spread.sortWithinPartitions(*session, key).mapInArrow(score, schema)
 
     def _on_shards(
         self, callers: DataFrame, key: str, kernel: Kernel, schema: StructType
@@ -144,8 +146,5 @@ class GameRanker:
         return math.ceil(max(size.bytes / _TILE_SIDE_BYTES, by_rows, 1))
 
 
-_FOLDS = {"low": F.min, "high": F.max}
-
-
 def _keyed_schema(callers: DataFrame, key: str, columns: str) -> StructType:
     return StructType.fromDDL(f"{key} {dict(callers.dtypes)[key]}, {columns}")

@@ -18,7 +18,7 @@ from meeplemill.sources.tables import read_table
 from meeplemill.workspace import materialize
 
 # The factors in the ``embeddings`` table come from an earlier model of this size.
-SAVED_SETTINGS = AlsSettings(factors=64)
+SAVED_SETTINGS = AlsSettings(factors=64, precision="double")
 
 
 def load_games(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meeplemill.functions.shortlist import ShortlistBlock
+from meeplemill.functions.sketches import SketchedBlock
 from meeplemill.operators import features
 from meeplemill.operators.als import GameFactors
 from meeplemill.operators.catalog import SERVING_COLUMNS
@@ -102,7 +102,7 @@ def content_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def content_rank_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """``content_rank`` over a shortlist per request: true scores, with a few winners missed."""
     requests, games = _requests_and_games(spark, data_dir)
-    ranked = Recommender(games, block_type=ShortlistBlock).rank_requests(requests, CONTENT_ONLY)
+    ranked = Recommender(games, block_type=SketchedBlock).rank_requests(requests, CONTENT_ONLY)
     return ranked.select("request_id", "rank", "game_id", "content_score")
 
 

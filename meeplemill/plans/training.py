@@ -1,6 +1,7 @@
 """Jobs that train the collaborative model, evaluate recommenders and tune them."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict
 from decimal import Decimal
 from functools import partial
@@ -127,23 +128,29 @@ def fit_resumably(ratings: DataFrame, folder: str, settings: AlsSettings) -> lis
 
 
 def train_recommender(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: AlsSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Clean the raw tables, then train, evaluate and save the recommender."""
     folder = output_folder(spark, output_dir)
     games, ratings = load_games(spark, data_dir), materialize(load_ratings(spark, data_dir))
     preparation.write_clean_tables(games, ratings, f"{folder}/clean")
-    return train(spark, f"{folder}/clean", folder)
+    return train(spark, f"{folder}/clean", folder, settings)
 
 
 def hybrid_recommend(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: AlsSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Train and save a model, then answer every recommendation request from the saved files."""
     folder = output_folder(spark, output_dir)
     (_, model), (games, space) = run_together(
         spark,
-        lambda: _fitted(spark, data_dir),
+        lambda: _fitted(spark, data_dir, settings),
         lambda: encode_catalog(load_catalog(spark, data_dir)),
     )
     artifacts.save_recommender(folder, games, space, model.games.table, model.settings)
@@ -156,9 +163,14 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_holdout_side(load_ratings(spark, data_dir).select("username", "game_id", "rating"))
 
 
-def als_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def als_train(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: AlsSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """Fit the model on the train side, store the game factors and return all factors."""
-    _, model = _fitted(spark, data_dir)
+    _, model = _fitted(spark, data_dir, settings)
     write_export(model.games.table, output_folder(spark, output_dir), artifacts.ITEM_FACTORS)
     factors = {
         "user": model.users.selectExpr("username AS entity", "taste AS factor"),
@@ -167,12 +179,17 @@ def als_train(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return stacked("kind", factors)
 
 
-def als_loss_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def als_loss_curve(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: AlsSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """The loss after each iteration beside that of all-zero factors. A stopped run resumes."""
     ratings = _train_side(spark, data_dir)
     strength = F.col("implicit_strength")
     zero_loss = ratings.where(strength > 0).agg(F.sum(1 + strength)).first()[0] or 0.0
-    losses = fit_resumably(ratings, output_folder(spark, output_dir), DEFAULT_SETTINGS)
+    losses = fit_resumably(ratings, output_folder(spark, output_dir), settings)
     rows = [(number, loss, zero_loss) for number, loss in enumerate(losses, start=1)]
     return report_table(spark, rows, "iteration int, loss double, zero_loss double")
 
@@ -188,28 +205,36 @@ def als_warm_start(spark: SparkSession, data_dir: str, output_dir: str | None =
     return report_table(spark, rows, "iteration int, loss double")
 
 
-def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_predict(
+    spark: SparkSession, data_dir: str, settings: AlsSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The model's preference for each held-out rating whose user and game it has seen."""
-    holdout, model = _fitted(spark, data_dir)
+    holdout, model = _fitted(spark, data_dir, settings)
     return model.predict(holdout.test.select("username", "game_id", "rating"))
 
 
-def als_recommend_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_recommend_users(
+    spark: SparkSession, data_dir: str, settings: AlsSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Ten collaborative recommendations for every trained user."""
-    holdout, model = _fitted(spark, data_dir)
+    holdout, model = _fitted(spark, data_dir, settings)
     lists = evaluation.model_lists(model, holdout.users())
     return lists.select("username", "rank", "game_id", "score")
 
 
-def eval_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def eval_rmse(
+    spark: SparkSession, data_dir: str, settings: AlsSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The model's holdout error on the rating scale, beside that of predicting nothing."""
-    holdout, model = _fitted(spark, data_dir)
+    holdout, model = _fitted(spark, data_dir, settings)
     return holdout.rating_error(model)
 
 
-def eval_precision_at_10(spark: SparkSession, data_dir: str) -> DataFrame:
+def eval_precision_at_10(
+    spark: SparkSession, data_dir: str, settings: AlsSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """How often the model's top ten holds games that its users like in the holdout."""
-    holdout, model = _fitted(spark, data_dir)
+    holdout, model = _fitted(spark, data_dir, settings)
     return holdout.model_precision(model, holdout.evaluated_users())
 
 
@@ -243,13 +268,18 @@ def eval_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return precision_by(hits.withColumnRenamed("train_likes", "like_count"), "like_count", like_counts)
 
 
-def weight_tuning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def weight_tuning(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: AlsSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """Compare weightings of the hybrid blend on the holdout, logging each as a run.
 
     Each user's components are worked out once and reused by all weightings.
     """
     (holdout, model), games = run_together(
-        spark, lambda: _fitted(spark, data_dir), lambda: load_encoded_games(spark, data_dir)
+        spark, lambda: _fitted(spark, data_dir, settings), lambda: load_encoded_games(spark, data_dir)
     )
     users = holdout.evaluated_users(F.col("train_likes") >= COLD_START_LIKES)
     blends = [HybridWeights(float(weight), float(1 - weight)).warm for weight in ALS_WEIGHTS]
@@ -265,7 +295,10 @@ def weight_tuning(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def als_parameter_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    grid: Sequence[AlsSettings] = SEARCH_GRID,
 ) -> DataFrame:
     """Fit a grid of model sizes and regularizations, log each run and save the most precise."""
     folder = output_folder(spark, output_dir)
@@ -276,7 +309,7 @@ def als_parameter_search(
         model = trainer.fit(settings).materialized()
         return model, holdout.model_metrics(model, users)
 
-    attempts = run_together(spark, *(partial(attempt, settings) for settings in SEARCH_GRID))
+    attempts = run_together(spark, *(partial(attempt, settings) for settings in grid))
     runs = [(asdict(model.settings), metrics) for model, metrics in attempts]
     artifacts.log_runs(spark, folder, "als_parameter_search", runs)
     best, _ = max(attempts, key=lambda tried: tried[1]["hits"])
@@ -298,6 +331,6 @@ def _train_side(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(split.where("side = 'train'")["username", "game_id", "implicit_strength"])
 
 
-def _fitted(spark: SparkSession, data_dir: str) -> tuple[Holdout, AlsModel]:
+def _fitted(spark: SparkSession, data_dir: str, settings: AlsSettings) -> tuple[Holdout, AlsModel]:
     holdout = Holdout(load_ratings(spark, data_dir))
-    return holdout, AlsTrainer(holdout.train).fit()
+    return holdout, AlsTrainer(holdout.train).fit(settings)

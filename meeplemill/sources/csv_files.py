@@ -48,7 +48,8 @@ def _read_by_header(
     order. A file whose header differs from the others fails the read instead of shifting columns.
     """
     options = {**CSV_DIALECT, "multiLine": multiline, "enforceSchema": False}
-    header = spark.read.options(**options).csv(path).columns
+    named = spark.read.options(**options).csv(path).columns
+    header = ["" if title == f"_c{place}" else title for place, title in enumerate(named)]
     titles = {HEADER_ALIASES.get(title.lower(), title.lower()): title for title in header}
     missing = [field.name for field in fields[1:] if field.name not in titles]
     if missing:

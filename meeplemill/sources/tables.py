@@ -51,6 +51,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def report_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few figures that a job worked out, as a table that Spark holds without running a task."""
-    layout = to_arrow_schema(StructType.fromDDL(schema))
-    records = [dict(zip(layout.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, layout))
+    stated = StructType.fromDDL(schema)
+    records = [dict(zip(stated.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(stated)), stated)

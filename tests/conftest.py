@@ -34,13 +34,19 @@ def cramped(spark):
     return session
 
 
+@pytest.fixture(params=["spark", "cramped"])
+def session(request):
+    """Each of the two sessions, for what must not depend on the broadcast limit."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory):
+def awkward_dir(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("awkward"))
     for name, rows in awkward_tables.TABLES.items():
         deliver(folder, name, rows[::2])
@@ -49,7 +55,7 @@ def awkward_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
+def empty_dir(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("empty"))
     for name in SCHEMAS:
         deliver(folder, name, [])

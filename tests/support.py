@@ -1,11 +1,13 @@
 """Helpers for comparing jobs with their SQL statements and for building small tables."""
 
+import csv
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,12 +25,8 @@ def run_sql(sql, data_dir):
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(frame, sql, data_dir):
-    assert_same_table(frame.toArrow(), run_sql(sql, data_dir))
-
-
-def assert_same_rows(frame, other):
-    assert_same_table(frame.toArrow(), other.toArrow())
+def assert_matches_sql(result, sql, data_dir):
+    assert_same_table(result.toArrow(), run_sql(sql, data_dir))
 
 
 def assert_same_table(actual, expected):
@@ -39,9 +37,14 @@ def assert_same_table(actual, expected):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
-def rows_of(frame, *columns):
+def rows_of(result, *columns):
     """The rows as a sorted list of tuples."""
-    return sorted((tuple(row) for row in frame.select(*columns or "*").collect()), key=_sort_key)
+    return sorted(map(tuple, result.select(*columns or "*").collect()), key=_sort_key)
+
+
+def approx_rows(rows, tolerance=1e-9):
+    """Expected rows to compare with ``rows_of``, allowing for rounding error."""
+    return [pytest.approx(row, abs=tolerance) for row in sorted(rows, key=_sort_key)]
 
 
 def arrow_table(schema, rows):
@@ -51,8 +54,17 @@ def arrow_table(schema, rows):
     return pa.Table.from_pylist(records, layout)
 
 
+def frame(spark, schema, rows):
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
 def input_frame(spark, name, rows):
-    return spark.createDataFrame(arrow_table(SCHEMAS[name], rows))
+    return frame(spark, SCHEMAS[name], rows)
+
+
+def write_csv(path, header, rows, lineterminator="\n", **dialect):
+    with open(path, "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, lineterminator=lineterminator, **dialect).writerows([header, *rows])
 
 
 def deliver(data_dir, name, rows):
@@ -63,8 +75,8 @@ def deliver(data_dir, name, rows):
     pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):04}.parquet")
 
 
-def physical_plan(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
+def physical_plan(result):
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def _shape(data_type):
