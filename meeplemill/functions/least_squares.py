@@ -13,7 +13,7 @@ import numpy as np
 
 from meeplemill.functions.batches import offsets_of
 
-_EQUATIONS_AT_ONCE = 4096
+_EQUATIONS_AT_ONCE = 1024
 _LEAST_WEIGHT = 1e-12
 
 
@@ -27,13 +27,13 @@ def equations(factors: np.ndarray, strengths: np.ndarray) -> np.ndarray:
 
 
 def compress(rows: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Replace each long problem by its triangular QR factor, which has the same solution."""
+    """Replace each long problem by as many equations as it has columns, with the same solution."""
     width = rows.shape[1]
-    long = np.flatnonzero(sizes > 2 * width)
+    is_long = sizes > 2 * width
     offsets = offsets_of(sizes)
-    pieces = np.split(rows, np.column_stack([offsets[long], offsets[long + 1]]).ravel())
-    pieces[1::2] = [np.linalg.qr(piece, mode="r") for piece in pieces[1::2]]
-    return np.concatenate(pieces), np.where(sizes > 2 * width, width, sizes)
+    pieces = np.split(rows, np.column_stack([offsets[:-1], offsets[1:]])[is_long].ravel())
+    pieces[1::2] = map(_square_root, pieces[1::2])
+    return np.concatenate(pieces, dtype=rows.dtype), np.where(is_long, width, sizes)
 
 
 def solve(
@@ -49,19 +49,30 @@ def solve(
     solutions = np.zeros((len(sizes), len(gram)))
     gain = 0.0
     for problems, own_rows in _equally_long(sizes, ridge > 0):
-        stack = rows[own_rows.ravel()]
-        scale = (np.maximum(spectrum, 0) + ridge[problems, None]) ** -0.5
+        stack = rows.take(own_rows.ravel(), axis=0).astype(np.float64)
+        ridges, which = np.unique(ridge[problems], return_inverse=True)
+        scale = ((np.maximum(spectrum, 0) + ridges[:, None]) ** -0.5)[which]
         z = (stack[:, :-1] @ basis).reshape(*own_rows.shape, -1)
         z *= scale[:, None, :]
-        t = stack[:, -1].astype(np.float64).reshape(*own_rows.shape, 1)
+        t = stack[:, -1].reshape(*own_rows.shape, 1)
         count, width = z.shape[1:]
         if count < width:
-            x = z.mT @ np.linalg.solve(z @ z.mT + np.eye(count), t)
+            dual = np.linalg.solve(z @ z.mT + np.eye(count), t)
+            x = z.mT @ dual
+            gain += float(np.vdot(t - dual, t))
         else:
-            x = np.linalg.solve(z.mT @ z + np.eye(width), z.mT @ t)
-        gain += float(np.vdot(z @ x, t))
-        solutions[problems] = x[:, :, 0] * scale
-    return solutions @ basis.T, gain
+            target = z.mT @ t
+            x = np.linalg.solve(z.mT @ z + np.eye(width), target)
+            gain += float(np.vdot(x, target))
+        solutions[problems] = (x[:, :, 0] * scale) @ basis.T
+    return solutions, gain
+
+
+def _square_root(rows: np.ndarray) -> np.ndarray:
+    """A square matrix R with R'R = rows'rows, which is all that a solution depends on."""
+    exact = rows.astype(np.float64)
+    spectrum, basis = np.linalg.eigh(exact.T @ exact)
+    return np.sqrt(np.maximum(spectrum, 0))[:, None] * basis.T
 
 
 def _equally_long(sizes: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -9,6 +9,7 @@ from meeplemill.operators.profiling import quartiles
 from meeplemill.operators.ratings import is_like, review_game_id
 from meeplemill.operators.requests import COLD_START_LIKES
 from meeplemill.operators.tags import catalog_tags
+from meeplemill.session import run_together, task_count
 from meeplemill.workspace import materialize
 
 
@@ -151,23 +152,43 @@ def user_figures(ratings: DataFrame) -> DataFrame:
 def tag_figures(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """(family, tag, ratings, raters, mean_rating) for every mechanic and category.
 
-    Ratings are shuffled by user before each fans out to its game's tags, so the exact count of
-    distinct users needs no shuffle of the fanned-out rows.
+    No rating fans out to its game's tags. Counts and sums are taken per game first, and for the
+    exact number of raters each user's tags are merged as small integers before they become rows.
     """
-    tags = materialize(catalog_tags(catalog))
-    per_user = (
-        lookup_join(ratings.repartition("username"), tags, "game_id")
-        .groupBy("username", "family", "tag")
-        .agg(F.count("*").alias("ratings"), F.sum("rating").alias("total"))
+    spark = ratings.sparkSession
+    tags, ratings = run_together(
+        spark,
+        lambda: materialize(catalog_tags(catalog)),
+        lambda: materialize(ratings.select("username", "game_id", "rating")),
+    )
+    vocabulary = materialize(
+        tags.select("family", "tag").distinct().withColumn("tag_id", F.monotonically_increasing_id())
+    )
+    tag_lists = materialize(
+        lookup_join(tags, vocabulary, ["family", "tag"])
+        .groupBy("game_id")
+        .agg(F.collect_list("tag_id").alias("tag_ids"))
+    )
+
+    per_game = ratings.groupBy("game_id").agg(F.count("*").alias("n"), F.sum("rating").alias("sum"))
+    volumes = (
+        lookup_join(per_game, tag_lists, "game_id")
+        .withColumn("tag_id", F.explode("tag_ids"))
+        .groupBy("tag_id")
+        .agg(F.sum("n").alias("ratings"), (F.sum("sum") / F.sum("n")).alias("mean_rating"))
+    )
+    audiences = (
+        lookup_join(ratings.repartition(task_count(spark), "username"), tag_lists, "game_id")
+        .groupBy("username")
+        .agg(F.array_distinct(F.flatten(F.collect_list("tag_ids"))).alias("tag_ids"))
+        .select(F.explode("tag_ids").alias("tag_id"))
+        .groupBy("tag_id")
+        .agg(F.count("*").alias("raters"))
     )
     return (
-        per_user.unionByName(tags.drop("game_id"), allowMissingColumns=True)
-        .groupBy("family", "tag")
-        .agg(
-            F.coalesce(F.sum("ratings"), F.lit(0)).alias("ratings"),
-            F.count("username").alias("raters"),
-            (F.sum("total") / F.sum("ratings")).alias("mean_rating"),
-        )
+        vocabulary.join(volumes.join(audiences, "tag_id"), "tag_id", "left")
+        .fillna(0, ["ratings", "raters"])
+        .select("family", "tag", "ratings", "raters", "mean_rating")
     )
 
 

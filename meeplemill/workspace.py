@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from meeplemill.sources.files import qualified
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -32,8 +34,11 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it gets a temporary folder instead.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context))
+    current, configured = context.getCheckpointDir(), spark.conf.get(CHECKPOINT_SETTING, None)
+    if configured and not (current or "").startswith(f"{qualified(spark, configured)}/"):
+        context.setCheckpointDir(configured)
+    elif current is None:
+        context.setCheckpointDir(_local_folder(context))
     return context.getCheckpointDir()
 
 
