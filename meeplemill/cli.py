@@ -177,9 +177,10 @@ def _parser() -> argparse.ArgumentParser:
 
     index = command(_index, "--registry", "--rulebook-dir", "--index-dir")
     index.add_argument("--full", action="store_true", help="embed every file, changed or not")
-    for using_index in (index, command(_ask, "--questions", "--registry", "--index-dir", "--output-dir")):
-        using_index.add_argument("--id-key", default="game_id", help="the registry's key for game ids")
-        using_index.add_argument("--sentence-model", help="folder of an ONNX sentence model")
+    ask = command(_ask, "--questions", "--registry", "--index-dir", "--output-dir")
+    for on_index in (index, ask):
+        on_index.add_argument("--id-key", default="game_id", help="the registry's key for game ids")
+        on_index.add_argument("--sentence-model", help="folder of an ONNX sentence model")
 
     run = command(_run, "--data-dir")
     run.add_argument("job", choices=table_jobs(), metavar="JOB")

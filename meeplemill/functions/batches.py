@@ -27,7 +27,7 @@ def vector_parts(vectors: ArrowColumn) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def to_matrix(lists: ArrowColumn, width: int, missing: float = 0.0) -> np.ndarray:
-    """Lists of one length as the rows of a double matrix; a null list is filled with ``missing``."""
+    """Lists of one length as the rows of a double matrix; a null list gives ``missing``."""
     sizes, values = list_parts(lists)
     if sizes.all():
         return values.reshape(len(sizes), width).astype(np.float64)
@@ -36,6 +36,17 @@ def to_matrix(lists: ArrowColumn, width: int, missing: float = 0.0) -> np.ndarra
     return matrix
 
 
+def position_rows(
+    chosen: np.ndarray, sizes: np.ndarray, positions: np.ndarray, weights: np.ndarray, dtype: type
+) -> np.ndarray:
+    """The chosen positions of ``vector_parts``, with a row per position and a column per vector."""
+    row_of = np.full(positions.max(initial=0) + 1, -1)
+    row_of[chosen] = np.arange(len(chosen))
+    with_spare_row = np.zeros((len(chosen) + 1, len(sizes)), dtype)
+    with_spare_row[row_of[positions], np.repeat(np.arange(len(sizes)), sizes)] = weights
+    return with_spare_row[:-1]
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each row at length 1, in double precision. A row of zeros stays."""
     lengths = np.linalg.norm(matrix.astype(np.float64), axis=1, keepdims=True)

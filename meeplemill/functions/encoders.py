@@ -1,10 +1,10 @@
 """Search vectors for texts: hashed word counts by default, or a pretrained sentence model."""
 
-import hashlib
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
@@ -54,10 +54,7 @@ def count_hashed_terms(texts: pa.Array) -> np.ndarray:
     """
     words = pc.ascii_split_whitespace(texts)
     distinct = pc.dictionary_encode(words.flatten())
-    slots_by_word = pa.array(
-        [[_slot(term) for term in _TERM.findall(word.lower())] for word in distinct.dictionary.to_pylist()],
-        pa.list_(pa.int64()),
-    )
+    slots_by_word = pa.array(map(_slots, distinct.dictionary.to_pylist()), pa.list_(pa.int64()))
     terms_per_word, slots = list_parts(slots_by_word.take(distinct.indices))
     owners = np.repeat(np.repeat(np.arange(len(texts)), words.value_lengths()), terms_per_word)
     return np.bincount(owners * SLOTS + slots, minlength=len(texts) * SLOTS).reshape(-1, SLOTS)
@@ -104,5 +101,6 @@ def _load_sentence_model(model_dir: str, window: int) -> Encode:
     return lambda texts: np.array([encode_one(text) for text in texts.to_pylist()])
 
 
-def _slot(term: str) -> int:
-    return int(hashlib.md5(term.encode(), usedforsecurity=False).hexdigest()[:15], 16) % SLOTS
+def _slots(word: str) -> list[int]:
+    digests = (md5(term.encode(), usedforsecurity=False) for term in _TERM.findall(word.lower()))
+    return [int(digest.hexdigest()[:15], 16) % SLOTS for digest in digests]

@@ -11,7 +11,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from meeplemill.functions.batches import list_parts, offsets_of, to_matrix, vector_parts
+from meeplemill.functions.batches import (
+    list_parts,
+    offsets_of,
+    position_rows,
+    to_matrix,
+    vector_parts,
+)
 
 Blend = Mapping[str, float]
 Figures = dict[str, np.ndarray]
@@ -78,23 +84,12 @@ class GameBlock:
         """Hold the common positions as a dense matrix, and list the games of each rare one."""
         used, counts = np.unique(positions, return_counts=True)
         is_common = counts > _COMMON_SHARE * len(sizes)
-        self._dense = self.dense_rows(used[is_common], sizes, positions, weights, np.float64)
+        self._dense = position_rows(used[is_common], sizes, positions, weights, np.float64)
         self._dense_row = {position: row for row, position in enumerate(used[is_common].tolist())}
         order, cuts = np.argsort(positions, kind="stable"), np.cumsum(counts)
         games = np.split(np.repeat(np.arange(len(sizes)), sizes)[order], cuts)
         self._postings = dict(zip(used.tolist(), zip(games, np.split(weights[order], cuts))))
 
-    @staticmethod
-    def dense_rows(
-        chosen: np.ndarray, sizes: np.ndarray, positions: np.ndarray, weights: np.ndarray, dtype: type
-    ) -> np.ndarray:
-        """The chosen positions of sparse vectors, as a row per position and a column per game."""
-        row_of = np.full(positions.max(initial=0) + 1, -1)
-        row_of[chosen] = np.arange(len(chosen))
-        with_spare_row = np.zeros((len(chosen) + 1, len(sizes)), dtype)
-        with_spare_row[row_of[positions], np.repeat(np.arange(len(sizes)), sizes)] = weights
-        return with_spare_row[:-1]
-
     def figures(
         self, callers: pa.RecordBatch, components: Sequence[str]
     ) -> Iterator[tuple[dict, np.ndarray, Figures]]:

@@ -6,7 +6,7 @@ from itertools import groupby
 
 import numpy as np
 
-from meeplemill.functions.batches import offsets_of
+from meeplemill.functions.batches import offsets_of, position_rows
 from meeplemill.functions.scoring import GameBlock, session_of
 
 SKETCHED_POSITIONS = 512
@@ -29,7 +29,7 @@ class SketchedBlock(GameBlock):
         counts = np.bincount(positions, minlength=1)
         self._length = len(counts)
         self._common = np.argsort(-counts, kind="stable")[:SKETCHED_POSITIONS]
-        vectors = self.dense_rows(self._common, sizes, positions, weights, np.float32)
+        vectors = position_rows(self._common, sizes, positions, weights, np.float32)
         variances, axes = np.linalg.eigh(vectors @ vectors.T)
         self._axes = axes[:, np.cumsum(variances) >= (1 - KEPT_VARIANCE) * variances.sum()]
         self._sketches = vectors.T @ self._axes
@@ -43,12 +43,19 @@ class SketchedBlock(GameBlock):
             profiles = [np.bincount(one["positions"], one["weights"], self._length) for one in run]
             common = np.array([profile[self._common] for profile in profiles], np.float32)
             for caller, profile, estimates in zip(run, profiles, common @ self._axes @ sketches.T):
-                excluded = self.places_of(caller["excluded"])
-                kept = max(RESCORED_PER_RESULT * caller["top_k"], LEAST_RESCORED) + len(excluded)
-                best = np.argpartition(estimates, -kept)[-kept:] if len(games) > kept else ...
-                shortlist = np.sort(np.setdiff1d(games[best], excluded, assume_unique=True))
+                shortlist = self._shortlist(caller, games, estimates)
                 yield shortlist, self._true_cosines(profile, shortlist)
 
+    def _shortlist(self, caller: dict, games: np.ndarray, estimates: np.ndarray) -> np.ndarray:
+        excluded = self.places_of(caller["excluded"])
+        kept = max(RESCORED_PER_RESULT * caller["top_k"], LEAST_RESCORED) + len(excluded)
+        if len(games) > kept:
+            games = games[np.argpartition(estimates, -kept)[-kept:]]
+        is_listed = np.zeros(len(self.ids), bool)
+        is_listed[games] = True
+        is_listed[excluded] = False
+        return is_listed.nonzero()[0]
+
     def _sketches_in(self, session: tuple) -> tuple[np.ndarray, np.ndarray]:
         games = np.flatnonzero(self.in_session(session))
         return games, self._sketches[games]

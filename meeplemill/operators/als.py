@@ -178,7 +178,9 @@ class AlsTrainer:
         if games.table_bytes > broadcast_limit(blocks.sparkSession):
             blocks = blocks.repartitionById(senders, "user_block")
 
-        user_step = partial(als_steps.solve_users, gram=games.gram, ridge=ridge, receivers=game_blocks)
+        user_step = partial(
+            als_steps.solve_users, gram=games.gram, ridge=ridge, receivers=game_blocks
+        )
         equations = _per_block(blocks, user_step, EQUATIONS_SCHEMA)
         while senders > FAN_IN:
             senders = math.ceil(senders / FAN_IN)
@@ -203,7 +205,7 @@ def fold_in(ratings: DataFrame, games: GameFactors, key: str, regularization: fl
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, offsets in whole_groups(batches, [key]):
             tastes = als_steps.solve_tastes(rows, offsets, gram, regularization)
-            yield pa.record_batch({key: rows[key].take(offsets[:-1]).combine_chunks(), "taste": tastes})
+            yield from pa.table({key: rows[key].take(offsets[:-1]), "taste": tastes}).to_batches()
 
     # Spark skips the second shuffle unless the factors were too large to broadcast.
     narrow = ratings.select(key, "game_id", "implicit_strength").repartition(tasks, key)

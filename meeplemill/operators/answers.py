@@ -1,6 +1,6 @@
 """From a question's retrieved chunks to citations, prompts and answers.
 
-Every function here takes questions that carry their ``results`` (see ``retrieval.with_results``).
+Every function here takes questions that carry their ``results`` (see ``Retriever.serve``).
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meeplemill.functions.text import terms
-from meeplemill.operators.top_k import top_per_group
+from meeplemill.functions.text import terms, words
+from meeplemill.operators.top_k import first_per_group
 from meeplemill.session import task_count
 
 EXCERPT_LENGTH = 200
@@ -31,7 +31,7 @@ FRAMING_WORDS = """
     get happen happens has have how i if in is it many may me much must my of on or our rule rules
     s should that the there this to was we what when where which who why will with work works
     would you
-""".split()
+"""
 
 # Takes a batch of system prompts and user prompts, and returns an answer for each.
 LanguageModel = Callable[[Sequence[str], Sequence[str]], Sequence[str]]
@@ -87,38 +87,34 @@ def model_answers(questions: DataFrame, load_model: Callable[[], LanguageModel])
     )
 
 
-def quoted_answers(questions: DataFrame, quotes: int = 2, least_coverage: float = 0.5) -> DataFrame:
+def quoted_answers(questions: DataFrame, least_coverage: float = 0.6) -> DataFrame:
     """(question_id, answer, found, pages) without a model, by quoting the rulebook.
 
-    The answer is the retrieved sentences that hold most of the question's subject words, each with
-    its page. If none holds ``least_coverage`` of them, the answer is ``NOT_FOUND``.
+    The answer is the retrieved sentence that holds most of the question's subject words, with its
+    page. If none holds the share ``least_coverage`` of them, the answer is ``NOT_FOUND``.
     """
-    asked = questions.where("status = 'ok'").select(
-        "question_id",
-        F.array_except(terms("question"), F.split(F.lit(" ".join(FRAMING_WORDS)), " ")).alias("subject"),
-        "results",
-    )
-    sentences = F.array_distinct(F.split("text", r"(?<=[.!?]) "))
-    coverage = F.try_divide(F.size(F.array_intersect("subject", terms("sentence"))), F.size("subject"))
-    candidates = (
-        asked.repartition(task_count(questions.sparkSession), "question_id")
+    subject = F.array_except(terms("question"), words(F.lit(FRAMING_WORDS)))
+    sentences = (
+        questions.where("status = 'ok'")
+        .repartition(task_count(questions.sparkSession), "question_id")
+        .withColumn("subject", subject)
         .select("question_id", "subject", F.inline("results"))
-        .withColumn("sentence", F.explode(sentences))
-        .groupBy("question_id", "subject", "sentence")
-        .agg(F.min("rank").alias("chunk_rank"), F.min_by("page", "rank").alias("page"))
-        .withColumn("coverage", coverage)
+        .withColumn("sentence", F.explode(F.array_distinct(F.split("text", r"(?<=[.!?]) "))))
     )
-    best = top_per_group(candidates, ["question_id"], [F.desc("coverage"), "chunk_rank", "sentence"], quotes)
-    quote = F.struct("rank", "page", F.format_string("%s (page %d)", "sentence", "page").alias("text"))
-    chosen = F.sort_array(F.collect_list(F.when(F.col("coverage") >= least_coverage, quote)))
-    found = F.size("quotes") > 0
-    return (
-        best.groupBy("question_id")
-        .agg(chosen.alias("quotes"))
-        .select(
-            "question_id",
-            F.when(found, F.concat_ws(" ", "quotes.text")).otherwise(NOT_FOUND).alias("answer"),
-            found.alias("found"),
-            F.sort_array(F.array_distinct("quotes.page")).alias("pages"),
-        )
+    covered = F.size(F.array_intersect("subject", terms("sentence")))
+    scored = sentences.select(
+        "question_id",
+        F.try_divide(covered, F.size("subject")).alias("coverage"),
+        F.col("rank").alias("chunk_rank"),
+        "sentence",
+        "page",
+    )
+    best = first_per_group(scored, ["question_id"], [F.desc("coverage"), "chunk_rank", "sentence"])
+    found = F.coalesce(F.col("coverage") >= least_coverage, F.lit(False))
+    quote = F.format_string("%s (page %d)", "sentence", "page")
+    return best.select(
+        "question_id",
+        F.when(found, quote).otherwise(NOT_FOUND).alias("answer"),
+        found.alias("found"),
+        F.when(found, F.array("page")).otherwise(F.array()).alias("pages"),
     )

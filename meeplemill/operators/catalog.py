@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meeplemill.functions.lists import split_list
+from meeplemill.functions.lists import split_list, split_quoted_list
 from meeplemill.functions.numbers import clamp, parse_double, parse_integer
 from meeplemill.operators.top_k import first_per_group, top_rows
 
@@ -45,24 +45,28 @@ _EXPORT_COLUMNS = {
 
 @dataclass(frozen=True)
 class CatalogRules:
-    """Inclusive bounds for cleaning. They never follow the clock, so reruns agree."""
+    """How to clean. The bounds are inclusive and never follow the clock, so reruns agree.
+
+    With ``quoted_lists``, a list entry such as 'Acme, Inc.' stays whole.
+    """
 
     years: tuple[int, int] = (1900, 2026)
     players: tuple[int, int] = (1, 20)
+    quoted_lists: bool = False
 
 
 DEFAULT_RULES = CatalogRules()
 
 
-def typed(name: str) -> Column:
+def typed(name: str, rules: CatalogRules = DEFAULT_RULES) -> Column:
     """One typed column of a raw catalog row, before any repair."""
     source, read = _EXPORT_COLUMNS[name]
-    return read(source)
+    return split_quoted_list(source) if rules.quoted_lists and read is split_list else read(source)
 
 
-def typed_games(games_raw: DataFrame) -> DataFrame:
+def typed_games(games_raw: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> DataFrame:
     """Every raw row under the typed names; unreadable values are null."""
-    return games_raw.select("row_no", *(typed(name).alias(name) for name in _EXPORT_COLUMNS))
+    return games_raw.select("row_no", *(typed(name, rules).alias(name) for name in _EXPORT_COLUMNS))
 
 
 def game_outcome(rules: CatalogRules = DEFAULT_RULES) -> Column:
@@ -85,7 +89,7 @@ def repair_games(games: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> DataF
 def clean_games(games_raw: DataFrame, rules: CatalogRules = DEFAULT_RULES) -> DataFrame:
     """The usable rows with ``FEATURE_COLUMNS``, and ``row_no`` to break ties. Ids may repeat."""
     usable = games_raw.where(game_outcome(rules) == "kept")
-    return repair_games(typed_games(usable), rules).select(*FEATURE_COLUMNS, "row_no")
+    return repair_games(typed_games(usable, rules), rules).select(*FEATURE_COLUMNS, "row_no")
 
 
 def one_row_per_game(games: DataFrame) -> DataFrame:

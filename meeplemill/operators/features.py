@@ -61,9 +61,10 @@ def build_vocabulary(catalog: DataFrame) -> DataFrame:
     counts = catalog_tags(catalog).groupBy("family", "tag").agg(F.count("*").alias("games"))
     order = F.desc("games"), "tag"
     along_vector = Window.orderBy(F.col("family") != "mechanic", *order)
+    in_family = Window.partitionBy("family").orderBy(*order)
     return (
         counts.withColumn("vector_position", F.row_number().over(along_vector) - 1)
-        .withColumn("position", F.row_number().over(Window.partitionBy("family").orderBy(*order)) - 1)
+        .withColumn("position", F.row_number().over(in_family) - 1)
         .select(*counts.columns, "position", "vector_position")
     )
 
@@ -138,10 +139,10 @@ def profile_entries(likes: DataFrame, games: DataFrame, key: str) -> DataFrame:
     )
 
 
-def pack_profiles(profile_rows: DataFrame, key: str) -> DataFrame:
+def mean_profiles(likes: DataFrame, games: DataFrame, key: str) -> DataFrame:
     """(key, profile): the ``profile_entries`` of each key as one sparse vector."""
     in_order = F.sort_array(F.collect_list(F.struct("position", "value")))
-    packed = profile_rows.groupBy(key).agg(in_order.alias("entries"))
+    packed = profile_entries(likes, games, key).groupBy(key).agg(in_order.alias("entries"))
     profile = sparse_vector(F.col("entries.position"), F.col("entries.value"))
     return packed.select(key, profile.alias("profile"))
 

@@ -11,7 +11,8 @@ CHANGE_ORDER = ("modified_at", "change_id")
 def fingerprinted(files: DataFrame) -> DataFrame:
     """Add ``mtime``, in seconds since 1970 UTC, and the ``sha256`` of the content, if any."""
     since_epoch = F.expr("CAST(modified_at - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(24, 6))")
-    return files.withColumns({"mtime": since_epoch.cast("double"), "sha256": F.sha2("content", 256)})
+    timed = files.withColumn("mtime", since_epoch.cast("double"))
+    return timed.withColumn("sha256", F.sha2("content", 256))
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:

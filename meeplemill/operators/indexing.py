@@ -141,7 +141,7 @@ class RulebookIndex:
         return merged.select("chunk_id", "action")
 
     def purge(self, files: DataFrame) -> None:
-        """Delete the chunks and manifest rows of the files named in ``filename``, under all slugs."""
+        """Delete the chunks and manifest rows of each given ``filename``, under all its slugs."""
         entries = lookup_join(self.manifest(), files, "filename", "left_semi", columns=())
         slugs = materialize(entries.select("slug"))
         self._store.commit(

@@ -13,10 +13,8 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def parse_liked_lists(liked_lists: DataFrame) -> DataFrame:
     """(list_id, status, username, liked_game_ids); a 'malformed' list has neither value."""
-    parsed = liked_lists.select(
-        "list_id",
-        F.when(_is_one_object("body"), F.from_json("body", _LIST_SCHEMA, _STRICT_JSON)).alias("doc"),
-    )
+    document = F.when(_is_one_object("body"), F.from_json("body", _LIST_SCHEMA, _STRICT_JSON))
+    parsed = liked_lists.select("list_id", document.alias("doc"))
     ids, username = F.col("doc.liked_game_ids"), F.col("doc.username")
     is_ok = F.forall(ids, lambda game_id: game_id.isNotNull())
     is_text = F.schema_of_variant(username) == "STRING"

@@ -62,7 +62,9 @@ def with_token_count(pages: DataFrame) -> DataFrame:
     return pages.withColumn("token_count", F.size(words("text")))
 
 
-def cut_chunks(pages: DataFrame, size: int = CHUNK_WORDS, overlap: int = OVERLAP_WORDS) -> DataFrame:
+def cut_chunks(
+    pages: DataFrame, size: int = CHUNK_WORDS, overlap: int = OVERLAP_WORDS
+) -> DataFrame:
     """(filename, page, chunk_index, text, token_count, content_hash) of each page's windows.
 
     The windows cover every word and stay within their page. None consists of overlap alone.

@@ -48,7 +48,7 @@ class GameRanker:
         self._block_type = block_type
         stored = materialize(games)
         self._size = size_of(stored)
-        self._games = stored.select([name for name in _GAME_COLUMNS if name in stored.columns])
+        self._games = stored.select(_present(stored, _GAME_COLUMNS))
         self._shared = None
         if self._size.bytes <= broadcast_limit(self._spark):
             self._shared = self._spark.sparkContext.broadcast(self._games.toArrow())
@@ -59,7 +59,7 @@ class GameRanker:
         ``blend`` numbers the blends from 0; all must name the same components. Ranks follow the
         score rounded to 6 decimals, then the game id.
         """
-        callers = callers.select(key, *(name for name in _CALLER_COLUMNS if name in callers.columns))
+        callers = callers.select(key, *_present(callers, _CALLER_COLUMNS))
         figures = ", ".join(f"{name} double" for name in ("rounded_score", "score", *blends[0]))
         schema = _keyed_schema(callers, key, f"blend int, rank int, game_id bigint, {figures}")
         kernel = partial(scoring.best_games, key=key, blends=blends)
@@ -81,7 +81,7 @@ class GameRanker:
                 yield kernel(block, batch)
 
         # Callers with the same filters come together, so that the filters are applied once.
-        session = [name for name in SESSION_COLUMNS if name in callers.columns]
+        session = _present(callers, SESSION_COLUMNS)
         spread = callers.repartition(task_count(self._spark), key)
         return spread.sortWithinPartitions(*session, key).mapInArrow(score, schema)
 
@@ -146,5 +146,9 @@ class GameRanker:
         return math.ceil(max(size.bytes / _TILE_SIDE_BYTES, by_rows, 1))
 
 
+def _present(rows: DataFrame, names: Sequence[str]) -> list[str]:
+    return [name for name in names if name in rows.columns]
+
+
 def _keyed_schema(callers: DataFrame, key: str, columns: str) -> StructType:
     return StructType.fromDDL(f"{key} {dict(callers.dtypes)[key]}, {columns}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meeplemill.functions.scoring import Blend, GameBlock
 from meeplemill.operators.als import DEFAULT_SETTINGS, GameFactors, fold_in
-from meeplemill.operators.features import pack_profiles, profile_entries
+from meeplemill.operators.features import mean_profiles
 from meeplemill.operators.joins import lookup_join
 from meeplemill.operators.ranking import GameRanker
 from meeplemill.operators.requests import is_cold_start, liked_games
@@ -16,7 +16,9 @@ from meeplemill.workspace import materialize
 CONTENT_ONLY = {"content_score": 1.0}
 SHARED_MECHANICS_REASON = "Similar mechanics to liked games"
 
-COLD_START_COLUMNS = ("request_id", "rank", "game_id", "name", "score", "content_score", "popularity")
+COLD_START_COLUMNS = (
+    "request_id", "rank", "game_id", "name", "score", "content_score", "popularity",
+)
 ANSWER_COLUMNS = (
     "request_id", "rank", "game_id", "name", "score", "als_score", "content_score", "playing_time",
     "bayes_average", "cold_start", "reason",
@@ -71,8 +73,7 @@ class Recommender:
 
     def rank(self, callers: DataFrame, likes: DataFrame, key: str, *blends: Blend) -> DataFrame:
         """``GameRanker.rank`` for callers that are known by their distinct (key, game_id) likes."""
-        profiles = pack_profiles(profile_entries(likes, self.games, key), key)
-        callers = callers.join(profiles, key, "left")
+        callers = callers.join(mean_profiles(likes, self.games, key), key, "left")
         if "als_score" in blends[0]:
             tastes = liked_tastes(likes, self._factors, key, self._regularization)
             callers = callers.join(tastes, key, "left")
@@ -101,7 +102,7 @@ class Recommender:
 
     def with_reasons(self, ranked: DataFrame, requests: DataFrame) -> DataFrame:
         """Add each ranked game's details, its ``shared_mechanics`` and a readable ``reason``."""
-        likes = requests.select("request_id", "players", F.explode("liked_game_ids").alias("game_id"))
+        likes = requests.withColumn("game_id", F.explode("liked_game_ids"))
         liked = (
             self.with_details(likes, "mechanics")
             .groupBy("request_id", "players")

@@ -54,7 +54,8 @@ def match_titles(registry: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count("*").alias("matches"), F.min("game_id").alias("match_id")
     )
     titled = registry.withColumn("title", folded("display_name"))
-    matched = lookup_join(lookup_join(titled, namesakes, "title", "left"), titles, "game_id", "left")
+    counted = lookup_join(titled, namesakes, "title", "left")
+    matched = lookup_join(counted, titles, "game_id", "left")
     agrees = F.coalesce(F.col("title") == F.col("own_title"), F.lit(False))
     proposal = F.when(agrees, F.col("game_id")).when(F.col("matches") == 1, F.col("match_id"))
     return matched.fillna(0, ["matches"]).select(

@@ -32,12 +32,12 @@ def check_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     to_look_up = F.when(F.size("errors") == 0, F.col("liked_game_ids"))
     likes = filled.withColumn("game_id", F.explode_outer(to_look_up))
     unknown_ids = F.collect_set(F.when(F.isnull("name"), F.col("game_id")))
-    has_unknown = F.size("invalid_game_ids") > 0
+    if_unknown = F.when(F.size("invalid_game_ids") > 0, F.lit([UNKNOWN_GAMES]))
     return (
         lookup_join(likes, catalog, "game_id", "left", columns=["name"])
         .groupBy(*fields, "errors")
         .agg(F.sort_array(unknown_ids).alias("invalid_game_ids"))
-        .withColumn("errors", F.when(has_unknown, F.lit([UNKNOWN_GAMES])).otherwise(F.col("errors")))
+        .withColumn("errors", if_unknown.otherwise(F.col("errors")))
         .withColumn("valid", F.size("errors") == 0)
     )
 

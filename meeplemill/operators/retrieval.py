@@ -102,7 +102,8 @@ class Retriever:
 
         tiles = self._tiles(checked.where("status = 'ok'"), chunk_columns)
         schema = StructType([tiles.schema[name] for name in (*_QUESTION_COLUMNS, *chunk_columns)])
-        scored = tiles.mapInArrow(winners, schema.add("similarity", "double").add("rounded", "double"))
+        schema.add("similarity", "double").add("rounded", "double")
+        scored = tiles.mapInArrow(winners, schema)
         order = [F.desc("rounded"), "page", "chunk_index"]
         return (
             top_per_group(scored, ["question_id"], order, CHUNKS_RANGE[1])

@@ -3,18 +3,16 @@
 Each distinct text is searched once, however many people typed it.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meeplemill.functions.text import folded
 from meeplemill.operators.joins import lookup_join
 from meeplemill.operators.top_k import top_per_group
-from meeplemill.session import task_count
+from meeplemill.session import run_together, task_count
 from meeplemill.workspace import materialize
 
-GRAM_LENGTH = 4
+GRAM_LENGTH = 3
 
 
 def titles_containing(searches: DataFrame, catalog: DataFrame, limit: int = 10) -> DataFrame:
@@ -23,18 +21,20 @@ def titles_containing(searches: DataFrame, catalog: DataFrame, limit: int = 10)
     A title that contains the text contains every piece of it. So a text is checked only against
     the titles that hold its rarest piece of ``GRAM_LENGTH`` characters, or a shorter text whole.
     """
-
-    def search(texts: DataFrame, titles: DataFrame) -> DataFrame:
-        pieces = materialize(_with_grams(texts, "text", F.least(F.length("text"), F.lit(GRAM_LENGTH))))
-        sized = titles.withColumn("size", F.explode(F.lit(list(range(1, GRAM_LENGTH + 1)))))
-        all_grams = _with_grams(sized, "title", F.col("size"))
-        grams = lookup_join(all_grams, pieces, "gram", "left_semi", columns=())
-        counted = lookup_join(pieces, grams.groupBy("gram").count(), "gram", "left")
-        rarest = counted.groupBy("text").agg(F.min(F.struct("count", "gram")).gram.alias("gram"))
-        matches = lookup_join(all_grams, rarest, "gram").where(F.contains("title", "text"))
-        return top_per_group(matches, ["text"], [F.length("name"), "game_id"], limit)
-
-    return _answer_each(searches, catalog, search, ["rank", "game_id", "name"])
+    asked = _asked(searches)
+    piece_length = F.least(F.length("text"), F.lit(GRAM_LENGTH))
+    titles, pieces = run_together(
+        searches.sparkSession,
+        lambda: materialize(_titles(catalog)),
+        lambda: materialize(_with_grams(asked.select("text").distinct(), "text", piece_length)),
+    )
+    grams = _with_grams(titles.withColumn("size", _each(1, GRAM_LENGTH)), "title", F.col("size"))
+    wanted = lookup_join(grams, pieces, "gram", "left_semi", columns=())
+    counted = lookup_join(pieces, wanted.groupBy("gram").count(), "gram", "left")
+    rarest = counted.groupBy("text").agg(F.min(F.struct("count", "gram")).gram.alias("gram"))
+    matches = lookup_join(grams, rarest, "gram").where(F.contains("title", "text"))
+    best = top_per_group(matches, ["text"], [F.length("name"), "game_id"], limit)
+    return _for_each_search(asked, best, "rank", "game_id", "name")
 
 
 def titles_resembling(
@@ -46,57 +46,59 @@ def titles_resembling(
     close to its own place. See Li, Deng, Wang and Feng, "Pass-Join: A Partition-based Method for
     Similarity Joins" (2011), which also bounds the shifts to try.
     """
-    segments = max_edits + 1
-    keys = ["length", "segment", "piece"]
+    segment, shift, extra = F.col("segment"), F.col("shift"), F.col("extra")
+
+    def piece(text: str, moved_by: Column | int) -> Column:
+        start, end = (
+            (number * F.col("title_length") / (max_edits + 1)).cast("int")
+            for number in (segment, segment + 1)
+        )
+        return F.substring(text, start + moved_by + 1, end - start)
+
+    asked = _asked(searches)
+    segments = (
+        _titles(catalog)
+        .withColumn("title_length", F.length("title"))
+        .withColumn("segment", _each(0, max_edits))
+        .withColumn("piece", piece("title", 0))
+    )
+    probes = (
+        asked.select("text")
+        .distinct()
+        .withColumn("extra", _each(-max_edits, max_edits))
+        .withColumn("segment", _each(0, max_edits))
+        .withColumn("shift", _each(-max_edits, max_edits))
+        .where((F.abs(shift) <= segment) & (F.abs(extra - shift) <= max_edits - segment))
+        .withColumn("title_length", F.length("text") - extra)
+        .withColumn("piece", piece("text", shift))
+    )
+    matches = (
+        lookup_join(probes, segments, ["title_length", "segment", "piece"])
+        .withColumn("distance", F.levenshtein("text", "title", max_edits))
+        .where(F.col("distance") >= 0)
+        .select("text", "game_id", "name", "distance")
+        .distinct()
+    )
+    best = top_per_group(matches, ["text"], ["distance", "game_id"], limit)
+    return _for_each_search(asked, best, "rank", "game_id", "name", "distance")
 
-    def each(low: int, high: int) -> Column:
-        return F.explode(F.lit(list(range(low, high + 1))))
 
-    def start(segment: Column) -> Column:
-        return (segment * F.col("length") / segments).cast("int")
+def _asked(searches: DataFrame) -> DataFrame:
+    return searches.select("search_id", folded("q").alias("text")).where(F.col("text") != "")
 
-    def piece(text: str, shift: Column | int) -> Column:
-        segment = F.col("segment")
-        return F.substring(text, start(segment) + shift + 1, start(segment + 1) - start(segment))
 
-    def search(texts: DataFrame, titles: DataFrame) -> DataFrame:
-        indexed = (
-            titles.withColumn("length", F.length("title"))
-            .withColumn("segment", each(0, max_edits))
-            .withColumn("piece", piece("title", 0))
-        )
-        segment, shift = F.col("segment"), F.col("shift")
-        probes = (
-            texts.withColumn("extra", each(-max_edits, max_edits))
-            .withColumn("segment", each(0, max_edits))
-            .withColumn("shift", each(-max_edits, max_edits))
-            .withColumn("length", F.length("text") - F.col("extra"))
-            .where((F.abs(shift) <= segment) & (F.abs(F.col("extra") - shift) <= max_edits - segment))
-            .withColumn("piece", piece("text", shift))
-        )
-        matches = (
-            lookup_join(probes, indexed, keys)
-            .select("text", "game_id", "name", F.levenshtein("text", "title", max_edits).alias("distance"))
-            .where(F.col("distance") >= 0)
-            .distinct()
-        )
-        return top_per_group(matches, ["text"], ["distance", "game_id"], limit)
+def _titles(catalog: DataFrame) -> DataFrame:
+    spread = catalog.repartition(task_count(catalog.sparkSession), "game_id")
+    return spread.select("game_id", "name", F.lower("name").alias("title"))
 
-    return _answer_each(searches, catalog, search, ["rank", "game_id", "name", "distance"])
 
+def _for_each_search(asked: DataFrame, by_text: DataFrame, *columns: str) -> DataFrame:
+    answered = lookup_join(asked.distinct(), by_text, "text", columns=columns)
+    return answered.select("search_id", *columns)
 
-def _answer_each(
-    searches: DataFrame,
-    catalog: DataFrame,
-    search: Callable[[DataFrame, DataFrame], DataFrame],
-    columns: list[str],
-) -> DataFrame:
-    """Search the distinct texts among the titles, and hand each search its text's rows."""
-    tasks = task_count(searches.sparkSession)
-    asked = searches.select("search_id", folded("q").alias("text")).where(F.col("text") != "")
-    titles = catalog.select("game_id", "name", F.lower("name").alias("title"))
-    found = search(asked.select("text").distinct(), materialize(titles.repartition(tasks, "game_id")))
-    return lookup_join(asked.distinct(), found, "text", columns=columns).select("search_id", *columns)
+
+def _each(low: int, high: int) -> Column:
+    return F.explode(F.sequence(F.lit(low), F.lit(high)))
 
 
 def _with_grams(rows: DataFrame, column: str, size: Column) -> DataFrame:

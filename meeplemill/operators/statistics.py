@@ -161,9 +161,8 @@ def tag_figures(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
         lambda: materialize(catalog_tags(catalog)),
         lambda: materialize(ratings.select("username", "game_id", "rating")),
     )
-    vocabulary = materialize(
-        tags.select("family", "tag").distinct().withColumn("tag_id", F.monotonically_increasing_id())
-    )
+    distinct = tags.select("family", "tag").distinct()
+    vocabulary = materialize(distinct.withColumn("tag_id", F.monotonically_increasing_id()))
     tag_lists = materialize(
         lookup_join(tags, vocabulary, ["family", "tag"])
         .groupBy("game_id")

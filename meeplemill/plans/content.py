@@ -1,7 +1,6 @@
 """Jobs on what games are like: vocabularies, vectors, profiles, similarity and title search."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meeplemill.functions.vectors import entries
 from meeplemill.operators import features, search
@@ -54,7 +53,7 @@ def user_taste_profiles(
         lambda: encode_catalog(load_catalog(spark, data_dir)),
         lambda: materialize(load_ratings(spark, data_dir).where(is_like())["username", "game_id"]),
     )
-    profiles = features.pack_profiles(features.profile_entries(likes, games, "username"), "username")
+    profiles = features.mean_profiles(likes, games, "username")
     stored = export(profiles, output_folder(spark, output_dir), "user_profiles")
     return features.strongest_tags(stored, space, "username")
 

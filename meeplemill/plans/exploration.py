@@ -1,5 +1,6 @@
 """Reports that profile the catalog and the reviews."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -212,10 +213,10 @@ REPORT_SECTIONS = (
 
 
 def eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every section of the profile as a table and return the headline (metric, value) rows."""
+    """Store every section of the profile as a table, and return the headline figures."""
     folder = output_folder(spark, output_dir)
 
-    def stored(section) -> DataFrame:
+    def stored(section: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
         return export(section(spark, data_dir), folder, section.__name__)
 
     sparsity, *_ = run_together(spark, *(partial(stored, section) for section in REPORT_SECTIONS))
@@ -232,8 +233,8 @@ def eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None
             "reviews AS catalog_reviews", "share AS catalog_share", "sparsity AS sparsity_catalog"
         ),
     ]
-    metrics = reduce(DataFrame.union, (row.unpivot([], None, "metric", "value") for row in headlines))
-    return metrics.withColumn("value", F.col("value").cast("double"))
+    metrics = (figures.unpivot([], None, "metric", "value") for figures in headlines)
+    return reduce(DataFrame.union, metrics).withColumn("value", F.col("value").cast("double"))
 
 
 def _rating_histogram(reviews: DataFrame, bins: int) -> DataFrame:

@@ -79,6 +79,5 @@ def load_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprinted rulebook folder after all logged changes."""
-    return fingerprints.after_changes(
-        read_table(spark, data_dir, "rulebook_files"), read_table(spark, data_dir, "rulebook_changes")
-    )
+    changes = read_table(spark, data_dir, "rulebook_changes")
+    return fingerprints.after_changes(read_table(spark, data_dir, "rulebook_files"), changes)

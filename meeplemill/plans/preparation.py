@@ -152,12 +152,12 @@ def binary_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_exports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Export the game and rating tables and check that they are large enough to train on."""
     folder = output_folder(spark, output_dir)
     _export_both(spark, data_dir, folder)
-    return check_exports(spark, folder)
+    return check_exports(spark, folder, strict=strict)
 
 
 def export_row_counts(
@@ -173,7 +173,8 @@ def exported_ratings(
 ) -> DataFrame:
     """Export the rating table and read it back as its consumers see it, with ids for names."""
     folder = output_folder(spark, output_dir)
-    write_export(load_ratings(spark, data_dir).select(*STORED_RATING_COLUMNS), folder, RATINGS_TABLE)
+    ratings = load_ratings(spark, data_dir).select(*STORED_RATING_COLUMNS)
+    write_export(ratings, folder, RATINGS_TABLE)
     return read_export(spark, folder, RATINGS_TABLE)
 
 

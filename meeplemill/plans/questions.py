@@ -5,16 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meeplemill.functions.encoders import sentence_encoder
 from meeplemill.functions.neighbours import clustered_search
 from meeplemill.operators import answers
 from meeplemill.operators.answers import LanguageModel
 from meeplemill.operators.indexing import embedded_chunks
 from meeplemill.operators.joins import lookup_join
 from meeplemill.operators.pages import registered_pages
+from meeplemill.operators.profiling import stacked
 from meeplemill.operators.retrieval import Retriever, check_questions
 from meeplemill.plans.inputs import load_files, load_registry
-from meeplemill.plans.rulebooks import open_index
-from meeplemill.session import run_together
+from meeplemill.plans.rulebooks import load_chunks, open_index
+from meeplemill.session import run_together, task_count
 from meeplemill.sources.exports import write_export
 from meeplemill.sources.tables import read_table
 from meeplemill.workspace import materialize, output_folder
@@ -46,8 +48,9 @@ def validate_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = load_registry(spark, data_dir)
     pages = registered_pages(load_files(spark, data_dir), registry)
     per_file = pages.groupBy("filename").agg(F.count("*").alias("pages"))
-    sizes = lookup_join(registry, per_file, "filename", "left").fillna(0, ["pages"])
-    checked = check_questions(_questions(spark, data_dir), sizes.withColumnRenamed("slug", "game_slug"))
+    per_slug = lookup_join(registry, per_file, "filename", "left")
+    sizes = per_slug.selectExpr("slug AS game_slug", "coalesce(pages, 0) AS pages")
+    checked = check_questions(_questions(spark, data_dir), sizes)
     return checked.select("question_id", "top_k_chunks", "status")
 
 
@@ -64,6 +67,18 @@ def retrieve_chunks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return retriever.nearest(checked, search=clustered_search).drop("page")
 
 
+def embed_chunks_semantic(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """(kind, id, embedding) for every chunk and question, from a pretrained sentence model."""
+    chunks = load_chunks(spark, data_dir, load_registry(spark, data_dir))
+    asked = _questions(spark, data_dir).selectExpr("string(question_id) AS id", "question AS text")
+    texts = {
+        "chunk": chunks.selectExpr("chunk_id AS id", "text"),
+        "question": asked.dropna().distinct().repartition(task_count(spark), "id"),
+    }
+    embedding = sentence_encoder(model_dir).embed("text").alias("embedding")
+    return stacked("kind", texts).select("kind", "id", embedding)
+
+
 def assemble_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grounded prompt for every accepted question, filled with its retrieved text."""
     return answers.prompts(_served(spark, data_dir))

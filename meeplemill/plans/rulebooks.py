@@ -33,7 +33,9 @@ def load_chunks(spark: SparkSession, data_dir: str, registry: DataFrame) -> Data
     return pages.under_slugs(file_chunks, registry)
 
 
-def open_index(spark: SparkSession, data_dir: str, folder: str, registry: DataFrame) -> RulebookIndex:
+def open_index(
+    spark: SparkSession, data_dir: str, folder: str, registry: DataFrame
+) -> RulebookIndex:
     """The index under an output folder, built from the unchanged files if it is not there yet."""
     index = RulebookIndex(spark, f"{folder}/index")
     if not index.exists():
@@ -72,7 +74,7 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_pdf_pages(
     spark: SparkSession, data_dir: str, reader: PdfReader = read_with_pypdf
 ) -> DataFrame:
-    """``extract_pages`` for a folder that mixes text files with real PDFs, told apart by content."""
+    """The pages of real PDF rulebooks and of text ones, which are told apart by content."""
     return pages.with_token_count(pages.split_pages(load_files(spark, data_dir), reader))
 
 
@@ -125,7 +127,7 @@ def index_rulebooks_full(
 def index_rulebooks_incremental(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the index up to the changed folder, and list its chunks, marking those just embedded."""
+    """Update the index to the changed folder, and list its chunks, marking the new ones."""
     registry = load_registry(spark, data_dir)
     index = open_index(spark, data_dir, output_folder(spark, output_dir), registry)
     run = index.update(registry, load_changed_files(spark, data_dir))

@@ -120,10 +120,11 @@ def cold_start_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_reason(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each row of ``content_rank``, the mechanics shared with the likes and a readable reason."""
+    """Why each game is ranked by content: the mechanics shared with the likes, and in words."""
     requests, games = _requests_and_games(spark, data_dir)
     recommender = Recommender(games)
-    explained = recommender.with_reasons(recommender.rank_requests(requests, CONTENT_ONLY), requests)
+    ranked = recommender.rank_requests(requests, CONTENT_ONLY)
+    explained = recommender.with_reasons(ranked, requests)
     return explained.select("request_id", "rank", "game_id", "shared_mechanics", "reason")
 
 

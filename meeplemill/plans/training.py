@@ -265,7 +265,8 @@ def eval_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     like_counts = range(1, COLD_START_LIKES)
     users = holdout.evaluated_users(F.col("train_likes").isin(*like_counts))
     hits = holdout.blend_hits(recommender, users, recommender.weights.cold)
-    return precision_by(hits.withColumnRenamed("train_likes", "like_count"), "like_count", like_counts)
+    figures = precision_by(hits, "train_likes", like_counts)
+    return figures.withColumnRenamed("train_likes", "like_count")
 
 
 def weight_tuning(
@@ -279,13 +280,15 @@ def weight_tuning(
     Each user's components are worked out once and reused by all weightings.
     """
     (holdout, model), games = run_together(
-        spark, lambda: _fitted(spark, data_dir, settings), lambda: load_encoded_games(spark, data_dir)
+        spark,
+        lambda: _fitted(spark, data_dir, settings),
+        lambda: load_encoded_games(spark, data_dir),
     )
     users = holdout.evaluated_users(F.col("train_likes") >= COLD_START_LIKES)
     blends = [HybridWeights(float(weight), float(1 - weight)).warm for weight in ALS_WEIGHTS]
     hits = holdout.blend_hits(Recommender(games, model.games), users, *blends)
-    figures = precision_by(hits, "blend", range(len(blends))).collect()
-    results = [dict(zip(row.__fields__[1:], row[1:])) for row in sorted(figures)]
+    figures = precision_by(hits, "blend", range(len(blends))).toArrow()
+    results = figures.sort_by("blend").drop_columns("blend").to_pylist()
 
     runs = [(asdict(model.settings) | blend, result) for blend, result in zip(blends, results)]
     artifacts.log_runs(spark, output_folder(spark, output_dir), "weight_tuning", runs)

@@ -17,6 +17,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark drops a checkpoint's files once no DataFrame uses them; long streams depend on it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The streams remember every id they have seen, which must not have to fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the call site of every Column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -42,8 +47,10 @@ def rows_per_task(spark: SparkSession) -> int:
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose cost is CPU rather than bytes, which Spark would coalesce."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    context = spark.sparkContext
+    unless_set = "1" if context.master.startswith("local") else "200"
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", unless_set))
+    return max(context.defaultParallelism, shuffle_partitions)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

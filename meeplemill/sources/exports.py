@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from meeplemill.sources import files
 from meeplemill.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -34,8 +33,3 @@ def export(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a table and return it as stored."""
     write_export(rows, folder, name)
     return rows.sparkSession.read.schema(rows.schema).parquet(table_path(folder, name))
-
-
-def is_complete(spark: SparkSession, folder: str, name: str) -> bool:
-    """Whether a table's write ran to its end."""
-    return files.exists(spark, f"{table_path(folder, name)}/_SUCCESS")

@@ -47,9 +47,8 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, folder: str, tables: Mapping[str, Table]):
         self._spark, self._folder, self._tables = spark, folder, tables
-        self.commits = bisect_left(
-            range(1 << 30), True, key=lambda number: not files.exists(spark, self._commit_path(number))
-        )
+        # Commits are numbered without gaps, so a few probes find the first free number.
+        self.commits = bisect_left(range(1 << 30), True, key=self._is_free)
         latest = files.read_json(spark, self._commit_path(self.commits - 1)) if self.commits else {}
         self._parts: dict[str, Parts] = latest.get("parts", {})
         self._batch_id: int = latest.get("batch_id", -1)
@@ -81,6 +80,9 @@ class TableStore:
     def _commit_path(self, number: int) -> str:
         return f"{self._folder}/commits/{number}.json"
 
+    def _is_free(self, number: int) -> bool:
+        return not files.exists(self._spark, self._commit_path(number))
+
     def _apply(self, name: str, change: Change) -> tuple[Parts, int]:
         rows = self._merged(name, [])
         if change.upserts is not None:
@@ -99,7 +101,8 @@ class TableStore:
         outweighed = (place for place, rows in enumerate(sizes) if rows <= sum(sizes[place + 1 :]))
         first = next(outweighed, len(parts) - 2)
         merged = self._merged(name, parts[first:])
-        return parts[:first] + self._write(name, merged if first else merged.where("NOT deleted"))[0]
+        combined, _ = self._write(name, merged if first else merged.where("NOT deleted"))
+        return parts[:first] + combined
 
     def _write(self, name: str, rows: DataFrame) -> tuple[Parts, int]:
         """Write a new part. Returns it, unless it is empty, and its rows that are not deletions."""
@@ -110,7 +113,7 @@ class TableStore:
         return [(part, written["rows"])] if written["rows"] else [], written["upserts"]
 
     def _merged(self, name: str, parts: Parts) -> DataFrame:
-        """Each key's rows from the last part that has it. Only the later parts' keys are grouped."""
+        """Each key's rows from the last part that has it. The first part is never grouped."""
         table = self._tables[name]
         schema = f"{table.schema}, deleted boolean"
         reader = self._spark.read.schema(schema)

@@ -12,6 +12,7 @@ from meeplemill.streaming.runner import (
     CATCH_UP,
     Pace,
     append_batch,
+    first_deliveries,
     read_arrivals,
     read_batches,
     run_stream,
@@ -67,4 +68,5 @@ def stream_request_outcomes(
 
 
 def _new_requests(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    return read_arrivals(spark, data_dir, "recommend_requests", pace).dropDuplicates(["request_id"])
+    arrivals = read_arrivals(spark, data_dir, "recommend_requests", pace)
+    return first_deliveries(arrivals, "request_id")

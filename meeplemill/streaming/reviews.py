@@ -6,7 +6,7 @@ from meeplemill.operators.ratings import clean_ratings, in_catalog, readable_rev
 from meeplemill.operators.statistics import rating_figures
 from meeplemill.plans.inputs import load_game_ids
 from meeplemill.sources.table_store import Change, Table, TableStore
-from meeplemill.streaming.runner import CATCH_UP, Pace, read_arrivals, run_stream
+from meeplemill.streaming.runner import CATCH_UP, Pace, first_deliveries, read_arrivals, run_stream
 from meeplemill.workspace import output_folder
 
 
@@ -24,13 +24,9 @@ def stream_review_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each catalog game's review count, likes and mean rating current, each review once."""
-    reviews = readable_reviews(read_arrivals(spark, data_dir, "reviews_raw", pace))
-    figures = (
-        in_catalog(reviews, load_game_ids(spark, data_dir))
-        .dropDuplicates(["review_id"])
-        .groupBy("game_id")
-        .agg(*rating_figures("reviews"))
-    )
+    reviews = readable_reviews(read_arrivals(spark, data_dir, "reviews_raw", pace)).drop("username")
+    counted = first_deliveries(in_catalog(reviews, load_game_ids(spark, data_dir)), "review_id")
+    figures = counted.groupBy("game_id").agg(*rating_figures("reviews"))
     folder = f"{output_folder(spark, output_dir)}/review_counts"
     return _keep_current(figures, ("game_id",), folder, pace)
 

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meeplemill.operators.answers import citations
+from meeplemill.plans.inputs import load_registry
 from meeplemill.plans.questions import load_retriever
-from meeplemill.plans.rulebooks import load_registry, open_index
+from meeplemill.plans.rulebooks import open_index
 from meeplemill.streaming.runner import (
     CATCH_UP,
     Pace,
     append_batch,
+    first_deliveries,
     read_arrivals,
     read_batches,
     run_stream,
@@ -46,5 +48,5 @@ def stream_ask_rulebooks(
         append_batch(cited, folder, "citations", batch_id)
 
     arrivals = read_arrivals(spark, data_dir, "rule_questions", pace)
-    run_stream(arrivals.dropDuplicates(["question_id"]), folder, pace, cite)
+    run_stream(first_deliveries(arrivals, "question_id"), folder, pace, cite)
     return read_batches(spark, folder, "citations", _CITATIONS)

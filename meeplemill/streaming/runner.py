@@ -1,8 +1,10 @@
 """Reading a table's files as they arrive, and handing each micro-batch to a job."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from meeplemill.sources import files
@@ -37,6 +39,20 @@ def read_arrivals(spark: SparkSession, data_dir: str, name: str, pace: Pace) ->
     return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
 
 
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Each record of a stream once, however often and however late its numeric id comes again.
+
+    Streaming deduplication does not combine before it shuffles, so each task first thins out its
+    own repeats. Otherwise a flood of one record would land in a single task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+
+
 def run_stream(
     stream: DataFrame, folder: str, pace: Pace, on_batch: Callable[[DataFrame, int], None]
 ) -> None:

@@ -11,12 +11,14 @@ START = datetime(2026, 3, 7, 20, 30)
 BIG_ID = 5_000_000_001
 GAME_IDS = [*range(1, 301), BIG_ID]
 
-MECHANICS = ["Cooperative Game", "cooperative game", "Dice", "Drafting", "Bidding", "Tiles", "Räuber"]
+MECHANICS = ["Cooperative Game", "cooperative game", "Dice", "Draft", "Bidding", "Tiles", "Räuber"]
 CATEGORIES = ["Dice", "Farming", "Space", "Trains", "Deck, Bag"]
 TITLE_WORDS = ["Ox", "Mill", "Mills", "Ember", "Ämber", "風の谷", "100%", "a_b", "🎲", "(Duel)"]
-RULE_WORDS = "deal five cards each player moves pawn scores points Größe round ends tile".split()
+RULE_WORDS = "deal five cards each player moves pawn scores points Größe phase ends tile".split()
 
-ODD_NUMBERS = [None, "", "n/a", "NaN", "inf", "2,5", " 3 ", "\t4", "02", "4.9", "-1", "+2", "1e1", "9" * 20]
+ODD_NUMBERS = [
+    None, "", "n/a", "NaN", "inf", "2,5", " 3 ", "\t4", "02", "4.9", "-1", "+2", "1e1", "9" * 20,
+]
 ODD_LISTS = [
     None, "", "[]", "[ ]", " ['Dice'] ", "plain", "['Dice', 'Dice',]", "['Cut off", "[", "]",
     """["King's Road", 'Acme, Inc.']""", r"['a\b']", "['tab\there']", "['', 'Dice']", "[['Dice']]",
@@ -48,7 +50,8 @@ def _games(rng):
 
     numeric = ["yearpublished", "minplayers", "maxplayers", "playingtime", "usersrated"]
     rows = [game(game_id) for game_id in GAME_IDS]
-    rows += [game(400 + at, **{rng.choice(numeric): text}) for at, text in enumerate(ODD_NUMBERS * 2)]
+    for game_id, text in enumerate(ODD_NUMBERS * 2, start=400):
+        rows.append(game(game_id, **{rng.choice(numeric): text}))
     rows += [game(450 + at, bayesaverage=text) for at, text in enumerate(["NaN", "1e999", ".5e1"])]
     rows += [game(500 + at, boardgamemechanic=text) for at, text in enumerate(ODD_LISTS)]
     rows += [game(0, id=text) for text in ODD_NUMBERS]
@@ -62,8 +65,8 @@ def _reviews(rng):
     rows = []
     for user in range(70):
         shelf = GAME_IDS[user % 3 * 12 :][:12] + [rng.choice(GAME_IDS)]
-        rated = rng.sample(shelf, rng.choice([2, 3, 4, 9, 12]))
-        rows += [(f"user{user}", str(rng.choice([0, 3, 7, 8.5, 10, 11])), str(game)) for game in rated]
+        for game in rng.sample(shelf, rng.choice([2, 3, 4, 9, 12])):
+            rows.append((f"user{user}", str(rng.choice([0, 3, 7, 8.5, 10, 11])), str(game)))
     rows += [(f"fan{number}", str(rng.randint(5, 10)), "1") for number in range(300)]
     rows += [(name, "8", "2") for name in (None, "", " ", "NA", "null", "User1", "user1 ")]
     rows += [(f"odd{at}", text, "3") for at, text in enumerate(ODD_NUMBERS[:-1])]
@@ -89,7 +92,8 @@ def _requests(rng):
         )
         for _ in range(40)
     ]
-    odd_likes = [None, [], [1] * 51, [1, None], [999, 601, 999, 1], [700], [2, 2, 2], [700] * 3, [BIG_ID]]
+    odd_likes = [None, [], [1] * 51, [1, None], [999, 601, 999, 1]]
+    odd_likes += [[700], [2, 2, 2], [700] * 3, [BIG_ID]]
     rows += [(likes, None, None, None, None) for likes in odd_likes]
     rows += [([999], 0, 14, "Any", 0), ([1], 21, 601, "any ", 51)]
     return _delivered(_logged(rows), rng)
@@ -151,15 +155,16 @@ def _files():
         "edges.pdf": rulebook(*(page(words, words) for words in (0, 1, 500, 501, 950, 951))),
         "long.pdf": rulebook(*(page(12, seed % 60) for seed in range(90))),
         "Spaced Ünï.pdf": rulebook("a b　c\r\nd\te", "  \n", "?! …", "{braces} 100%s \\1"),
-        "shared.pdf": rulebook("Deal five cards to each player. The round ends at dusk."),
-        "copy.pdf": rulebook("Deal five cards to each player. The round ends at dusk."),
+        "shared.pdf": rulebook("Deal five cards to each player. The game ends at dusk."),
+        "copy.pdf": rulebook("Deal five cards to each player. The game ends at dusk."),
         "doomed.pdf": rulebook(page(30)),
         "rewritten.pdf": rulebook(page(20)),
         "unregistered.pdf": rulebook(page(5)),
         "empty.pdf": b"",
         "damaged.pdf": b"deal \xff\xfe cards",
     }
-    return [(name, START + timedelta(hours=6, microseconds=5), data) for name, data in contents.items()]
+    skipped_hour = START + timedelta(hours=6, microseconds=5)
+    return [(name, skipped_hour, data) for name, data in contents.items()]
 
 
 def _registry():

@@ -25,12 +25,16 @@ def spark():
 
 @pytest.fixture(scope="session")
 def cramped(spark):
-    """A session in which nothing is small enough to broadcast and most keys count as hot."""
+    """A session in which nothing is small enough to broadcast and most keys count as hot.
+
+    It also has ANSI mode off and tiny Arrow batches, neither of which may change a result.
+    """
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES, "0")
     session.conf.set(ROWS_PER_TASK, "100")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    session.conf.set("spark.sql.ansi.enabled", "false")
     return session
 
 

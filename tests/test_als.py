@@ -23,7 +23,9 @@ def split(awkward_dir):
 
 def train_side(session, split):
     rows = [
-        (user, game, rating / 10) for user in split.users for game, rating in split.train[user].items()
+        (user, game, rating / 10)
+        for user in split.users
+        for game, rating in split.train[user].items()
     ]
     return frame(session, "username string, game_id bigint, implicit_strength double", rows)
 
@@ -116,8 +118,8 @@ def test_a_stopped_fit_resumes_after_its_last_saved_iteration(spark, split, tmp_
 
     assert resumed == pytest.approx(uninterrupted, rel=1e-7)
     assert all(path.stat().st_mtime_ns == time for path, time in saved.items())
-    other_ratings = ratings.where("game_id > 1")
-    assert training.fit_resumably(other_ratings, folder, replace(SMALL, iterations=1)) != resumed[:1]
+    other_ratings, once = ratings.where("game_id > 1"), replace(SMALL, iterations=1)
+    assert training.fit_resumably(other_ratings, folder, once) != resumed[:1]
 
 
 def test_no_ratings_give_no_factors_and_no_loss(spark, split):

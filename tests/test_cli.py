@@ -37,16 +37,18 @@ def test_from_csv_exports_to_recommendations(spark, raw_dir):
     clean, model, answers = (raw_dir / name for name in ("clean", "model", "answers"))
     likes = [[1, 2, 3, 4, 5], [1], [999999999]]
     lines = (json.dumps({"request_id": at, "liked_game_ids": ids}) for at, ids in enumerate(likes))
-    (raw_dir / "requests.jsonl").write_text("\n".join(lines))
+    requests = raw_dir / "requests.jsonl"
+    requests.write_text("\n".join(lines))
 
     assert run("preprocess", raw_dir=raw_dir, output_dir=clean, min_games=9, min_rated_games=9) == 0
     assert run("train", clean_dir=clean, model_dir=model, factors=4, iterations=2) == 0
-    assert run("recommend", requests=raw_dir / "requests.jsonl", model_dir=model, output_dir=answers) == 0
+    assert run("recommend", requests=requests, model_dir=model, output_dir=answers) == 0
 
-    answered = read_export(spark, str(answers), "recommendations").groupBy("request_id", "cold_start")
+    answered = read_export(spark, str(answers), "recommendations")
+    sizes = answered.groupBy("request_id", "cold_start").count()
     rejected = read_export(spark, str(answers), "rejected_requests")
     assert (clean / "game_lookup.json").exists()
-    assert rows_of(answered.count()) == [(0, False, 10), (1, True, 10)]
+    assert rows_of(sizes) == [(0, False, 10), (1, True, 10)]
     assert rows_of(rejected, "request_id", "invalid_game_ids") == [(2, [999999999])]
 
 
@@ -60,10 +62,10 @@ def test_from_a_rulebook_folder_to_citations(spark, tmp_path, caplog):
     (tmp_path / "asked.jsonl").write_text(json.dumps(question))
     index = {"registry": books / "registry.json", "index_dir": tmp_path / "index"}
 
-    for flags, report in (((), "1 files updated"), ((), "0 files updated"), (["--full"], "1 files")):
+    for flags, updated in (([], 1), ([], 0), (["--full"], 1)):
         caplog.clear()
         assert run("index", *flags, rulebook_dir=books, **index) == 0
-        assert report in caplog.text
+        assert f"{updated} files updated" in caplog.text
     assert run("ask", questions=tmp_path / "asked.jsonl", output_dir=tmp_path, **index) == 0
 
     cited = read_export(spark, str(tmp_path), "citations")
@@ -75,4 +77,5 @@ def test_table_jobs_are_listed_and_run_by_name(spark, awkward_dir, tmp_path, cap
     assert "preview_rows" in capsys.readouterr().out
     assert run("run", "preview_rows", data_dir=awkward_dir, output_dir=tmp_path) == 0
     previews = read_export(spark, str(tmp_path / "results"), "preview_rows")
-    assert rows_of(previews.groupBy("table_name").count()) == [("games_features", 5), ("ratings_implicit", 5)]
+    sizes = previews.groupBy("table_name").count()
+    assert rows_of(sizes) == [("games_features", 5), ("ratings_implicit", 5)]

@@ -46,7 +46,7 @@ def model_list(split, factors, user):
     return {game: scores[game] for game in brute_force.best(scores, 10)}
 
 
-def test_the_report_and_the_logged_run_describe_the_saved_model(spark, trained, factors, split, catalog):
+def test_report_and_run_log_describe_the_saved_model(spark, trained, factors, split, catalog):
     folder, report = trained
     users, games = factors
     held_out = [(user, *rated) for user in split.test for rated in split.test[user].items()]
@@ -55,7 +55,7 @@ def test_the_report_and_the_logged_run_describe_the_saved_model(spark, trained,
         for user, game, rating in held_out
         if user in users and game in games
     ]
-    relevant = {user: split.likes("test", user) for user in split.users if split.likes("test", user)}
+    relevant = {user: liked for user in split.users if (liked := split.likes("test", user))}
     hits = sum(len(model_list(split, factors, user).keys() & relevant[user]) for user in relevant)
 
     assert report.asDict() == pytest.approx({
@@ -82,11 +82,12 @@ def test_every_user_gets_the_best_unrated_games(spark, awkward_dir, factors, spl
         for rank, score in enumerate(model_list(split, factors, user).values(), start=1)
     ]
     lists = training.als_recommend_users(spark, awkward_dir, SETTINGS).collect()
-    assert sorted((row.username, row.rank, row.score) for row in lists) == approx_rows(expected, 2e-6)
+    scores = sorted((row.username, row.rank, row.score) for row in lists)
+    assert scores == approx_rows(expected, 2e-6)
     assert not any(row.game_id in split.train[row.username] for row in lists)
 
 
-def test_predictions_cover_the_held_out_pairs_that_the_model_knows(spark, awkward_dir, factors, split):
+def test_predictions_cover_the_known_held_out_pairs(spark, awkward_dir, factors, split):
     users, games = factors
     expected = [
         (user, game, rating, users[user] @ games[game])
@@ -95,7 +96,8 @@ def test_predictions_cover_the_held_out_pairs_that_the_model_knows(spark, awkwar
         if game in games
     ]
     error = training.eval_rmse(spark, awkward_dir, SETTINGS).first()
-    assert rows_of(training.als_predict(spark, awkward_dir, SETTINGS)) == approx_rows(expected, 1e-6)
+    predictions = training.als_predict(spark, awkward_dir, SETTINGS)
+    assert rows_of(predictions) == approx_rows(expected, 1e-6)
     assert error.scored_share == len(expected) / sum(map(len, split.test.values()))
     assert error.zero_rmse == pytest.approx(math.sqrt(np.mean([row[2] ** 2 for row in expected])))
 
@@ -120,15 +122,16 @@ def test_cold_start_precision(spark, awkward_dir, split, catalog):
     assert rows_of(training.eval_cold_start(spark, awkward_dir)) == approx_rows(expected)
 
 
-def test_each_weighting_is_measured_and_logged(spark, awkward_dir, split, catalog, factors, tmp_path):
+def test_weightings_are_measured_and_logged(spark, awkward_dir, split, catalog, factors, tmp_path):
     hits = dict.fromkeys([0.0, 0.2, 0.4, 0.6, 0.8, 1.0], 0)
     for user in (user for user in split.users if len(split.likes("train", user)) >= 3):
-        likes, candidates = split.likes("train", user), catalog.games.keys() - split.train[user].keys()
+        likes, relevant = split.likes("train", user), split.likes("test", user)
+        candidates = catalog.games.keys() - split.train[user].keys()
         cosines = catalog.content(likes, candidates)
         als = brute_force.min_max(brute_force.raw_scores(factors[1], likes, candidates))
         for weight in hits:
-            scores = {game: weight * als[game] + (1 - weight) * cosines[game] for game in candidates}
-            hits[weight] += len(split.likes("test", user).intersection(brute_force.best(scores, 10)))
+            scores = {game: weight * als[game] + (1 - weight) * cosines[game] for game in als}
+            hits[weight] += len(relevant.intersection(brute_force.best(scores, 10)))
 
     rows = training.weight_tuning(spark, awkward_dir, str(tmp_path), SETTINGS).collect()
 
@@ -143,7 +146,8 @@ def test_the_search_saves_its_most_precise_model(spark, awkward_dir, trained, tm
 
     (best,) = [row for row in rows if row.best]
     (default,) = [row for row in rows if (row.factors, float(row.regularization)) == (50, 0.1)]
-    assert best == max(rows, key=lambda row: (row.precision_at_10, -row.factors, row.regularization))
+    by_merit = sorted(rows, key=lambda row: (row.precision_at_10, -row.factors, row.regularization))
+    assert best == by_merit[-1]
     assert default.rmse == pytest.approx(trained[1].rmse)
     assert artifacts.load_model(spark, str(tmp_path)).settings.factors == best.factors
     assert read_export(spark, str(tmp_path), artifacts.RUNS).count() == 4

@@ -64,8 +64,9 @@ def test_a_stopped_update_leaves_the_index_whole_and_a_rerun_finishes_it(spark,
 
     before = rows_of(index.listing())
     entries, files = registry(spark, REGISTRY), folder(spark, {"a.pdf": rulebook("shorter")})
+    doomed = RulebookIndex(spark, str(tmp_path), Encoder(HASHED_TERMS.name, crash))
     with pytest.raises(Exception, match="executor lost"):
-        RulebookIndex(spark, str(tmp_path), Encoder(HASHED_TERMS.name, crash)).update(entries, files)
+        doomed.update(entries, files)
 
     reopened = RulebookIndex(spark, str(tmp_path))
     assert rows_of(reopened.listing()) == before
@@ -82,7 +83,8 @@ def test_another_encoder_must_embed_everything_before_it_searches(spark, index,
 
 
 def test_upserts_and_purges_can_be_repeated(spark, index):
-    batch = index.encode(folder(spark, {"b.pdf": rulebook("new", "more")}), registry(spark, REGISTRY))
+    rewritten = folder(spark, {"b.pdf": rulebook("new", "more")})
+    batch = index.encode(rewritten, registry(spark, REGISTRY))
     assert rows_of(index.upsert(batch)) == [("b:1:0", "updated"), ("b:2:0", "inserted")]
     assert rows_of(index.upsert(batch)) == [("b:1:0", "same"), ("b:2:0", "same")]
     for _ in range(2):
@@ -92,9 +94,9 @@ def test_upserts_and_purges_can_be_repeated(spark, index):
 
 def test_only_pdf_files_go_through_the_reader(spark):
     # Not a real PDF: the made-up reader below just splits what follows the signature.
-    files = folder(spark, {"real.pdf": b"%PDF-\xff|one| |three", "text.pdf": b"a|b"})
+    files = folder(spark, {"a.pdf": b"%PDF-\xff|one| |three", "b.pdf": b"a|b"})
     found = pages.split_pages(files, lambda content: content[7:].decode().split("|"))
-    assert rows_of(found) == [("real.pdf", 1, "one"), ("real.pdf", 3, "three"), ("text.pdf", 1, "a|b")]
+    assert rows_of(found) == [("a.pdf", 1, "one"), ("a.pdf", 3, "three"), ("b.pdf", 1, "a|b")]
 
 
 def test_a_pdf_without_the_library_fails_clearly(monkeypatch):

@@ -22,7 +22,8 @@ def skewed(session):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_join_equals_a_plain_join(session, how):
     facts, lookup = skewed(session)
-    assert rows_of(lookup_join(facts, lookup, "key", how)) == rows_of(facts.join(lookup, "key", how))
+    joined = lookup_join(facts, lookup, "key", how)
+    assert rows_of(joined) == rows_of(facts.join(lookup, "key", how))
 
 
 def test_only_a_lookup_within_the_limit_is_broadcast(spark):
@@ -55,7 +56,8 @@ def cluster(configured):
     return SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: configured})
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_a_cluster_must_name_its_shared_folder(monkeypatch):
+    monkeypatch.setattr("meeplemill.workspace.qualified", lambda spark, path: path)
     assert shared_folder(cluster("hdfs:///shared")) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(cluster(None))

@@ -44,12 +44,13 @@ def test_the_plain_and_the_quote_aware_list_rules(spark):
     assert parsed(spark, expected, split_list("text"), split_quoted_list("text")) == expected
 
 
-def test_cleaning_bounds_can_be_changed(spark):
-    rows = [{"row_no": 1, "id": "1", "name": " Go ", "yearpublished": "-2200", "maxplayers": "99"}]
-    raw = input_frame(spark, "games_raw", rows)
-    lenient = clean_games(raw, CatalogRules(years=(-3000, 2030), players=(2, 50)))
+def test_cleaning_rules_can_be_changed(spark):
+    row = {"row_no": 1, "id": "1", "name": " Go ", "yearpublished": "-2200", "maxplayers": "99"}
+    raw = input_frame(spark, "games_raw", [row | {"boardgamepublisher": "['Acme, Inc.']"}])
+    lenient = clean_games(raw, CatalogRules((-3000, 2030), players=(2, 50), quoted_lists=True))
+    cleaned = rows_of(lenient, "name", "min_players", "max_players", "publishers")
     assert clean_games(raw).count() == 0
-    assert rows_of(lenient, "name", "min_players", "max_players") == [("Go", 2, 50)]
+    assert cleaned == [("Go", 2, 50, ["Acme, Inc."])]
 
 
 def test_the_earliest_usable_review_of_a_pair_survives(spark):
@@ -60,5 +61,7 @@ def test_the_earliest_usable_review_of_a_pair_survives(spark):
     raw = frame(spark, "review_id bigint, username string, rating string, id string", reviews)
     ratings = clean_ratings(raw, frame(spark, "game_id bigint", [(1,), (1,), (2,)]))
 
-    assert rows_of(ratings.drop("user_id")) == [("Ann", 1, 11, 1.1), ("ann", 1, 6, 0.6), ("ann", 2, 5, 0.5)]
-    assert len(set(rows_of(ratings, "user_id"))) == len(set(rows_of(ratings, "username", "user_id"))) == 2
+    expected = [("Ann", 1, 11, 1.1), ("ann", 1, 6, 0.6), ("ann", 2, 5, 0.5)]
+    assert rows_of(ratings.drop("user_id")) == expected
+    capital, lower, again = (user_id for _, user_id in rows_of(ratings, "username", "user_id"))
+    assert capital != lower == again

@@ -47,7 +47,8 @@ def test_quartiles_hold_for_a_hot_game_and_for_tiny_ones(spark):
 
 
 def test_a_constant_column_gets_a_range_of_one(spark):
-    histogram = profiling.equal_width_histogram(frame(spark, "x int", [(3,), (3,), (None,)]), "x", 2)
+    constant = frame(spark, "x int", [(3,), (3,), (None,)])
+    histogram = profiling.equal_width_histogram(constant, "x", 2)
     assert rows_of(histogram) == [(0, 2.5, 3.0, 0), (1, 3.0, 3.5, 2)]
 
 
@@ -62,7 +63,8 @@ def test_sketched_counts_are_close_and_ignore_order_and_repeats(spark, sample_di
     reviews = load_reviews(spark, sample_dir)
     twice = reviews.union(reviews).repartition(5)
     again = statistics.estimate_matrix_size(twice, load_game_ids(spark, sample_dir))
-    assert rows_of(again, "scope", "users", "games") == rows_of(estimates, "scope", "users", "games")
+    counts = "scope", "users", "games"
+    assert rows_of(again, *counts) == rows_of(estimates, *counts)
 
 
 def test_sketches_of_nothing_count_nothing(spark, empty_dir):
@@ -91,7 +93,7 @@ def test_the_profile_lists_every_column_with_its_tables_rows(spark, awkward_dir)
         ("ratings_implicit", len(stated("clean_ratings", awkward_dir)), 4),
         ("reviews_raw", len(TABLES["reviews_raw"]), 6),
     ]
-    assert ("mechanics", 13, "array<string>") in rows_of(profile, "column_name", "position", "data_type")
+    assert ("mechanics", 13, "array<string>") in rows_of(profile.drop("table_name", "row_count"))
 
 
 def test_stored_ratings_have_ids_in_place_of_names(spark, awkward_dir, tmp_path):

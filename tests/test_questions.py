@@ -27,7 +27,8 @@ def mill_dir(tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("mill"))
     deliver(folder, "rulebook_registry", [{"entry_no": 1, "slug": "mill"}])
     deliver(folder, "rulebook_files", [("mill.pdf", START, rulebook(*PAGES))])
-    deliver(folder, "rule_questions", [(at, START, "mill", text, 2) for at, text in enumerate(ASKED)])
+    asked = [(number, START, "mill", text, 2) for number, text in enumerate(ASKED)]
+    deliver(folder, "rule_questions", asked)
     return folder
 
 
@@ -65,10 +66,10 @@ def test_a_language_model_answers_from_the_prompts(spark, mill_dir):
 
 
 def test_clustered_search_finds_most_neighbours_with_their_true_cosines(sample_dir):
-    texts = [chunk["text"] for chunk in stated("chunk_pages", sample_dir)]
+    texts = sorted(chunk["text"] for chunk in stated("chunk_pages", sample_dir))
     rng = random.Random(0)
-    asked = [" ".join(rng.choices(text.split(), k=8)) for text in sorted(texts)]
-    chunks, probes = (unit_rows(count_hashed_terms(pa.array(side))) for side in (sorted(texts), asked))
+    asked = [" ".join(rng.choices(text.split(), k=8)) for text in texts]
+    chunks, probes = (unit_rows(count_hashed_terms(pa.array(side))) for side in (texts, asked))
 
     _, exact = exact_search(probes, chunks, 8)
     found, cosines = clustered_search(probes, chunks, 8)
@@ -79,9 +80,12 @@ def test_clustered_search_finds_most_neighbours_with_their_true_cosines(sample_d
 
 
 def test_approximate_retrieval_returns_as_many_rows_and_mostly_the_best(spark, awkward_dir):
-    exact = stated("retrieve_chunks", awkward_dir)
-    lowest = {row["question_id"]: row["similarity"] for row in sorted(exact, key=lambda row: row["rank"])}
+    exact = {
+        (row["question_id"], row["rank"]): row["similarity"]
+        for row in stated("retrieve_chunks", awkward_dir)
+    }
+    lowest = {question: similarity for (question, _), similarity in sorted(exact.items())}
     found = questions.retrieve_chunks_approx(spark, awkward_dir).collect()
 
-    assert sorted(row[:2] for row in found) == sorted((row["question_id"], row["rank"]) for row in exact)
+    assert sorted(row[:2] for row in found) == sorted(exact)
     assert np.mean([row.similarity >= lowest[row.question_id] - 1e-6 for row in found]) >= 0.9

@@ -56,7 +56,7 @@ def test_liked_lists_are_scored_by_folding_them_in(spark, awkward_dir, catalog,
     assert rows_of(serving.als_score_likes(spark, awkward_dir)) == approx_rows(expected)
 
 
-def test_hybrid_answers_follow_the_blend(session, awkward_dir, catalog, requests, factors, tmp_path):
+def test_answers_follow_the_blend(session, awkward_dir, catalog, requests, factors, tmp_path):
     expected = []
     for request in requests:
         likes, candidates = request["liked_game_ids"], catalog.candidates(request)
@@ -79,7 +79,8 @@ def test_hybrid_answers_follow_the_blend(session, awkward_dir, catalog, requests
 
     explained = answers.withColumn("reason", answers.reason.contains(SHARED_MECHANICS_REASON))
     assert rows_of(explained) == approx_rows(expected)
-    rejects = rows_of(read_export(session, str(tmp_path), "rejected_requests"), "errors", "invalid_game_ids")
+    rejected = read_export(session, str(tmp_path), "rejected_requests")
+    rejects = rows_of(rejected, "errors", "invalid_game_ids")
     assert len(rejects) == 7
     assert (["unknown_games"], [601, 999]) in rejects
 
@@ -101,5 +102,8 @@ def test_shortlists_keep_true_scores_and_most_winners(spark, sample_dir):
 
     assert Counter(row[0] for row in set(approximate)) == Counter(row[0] for row in exact)
     for request, game, score in approximate:
-        assert true_scores.get((request, game), min(score, lowest[request])) == pytest.approx(score, abs=1e-6)
+        if (request, game) in true_scores:
+            assert score == pytest.approx(true_scores[request, game])
+        else:
+            assert score <= lowest[request] + 1e-6
     assert np.mean([score >= lowest[request] - 1e-6 for request, _, score in approximate]) >= 0.95

@@ -31,13 +31,15 @@ def tables(session):
 
 
 def asked():
-    return [(number, text.strip().lower()) for number, text in TEXTS.items() if text and text.strip()]
+    folded = {number: (text or "").strip().lower() for number, text in TEXTS.items()}
+    return [(number, text) for number, text in folded.items() if text]
 
 
 def test_substring_search_misses_nothing(spark):
     expected = []
     for number, text in asked():
-        found = sorted((len(name), game, name) for game, name in NAMES.items() if text in name.lower())
+        found = [(len(name), game, name) for game, name in NAMES.items() if text in name.lower()]
+        found.sort()
         expected += [(number, rank, *match[1:]) for rank, match in enumerate(found[:10], start=1)]
     assert rows_of(titles_containing(*tables(spark))) == expected
 
@@ -46,10 +48,10 @@ def test_substring_search_misses_nothing(spark):
 def test_fuzzy_search_misses_nothing(session, max_edits, limit):
     expected = []
     for number, text in asked():
-        ranked = sorted((edit_distance(text, name.lower()), game, name) for game, name in NAMES.items())
+        found = [(edit_distance(text, name.lower()), game, name) for game, name in NAMES.items()]
         expected += [
             (number, rank, game, name, distance)
-            for rank, (distance, game, name) in enumerate(ranked[:limit], start=1)
+            for rank, (distance, game, name) in enumerate(sorted(found)[:limit], start=1)
             if distance <= max_edits
         ]
     assert rows_of(titles_resembling(*tables(session), max_edits, limit)) == expected

@@ -23,7 +23,8 @@ def test_the_store_behaves_like_a_dict_through_compactions(spark, reopen, monkey
         deletes = rng.sample(range(30), 3)
         upserts = dict.fromkeys(rng.sample(range(30), 3 if step else 30), step)
         expected = {key: value for key, value in expected.items() if key not in deletes} | upserts
-        change = Change(frame(spark, SCHEMA, upserts.items()), frame(spark, "key int", zip(deletes)))
+        keys = frame(spark, "key int", zip(deletes))
+        change = Change(upserts=frame(spark, SCHEMA, upserts.items()), deletes=keys)
 
         assert reopen().commit({"left": change}) == {"left": len(upserts)}
         assert rows_of(reopen().read("left")) == sorted(expected.items())
