@@ -87,7 +87,7 @@ def _preprocess(spark: SparkSession, options: argparse.Namespace) -> None:
         options.output_dir,
         games_file=options.games_file,
         reviews_file=options.reviews_file,
-        multiline=not options.single_line,
+        split=options.split,
         minimums=ExportMinimums(games=options.min_games, rated_games=options.min_rated_games),
     )
     report.as_table(spark).show()
@@ -164,7 +164,9 @@ def _parser() -> argparse.ArgumentParser:
     preprocess.add_argument("--min-games", type=int, default=DEFAULT_MINIMUMS.games)
     preprocess.add_argument("--min-rated-games", type=int, default=DEFAULT_MINIMUMS.rated_games)
     preprocess.add_argument(
-        "--single-line", action="store_true", help="no review holds a line break, so split files"
+        "--split",
+        action=argparse.BooleanOptionalAction,
+        help="let many tasks read one review file; by default, only if it is large",
     )
 
     train = command(_train, "--clean-dir", "--model-dir")

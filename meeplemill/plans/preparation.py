@@ -60,7 +60,7 @@ def preprocess(
     *,
     games_file: str = GAMES_CSV,
     reviews_file: str = REVIEWS_CSV,
-    multiline: bool = True,
+    split: bool | None = None,
     minimums: ExportMinimums = DEFAULT_MINIMUMS,
     strict: bool = True,
 ) -> PreprocessReport:
@@ -71,7 +71,7 @@ def preprocess(
     inspection and, when ``strict``, ``ExportTooSmallError`` is raised. Reruns replace the outputs.
     """
     games = materialize(clean_games(read_games_csv(spark, f"{raw_dir}/{games_file}")))
-    reviews = read_reviews_csv(spark, f"{raw_dir}/{reviews_file}", multiline=multiline)
+    reviews = read_reviews_csv(spark, f"{raw_dir}/{reviews_file}", split=split)
     write_clean_tables(games, materialize(clean_ratings(reviews, games)), output_dir)
 
     checks = check_exports(spark, output_dir, minimums, strict=strict)
@@ -118,10 +118,10 @@ def check_exports(
 
 
 def convert_reviews(
-    spark: SparkSession, csv_path: str, output_dir: str, *, multiline: bool = True
+    spark: SparkSession, csv_path: str, output_dir: str, *, split: bool | None = None
 ) -> DataFrame:
     """Parse the review export once and store its rating columns as splittable Parquet."""
-    return export(read_reviews_csv(spark, csv_path, multiline=multiline), output_dir, "reviews")
+    return export(read_reviews_csv(spark, csv_path, split=split), output_dir, "reviews")
 
 
 def games_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from meeplemill.sources.csv_splits import read_in_splits
 from meeplemill.sources.tables import SCHEMAS
 
 # RFC 4180: a quote is escaped by doubling it, so a backslash is an ordinary character.
@@ -21,44 +22,50 @@ CSV_DIALECT = {
 HEADER_ALIASES = {"user": "username"}
 
 RATING_COLUMNS = ("review_id", "username", "rating", "id")
+LARGEST_UNSPLIT_FILE = 256 << 20
 
 
-def read_games_csv(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
+def read_games_csv(spark: SparkSession, path: str, *, split: bool | None = None) -> DataFrame:
     """The catalog export as ``games_raw``: text unchanged, and empty fields as null."""
-    schema = StructType.fromDDL(SCHEMAS["games_raw"])
-    return _read_by_header(spark, path, schema.fields, multiline)
+    return _read_by_header(spark, path, StructType.fromDDL(SCHEMAS["games_raw"]).names, split)
 
 
-def read_reviews_csv(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
+def read_reviews_csv(spark: SparkSession, path: str, *, split: bool | None = None) -> DataFrame:
     """The rating columns of the review export; comments are parsed past but never kept.
 
-    A file whose fields may hold line breaks is read by one task, so deliver a large export as
-    many files. Pass ``multiline=False`` if none does, and Spark splits the files itself.
+    If a file exceeds ``LARGEST_UNSPLIT_FILE``, files are cut up and read by many tasks each, which
+    needs strict RFC 4180 quoting. ``split`` forces that choice either way.
     """
-    schema = StructType.fromDDL(SCHEMAS["reviews_raw"])
-    return _read_by_header(spark, path, [schema[name] for name in RATING_COLUMNS], multiline)
+    return _read_by_header(spark, path, RATING_COLUMNS, split)
 
 
 def _read_by_header(
-    spark: SparkSession, path: str, fields: Sequence[StructField], multiline: bool
+    spark: SparkSession, path: str, columns: Sequence[str], split: bool | None
 ) -> DataFrame:
-    """Read the fields with their stated types, wherever the header puts them among others.
+    """Read a record number and text columns, wherever the header puts them among others.
 
-    The first field is the record number. If the export has none, records are numbered in file
-    order. A file whose header differs from the others fails the read instead of shifting columns.
+    If the export lacks the record number, the records of each file are numbered in their order.
+    A file whose header differs from the others fails the read instead of shifting columns.
     """
-    options = {**CSV_DIALECT, "multiLine": multiline, "enforceSchema": False}
+    options = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False}
     named = spark.read.options(**options).csv(path).columns
     header = ["" if title == f"_c{place}" else title for place, title in enumerate(named)]
-    titles = {HEADER_ALIASES.get(title.lower(), title.lower()): title for title in header}
-    missing = [field.name for field in fields[1:] if field.name not in titles]
-    if missing:
+    by_name = {HEADER_ALIASES.get(title.lower(), title.lower()): title for title in header}
+    number, *texts = columns
+    if missing := [name for name in texts if name not in by_name]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}.")
 
-    stated = {titles.get(field.name): field.dataType for field in fields}
-    layout = StructType([StructField(title, stated.get(title, StringType())) for title in header])
-    records = spark.read.options(**options).schema(layout).csv(path)
-    values = {fields[0].name: F.monotonically_increasing_id()} | {
-        field.name: F.col(titles[field.name]) for field in fields if field.name in titles
-    }
-    return records.select([value.alias(name) for name, value in values.items()])
+    titles = [by_name[name] for name in columns if name in by_name]
+    if split or (split is None and _largest_file(spark, path) > LARGEST_UNSPLIT_FILE):
+        records, place = read_in_splits(spark, path, header, titles), F.col("_number")
+    else:
+        layout = StructType([StructField(title, StringType()) for title in header])
+        records = spark.read.options(**options).schema(layout).csv(path)
+        place = F.monotonically_increasing_id()
+    if number in by_name:
+        place = F.col(by_name[number]).try_cast("bigint")
+    return records.select(place, *(by_name[name] for name in texts)).toDF(*columns)
+
+
+def _largest_file(spark: SparkSession, path: str) -> int:
+    return spark.read.load(path, "binaryFile").agg(F.max("length")).first()[0]

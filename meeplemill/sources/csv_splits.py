@@ -1,0 +1,148 @@
+"""Reading one huge CSV file in parallel although its quoted fields hold line breaks.
+
+Spark gives such a file to a single task, because a task that starts in the middle cannot tell
+whether it is inside quotes. In RFC 4180 text it is exactly when an odd number of quotes come
+before. So a first pass counts the quotes of every split, and a second hands each split's whole
+records to Arrow's CSV reader. Only the records that straddle two splits are shuffled.
+"""
+
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from meeplemill.functions.batches import group_offsets
+from meeplemill.workspace import materialize
+
+_BAD_QUOTING = "A stray or unclosed quote keeps the file from being read in splits."
+
+
+@dataclass(frozen=True)
+class _Split:
+    """What a task has to know about the text before its split."""
+
+    first_number: int
+    starts_file: bool
+    in_quotes: bool
+
+
+def read_in_splits(
+    spark: SparkSession, path: str, header: list[str], wanted: list[str]
+) -> DataFrame:
+    """The wanted columns as text, after a ``_number`` that rises in file order."""
+    split_id = F.xxhash64("file_path", "file_block_start").alias("split")
+    lines = spark.read.text(path, lineSep="\n").select(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.col("value").cast("binary").alias("line"),
+        (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
+    )
+    # One row per split, like the list of tasks that Spark holds for the same scan.
+    counts = lines.groupBy("file_path", "file_block_start").agg(split_id, F.sum("quotes")).collect()
+    splits = spark.sparkContext.broadcast(_describe_splits(counts))
+
+    def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (
+            batch[start:end]
+            for batch in filter(len, batches)
+            for start, end in pairwise(group_offsets(batch, ["split"]))
+        )
+        for split, own in groupby(runs, lambda run: run["split"][0].as_py()):
+            yield from parse(_pieces(own, splits.value[split], header))
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pieces in batches:
+            yield from _parsed(pieces, header, wanted).to_batches()
+
+    schema = "_number bigint, _opens boolean, _closes boolean, _text binary"
+    schema += "".join(f", `{title}` binary" for title in wanted)
+    rows = lines.select(split_id, "line", "quotes").mapInArrow(read_splits, schema)
+    if any(split.in_quotes for split in splits.value.values()):
+        rows = materialize(rows)
+        straddling = _glued(rows.where("_text IS NOT NULL")).mapInArrow(parse, schema)
+        rows = rows.where("_text IS NULL").union(straddling)
+    return rows.select("_number", *(F.col(title).cast("string") for title in wanted))
+
+
+def _describe_splits(counts: Sequence[tuple[str, int, int, int]]) -> dict[int, _Split]:
+    splits, quotes_before = {}, Counter()
+    for place, (file, offset, split_id, quotes) in enumerate(sorted(counts)):
+        splits[split_id] = _Split(place << 32, offset == 0, quotes_before[file] % 2 == 1)
+        quotes_before[file] += quotes
+    if any(quotes % 2 for quotes in quotes_before.values()):
+        raise ValueError(_BAD_QUOTING)
+    return splits
+
+
+def _pieces(
+    batches: Iterator[pa.RecordBatch], split: _Split, header: list[str]
+) -> Iterator[pa.RecordBatch]:
+    """One split's lines joined into records. The first may lack its start, and the last its end."""
+    count, in_quotes, held = 0, split.in_quotes, pa.array([], pa.binary())
+
+    def joined(ends: np.ndarray, closes: bool) -> pa.RecordBatch:
+        places = count + np.arange(len(ends))
+        texts = pc.binary_join(pa.ListArray.from_arrays(np.append(0, ends), held), b"\n")
+        opens = (places > 0) | (not split.in_quotes)
+        columns = [split.first_number + places, opens, np.full(len(ends), closes), texts]
+        pieces = pa.record_batch(columns, ["_number", "_opens", "_closes", "_text"])
+        if not (split.starts_file and 0 in places):
+            return pieces
+        if csv.read_csv(pa.py_buffer(texts[0].as_py() + b"\n")).column_names != header:
+            raise ValueError("The files have different headers.")
+        return pieces[1:]
+
+    for batch in batches:
+        still_open = (in_quotes + np.cumsum(batch["quotes"])) % 2
+        ends = len(held) + np.flatnonzero(still_open == 0) + 1
+        held = pa.concat_arrays([held, batch["line"]])
+        yield joined(ends, closes=True)
+        count, in_quotes, held = count + len(ends), still_open[-1], held[ends.max(initial=0) :]
+    if len(held):
+        yield joined(np.array([len(held)]), closes=False)
+
+
+def _parsed(pieces: pa.RecordBatch, header: list[str], wanted: list[str]) -> pa.Table:
+    """Whole records with their fields in place of ``_text``, and the other pieces as they are."""
+    is_whole = pc.field("_opens") & pc.field("_closes")
+    table = pa.table(pieces)
+    whole = table.filter(is_whole & ~pc.field("_text").isin([b"", b"\r"]))
+    as_bytes = dict.fromkeys(wanted, pa.binary())
+    fields = pa.schema(as_bytes).empty_table()
+    if len(whole):
+        lines = pa.ListArray.from_arrays([0, len(whole)], whole["_text"].combine_chunks())
+        text = pc.binary_join(lines, b"\n")[0].as_buffer()
+        fields = csv.read_csv(
+            text,
+            csv.ReadOptions(column_names=header, block_size=len(text) + 1, use_threads=False),
+            csv.ParseOptions(newlines_in_values=True),
+            csv.ConvertOptions(
+                include_columns=wanted,
+                column_types=as_bytes,
+                null_values=[""],
+                strings_can_be_null=True,
+            ),
+        )
+    if len(fields) != len(whole):
+        raise ValueError(_BAD_QUOTING)
+    records = fields.append_column("_number", whole["_number"])
+    return pa.concat_tables([table.filter(~is_whole), records], promote_options="default")
+
+
+def _glued(fragments: DataFrame) -> DataFrame:
+    """The straddling records as whole pieces. A split leaves two fragments at most."""
+    opened_at = F.max(F.when(F.col("_opens"), F.col("_number"))).over(Window.orderBy("_number"))
+    in_order = F.sort_array(F.collect_list(F.struct("_number", "_text")))
+    return (
+        fragments.withColumn("opened_at", opened_at)
+        .groupBy("opened_at")
+        .agg(F.concat_ws("\n", in_order["_text"].cast("array<string>")).alias("text"))
+        .selectExpr("opened_at _number", "true _opens", "true _closes", "binary(text) _text")
+    )

@@ -15,8 +15,25 @@ from meeplemill.sources.json_files import read_liked_list_files, read_registry_j
 from tests.support import rows_of, write_csv
 
 
-@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-def test_review_fields_survive_csv_character_for_character(spark, tmp_path, quoting):
+@pytest.fixture(scope="module")
+def small_splits(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    return session
+
+
+@pytest.mark.parametrize(
+    ("split", "quoting", "line_end"),
+    [
+        (None, csv.QUOTE_MINIMAL, "\n"),
+        (None, csv.QUOTE_ALL, "\n"),
+        (True, csv.QUOTE_ALL, "\n"),
+        (True, csv.QUOTE_MINIMAL, "\r\n"),
+    ],
+)
+def test_review_fields_survive_csv_exactly(small_splits, tmp_path, split, quoting, line_end):
     # Made-up noise from the characters that break careless CSV readers.
     rng = random.Random(0)
     pieces = [",", '"', "\\", "\n", "\r\n", " ", "\t", "#", "a", "007", "null", "🎲"]
@@ -24,21 +41,49 @@ def test_review_fields_survive_csv_character_for_character(spark, tmp_path, quot
         (number, *("".join(rng.choices(pieces, k=rng.randint(0, 5))) for _ in range(5)))
         for number in range(2000)
     ]
+    rows.append((2000, "longer than a split\n\n" * 400, "7", "", "1", ""))
     header = ["review_id", "username", "rating", "comment", "id", "name"]
-    write_csv(tmp_path / "reviews.csv", header, rows, quoting=quoting)
+    export = tmp_path / "reviews"
+    export.mkdir()
+    for name, part in (("a.csv", rows[:3]), ("b.csv", rows[3:6]), ("c.csv", rows[6:])):
+        write_csv(export / name, header, part, line_end, quoting=quoting)
 
-    stored = preparation.convert_reviews(spark, str(tmp_path / "reviews.csv"), str(tmp_path))
+    stored = preparation.convert_reviews(small_splits, str(export), str(tmp_path), split=split)
 
     assert rows_of(stored) == [(row[0], *(row[at] or None for at in (1, 2, 4))) for row in rows]
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_columns_are_found_by_their_header(spark, tmp_path, multiline):
+@pytest.mark.parametrize("split", [True, False])
+def test_columns_are_found_by_their_header(spark, tmp_path, split):
     path = tmp_path / "reviews.csv"
     rows = [("0", "12", "ann", "7"), ("1", "13", "bo", "8")]
     write_csv(path, ["", "ID", "user", "rating"], rows, lineterminator="\r\n")
-    reviews = read_reviews_csv(spark, str(path), multiline=multiline)
-    assert rows_of(reviews) == [(0, "ann", "7", "12"), (1, "bo", "8", "13")]
+    reviews = read_reviews_csv(spark, str(path), split=split)
+    assert [row[1:] for row in rows_of(reviews)] == [("ann", "7", "12"), ("bo", "8", "13")]
+    assert len(set(rows_of(reviews, "review_id"))) == 2
+
+
+def test_split_records_are_numbered_in_file_order(small_splits, tmp_path):
+    rows = [("two\nlines", "7", str(number)) for number in range(1000)]
+    write_csv(tmp_path / "reviews.csv", ["user", "rating", "ID"], rows)
+    reviews = read_reviews_csv(small_splits, str(tmp_path), split=True)
+    assert [row[1:] for row in rows_of(reviews)] == rows
+
+
+def test_a_stray_quote_fails_a_split_read_but_not_a_whole_one(spark, tmp_path):
+    # Badly quoted on purpose for this test.
+    (tmp_path / "reviews.csv").write_text('user,rating,ID\n5" tall,7,1\n6" tall,8,2\n')
+    assert read_reviews_csv(spark, str(tmp_path), split=False).count() == 2
+    with pytest.raises(Exception, match="stray or unclosed quote"):
+        read_reviews_csv(spark, str(tmp_path), split=True).collect()
+
+
+@pytest.mark.parametrize("split", [True, False])
+def test_files_with_different_headers_fail_the_read(spark, tmp_path, split):
+    write_csv(tmp_path / "a.csv", ["user", "rating", "ID"], [("ann", "7", "1")])
+    write_csv(tmp_path / "b.csv", ["user", "ID", "rating"], [("bo", "1", "7")])
+    with pytest.raises(Exception, match="header"):
+        read_reviews_csv(spark, str(tmp_path), split=split).collect()
 
 
 def test_a_missing_column_is_named(spark, tmp_path):
