@@ -75,12 +75,12 @@ def solve_users(block: pa.Table, gram: np.ndarray, ridge: float, receivers: int)
     )
 
 
-def merge_equations(messages: pa.Table, width: int, dtype: type) -> pa.Table:
-    """Reduce several senders' messages to one game block to a single, equivalent one."""
+def merge_equations(messages: pa.Table, width: int, dtype: type, senders: int) -> pa.Table:
+    """Reduce several messages for a game block to an equivalent one, from one of ``senders``."""
     messages = _in_sender_order(messages)
     (game_ids, sizes, positives), rows = _by_game(messages, width, dtype)
     rows, sizes = least_squares.compress(rows, sizes)
-    address = messages["game_block"][0].as_py(), messages["sender"][0].as_py()
+    address = messages["game_block"][0].as_py(), messages["sender"][0].as_py() % senders
     gram, loss = total_gram(messages, width), pc.sum(messages["loss"]).as_py()
     return _message(address, [game_ids, sizes, positives], rows, gram, loss)
 

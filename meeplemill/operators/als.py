@@ -33,6 +33,7 @@ from meeplemill.workspace import materialize, size_of
 # The most game blocks, and the most user blocks whose equations one task takes in.
 FAN_IN = 256
 
+_LEAST_BLOCK_ROWS = 5_000
 _DTYPES = {"float": np.float32, "double": np.float64}
 
 
@@ -121,8 +122,9 @@ class AlsTrainer:
     def __init__(self, ratings: DataFrame):
         spark = ratings.sparkSession
         self._ratings = materialize(ratings)
-        needed = math.ceil(size_of(self._ratings).rows / rows_per_task(spark))
-        self._user_blocks = max(needed, spark.sparkContext.defaultParallelism)
+        rows = size_of(self._ratings).rows
+        busy_cores = min(spark.sparkContext.defaultParallelism, rows // _LEAST_BLOCK_ROWS)
+        self._user_blocks = max(math.ceil(rows / rows_per_task(spark)), busy_cores, 1)
         self._game_blocks = min(self._user_blocks, FAN_IN)
         by_user = (
             self._ratings.select("username", "game_id", "implicit_strength")
@@ -184,10 +186,9 @@ class AlsTrainer:
         equations = _per_block(blocks, user_step, EQUATIONS_SCHEMA)
         while senders > FAN_IN:
             senders = math.ceil(senders / FAN_IN)
-            merging = equations.withColumn("sender", F.col("sender") % senders).repartitionById(
-                senders * game_blocks, F.col("sender") * game_blocks + F.col("game_block")
-            )
-            merge_step = partial(als_steps.merge_equations, **layout)
+            merger = F.col("sender") % senders * game_blocks + F.col("game_block")
+            merging = equations.repartitionById(senders * game_blocks, merger)
+            merge_step = partial(als_steps.merge_equations, senders=senders, **layout)
             equations = _per_block(merging, merge_step, EQUATIONS_SCHEMA)
         by_game = equations.repartitionById(game_blocks, "game_block")
         game_step = partial(als_steps.solve_games, ridge=ridge, **layout)
@@ -207,9 +208,11 @@ def fold_in(ratings: DataFrame, games: GameFactors, key: str, regularization: fl
             tastes = als_steps.solve_tastes(rows, offsets, gram, regularization)
             yield from pa.table({key: rows[key].take(offsets[:-1]), "taste": tastes}).to_batches()
 
-    # Spark skips the second shuffle unless the factors were too large to broadcast.
-    narrow = ratings.select(key, "game_id", "implicit_strength").repartition(tasks, key)
-    grouped = games.join_to(narrow).repartition(tasks, key).sortWithinPartitions(key, "game_id")
+    # Spark would drop a shuffle on the bare key after a join on it, and may then replan that join
+    # so that a key's rows are apart. It drops the second shuffle here if the factors are broadcast.
+    by_key = tasks, F.xxhash64(key)
+    narrow = ratings.select(key, "game_id", "implicit_strength").repartition(*by_key)
+    grouped = games.join_to(narrow).repartition(*by_key).sortWithinPartitions(key, "game_id")
     return grouped.mapInArrow(solve, f"{key} {dict(ratings.dtypes)[key]}, taste array<double>")
 
 

@@ -69,6 +69,18 @@ def test_fold_in_reproduces_the_user_factors_of_mllib(spark):
         assert tastes[user] == pytest.approx(factor, abs=1e-5)
 
 
+def test_fold_in_keeps_each_user_whole_after_a_join_that_spark_replans(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "10k")
+    ratings = session.range(0, 40_000, 1, 4).selectExpr(
+        "id % 50 AS user", "id DIV 50 AS game_id", "1D AS implicit_strength"
+    )
+    chosen = ratings.join(session.range(40).selectExpr("id + 1 AS user"), "user", "left_semi")
+    games = GameFactors.of(session.range(800).selectExpr("id AS game_id", "array(1F) AS factor"), 1)
+    assert rows_of(fold_in(chosen, games, "user", 0.1), "user") == list(zip(range(1, 41)))
+
+
 def test_warm_start_follows_dense_alternating_least_squares(spark, awkward_dir, split, tmp_path):
     saved = dict(load_saved_factors(spark, awkward_dir).collect())
     start = np.array([saved.get(game, [0] * 64) for game in split.games], float)
