@@ -71,8 +71,11 @@ def solve(
 def _square_root(rows: np.ndarray) -> np.ndarray:
     """A square matrix R with R'R = rows'rows, which is all that a solution depends on."""
     exact = rows.astype(np.float64)
-    spectrum, basis = np.linalg.eigh(exact.T @ exact)
-    return np.sqrt(np.maximum(spectrum, 0))[:, None] * basis.T
+    products = exact.T @ exact
+    # At equal length, the small factor columns do not drown in the error of the large last one.
+    lengths = np.sqrt(np.where(products.diagonal() > 0, products.diagonal(), 1))
+    spectrum, basis = np.linalg.eigh(products / lengths / lengths[:, None])
+    return np.sqrt(np.maximum(spectrum, 0))[:, None] * basis.T * lengths
 
 
 def _equally_long(sizes: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -11,7 +11,7 @@ from meeplemill.plans import training
 from meeplemill.plans.inputs import load_saved_factors
 from meeplemill.sources.exports import read_export
 from tests import brute_force
-from tests.support import frame
+from tests.support import frame, rows_of
 
 SMALL = AlsSettings(factors=4, iterations=3)
 
@@ -73,6 +73,7 @@ def test_fold_in_keeps_each_user_whole_after_a_join_that_spark_replans(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "10k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     ratings = session.range(0, 40_000, 1, 4).selectExpr(
         "id % 50 AS user", "id DIV 50 AS game_id", "1D AS implicit_strength"
     )
