@@ -26,8 +26,8 @@ from meeplemill.functions.als_steps import EQUATIONS_SCHEMA, PACKED_SCHEMA, SOLV
 from meeplemill.functions.batches import to_matrix, whole_groups
 from meeplemill.functions.hashing import DEFAULT_SEED, seeded_uniform
 from meeplemill.functions.vectors import dense_dot
-from meeplemill.operators.joins import block_of, lookup_join
-from meeplemill.session import broadcast_limit, rows_per_task, task_count
+from meeplemill.operators.joins import block_of, lookup_join, spread
+from meeplemill.session import broadcast_limit, rows_per_task
 from meeplemill.workspace import materialize, size_of
 
 # The most game blocks, and the most user blocks whose equations one task takes in.
@@ -162,10 +162,10 @@ class AlsTrainer:
     def _starting_factors(self, settings: AlsSettings, start: DataFrame | None) -> DataFrame:
         rated = self._blocks.select("game_id").repartition(self._game_blocks, "game_id").distinct()
         if start is None:
-            spread = math.sqrt(12 / settings.factors)
+            to_unit_length = math.sqrt(12 / settings.factors)
             factor = F.transform(
                 F.sequence(F.lit(1), F.lit(settings.factors)),
-                lambda place: (seeded_uniform(settings.seed, "game_id", place) - 0.5) * spread,
+                lambda at: (seeded_uniform(settings.seed, "game_id", at) - 0.5) * to_unit_length,
             )
         else:
             rated = rated.join(start, "game_id", "left")
@@ -201,18 +201,16 @@ def fold_in(ratings: DataFrame, games: GameFactors, key: str, regularization: fl
     ``ratings`` has one ``implicit_strength`` per key and game. Games without a factor are
     skipped, and a key left without any gives no row. This is how unseen callers are scored.
     """
-    gram, tasks = games.gram, task_count(ratings.sparkSession)
+    gram = games.gram
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, offsets in whole_groups(batches, [key]):
             tastes = als_steps.solve_tastes(rows, offsets, gram, regularization)
             yield from pa.table({key: rows[key].take(offsets[:-1]), "taste": tastes}).to_batches()
 
-    # Spark would drop a shuffle on the bare key after a join on it, and may then replan that join
-    # so that a key's rows are apart. It drops the second shuffle here if the factors are broadcast.
-    by_key = tasks, F.xxhash64(key)
-    narrow = ratings.select(key, "game_id", "implicit_strength").repartition(*by_key)
-    grouped = games.join_to(narrow).repartition(*by_key).sortWithinPartitions(key, "game_id")
+    # Spark skips the second shuffle unless the factors are too large to broadcast.
+    narrow = spread(ratings.select(key, "game_id", "implicit_strength"), key)
+    grouped = spread(games.join_to(narrow), key).sortWithinPartitions(key, "game_id")
     return grouped.mapInArrow(solve, f"{key} {dict(ratings.dtypes)[key]}, taste array<double>")
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meeplemill.functions.text import terms, words
+from meeplemill.operators.joins import spread
 from meeplemill.operators.top_k import first_per_group
-from meeplemill.session import task_count
 
 EXCERPT_LENGTH = 200
 NOT_FOUND = "I could not find that in the rulebook."
@@ -80,8 +80,7 @@ def model_answers(questions: DataFrame, load_model: Callable[[], LanguageModel])
     found = ~F.col("answer").contains(NOT_FOUND)
     pages = F.when(found, F.sort_array(F.array_distinct("pages"))).otherwise(F.array())
     return (
-        prompts(questions)
-        .repartition(task_count(questions.sparkSession), "question_id")
+        spread(prompts(questions), "question_id")
         .withColumn("answer", generate.asNondeterministic()("system_prompt", "user_prompt"))
         .select("question_id", "answer", found.alias("found"), pages.alias("pages"))
     )
@@ -95,8 +94,7 @@ def quoted_answers(questions: DataFrame, least_coverage: float = 0.6) -> DataFra
     """
     subject = F.array_except(terms("question"), words(F.lit(FRAMING_WORDS)))
     sentences = (
-        questions.where("status = 'ok'")
-        .repartition(task_count(questions.sparkSession), "question_id")
+        spread(questions.where("status = 'ok'"), "question_id")
         .withColumn("subject", subject)
         .select("question_id", "subject", F.inline("results"))
         .withColumn("sentence", F.explode(F.array_distinct(F.split("text", r"(?<=[.!?]) "))))

@@ -1,4 +1,4 @@
-"""Joining a large table, in which one key may hold most rows, to a lookup table."""
+"""Joining and partitioning large tables in which one key may hold most rows."""
 
 import math
 from collections.abc import Sequence
@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meeplemill.session import broadcast_limit, rows_per_task
+from meeplemill.session import broadcast_limit, rows_per_task, task_count
 from meeplemill.workspace import is_materialized, materialize, size_of
 
 # Any key outside the thousand most frequent holds under a thousandth of the rows.
@@ -43,6 +43,15 @@ def lookup_join(
     return _salted_join(facts, wanted, keys, how)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows by their keys over ``task_count`` tasks, for Python work that follows.
+
+    The shuffle is on a hash of the keys. Spark would drop one on the bare keys after a join on
+    them, and might then coalesce that join's tasks or replan it so that a key's rows are apart.
+    """
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
+
+
 def block_of(blocks: Column | int, *keys: Column | str) -> Column:
     """The block, in 0..blocks-1, to which a row's keys hash."""
     return F.pmod(F.xxhash64(*keys), F.lit(blocks)).cast("int")

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from meeplemill.functions import scoring
 from meeplemill.functions.scoring import SCALED_COMPONENTS, SESSION_COLUMNS, Blend, GameBlock
-from meeplemill.operators.joins import block_of, every_block
+from meeplemill.operators.joins import block_of, every_block, spread
 from meeplemill.operators.requests import FILTER_COLUMNS
 from meeplemill.session import broadcast_limit, rows_per_task, task_count
 from meeplemill.workspace import Size, materialize, size_of
@@ -82,8 +82,7 @@ class GameRanker:
 
         # Callers with the same filters come together, so that the filters are applied once.
         session = _present(callers, SESSION_COLUMNS)
-        spread = callers.repartition(task_count(self._spark), key)
-        return spread.sortWithinPartitions(*session, key).mapInArrow(score, schema)
+        return spread(callers, key).sortWithinPartitions(*session, key).mapInArrow(score, schema)
 
     def _on_shards(
         self, callers: DataFrame, key: str, kernel: Kernel, schema: StructType

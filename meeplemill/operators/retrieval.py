@@ -12,9 +12,9 @@ from meeplemill.functions.batches import whole_groups
 from meeplemill.functions.encoders import HASHED_TERMS, Encoder
 from meeplemill.functions.neighbours import Search, exact_search, search_tiles
 from meeplemill.functions.scoring import rounded
-from meeplemill.operators.joins import block_of, every_block, lookup_join
+from meeplemill.operators.joins import block_of, every_block, lookup_join, spread
 from meeplemill.operators.top_k import top_per_group
-from meeplemill.session import rows_per_task, task_count
+from meeplemill.session import rows_per_task
 from meeplemill.workspace import materialize
 
 # The inclusive bounds on a question's length and on the chunks it may ask for, and the default.
@@ -117,8 +117,7 @@ class Retriever:
         Most slugs are one tile. A much-asked or very long rulebook has its questions and its
         chunks cut into blocks, and every pair of blocks is a tile, so it is not left to one task.
         """
-        spark = questions.sparkSession
-        side = 2 * math.isqrt(rows_per_task(spark))
+        side = 2 * math.isqrt(rows_per_task(questions.sparkSession))
         asked = questions.groupBy("game_slug").count().join(self._sizes, "game_slug")
         grid = materialize(
             asked.select(
@@ -134,11 +133,9 @@ class Retriever:
         chunk_rows = lookup_join(self._chunks, grid, "game_slug").select(
             *chunk_columns, "embedding", *_tiles_of("chunk", "chunk_id", "question")
         )
-        return (
-            question_rows.unionByName(chunk_rows, allowMissingColumns=True)
-            .repartition(task_count(spark), *_TILE)
-            .sortWithinPartitions(*_TILE, F.asc_nulls_last("page"), "chunk_index", "question_id")
-        )
+        tiles = spread(question_rows.unionByName(chunk_rows, allowMissingColumns=True), *_TILE)
+        chunks_first = F.asc_nulls_last("page"), "chunk_index", "question_id"
+        return tiles.sortWithinPartitions(*_TILE, *chunks_first)
 
 
 def _tiles_of(side: str, key: str, other_side: str) -> list[Column]:

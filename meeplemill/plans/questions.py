@@ -10,13 +10,13 @@ from meeplemill.functions.neighbours import clustered_search
 from meeplemill.operators import answers
 from meeplemill.operators.answers import LanguageModel
 from meeplemill.operators.indexing import embedded_chunks
-from meeplemill.operators.joins import lookup_join
+from meeplemill.operators.joins import lookup_join, spread
 from meeplemill.operators.pages import registered_pages
 from meeplemill.operators.profiling import stacked
 from meeplemill.operators.retrieval import Retriever, check_questions
 from meeplemill.plans.inputs import load_files, load_registry
 from meeplemill.plans.rulebooks import load_chunks, open_index
-from meeplemill.session import run_together, task_count
+from meeplemill.session import run_together
 from meeplemill.sources.exports import write_export
 from meeplemill.sources.tables import read_table
 from meeplemill.workspace import materialize, output_folder
@@ -73,7 +73,7 @@ def embed_chunks_semantic(spark: SparkSession, data_dir: str, model_dir: str) ->
     asked = _questions(spark, data_dir).selectExpr("string(question_id) AS id", "question AS text")
     texts = {
         "chunk": chunks.selectExpr("chunk_id AS id", "text"),
-        "question": asked.dropna().distinct().repartition(task_count(spark), "id"),
+        "question": spread(asked.dropna().distinct(), "id"),
     }
     embedding = sentence_encoder(model_dir).embed("text").alias("embedding")
     return stacked("kind", texts).select("kind", "id", embedding)

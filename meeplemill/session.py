@@ -17,11 +17,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark drops a checkpoint's files once no DataFrame uses them; long streams depend on it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The streams remember every id they have seen, which must not have to fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the call site of every Column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

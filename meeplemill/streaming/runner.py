@@ -1,12 +1,14 @@
 """Reading a table's files as they arrive, and handing each micro-batch to a job."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from meeplemill.session import task_count
 from meeplemill.sources import files
 from meeplemill.sources.tables import SCHEMAS, report_table, table_path
 
@@ -26,6 +28,15 @@ class Pace:
 
 CATCH_UP = Pace()
 
+# The streams remember every id that they have seen, which must not have to fit on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_arrivals(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
     """An input table as a stream with its stated schema."""
@@ -62,13 +73,10 @@ def run_stream(
     must do no harm.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(on_batch)
-        .trigger(**trigger)
-        .start(checkpointLocation=f"{folder}/checkpoint")
-        .awaitTermination()
-    )
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
+    with _state_defaults(stream.sparkSession):
+        query = writer.start(checkpointLocation=f"{folder}/checkpoint")
+    query.awaitTermination()
 
 
 def append_batch(rows: DataFrame, folder: str, name: str, batch_id: int) -> None:
@@ -81,3 +89,17 @@ def read_batches(spark: SparkSession, folder: str, name: str, schema: str) -> Da
     if not files.exists(spark, table_path(folder, name)):
         return report_table(spark, [], schema)
     return spark.read.schema(schema).parquet(table_path(folder, name)).drop("batch_id")
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in what the session leaves unset, just while a starting query copies its settings."""
+    wanted = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(task_count(spark))}
+    unset = [key for key in wanted if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, wanted[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
