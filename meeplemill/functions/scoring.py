@@ -4,6 +4,7 @@
 array operation over the whole block, and only each caller's best games leave the task.
 """
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 from itertools import pairwise
@@ -58,7 +59,9 @@ def extremes(values: np.ndarray) -> tuple[float, float]:
 
 def scaled(values: np.ndarray, low: float, high: float) -> np.ndarray:
     """Scale low..high to 0..1. NaN gives 0, and a range of a single value gives 0.5."""
-    return np.fmax((values - low) / (high - low) if high > low else values * 0 + 0.5, 0)
+    # A matrix product can give equal factors scores that differ in the last bit.
+    is_constant = high <= low or math.isclose(low, high, rel_tol=1e-13)
+    return np.fmax(values * 0 + 0.5 if is_constant else (values - low) / (high - low), 0)
 
 
 def session_of(caller: dict) -> tuple:

@@ -126,7 +126,7 @@ class RulebookIndex:
     def upsert(self, chunks: DataFrame) -> DataFrame:
         """Merge ``encode``d chunks by id. Returns each one's ``chunk_id`` and ``action``.
 
-        Chunks that are already stored as they are are not written, so a repeat changes nothing.
+        A chunk that equals the stored one is not written, so a repeat changes nothing.
         """
         identity = F.struct("source_file", "content_hash")
         stored = self.chunks().select("chunk_id", identity.alias("stored"))
@@ -142,10 +142,13 @@ class RulebookIndex:
 
     def purge(self, files: DataFrame) -> None:
         """Delete the chunks and manifest rows of each given ``filename``, under all its slugs."""
-        entries = lookup_join(self.manifest(), files, "filename", "left_semi", columns=())
-        slugs = materialize(entries.select("slug"))
+        names = materialize(files.select("filename"))
+        chunks = self.chunks().selectExpr("chunk_id", "source_file AS filename")
         self._store.commit(
-            {"chunks": Change(deletes=self._chunks_of(slugs)), "manifest": Change(deletes=slugs)}
+            {
+                name: Change(deletes=lookup_join(rows, names, "filename", "left_semi"))
+                for name, rows in (("chunks", chunks), ("manifest", self.manifest()))
+            }
         )
 
     def _synchronize(
@@ -164,11 +167,11 @@ class RulebookIndex:
         entries = plan.where("new IS NOT NULL AND differs").select("slug", "mtime", "new.*")
 
         def store() -> dict[str, int]:
-            stale = None if full else plan.where("status IN ('changed', 'removed')")
-            old_chunks = None if full else self._chunks_of(stale)
+            stale = None if full else self._chunks_of(plan.where("status != 'unchanged'"))
+            gone = None if full else plan.where("status = 'removed'")
             changes = {
-                "chunks": Change(upserts=chunks, deletes=old_chunks, replace=full),
-                "manifest": Change(upserts=entries, deletes=stale, replace=full),
+                "chunks": Change(upserts=chunks, deletes=stale, replace=full),
+                "manifest": Change(upserts=entries, deletes=gone, replace=full),
             }
             return self._store.commit(changes | also)
 

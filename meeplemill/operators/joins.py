@@ -1,6 +1,5 @@
 """Joining and partitioning large tables in which one key may hold most rows."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +10,8 @@ from meeplemill.workspace import is_materialized, materialize, size_of
 
 # Any key outside the thousand most frequent holds under a thousandth of the rows.
 _MOST_HOT_KEYS = 1000
+# A stream's keys cannot be counted ahead, so all of them are salted.
+_STREAM_SALTS = 16
 
 
 def lookup_join(
@@ -38,9 +39,11 @@ def lookup_join(
         return facts.join(F.broadcast(wanted), keys, how)
     if how in ("left_semi", "left_anti"):
         wanted = wanted.select(keys).distinct()
-    if facts.isStreaming:
-        return facts.join(wanted.hint("merge"), keys, how)
-    return _salted_join(facts, wanted, keys, how)
+    salts = F.lit(_STREAM_SALTS) if facts.isStreaming else _salts_per_key(facts, wanted, keys)
+    # Salting by input partition spreads even identical rows, and is the same on a retry.
+    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = wanted.withColumn("_salt", every_block(salts))
+    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -62,18 +65,22 @@ def every_block(blocks: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(blocks).cast("int") - 1))
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Spread each hot key's facts over several tasks, and repeat only its lookup rows."""
+def _salts_per_key(facts: DataFrame, lookup: DataFrame, keys: list[str]) -> Column:
+    """Over how many tasks a row's key is spread: one, unless it would give too many joined rows."""
     key_hash = F.xxhash64(*keys)
-    task_rows = rows_per_task(facts.sparkSession)
-    frequencies = facts.groupBy(key_hash.alias("key_hash")).agg(F.count("*").alias("rows"))
-    hot = frequencies.where(F.col("rows") > task_rows).orderBy(F.desc("rows")).take(_MOST_HOT_KEYS)
+    fact_counts, match_counts = (
+        side.groupBy(key_hash.alias("key_hash")).agg(F.count("*").alias(name))
+        for name, side in (("facts", facts), ("matches", lookup))
+    )
+    tasks = F.col("facts") / rows_per_task(facts.sparkSession) * F.coalesce("matches", F.lit(1))
+    hot = dict(
+        fact_counts.join(match_counts, "key_hash", "left")
+        .select("key_hash", F.least(F.ceil(tasks), "facts").alias("salts"))
+        .where("salts > 1")
+        .orderBy(F.desc("salts"))
+        .take(_MOST_HOT_KEYS)
+    )
     if not hot:
-        return facts.join(lookup.hint("merge"), keys, how)
-
-    is_hot = key_hash.isin([key.key_hash for key in hot])
-    salts = F.when(is_hot, math.ceil(hot[0].rows / task_rows)).otherwise(1)
-    # Salting by input partition spreads even identical rows, and is the same on a retry.
-    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
-    repeated = lookup.withColumn("_salt", every_block(salts))
-    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+        return F.lit(1)
+    by_hash = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.when(key_hash.isin(*hot), F.element_at(by_hash, key_hash)).otherwise(1)

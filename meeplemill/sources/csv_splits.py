@@ -8,7 +8,6 @@ records to Arrow's CSV reader. Only the records that straddle two splits are shu
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -24,15 +23,6 @@ from meeplemill.workspace import materialize
 _BAD_QUOTING = "A stray or unclosed quote keeps the file from being read in splits."
 
 
-@dataclass(frozen=True)
-class _Split:
-    """What a task has to know about the text before its split."""
-
-    first_number: int
-    starts_file: bool
-    in_quotes: bool
-
-
 def read_in_splits(
     spark: SparkSession, path: str, header: list[str], wanted: list[str]
 ) -> DataFrame:
@@ -55,7 +45,7 @@ def read_in_splits(
             for start, end in pairwise(group_offsets(batch, ["split"]))
         )
         for split, own in groupby(runs, lambda run: run["split"][0].as_py()):
-            yield from parse(_pieces(own, splits.value[split], header))
+            yield from parse(_pieces(own, header, *splits.value[split]))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pieces in batches:
@@ -64,17 +54,18 @@ def read_in_splits(
     schema = "_number bigint, _opens boolean, _closes boolean, _text binary"
     schema += "".join(f", `{title}` binary" for title in wanted)
     rows = lines.select(split_id, "line", "quotes").mapInArrow(read_splits, schema)
-    if any(split.in_quotes for split in splits.value.values()):
+    if any(starts_in_quotes for *_, starts_in_quotes in splits.value.values()):
         rows = materialize(rows)
         straddling = _glued(rows.where("_text IS NOT NULL")).mapInArrow(parse, schema)
         rows = rows.where("_text IS NULL").union(straddling)
     return rows.select("_number", *(F.col(title).cast("string") for title in wanted))
 
 
-def _describe_splits(counts: Sequence[tuple[str, int, int, int]]) -> dict[int, _Split]:
+def _describe_splits(counts: Sequence[tuple[str, int, int, int]]) -> dict[int, tuple]:
+    """For each split: its first number, whether it starts its file, and whether inside quotes."""
     splits, quotes_before = {}, Counter()
     for place, (file, offset, split_id, quotes) in enumerate(sorted(counts)):
-        splits[split_id] = _Split(place << 32, offset == 0, quotes_before[file] % 2 == 1)
+        splits[split_id] = place << 32, offset == 0, quotes_before[file] % 2 == 1
         quotes_before[file] += quotes
     if any(quotes % 2 for quotes in quotes_before.values()):
         raise ValueError(_BAD_QUOTING)
@@ -82,18 +73,22 @@ def _describe_splits(counts: Sequence[tuple[str, int, int, int]]) -> dict[int, _
 
 
 def _pieces(
-    batches: Iterator[pa.RecordBatch], split: _Split, header: list[str]
+    batches: Iterator[pa.RecordBatch],
+    header: list[str],
+    first_number: int,
+    starts_file: bool,
+    starts_in_quotes: bool,
 ) -> Iterator[pa.RecordBatch]:
     """One split's lines joined into records. The first may lack its start, and the last its end."""
-    count, in_quotes, held = 0, split.in_quotes, pa.array([], pa.binary())
+    count, in_quotes, held = 0, starts_in_quotes, pa.array([], pa.binary())
 
     def joined(ends: np.ndarray, closes: bool) -> pa.RecordBatch:
         places = count + np.arange(len(ends))
         texts = pc.binary_join(pa.ListArray.from_arrays(np.append(0, ends), held), b"\n")
-        opens = (places > 0) | (not split.in_quotes)
-        columns = [split.first_number + places, opens, np.full(len(ends), closes), texts]
+        opens = (places > 0) | (not starts_in_quotes)
+        columns = [first_number + places, opens, np.full(len(ends), closes), texts]
         pieces = pa.record_batch(columns, ["_number", "_opens", "_closes", "_text"])
-        if not (split.starts_file and 0 in places):
+        if not (starts_file and 0 in places):
             return pieces
         if csv.read_csv(pa.py_buffer(texts[0].as_py() + b"\n")).column_names != header:
             raise ValueError("The files have different headers.")

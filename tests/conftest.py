@@ -15,6 +15,8 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
+        # Keeps the working directory off the workers' path: they must not need the package.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         # A zone with daylight saving, to catch any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

@@ -36,17 +36,29 @@ def test_only_a_lookup_within_the_limit_is_broadcast(spark):
         assert ("Broadcast" in physical_plan(lookup_join(facts, lookup, "key"))) == is_broadcast
 
 
-def test_a_hot_key_is_spread_over_tasks(spark):
+@pytest.fixture
+def shuffling(spark):
+    """A session that never broadcasts, and leaves shuffled rows where the join put them."""
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES, 0)
     session.conf.set(ROWS_PER_TASK, 100)
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("spark.sql.shuffle.partitions", 32)
-    hot = lookup_join(*skewed(session), "key", "left_semi").where("key = 7")
+    return session
+
+
+def test_a_hot_key_is_spread_over_tasks(shuffling):
+    hot = lookup_join(*skewed(shuffling), "key", "left_semi").where("key = 7")
     per_task = [row["count"] for row in hot.groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) < sum(per_task) / 3
 
 
+def test_a_key_that_is_hot_in_the_lookup_is_spread_too(shuffling):
+    facts = shuffling.range(0, 12, 1, 12).selectExpr("id DIV 12 AS key")
+    lookup = shuffling.range(500).selectExpr("id DIV 500 AS key", "id")
+    assert len(set(rows_of(lookup_join(facts, lookup, "key"), F.spark_partition_id()))) > 2
+
+
 def cluster(configured):
     """A stand-in for a session on a cluster."""
     folders = [None]
