@@ -28,7 +28,7 @@ from meeplemill.plans import (
 from meeplemill.session import build_session
 from meeplemill.sources.artifacts import MissingArtifactError
 from meeplemill.sources.exports import export
-from meeplemill.sources.json_files import read_registry_json
+from meeplemill.sources.json_files import read_log_json, read_registry_json
 from meeplemill.sources.rulebook_folder import read_rulebook_folder
 from meeplemill.sources.tables import SCHEMAS
 from meeplemill.streaming import requests as request_streams
@@ -142,8 +142,9 @@ def _index_and_registry(
 
 
 def _read_log(spark: SparkSession, path: str, name: str) -> DataFrame:
-    file_format = "json" if path.endswith((".json", ".jsonl")) else "parquet"
-    return spark.read.load(path, file_format, SCHEMAS[name])
+    if path.endswith((".json", ".jsonl")):
+        return read_log_json(spark, path, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def _parser() -> argparse.ArgumentParser:

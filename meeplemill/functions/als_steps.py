@@ -13,6 +13,10 @@ from meeplemill.functions.batches import (
     to_matrix,
 )
 
+# At this strength a rating is already fitted all but exactly. An absurd one beyond it, such as
+# 1e300, would only overflow.
+STRONGEST = 1e6
+
 # A block's ratings of one game; users are numbered within their block.
 PACKED_SCHEMA = "user_block int, game_id bigint, users array<int>, strengths array<double>"
 
@@ -45,7 +49,7 @@ def solve_users(block: pa.Table, gram: np.ndarray, ridge: float, receivers: int)
     """Solve a block's users from the game factors, and address its equations to the game blocks."""
     block = block.sort_by([("game_block", "ascending"), ("game_id", "ascending")])
     raters, users = list_parts(block["users"])
-    strengths = list_parts(block["strengths"])[1]
+    strengths = list_parts(block["strengths"])[1].clip(-STRONGEST, STRONGEST)
     games = np.repeat(np.arange(len(block)), raters)
     is_positive = strengths > 0
 
@@ -106,7 +110,7 @@ def solve_tastes(
     ratings: pa.Table, offsets: np.ndarray, gram: np.ndarray, ridge: float
 ) -> pa.ListArray:
     """The best factor for each run of ratings that already carry their game's ``factor``."""
-    strengths = np.asarray(ratings["implicit_strength"])
+    strengths = np.asarray(ratings["implicit_strength"]).clip(-STRONGEST, STRONGEST)
     rows = least_squares.equations(to_matrix(ratings["factor"], len(gram)), strengths)
     positives = np.add.reduceat(strengths > 0, offsets[:-1], dtype=np.int64)
     return to_lists(least_squares.solve(rows, np.diff(offsets), ridge * positives, gram)[0])

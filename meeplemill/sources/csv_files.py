@@ -9,11 +9,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from meeplemill.sources.csv_splits import read_in_splits
 from meeplemill.sources.tables import SCHEMAS
 
-# RFC 4180: a quote is escaped by doubling it, so a backslash is an ordinary character.
+# RFC 4180: a quote is escaped by doubling it, so backslash and NUL are ordinary characters.
 CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -1,10 +1,11 @@
-"""JSON inputs and outputs: the name lookup, the rulebook registry and stored liked lists."""
+"""JSON inputs and outputs: the name lookup, the rulebook registry, logs and stored liked lists."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meeplemill.sources import files
 from meeplemill.sources.tables import SCHEMAS
+from meeplemill.workspace import materialize
 
 LOOKUP_FILE = "game_lookup.json"
 
@@ -40,6 +41,21 @@ def read_registry_json(spark: SparkSession, path: str, *, id_key: str = "game_id
     )
 
 
+def read_log_json(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """JSON lines as one of the logs, such as ``recommend_requests``.
+
+    A line with a wrongly typed value, or without an id, keeps nothing but its id. Validation then
+    rejects it, where a lone null would have been taken for a field left out and given a default.
+    """
+    schema = f"{SCHEMAS[name]}, _corrupt_record string"
+    lines = spark.read.json(path, schema, columnNameOfCorruptRecord="_corrupt_record")
+    key, *fields, corrupt = lines.columns
+    is_sound = F.isnull(corrupt) & F.isnotnull(key)
+    kept = lines.select(key, *(F.when(is_sound, F.col(field)).alias(field) for field in fields))
+    # Spark checks only the fields that a query reads, so settle once which lines are sound.
+    return materialize(kept)
+
+
 def read_liked_list_files(spark: SparkSession, path: str) -> DataFrame:
     """A folder with one JSON file per list as ``liked_lists``; ``list_id`` hashes the file path."""
     return spark.read.text(path, wholetext=True, pathGlobFilter="*.json").select(

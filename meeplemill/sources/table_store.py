@@ -8,8 +8,8 @@ removed in place, so a stopped update leaves no trace in what readers see. One w
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,7 +30,7 @@ class Table:
     """A table's columns, and those of them that identify a row."""
 
     schema: str
-    key: tuple[str, ...]
+    key: Sequence[str]
 
 
 @dataclass(frozen=True)
@@ -43,13 +43,18 @@ class Change:
 
 
 class TableStore:
-    """The tables in one folder, as of its latest commit. A new folder holds empty tables."""
+    """The tables in one folder, as of its latest commit.
 
-    def __init__(self, spark: SparkSession, folder: str, tables: Mapping[str, Table]):
-        self._spark, self._folder, self._tables = spark, folder, tables
+    A writer declares its ``tables``, which start out empty. A reader needs only the folder.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, tables: Mapping[str, Table] | None = None):
+        self._spark, self._folder = spark, folder
         # Commits are numbered without gaps, so a few probes find the first free number.
         self.commits = bisect_left(range(1 << 30), True, key=self._is_free)
         latest = files.read_json(spark, self._commit_path(self.commits - 1)) if self.commits else {}
+        recorded = {name: Table(**table) for name, table in latest.get("tables", {}).items()}
+        self._tables = recorded | dict(tables or {})
         self._parts: dict[str, Parts] = latest.get("parts", {})
         self._batch_id: int = latest.get("batch_id", -1)
 
@@ -67,7 +72,11 @@ class TableStore:
         writes = (partial(self._apply, name, change) for name, change in changes.items())
         new_parts, upserted = zip(*run_together(self._spark, *writes))
         parts = self._parts | dict(zip(changes, new_parts))
-        state = {"parts": parts, "batch_id": self._batch_id if batch_id is None else batch_id}
+        state = {
+            "tables": {name: asdict(table) for name, table in self._tables.items()},
+            "parts": parts,
+            "batch_id": self._batch_id if batch_id is None else batch_id,
+        }
         files.publish_json(self._spark, self._commit_path(self.commits), state)
         self.commits, self._parts, self._batch_id = self.commits + 1, parts, state["batch_id"]
         return dict(zip(changes, upserted))

@@ -16,8 +16,7 @@ def stream_ratings_ingest(
     """Keep the clean ratings table current; a late review with a lower number replaces a rating."""
     reviews = read_arrivals(spark, data_dir, "reviews_raw", pace)
     ratings = clean_ratings(reviews, load_game_ids(spark, data_dir)).drop("user_id")
-    folder = f"{output_folder(spark, output_dir)}/ratings"
-    return _keep_current(ratings, ("username", "game_id"), folder, pace)
+    return _keep_current(ratings, "ratings", ["username", "game_id"], output_dir, pace)
 
 
 def stream_review_counts(
@@ -27,17 +26,21 @@ def stream_review_counts(
     reviews = readable_reviews(read_arrivals(spark, data_dir, "reviews_raw", pace)).drop("username")
     counted = first_deliveries(in_catalog(reviews, load_game_ids(spark, data_dir)), "review_id")
     figures = counted.groupBy("game_id").agg(*rating_figures("reviews"))
-    folder = f"{output_folder(spark, output_dir)}/review_counts"
-    return _keep_current(figures, ("game_id",), folder, pace)
+    return _keep_current(figures, "review_counts", ["game_id"], output_dir, pace)
 
 
-def _keep_current(aggregate: DataFrame, key: tuple[str, ...], folder: str, pace: Pace) -> DataFrame:
+def _keep_current(
+    aggregate: DataFrame, name: str, key: list[str], output_dir: str | None, pace: Pace
+) -> DataFrame:
     """Merge the groups that each batch touches into a stored table, and return that table."""
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in aggregate.dtypes)
-    store = TableStore(aggregate.sparkSession, folder, {"rows": Table(schema, key)})
+    spark = aggregate.sparkSession
+    folder = f"{output_folder(spark, output_dir)}/{name}"
+    schema = ", ".join(f"{column} {data_type}" for column, data_type in aggregate.dtypes)
+    store = TableStore(spark, folder, {name: Table(schema, key)})
 
     def merge(updated: DataFrame, batch_id: int) -> None:
-        store.commit({"rows": Change(updated)})
+        # A replayed batch is merged again, since Spark saves its state only as its rows are read.
+        store.commit({name: Change(updated)})
 
     run_stream(aggregate, folder, pace, merge)
-    return store.read("rows")
+    return store.read(name)

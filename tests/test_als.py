@@ -135,6 +135,14 @@ def test_a_stopped_fit_resumes_after_its_last_saved_iteration(spark, split, tmp_
     assert training.fit_resumably(other_ratings, folder, once) != resumed[:1]
 
 
+def test_absurd_ratings_leave_the_factors_finite(spark, split):
+    ratings = train_side(spark, split)
+    absurd = spark.createDataFrame([("loud", 1, 1e299), ("loud", 2, -1e19), ("faint", 1, 1e-300)])
+    model = AlsTrainer(ratings.union(absurd)).fit(SMALL)
+    for table in (model.users, model.games.table):
+        assert np.isfinite([factor for _, factor in table.collect()]).all()
+
+
 def test_no_ratings_give_no_factors_and_no_loss(spark, split):
     trainer = AlsTrainer(train_side(spark, split).limit(0))
     assert [iteration.loss for iteration in trainer.iterate(SMALL)] == [0, 0, 0]

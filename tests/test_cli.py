@@ -35,8 +35,13 @@ def test_a_failed_check_keeps_the_tables_and_withholds_the_lookup(spark, raw_dir
 
 def test_from_csv_exports_to_recommendations(spark, raw_dir):
     clean, model, answers = (raw_dir / name for name in ("clean", "model", "answers"))
-    likes = [[1, 2, 3, 4, 5], [1], [999999999]]
-    lines = (json.dumps({"request_id": at, "liked_game_ids": ids}) for at, ids in enumerate(likes))
+    asked = [
+        {"liked_game_ids": [1, 2, 3, 4, 5]},
+        {"liked_game_ids": [1]},
+        {"liked_game_ids": [999999999]},
+        {"liked_game_ids": [1], "players": "two"},
+    ]
+    lines = (json.dumps({"request_id": number} | fields) for number, fields in enumerate(asked))
     requests = raw_dir / "requests.jsonl"
     requests.write_text("\n".join(lines))
 
@@ -49,7 +54,7 @@ def test_from_csv_exports_to_recommendations(spark, raw_dir):
     rejected = read_export(spark, str(answers), "rejected_requests")
     assert (clean / "game_lookup.json").exists()
     assert rows_of(sizes) == [(0, False, 10), (1, True, 10)]
-    assert rows_of(rejected, "request_id", "invalid_game_ids") == [(2, [999999999])]
+    assert rows_of(rejected, "request_id", "invalid_game_ids") == [(2, [999999999]), (3, [])]
 
 
 def test_from_a_rulebook_folder_to_citations(spark, tmp_path, caplog):

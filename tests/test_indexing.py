@@ -7,8 +7,9 @@ from meeplemill.functions.encoders import HASHED_TERMS, Encoder
 from meeplemill.operators import pages
 from meeplemill.operators.fingerprints import fingerprinted
 from meeplemill.operators.indexing import RulebookIndex
+from meeplemill.plans.rulebooks import extract_pdf_pages
 from tests.awkward_tables import START, page, rulebook
-from tests.support import frame, input_frame, rows_of
+from tests.support import deliver, frame, input_frame, rows_of
 
 FILES = {"a.pdf": rulebook(page(600), page(5)), "b.pdf": rulebook(page(7))}
 REGISTRY = {"a": "a.pdf", "b": "b.pdf"}
@@ -92,11 +93,13 @@ def test_upserts_and_purges_can_be_repeated(spark, index):
         assert rows_of(index.chunks(), "chunk_id", "text") == [("b:1:0", "new"), ("b:2:0", "more")]
 
 
-def test_only_pdf_files_go_through_the_reader(spark):
+def test_only_pdf_files_go_through_the_reader(spark, tmp_path):
     # Not a real PDF: the made-up reader below just splits what follows the signature.
-    files = folder(spark, {"a.pdf": b"%PDF-\xff|one| |three", "b.pdf": b"a|b"})
-    found = pages.split_pages(files, lambda content: content[7:].decode().split("|"))
-    assert rows_of(found) == [("a.pdf", 1, "one"), ("a.pdf", 3, "three"), ("b.pdf", 1, "a|b")]
+    files = [("a.pdf", START, b"%PDF-\xff|one| |three"), ("b.pdf", START, b"a|b")]
+    deliver(tmp_path, "rulebook_files", files)
+    found = extract_pdf_pages(spark, str(tmp_path), lambda content: content[7:].decode().split("|"))
+    expected = [("a.pdf", 1, "one", 1), ("a.pdf", 3, "three", 1), ("b.pdf", 1, "a|b", 1)]
+    assert rows_of(found) == expected
 
 
 def test_a_pdf_without_the_library_fails_clearly(monkeypatch):

@@ -1,3 +1,4 @@
+import json
 from collections import Counter
 
 import numpy as np
@@ -5,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from meeplemill.operators import profiling, statistics
-from meeplemill.plans import exploration, preparation
+from meeplemill.plans import cleaning_steps, exploration, preparation
 from meeplemill.plans.inputs import load_game_ids, load_reviews
 from meeplemill.plans.statements import statement
 from meeplemill.sources.exports import read_export
 from tests.awkward_tables import TABLES
 from tests.brute_force import stated
-from tests.support import assert_matches_sql, frame, physical_plan, rows_of
+from tests.support import approx_rows, assert_matches_sql, frame, physical_plan, rows_of
 
 
 def assert_quartiles(values, estimates, tolerance):
@@ -46,6 +47,23 @@ def test_quartiles_hold_for_a_hot_game_and_for_tiny_ones(spark):
         assert_quartiles(ratings[game], estimates, 0.01)
 
 
+def test_every_rated_game_gets_quartiles_of_its_own_ratings(spark, awkward_dir):
+    ratings = stated("clean_ratings", awkward_dir)
+    rows = exploration.game_rating_quartiles_approx(spark, awkward_dir).collect()
+    assert {row.game_id: row.ratings for row in rows} == Counter(r["game_id"] for r in ratings)
+    for game, _, *estimates in rows:
+        assert_quartiles([r["rating"] for r in ratings if r["game_id"] == game], estimates, 0.01)
+
+
+def test_the_sampled_histogram_counts_the_samples_ratings(spark, sample_dir):
+    drawn = {row.review_id for row in exploration.sample_reviews(spark, sample_dir).collect()}
+    readable = {row["review_id"]: row["rating"] for row in stated("typed_reviews", sample_dir)}
+    values = [readable[number] for number in drawn if readable[number] is not None]
+    histogram = rows_of(exploration.sampled_rating_histogram(spark, sample_dir))
+    counts, edges = np.histogram(values, 20)
+    assert histogram == approx_rows(zip(range(20), edges, edges[1:], counts))
+
+
 def test_a_constant_column_gets_a_range_of_one(spark):
     constant = frame(spark, "x int", [(3,), (3,), (None,)])
     histogram = profiling.equal_width_histogram(constant, "x", 2)
@@ -101,6 +119,16 @@ def test_stored_ratings_have_ids_in_place_of_names(spark, awkward_dir, tmp_path)
     stored = read_export(spark, str(tmp_path), "ratings_implicit")
     assert_matches_sql(ratings.drop("user_id"), statement("clean_ratings"), awkward_dir)
     assert rows_of(stored) == rows_of(ratings.drop("username"))
+    assert rows_of(preparation.exported_ratings(spark, awkward_dir)) == rows_of(stored)
+
+    ids = rows_of(cleaning_steps.hash_user_id(spark, awkward_dir))
+    names = {review[1] for review in TABLES["reviews_raw"]} - {None, ""}
+    assert sorted(dict(ids).values()) == sorted(names)
+    assert set(rows_of(ratings, "user_id", "username")) <= set(ids)
+
+    shown = rows_of(preparation.preview_rows(spark, awkward_dir))
+    assert [json.loads(row)["game_id"] for _, _, row in shown[:5]] == [-1, 1, 1, 2, 2]
+    assert [tuple(json.loads(row).values()) for _, _, row in shown[5:]] == rows_of(stored)[:5]
 
 
 def test_cleaning_ratings_reads_four_columns_and_shuffles_once(spark, awkward_dir):

@@ -93,6 +93,16 @@ def test_a_missing_artifact_is_named(spark, awkward_dir, tmp_path):
         load_recommender(spark, str(tmp_path))
 
 
+def test_shortlists_hold_only_candidates_with_true_scores(spark, awkward_dir, catalog, requests):
+    found = rows_of(serving.content_rank_approx(spark, awkward_dir))
+    for request in requests:
+        cosines = catalog.content(request["liked_game_ids"], catalog.candidates(request))
+        listed = {game: score for asker, _, game, score in found if asker == request["request_id"]}
+        assert len(listed) == min(request["top_k"], len(cosines))
+        assert listed == pytest.approx({game: cosines[game] for game in listed})
+        assert list(listed) == brute_force.best(listed, len(listed))
+
+
 def test_shortlists_keep_true_scores_and_most_winners(spark, sample_dir):
     columns = "request_id", "game_id", "content_score"
     exact = rows_of(serving.content_rank(spark, sample_dir), *columns)

@@ -36,7 +36,7 @@ def small_splits(spark):
 def test_review_fields_survive_csv_exactly(small_splits, tmp_path, split, quoting, line_end):
     # Made-up noise from the characters that break careless CSV readers.
     rng = random.Random(0)
-    pieces = [",", '"', "\\", "\n", "\r\n", " ", "\t", "#", "a", "007", "null", "🎲"]
+    pieces = [",", '"', "\\", "\n", "\r\n", " ", "\t", "#", "\0", "a", "007", "null", "🎲"]
     rows = [
         (number, *("".join(rng.choices(pieces, k=rng.randint(0, 5))) for _ in range(5)))
         for number in range(2000)

@@ -42,6 +42,12 @@ def test_a_failed_write_changes_no_table(spark, reopen):
     assert (rows_of(reopen().read("left")), rows_of(reopen().read("right"))) == ([(1, 1)], [])
 
 
+def test_a_reader_needs_only_the_folder(spark, reopen, tmp_path):
+    for value in (1, 2):
+        reopen().commit({"left": Change(frame(spark, SCHEMA, [(1, value)]))})
+    assert rows_of(TableStore(spark, str(tmp_path)).read("left")) == [(1, 2)]
+
+
 def test_a_replayed_batch_is_ignored(spark, reopen):
     for value in (1, 2):
         reopen().commit({"left": Change(frame(spark, SCHEMA, [(1, value)]))}, batch_id=0)
