@@ -29,7 +29,9 @@ SESSION_COLUMNS = ("players", "max_duration_minutes", "mode")
 # The components that are min-max scaled over each caller's candidates.
 SCALED_COMPONENTS = ("als_score", "popularity")
 
+# Enough callers to make a matrix product efficient, and few enough to keep its result small.
 _CALLERS_PER_PRODUCT = 32
+# A position that more than this share of the games has is cheaper as a dense row than as a list.
 _COMMON_SHARE = 1 / 24
 _LANES = 256
 _REMEMBERED_SESSIONS = 256

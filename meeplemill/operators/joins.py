@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meeplemill.session import broadcast_limit, rows_per_task, task_count
 from meeplemill.workspace import is_materialized, materialize, size_of
 
-# Any key outside the thousand most frequent holds under a thousandth of the rows.
+# Any key outside the thousand hottest gives under a thousandth of the rows, and joins unsalted.
 _MOST_HOT_KEYS = 1000
 # A stream's keys cannot be counted ahead, so all of them are salted.
 _STREAM_SALTS = 16

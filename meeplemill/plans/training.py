@@ -70,12 +70,12 @@ def train(
         for name in (preparation.RATINGS_TABLE, preparation.USERS_TABLE, preparation.CATALOG_TABLE)
     )
     holdout = Holdout(stored.join(names, "user_id"))
-    model, (games, space), users, sizes = run_together(
+    model, (games, space), users, (train_rows, *users_and_games) = run_together(
         spark,
         lambda: AlsTrainer(holdout.train).fit(settings).materialized(),
         lambda: encode_catalog(catalog),
         holdout.evaluated_users,
-        holdout.train.agg(F.count("*"), *map(F.count_distinct, ("username", "game_id"))).first,
+        holdout.train_sizes,
     )
     metrics, *_ = run_together(
         spark,
@@ -88,15 +88,17 @@ def train(
     parameters = asdict(settings) | {f"{name}_weight": w for name, w in asdict(weights).items()}
     artifacts.log_runs(spark, model_dir, "train", [(parameters, metrics)])
 
-    train_rows, user_count, game_count = sizes
-    saved = run_together(
-        spark,
-        lambda: read_export(spark, model_dir, artifacts.ITEM_FACTORS).count(),
-        lambda: read_export(spark, model_dir, artifacts.CONTENT_VECTORS).count(),
-        lambda: artifacts.load_feature_space(spark, model_dir).length,
+    row = (
+        train_rows,
+        metrics["test_rows"],
+        *users_and_games,
+        metrics["scored_rows"],
+        read_export(spark, model_dir, artifacts.ITEM_FACTORS).count(),
+        read_export(spark, model_dir, artifacts.CONTENT_VECTORS).count(),
+        artifacts.load_feature_space(spark, model_dir).length,
+        metrics["rmse"],
+        metrics["precision_at_10"],
     )
-    counts = train_rows, metrics["test_rows"], user_count, game_count, metrics["scored_rows"]
-    row = *counts, *saved, metrics["rmse"], metrics["precision_at_10"]
     return report_table(spark, [row], _TRAINING_REPORT)
 
 
