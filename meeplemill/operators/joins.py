@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from meeplemill.session import broadcast_limit, rows_per_task, task_count
 from meeplemill.workspace import is_materialized, materialize, size_of
 
-# Any key outside the thousand hottest gives under a thousandth of the rows, and joins unsalted.
-_MOST_HOT_KEYS = 1000
-# A stream's keys cannot be counted ahead, so all of them are salted.
-_STREAM_SALTS = 16
-
 
 def lookup_join(
     facts: DataFrame,
@@ -27,7 +22,7 @@ def lookup_join(
 
     The lookup is materialized and measured, unless the caller already knows ``lookup_bytes``.
     Within the broadcast limit it is sent to the executors and the facts are not shuffled. Beyond
-    it both sides are shuffled, with the hot keys salted. ``columns`` limits what is attached.
+    it the join is a ``salted_join``. ``columns`` limits what is attached.
     """
     keys = [on] if isinstance(on, str) else list(on)
     wanted = lookup if columns is None else lookup.select(*keys, *columns)
@@ -39,13 +34,52 @@ def lookup_join(
         return facts.join(F.broadcast(wanted), keys, how)
     if how in ("left_semi", "left_anti"):
         wanted = wanted.select(keys).distinct()
-    salts = F.lit(_STREAM_SALTS) if facts.isStreaming else _salts_per_key(facts, wanted, keys)
+    return salted_join(facts, wanted, keys, how)
+
+
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffle join that spreads the facts of each hot key over several tasks.
+
+    The keys are counted, unless the caller has ``hot_keys`` for them. A stream's keys cannot be
+    counted ahead, so any of them may use a third of the tasks.
+    """
+    if facts.isStreaming:
+        third = F.lit(-(-task_count(facts.sparkSession) // 3))
+        facts, lookup = (side.withColumn("_salts", third) for side in (facts, lookup))
+    else:
+        hot = _hot_join_keys(facts, lookup, keys) if hot is None else hot
+        facts, lookup = (with_salts(side, keys, hot) for side in (facts, lookup))
     # Salting by input partition spreads even identical rows, and is the same on a retry.
-    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
-    repeated = wanted.withColumn("_salt", every_block(salts))
+    salted = facts.withColumn("_salt", F.spark_partition_id() % F.col("_salts")).drop("_salts")
+    repeated = lookup.withColumn("_salt", every_block(F.col("_salts"))).drop("_salts")
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def hot_keys(counts: DataFrame, key_hash: Column, tasks: Column) -> DataFrame:
+    """The keys that need more than one task, from a table with one row per key.
+
+    ``key_hash`` is the ``xxhash64`` of the key's columns.
+    """
+    needs = counts.where(tasks > 1).groupBy(key_hash.alias("_key_hash"))
+    return materialize(needs.agg(F.ceil(F.max(tasks)).cast("int").alias("_salts")))
+
+
+def with_salts(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Add ``_salts``, the number of tasks that ``hot_keys`` gave to the row's key, or else 1."""
+    if not size_of(hot).rows:
+        return rows.withColumn("_salts", F.lit(1))
+    if size_of(hot).bytes <= broadcast_limit(rows.sparkSession):
+        hot = F.broadcast(hot)
+    matched = rows.withColumn("_key_hash", F.xxhash64(*keys)).join(hot, "_key_hash", "left")
+    return matched.withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_key_hash")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows by their keys over ``task_count`` tasks, for Python work that follows.
 
@@ -65,22 +99,12 @@ def every_block(blocks: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(blocks).cast("int") - 1))
 
 
-def _salts_per_key(facts: DataFrame, lookup: DataFrame, keys: list[str]) -> Column:
-    """Over how many tasks a row's key is spread: one, unless it would give too many joined rows."""
-    key_hash = F.xxhash64(*keys)
+def _hot_join_keys(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every key that would give one task too many joined rows."""
     fact_counts, match_counts = (
-        side.groupBy(key_hash.alias("key_hash")).agg(F.count("*").alias(name))
+        side.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").alias(name))
         for name, side in (("facts", facts), ("matches", lookup))
     )
     tasks = F.col("facts") / rows_per_task(facts.sparkSession) * F.coalesce("matches", F.lit(1))
-    hot = dict(
-        fact_counts.join(match_counts, "key_hash", "left")
-        .select("key_hash", F.least(F.ceil(tasks), "facts").alias("salts"))
-        .where("salts > 1")
-        .orderBy(F.desc("salts"))
-        .take(_MOST_HOT_KEYS)
-    )
-    if not hot:
-        return F.lit(1)
-    by_hash = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    return F.when(key_hash.isin(*hot), F.element_at(by_hash, key_hash)).otherwise(1)
+    counts = fact_counts.join(match_counts, "key_hash", "left")
+    return hot_keys(counts, F.col("key_hash"), F.least(tasks, "facts"))
