@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meeplemill.session import broadcast_limit, rows_per_task, task_count
 from meeplemill.workspace import is_materialized, materialize, size_of
 
+_LEAST_HOT_ROWS = 200
+
 
 def lookup_join(
     facts: DataFrame,
@@ -61,6 +63,11 @@ def salted_join(
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def fair_share(spark: SparkSession, rows: int) -> int:
+    """How many of a table's rows one key may have before it would stand out in its task."""
+    return min(rows_per_task(spark), max(_LEAST_HOT_ROWS, rows // task_count(spark)))
+
+
 def hot_keys(counts: DataFrame, key_hash: Column, tasks: Column) -> DataFrame:
     """The keys that need more than one task, from a table with one row per key.
 
