@@ -10,14 +10,21 @@ import os
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meeplemill.functions.batches import list_parts
+from meeplemill.llm.block_naming import exact_duplicates
 from meeplemill.llm.byte_bpe import ByteBpe, decode_documents, encode_documents
 from meeplemill.llm.corpus import fold_of_document, read_documents
+from meeplemill.llm.jaccard_join import near_duplicates
+from meeplemill.llm.kneser_ney import score_documents, train_kneser_ney
 from meeplemill.llm.language_id import identify_languages, train_language_model
+from meeplemill.llm.line_dedup import deduplicate_lines
 from meeplemill.llm.packing import pack_documents, word_encoder
+from meeplemill.llm.pii import find_personal_data, train_pii_model
+from meeplemill.llm.pii_candidates import KINDS
+from meeplemill.llm.pii_examples import made_up_examples
 from meeplemill.llm.top_k_search import top_inner_products
 from meeplemill.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
 from meeplemill.sources.exports import read_export
@@ -29,6 +36,22 @@ END_OF_DOCUMENT_ID = 2
 CLASSIFIER_FOLDS = 5
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a trigram model of six sevenths of the documents."""
+    docs, held_out = read_documents(spark, data_dir), fold_of_document(7) == 2
+    model = train_kneser_ney(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def byte_bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -84,6 +107,16 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, by 5-word shingles at a similarity of 0.75."""
+    return near_duplicates(read_documents(spark, data_dir))
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of equal texts, and whether it is the one that stays."""
+    return exact_duplicates(read_documents(spark, data_dir))
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -100,5 +133,38 @@ def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return pieces.select(*origin, F.crc32("ids").alias("ids_crc32"), *placement)
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of the certain spans, and all spans."""
+    model = train_pii_model(made_up_examples(spark))
+    certain = F.filter("spans", lambda span: span.certain)
+
+    def count_of(kind: str) -> Column:
+        found = F.filter(certain, lambda span: span.kind == kind)
+        return F.size(found).cast("bigint").alias(f"n_{kind}")
+
+    return find_personal_data(read_documents(spark, data_dir), model).select(
+        "doc_id",
+        *map(count_of, ("email", "ip", "card", "phone")),
+        F.sha2(_listed(certain), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines every document loses to an earlier one, and a digest of what it keeps."""
+    cleaned = deduplicate_lines(read_documents(spark, data_dir))
+    return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as ``kind:start:end`` between commas, by kind and then by place."""
+
+    def keyed(span: Column) -> Column:
+        shown = F.concat_ws(":", span.kind, span.start, span.end).alias("shown")
+        return F.struct(F.array_position(F.lit(list(KINDS)), span.kind), span.start, shown)
+
+    return F.array_join(F.sort_array(F.transform(spans, keyed)).shown, ",")
+
+
 def _vocabulary_path(tokenizer_dir: str | None, name: str) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)

@@ -40,8 +40,8 @@ EXCEPTIONS = (
 _PRIOR_WORDS = 50
 _STEM_LENGTHS = range(4, 8)
 # A learned term needs this log-likelihood ratio against chance, and this share of toxic uses.
-_LEAST_EVIDENCE, _LEAST_PRECISION = 18.0, 0.9
-_CLEAN_PRIOR_USES = 4
+_LEAST_EVIDENCE, _LEAST_PRECISION = 14.0, 0.7
+_CLEAN_PRIOR_USES = 3
 _STEPS_PER_DOUBLING = 4
 
 
@@ -210,7 +210,7 @@ def _learn_terms(examples: DataFrame, most_terms: int) -> dict[str, float]:
     uses = {row.term: (row.toxic, row.clean) for row in attested}
     all_uses = uses.pop("*", (0, 0))
     weights = {
-        term: toxic / (toxic + clean + _CLEAN_PRIOR_USES)
+        term: (toxic / (toxic + clean + _CLEAN_PRIOR_USES)) ** 2
         for term, (toxic, clean) in uses.items()
         if _evidence((toxic, clean), all_uses) >= _LEAST_EVIDENCE
     }
