@@ -6,23 +6,23 @@ of a pool has padding, and the result does not depend on how the input is partit
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from meeplemill.functions.batches import list_parts, offsets_of, whole_groups
+from meeplemill.functions.batches import list_parts, whole_groups
+from meeplemill.llm.arrays import narrowed
 from meeplemill.llm.corpus import document_texts
+from meeplemill.llm.texts import text_slices
 from meeplemill.llm.tiers import balanced_steps, pack_windows
 from meeplemill.operators.joins import block_of
 
-Encoder = Callable[[pa.Array], pa.ListArray]
+# From the slices of one pool's texts to the token ids of each slice.
+Encoder = Callable[[Sequence[pa.Array]], Iterable[pa.ListArray]]
 
 CONTEXTS = (512, 1024, 2048, 4096)
 PIECES = """
@@ -31,32 +31,9 @@ PIECES = """
 
 # What a document weighs beside its text, which bounds the number of documents in a pool.
 _BYTES_PER_DOCUMENT = 128
-_WORDS_AT_ONCE = 2048
 _PIECES_PER_BATCH = 1024
 
 
-def word_encoder(tokenizer_path: str) -> Encoder:
-    """An encoder for a ``tokenizers`` file that drops white space and never merges across it.
-
-    Such a tokenizer gives a word the same ids everywhere, so each distinct word is encoded once.
-    """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-
-    def encode(texts: pa.Array) -> pa.ListArray:
-        tokenizer = Tokenizer.from_str(definition)
-        words = pc.ascii_split_whitespace(texts)
-        first_words, words = words.offsets, words.values.dictionary_encode()
-        parts = []
-        for first in range(0, len(words.dictionary), _WORDS_AT_ONCE):
-            some = words.dictionary.slice(first, _WORDS_AT_ONCE).to_pylist()
-            encoded = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([word.ids for word in encoded], pa.list_(pa.int32())))
-        ids = pa.concat_arrays(parts).take(words.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
-
-    return encode
-
-
 def pack_documents(
     docs: DataFrame,
     encode: Encoder,
@@ -85,9 +62,7 @@ def pack_documents(
         for rows, offsets in whole_groups(batches, ["pool"]):
             for first, end in pairwise(offsets):
                 pool = rows[first:end]
-                sizes, ids = list_parts(encode(pool["text"].combine_chunks()))
-                ids = np.insert(ids, np.cumsum(sizes), end_id).astype("<i4", copy=False)
-                yield from _pieces(pool, sizes + 1, ids, contexts, devices)
+                yield from _pieces(pool, _tokenized(pool, encode, end_id), contexts, devices)
 
     return (
         texts.withColumn("pool", block_of(pools, "doc_id"))
@@ -109,10 +84,19 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _tokenized(pool: pa.Table, encode: Encoder, end_id: int) -> list[np.ndarray]:
+    tokens = []
+    for lists in encode([part[rows] for part in pool["text"].chunks for rows in text_slices(part)]):
+        sizes, ids = list_parts(lists)
+        ended = narrowed(np.insert(ids, np.cumsum(sizes), end_id))
+        tokens += np.split(ended, np.cumsum(sizes + 1)[:-1])
+    return tokens
+
+
 def _pieces(
-    pool: pa.Table, sizes: np.ndarray, ids: np.ndarray, contexts: Sequence[int], devices: int
+    pool: pa.Table, tokens: list[np.ndarray], contexts: Sequence[int], devices: int
 ) -> Iterator[pa.RecordBatch]:
-    doc_ids, doc_starts, sizes = pool["doc_id"].to_pylist(), offsets_of(sizes), sizes.tolist()
+    doc_ids, sizes = pool["doc_id"].to_pylist(), list(map(len, tokens))
     sequence_id = first_id = pool["pool"][0].as_py() << 32
     steps = balanced_steps(pack_windows(sizes, contexts), devices, contexts[-1])
     rows = []
@@ -133,7 +117,7 @@ def _pieces(
                     "context": window.context,
                     "step_id": step_id,
                     "device": device,
-                    "ids": ids[doc_starts[document] + start :][:length].tobytes(),
+                    "ids": tokens[document][start : start + length].astype("<u4").tobytes(),
                 })
                 offset += length
             sequence_id += 1

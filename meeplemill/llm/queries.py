@@ -21,12 +21,13 @@ from meeplemill.llm.jaccard_join import near_duplicates
 from meeplemill.llm.kneser_ney import score_documents, train_kneser_ney
 from meeplemill.llm.language_id import identify_languages, train_language_model
 from meeplemill.llm.line_dedup import deduplicate_lines
-from meeplemill.llm.packing import pack_documents, word_encoder
+from meeplemill.llm.packing import pack_documents
 from meeplemill.llm.pii import find_personal_data, train_pii_model
 from meeplemill.llm.pii_candidates import KINDS
 from meeplemill.llm.pii_examples import made_up_examples
 from meeplemill.llm.top_k_search import top_inner_products
 from meeplemill.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
+from meeplemill.llm.word_encoding import word_encoder
 from meeplemill.sources.exports import read_export
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"

@@ -8,14 +8,16 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from meeplemill.llm.packing import assemble_sequences, pack_documents, word_encoder
+from meeplemill.llm.packing import assemble_sequences, pack_documents
 from meeplemill.llm.queries import WORD_VOCABULARY
 from meeplemill.llm.tiers import balanced_steps, pack_windows
+from meeplemill.llm.word_encoding import word_encoder
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import frame, rows_of
 
 TOKENIZER_FILE = os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY)
 TEXTS = [*ODD_TEXTS, prose(0, 20_000), *(prose(seed, seed % 40) for seed in range(150))]
+TEXTS += ["Word. word, WORD?! Été. it's. a.b ... <|ENDOFTEXT|> x<|endoftext|>."]
 
 
 def packed(docs):
