@@ -6,7 +6,7 @@ import unicodedata
 import numpy as np
 
 # For each plain letter, the digits, signs and Cyrillic, Greek or small-capital letters that pass
-# for it. Accented, full-width and mathematical forms follow from Unicode's decompositions.
+# for it. Full-width, circled and mathematical forms follow from Unicode's decompositions.
 LOOK_ALIKES = {
     "a": "4@аαɑᴀ",
     "b": "8вβьʙ",
@@ -47,31 +47,46 @@ class Folder:
     """Folds a text to lower-case words, with one space before, between and after them."""
 
     def __init__(self):
-        plain = "".join(map(_fold_character, map(chr, range(_FOLDED_PLANES_END))))
-        self._table = _code_points(plain)
+        characters = list(map(chr, range(_FOLDED_PLANES_END)))
+        self._folded = _code_points("".join(map(_fold_character, characters)))
+        self._unaccented = _code_points("".join(map(_unaccented, characters)))
 
     def fold(self, text: str) -> str:
-        """The folded text; a single space if it has no word."""
+        """The folded text, still with its accents; a single space if it has no word."""
         if "!" in text or "$" in text or "@" in text:
             text = _PUNCTUATION.sub(" ", text)
-        points = _code_points(f" {text} ")
-        plain = self._table.take(points, mode="clip")
-        np.copyto(plain, points, where=points >= _FOLDED_PLANES_END)
+        plain = _mapped(unicodedata.normalize("NFC", f" {text} "), self._folded)
         plain = plain[plain != ord(_INVISIBLE)]
         wanted = plain != ord(" ")
         wanted[:-1] |= wanted[1:]
         wanted[-1] = True
         return plain[wanted].tobytes().decode("utf-32-le")
 
+    def without_accents(self, folded: str) -> str:
+        """A folded text with each letter in its bare form, at the same place."""
+        if folded.isascii():
+            return folded
+        return _mapped(folded, self._unaccented).tobytes().decode("utf-32-le")
+
 
 def _fold_character(character: str) -> str:
     if unicodedata.category(character) in ("Cf", "Mn", "Mc", "Me"):
         return _INVISIBLE
-    parts = [p for p in unicodedata.normalize("NFKD", character) if not unicodedata.combining(p)]
-    base = parts[0] if len(parts) == 1 and parts[0].isalnum() else character
+    usual = unicodedata.normalize("NFKC", character)
+    base = usual if len(usual) == 1 and usual.isalnum() else character
     small = CAPITAL_LOOK_ALIKES.get(base, base.lower()[0])
     return _PLAIN.get(small, small if small.isalnum() else " ")
 
 
+def _unaccented(character: str) -> str:
+    base, *marks = unicodedata.normalize("NFD", character)
+    return _fold_character(base if all(map(unicodedata.combining, marks)) else character)
+
+
+def _mapped(text: str, table: np.ndarray) -> np.ndarray:
+    points = _code_points(text)
+    return np.where(points < len(table), table.take(points, mode="clip"), points)
+
+
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")

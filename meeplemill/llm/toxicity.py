@@ -5,7 +5,8 @@ and learns further words and word stems, in any language, from labelled document
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 import ahocorasick
@@ -38,7 +39,7 @@ EXCEPTIONS = (
 
 # Added to a text's length, so that one mild word does not condemn a short text outright.
 _PRIOR_WORDS = 50
-_STEM_LENGTHS = range(4, 8)
+_STEM_LENGTHS = range(3, 8)
 # A learned term needs this log-likelihood ratio against chance, and this share of toxic uses.
 _LEAST_EVIDENCE, _LEAST_PRECISION = 14.0, 0.7
 _CLEAN_PRIOR_USES = 3
@@ -57,29 +58,42 @@ class Lexicon:
 
 
 class Matcher:
-    """Finds a lexicon's terms and exceptions in one pass over a text."""
+    """Finds a lexicon's terms and exceptions in one pass over a text.
+
+    A bare letter of a term also matches with any accent, but an accented one only as it is.
+    """
 
     def __init__(self, lexicon: Lexicon):
-        self._folder = Folder()
-        self._automaton = ahocorasick.Automaton()
+        self._folder, self._automaton = Folder(), ahocorasick.Automaton()
         entries = [*lexicon.weights.items(), *((phrase, None) for phrase in lexicon.exceptions)]
         for term, weight in entries:
             folded = self._folder.fold(term)
             pattern = folded.rstrip() if term.endswith("*") else folded
+            bare = self._folder.without_accents(pattern)
+            accents = [(at, letter) for at, letter in enumerate(pattern) if letter != bare[at]]
             # A "1" folds to "i", but may have stood for "l".
-            for spelling in {pattern, pattern.replace("l", "i")} - {"", " "}:
-                self._automaton.add_word(spelling, (len(spelling) - 1, weight))
+            for spelling in {bare, bare.replace("l", "i")} - {"", " "}:
+                alike = self._automaton.get(spelling, [])
+                self._automaton.add_word(spelling, [*alike, (len(bare) - 1, accents, weight)])
         self._automaton.make_automaton()
 
+    def hits(self, folded: str) -> Iterator[tuple[int, int, float | None]]:
+        """The first and last place and the weight of each match; an exception has no weight."""
+        bare = self._folder.without_accents(folded)
+        for last, entries in self._automaton.iter(bare) if len(self._automaton) else ():
+            for reach, accents, weight in entries:
+                if all(folded[last - reach + at] == letter for at, letter in accents):
+                    yield last - reach, last, weight
+
     def density(self, text: str) -> float:
         """The weight of the hits per word. A word starts one hit at most, the heaviest."""
         folded = self._folder.fold(text)
         weights, excused = {}, set()
-        for last, (reach, weight) in self._automaton.iter(folded) if len(self._automaton) else ():
+        for first, last, weight in self.hits(folded):
             if weight is None:
-                excused.update(range(last - reach, last))
+                excused.update(range(first, last))
             else:
-                weights[last - reach] = max(weight, weights.get(last - reach, 0))
+                weights[first] = max(weight, weights.get(first, 0))
         total = sum(weight for start, weight in weights.items() if start not in excused)
         return total / (folded.count(" ") - 1 + _PRIOR_WORDS)
 
@@ -120,7 +134,7 @@ def learn_lexicon(
         .limit(most_labels)
     )
     examples = lookup_join(docs.select("doc_id", "text"), sample, "doc_id").drop("doc_id")
-    learned = replace(seed, weights=_learn_terms(examples, most_terms) | dict(seed.weights))
+    learned = replace(seed, weights=dict(seed.weights) | _learn_terms(examples, most_terms))
     return replace(learned, threshold=_fit_threshold(examples, learned))
 
 
@@ -193,6 +207,8 @@ def _learn_terms(examples: DataFrame, most_terms: int) -> dict[str, float]:
         for size in (0, *_STEM_LENGTHS)
     ]
     precise = F.col("toxic") >= _LEAST_PRECISION * (F.col("toxic") + F.col("clean"))
+    toxic_word = F.when(F.col("toxic") > 0, F.xxhash64(word))
+    general = F.col("in_several_texts") & (F.col("in_several_words") | ~F.col("term").endswith("*"))
     attested = (
         _word_uses(examples)
         .withColumn("term", F.explode(F.array(word, *stems)))
@@ -202,24 +218,33 @@ def _learn_terms(examples: DataFrame, most_terms: int) -> dict[str, float]:
             F.sum("toxic").alias("toxic"),
             F.sum("clean").alias("clean"),
             (F.min("least_text") < F.max("greatest_text")).alias("in_several_texts"),
+            (F.min(toxic_word) < F.max(toxic_word)).alias("in_several_words"),
         )
-        .where((F.col("term") == "*") | (precise & F.col("in_several_texts")))
+        .where((F.col("term") == "*") | (precise & general))
         .orderBy(F.desc("toxic"), "term")
         .take(most_terms + 1)
     )
     uses = {row.term: (row.toxic, row.clean) for row in attested}
-    all_uses = uses.pop("*", (0, 0))
-    weights = {
-        term: (toxic / (toxic + clean + _CLEAN_PRIOR_USES)) ** 2
-        for term, (toxic, clean) in uses.items()
-        if _evidence((toxic, clean), all_uses) >= _LEAST_EVIDENCE
+    usual = uses.pop("*", (0, 0))
+    marked = {term: own for term, own in uses.items() if _evidence(own, usual) >= _LEAST_EVIDENCE}
+    return {
+        term: (uses[term][0] / (sum(uses[term]) + _CLEAN_PRIOR_USES)) ** 2
+        for term in _generalised(marked)
     }
 
-    def adds_to_its_stems(term: str) -> bool:
-        shorter = {f"{term[:size]}*" for size in _STEM_LENGTHS} - {term}
-        return all(weights.get(stem, 0) < weights[term] for stem in shorter)
 
-    return {term: weights[term] for term in filter(adds_to_its_stems, weights)}
+def _generalised(uses: Mapping[str, tuple[int, int]]) -> list[str]:
+    """Longest first, a stem replaces its extensions if what it matches beyond them is toxic too."""
+    kept, extensions = set(), defaultdict(set)
+    for term in sorted(uses, key=lambda term: (-len(term.rstrip("*")), term)):
+        covered = extensions[term] & kept
+        toxic, clean = np.subtract(uses[term], np.sum([uses[other] for other in covered], axis=0))
+        if (toxic or len(covered) > 1) and toxic >= _LEAST_PRECISION * (toxic + clean):
+            kept -= covered
+            kept.add(term)
+            for size in _STEM_LENGTHS:
+                extensions[f"{term[:size]}*"].add(term)
+    return sorted(kept)
 
 
 def _evidence(uses: tuple[int, int], all_uses: tuple[int, int]) -> float:

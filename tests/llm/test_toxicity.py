@@ -29,7 +29,7 @@ def invented_text(seed, insults=0):
 
 def test_folding():
     fold = Folder().fold
-    assert fold("Héllo,\n  W0RLD!") == " hello world "
+    assert fold("Héllo,\n  W0RLD!") == " héllo world "
     assert fold("") == fold("?! ...") == " "
     assert fold("漢字 𠀀") == " 漢字 𠀀 "
 
@@ -46,6 +46,11 @@ def test_digits_and_signs_inside_words(matcher):
     assert matcher.density("1oser worth1e$$ tr@sh") == matcher.density("loser worthless trash") > 0
 
 
+def test_a_terms_own_accents_must_be_there():
+    density = Matcher(Lexicon({"bête": 1.0})).density
+    assert density("BÊTÉ") == density("be\u0302te") > density("bete") == 0
+
+
 def test_only_whole_words_and_stems_match(matcher):
     assert matcher.density("an oxymoron, a closer scumble") == 0
     assert matcher.density("moronic") == 1 / 51
