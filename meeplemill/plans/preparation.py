@@ -23,7 +23,7 @@ from meeplemill.plans.inputs import load_catalog, load_game_ids, load_games, loa
 from meeplemill.session import run_together
 from meeplemill.sources.csv_files import read_games_csv, read_reviews_csv
 from meeplemill.sources.exports import export, read_export, write_export
-from meeplemill.sources.json_files import read_lookup, write_lookup
+from meeplemill.sources.json_files import empty_earlier_lookup, read_lookup, write_lookup
 from meeplemill.sources.tables import read_table, report_table
 from meeplemill.workspace import materialize, output_folder
 
@@ -60,7 +60,6 @@ def preprocess(
     *,
     games_file: str = GAMES_CSV,
     reviews_file: str = REVIEWS_CSV,
-    split: bool | None = None,
     minimums: ExportMinimums = DEFAULT_MINIMUMS,
     strict: bool = True,
 ) -> PreprocessReport:
@@ -68,11 +67,14 @@ def preprocess(
 
     Either export may be one file or a folder of files, and each is parsed once. The lookup is
     written only if the tables pass their size checks. If they do not, the tables stay for
-    inspection and, when ``strict``, ``ExportTooSmallError`` is raised. Reruns replace the outputs.
+    inspection and, when ``strict``, ``ExportTooSmallError`` is raised. Reruns replace the outputs,
+    and a failed one leaves an earlier lookup empty.
     """
     games = materialize(clean_games(read_games_csv(spark, f"{raw_dir}/{games_file}")))
-    reviews = read_reviews_csv(spark, f"{raw_dir}/{reviews_file}", split=split)
-    write_clean_tables(games, materialize(clean_ratings(reviews, games)), output_dir)
+    reviews = read_reviews_csv(spark, f"{raw_dir}/{reviews_file}")
+    ratings = materialize(clean_ratings(reviews, games))
+    empty_earlier_lookup(spark, output_dir)
+    write_clean_tables(games, ratings, output_dir)
 
     checks = check_exports(spark, output_dir, minimums, strict=strict)
     observed = {check.check_name: check.observed for check in checks.collect()}
@@ -117,11 +119,9 @@ def check_exports(
     return checks
 
 
-def convert_reviews(
-    spark: SparkSession, csv_path: str, output_dir: str, *, split: bool | None = None
-) -> DataFrame:
+def convert_reviews(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
     """Parse the review export once and store its rating columns as splittable Parquet."""
-    return export(read_reviews_csv(spark, csv_path, split=split), output_dir, "reviews")
+    return export(read_reviews_csv(spark, csv_path), output_dir, "reviews")
 
 
 def games_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

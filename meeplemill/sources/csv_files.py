@@ -1,12 +1,15 @@
-"""The catalog and review exports as headered CSV files."""
+"""The catalog and review exports as headered CSV files.
+
+Fields may hold line breaks, so one task reads one whole file. Deliver a large export in parts.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from meeplemill.sources.csv_splits import read_in_splits
+from meeplemill.operators.joins import lookup_join
 from meeplemill.sources.tables import SCHEMAS
 
 # RFC 4180: a quote is escaped by doubling it, so backslash and NUL are ordinary characters.
@@ -23,32 +26,29 @@ CSV_DIALECT = {
 HEADER_ALIASES = {"user": "username"}
 
 RATING_COLUMNS = ("review_id", "username", "rating", "id")
-LARGEST_UNSPLIT_FILE = 256 << 20
+_RECORDS_PER_FILE = 1 << 40
 
 
-def read_games_csv(spark: SparkSession, path: str, *, split: bool | None = None) -> DataFrame:
+def read_games_csv(spark: SparkSession, path: str) -> DataFrame:
     """The catalog export as ``games_raw``: text unchanged, and empty fields as null."""
-    return _read_by_header(spark, path, StructType.fromDDL(SCHEMAS["games_raw"]).names, split)
-
+    return _read_by_header(spark, path, StructType.fromDDL(SCHEMAS["games_raw"]).names)
 
-def read_reviews_csv(spark: SparkSession, path: str, *, split: bool | None = None) -> DataFrame:
-    """The rating columns of the review export; comments are parsed past but never kept.
 
-    If a file exceeds ``LARGEST_UNSPLIT_FILE``, files are cut up and read by many tasks each, which
-    needs strict RFC 4180 quoting. ``split`` forces that choice either way.
-    """
-    return _read_by_header(spark, path, RATING_COLUMNS, split)
+def read_reviews_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The rating columns of the review export; comments are parsed past but never kept."""
+    return _read_by_header(spark, path, RATING_COLUMNS)
 
 
-def _read_by_header(
-    spark: SparkSession, path: str, columns: Sequence[str], split: bool | None
-) -> DataFrame:
+def _read_by_header(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read a record number and text columns, wherever the header puts them among others.
 
-    If the export lacks the record number, the records of each file are numbered in their order.
+    If the export lacks the record number, records are numbered by file path and place in the file.
     A file whose header differs from the others fails the read instead of shifting columns.
     """
-    options = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False}
+    # Left to detect the line ending itself, Spark would also rewrite it inside quoted fields.
+    first_line = spark.read.text(path, lineSep="\n").first()
+    line_end = "\r\n" if first_line and first_line.value.endswith("\r") else "\n"
+    options = {**CSV_DIALECT, "multiLine": True, "lineSep": line_end, "enforceSchema": False}
     named = spark.read.options(**options).csv(path).columns
     header = ["" if title == f"_c{place}" else title for place, title in enumerate(named)]
     by_name = {HEADER_ALIASES.get(title.lower(), title.lower()): title for title in header}
@@ -56,17 +56,20 @@ def _read_by_header(
     if missing := [name for name in texts if name not in by_name]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}.")
 
-    titles = [by_name[name] for name in columns if name in by_name]
-    if split or (split is None and _largest_file(spark, path) > LARGEST_UNSPLIT_FILE):
-        records, place = read_in_splits(spark, path, header, titles), F.col("_number")
-    else:
-        layout = StructType([StructField(title, StringType()) for title in header])
-        records = spark.read.options(**options).schema(layout).csv(path)
-        place = F.monotonically_increasing_id()
+    layout = StructType([StructField(title, StringType()) for title in header])
+    records = spark.read.options(**options).schema(layout).csv(path)
+    fields = [F.col(by_name[name]).alias(name) for name in texts]
     if number in by_name:
-        place = F.col(by_name[number]).try_cast("bigint")
-    return records.select(place, *(by_name[name] for name in texts)).toDF(*columns)
-
-
-def _largest_file(spark: SparkSession, path: str) -> int:
-    return spark.read.load(path, "binaryFile").agg(F.max("length")).first()[0]
+        return records.select(F.col(by_name[number]).try_cast("bigint").alias(number), *fields)
+    return _numbered(records, fields, path).select(F.col("number").alias(number), *texts)
+
+
+def _numbered(records: DataFrame, fields: Sequence[Column], path: str) -> DataFrame:
+    """The fields with a ``number`` that does not depend on how Spark groups the files."""
+    file = F.col("_metadata.file_path").alias("file")
+    earlier_files = F.row_number().over(Window.orderBy("file")).cast("bigint") - 1
+    listed = records.sparkSession.read.load(path, "binaryFile").select(file)
+    firsts = listed.withColumn("first", earlier_files * _RECORDS_PER_FILE)
+    placed = records.select(file, F.monotonically_increasing_id().alias("place"), *fields)
+    so_far = F.count("*").over(Window.partitionBy("file").orderBy("place"))
+    return lookup_join(placed, firsts, "file").withColumn("number", F.col("first") + so_far)

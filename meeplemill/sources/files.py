@@ -3,8 +3,10 @@
 import hashlib
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -60,6 +62,31 @@ def publish_json(spark: SparkSession, path: str, value: Any) -> None:
         raise FileExistsError(f"Another writer published {path} first.")
 
 
+def first_free_number(spark: SparkSession, folder: str, first: int = 0) -> int:
+    """The number for a folder's next ``<number>.json``. They have no gaps, so bisection finds it."""
+
+    def is_free(number: int) -> bool:
+        return not exists(spark, f"{folder}/{number}.json")
+
+    end = first + 1
+    while not is_free(end):
+        end *= 2
+    return bisect_left(range(end), True, first, key=is_free)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this job made."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
+def arrow_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path through which a task reaches a ``qualified`` path."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), uri.removeprefix("file:")
+    return fs.FileSystem.from_uri(uri)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

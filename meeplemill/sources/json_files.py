@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meeplemill.sources import files
+from meeplemill.sources.folders import read_folder
 from meeplemill.sources.tables import SCHEMAS
 from meeplemill.workspace import materialize
 
@@ -16,6 +17,12 @@ def write_lookup(entries: DataFrame, folder: str) -> None:
     files.write_json(entries.sparkSession, f"{folder}/{LOOKUP_FILE}", names)
 
 
+def empty_earlier_lookup(spark: SparkSession, folder: str) -> None:
+    """Empty a folder's lookup, if it has one, before the tables that it came from are replaced."""
+    if files.exists(spark, f"{folder}/{LOOKUP_FILE}"):
+        files.write_json(spark, f"{folder}/{LOOKUP_FILE}", {})
+
+
 def read_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The stored lookup as (position, game_id, name), with positions from 1."""
     document = spark.read.text(f"{folder}/{LOOKUP_FILE}", wholetext=True)
@@ -57,7 +64,14 @@ def read_log_json(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def read_liked_list_files(spark: SparkSession, path: str) -> DataFrame:
-    """A folder with one JSON file per list as ``liked_lists``; ``list_id`` hashes the file path."""
-    return spark.read.text(path, wholetext=True, pathGlobFilter="*.json").select(
-        F.xxhash64("_metadata.file_path").alias("list_id"), F.col("value").alias("body")
+    """A folder with one JSON file per list as ``liked_lists``, with each one's ``filename``.
+
+    The ``list_id`` of ``12.json`` is 12, and that of any other name a hash of it. The ``body`` of a
+    file that is not UTF-8 is empty.
+    """
+    number = F.regexp_substr("filename", F.lit(r"\A(?:0|-?[1-9]\d*)(?=\.json\z)"))
+    return read_folder(spark, path, "*.json").select(
+        F.coalesce(number.try_cast("bigint"), F.xxhash64("filename")).alias("list_id"),
+        F.coalesce(F.try_validate_utf8(F.col("content").cast("string")), F.lit("")).alias("body"),
+        "filename",
     )

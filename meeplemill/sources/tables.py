@@ -30,6 +30,9 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>",
     "rulebook_registry": """
         entry_no bigint, slug string, filename string, display_name string, game_id bigint""",
+    "registry_versions": """
+        entry_no bigint, version int, slug string, filename string, display_name string,
+        game_id bigint""",
     "rulebook_files": "filename string, modified_at timestamp_ntz, content binary",
     "rulebook_changes": """
         change_id bigint, filename string, modified_at timestamp_ntz, content binary""",

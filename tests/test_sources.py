@@ -24,16 +24,9 @@ def small_splits(spark):
     return session
 
 
-@pytest.mark.parametrize(
-    ("split", "quoting", "line_end"),
-    [
-        (None, csv.QUOTE_MINIMAL, "\n"),
-        (None, csv.QUOTE_ALL, "\n"),
-        (True, csv.QUOTE_ALL, "\n"),
-        (True, csv.QUOTE_MINIMAL, "\r\n"),
-    ],
-)
-def test_review_fields_survive_csv_exactly(small_splits, tmp_path, split, quoting, line_end):
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_review_fields_survive_csv_exactly(small_splits, tmp_path, quoting, line_end):
     # Made-up noise from the characters that break careless CSV readers.
     rng = random.Random(0)
     pieces = [",", '"', "\\", "\n", "\r\n", " ", "\t", "#", "\0", "a", "007", "null", "🎲"]
@@ -48,42 +41,40 @@ def test_review_fields_survive_csv_exactly(small_splits, tmp_path, split, quotin
     for name, part in (("a.csv", rows[:3]), ("b.csv", rows[3:6]), ("c.csv", rows[6:])):
         write_csv(export / name, header, part, line_end, quoting=quoting)
 
-    stored = preparation.convert_reviews(small_splits, str(export), str(tmp_path), split=split)
+    stored = preparation.convert_reviews(small_splits, str(export), str(tmp_path))
 
     assert rows_of(stored) == [(row[0], *(row[at] or None for at in (1, 2, 4))) for row in rows]
 
 
-@pytest.mark.parametrize("split", [True, False])
-def test_columns_are_found_by_their_header(spark, tmp_path, split):
+def test_columns_are_found_by_their_header(spark, tmp_path):
     path = tmp_path / "reviews.csv"
     rows = [("0", "12", "ann", "7"), ("1", "13", "bo", "8")]
     write_csv(path, ["", "ID", "user", "rating"], rows, lineterminator="\r\n")
-    reviews = read_reviews_csv(spark, str(path), split=split)
+    reviews = read_reviews_csv(spark, str(path))
     assert [row[1:] for row in rows_of(reviews)] == [("ann", "7", "12"), ("bo", "8", "13")]
     assert len(set(rows_of(reviews, "review_id"))) == 2
 
 
-def test_split_records_are_numbered_in_file_order(small_splits, tmp_path):
-    rows = [("two\nlines", "7", str(number)) for number in range(1000)]
-    write_csv(tmp_path / "reviews.csv", ["user", "rating", "ID"], rows)
-    reviews = read_reviews_csv(small_splits, str(tmp_path), split=True)
-    assert [row[1:] for row in rows_of(reviews)] == rows
+def test_records_are_numbered_by_file_and_place_under_any_grouping(spark, small_splits, tmp_path):
+    rows = [("two\nlines", str(number), "1") for number in range(1000)]
+    for name, part in (("a +1%.csv", rows[:2]), ("b.csv", rows[2:900]), ("c.csv", rows[900:])):
+        write_csv(tmp_path / name, ["user", "rating", "ID"], part)
+    usual, cut = (rows_of(read_reviews_csv(own, str(tmp_path))) for own in (spark, small_splits))
+    assert usual == cut and [row[1:] for row in usual] == rows
 
 
-def test_a_stray_quote_fails_a_split_read_but_not_a_whole_one(spark, tmp_path):
-    # Badly quoted on purpose for this test.
-    (tmp_path / "reviews.csv").write_text('user,rating,ID\n5" tall,7,1\n6" tall,8,2\n')
-    assert read_reviews_csv(spark, str(tmp_path), split=False).count() == 2
-    with pytest.raises(Exception, match="stray or unclosed quote"):
-        read_reviews_csv(spark, str(tmp_path), split=True).collect()
+def test_a_stray_quote_and_a_short_row_lose_no_record(spark, tmp_path):
+    # Badly formed on purpose for this test.
+    (tmp_path / "reviews.csv").write_text('user,rating,ID,comment\nann,7,1,a 5" tile\nbo,8,2\n')
+    reviews = read_reviews_csv(spark, str(tmp_path))
+    assert rows_of(reviews) == [(1, "ann", "7", "1"), (2, "bo", "8", "2")]
 
 
-@pytest.mark.parametrize("split", [True, False])
-def test_files_with_different_headers_fail_the_read(spark, tmp_path, split):
+def test_files_with_different_headers_fail_the_read(spark, tmp_path):
     write_csv(tmp_path / "a.csv", ["user", "rating", "ID"], [("ann", "7", "1")])
     write_csv(tmp_path / "b.csv", ["user", "ID", "rating"], [("bo", "1", "7")])
     with pytest.raises(Exception, match="header"):
-        read_reviews_csv(spark, str(tmp_path), split=split).collect()
+        read_reviews_csv(spark, str(tmp_path)).collect()
 
 
 def test_a_missing_column_is_named(spark, tmp_path):
@@ -122,19 +113,24 @@ def test_a_damaged_registry_fails_the_read(spark, tmp_path):
 
 def test_liked_lists_are_read_one_per_file(spark, tmp_path):
     (tmp_path / "ann.json").write_text('{"username": "ann",\n "liked_game_ids": [3, 1]}')
-    (tmp_path / "bo.json").write_text('{"username": "bo"}')
+    # Not UTF-8, on purpose for this test.
+    (tmp_path / "_bo.json").write_bytes(b'{"liked_game_ids": [1], "username": "\xff"}')
+    (tmp_path / "12.json").touch()
     lists = parse_liked_lists(read_liked_list_files(spark, str(tmp_path)))
-    assert rows_of(lists.drop("list_id")) == [("malformed", None, None), ("ok", "ann", [3, 1])]
+    malformed = "malformed", None, None
+    assert rows_of(lists.drop("list_id")) == [malformed, malformed, ("ok", "ann", [3, 1])]
+    assert (12, *malformed) in rows_of(lists)
 
 
 def test_a_folder_is_fingerprinted_like_the_table(spark, tmp_path):
-    contents = {"Café 100% + more.pdf": b"\xff\x00", "void + 5%.pdf": b""}
+    contents = {"Café 100% + more.gz": b"\xff\x00", "_intro.pdf": b"x", "void + 5%.pdf": b""}
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
         os.utime(tmp_path / name, (0, 1_772_964_000.25))
 
     fingerprints = rows_of(rulebooks.file_fingerprints(spark, "", rulebook_dir=str(tmp_path)))
 
-    hashes = [(name, hashlib.sha256(content).hexdigest()) for name, content in contents.items()]
-    assert [(name, sha256) for name, _, sha256 in fingerprints] == hashes
-    assert fingerprints[0][1] == 1_772_964_000.25
+    assert fingerprints == [
+        (name, 1_772_964_000.25, hashlib.sha256(content).hexdigest())
+        for name, content in contents.items()
+    ]
