@@ -1,81 +1,79 @@
 """Finding the nearest chunks for the questions of one tile, inside a task."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from meeplemill.functions.batches import offsets_of, unit_rows, vector_parts
-from meeplemill.functions.scoring import rounded
+from meeplemill.functions.batches import offsets_of, run_numbers, vector_parts
+from meeplemill.functions.cells import Cells, cluster
+from meeplemill.functions.selection import contenders, winners
 
-# (questions, chunks, count) -> for each question, the rows of `count` chunks and their cosines.
-Search = Callable[[np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarray]]
+# The question, the chunk and the cosine of each result; best first, and ties to the earlier chunk.
+Results = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-LEAST_CLUSTERED_CHUNKS = 64
-CLUSTERING_PASSES = 4
+# An approximate search scores this share of the chunks, and so many more per result.
+_PROBED_SHARE, _PROBED_PER_RESULT = 0.3, 12
 
 
-def exact_search(
-    questions: np.ndarray, chunks: np.ndarray, count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Compare every question with every chunk. Best first; ties go to the earlier chunk."""
-    return _best(questions @ chunks.T, count)
+def exact_search(questions: np.ndarray, chunks: np.ndarray, counts: np.ndarray) -> Results:
+    """Compare every question with every chunk."""
+    cosines = questions @ chunks.T
+    rows, places = contenders(cosines, counts)
+    return _best(rows, places, cosines[rows, places], counts)
 
 
-def clustered_search(
-    questions: np.ndarray, chunks: np.ndarray, count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """An inverted-file search: cluster the chunks, and search each question's nearest clusters.
+def chunk_cells(chunks: np.ndarray) -> np.ndarray:
+    """The cell of each chunk, for ``cell_search``."""
+    return cluster(chunks, math.ceil(min(2 * len(chunks) ** 0.5, len(chunks) / 8)))
 
-    The share of the chunks that a question meets falls from about a half to a quarter as they grow
-    in number. Where clustering would cost more than it saves, the search is exact.
-    """
-    cells = int(2 * len(chunks) ** 0.5)
-    if len(chunks) < LEAST_CLUSTERED_CHUNKS or len(questions) < 2 * CLUSTERING_PASSES * cells:
-        return exact_search(questions, chunks, count)
 
-    centres = chunks[np.linspace(0, len(chunks) - 1, cells).astype(int)]
-    for _ in range(CLUSTERING_PASSES):
-        nearest = (chunks @ centres.T).argmax(axis=1)
-        members = np.unique(nearest)[:, None] == nearest
-        centres = unit_rows(members @ chunks)
+def cell_search(
+    questions: np.ndarray, chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray
+) -> Results:
+    """Compare each question with the chunks of its nearest cells, whatever else is asked."""
+    cells = Cells(chunks, labels)
 
-    # No cluster is empty, so probing at least `count` of them always finds enough chunks.
-    probes = max(count, math.ceil(2.5 * cells**0.5))
-    is_probed = np.argsort(np.argsort(-questions @ centres.T)) < probes
-    cosines = np.full((len(questions), len(chunks)), -2.0)
-    for asking, held in zip(is_probed.T, members):
-        cosines[np.ix_(asking, held)] = questions[asking] @ chunks[held].T
-    return _best(cosines, count)
+    def score(asking: np.ndarray, cell: int) -> np.ndarray:
+        return questions[asking] @ chunks[cells.members[cell]].T
 
+    budgets = _PROBED_SHARE * len(chunks) + _PROBED_PER_RESULT * counts
+    is_probed = cells.probed(questions, np.diff(cells.starts), budgets)
+    return _best(*cells.contenders(is_probed, counts, score), counts)
 
-def search_tiles(
-    rows: pa.Table, tiles: np.ndarray, search: Search
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The question row, chunk row and cosine of every result, for tiles that list chunks first."""
+
+def group_vectors(rows: pa.Table, offsets: np.ndarray) -> Iterator[np.ndarray]:
+    """The ``embedding`` of each group of rows as a dense matrix."""
     sizes, positions, weights = vector_parts(rows["embedding"])
-    entries, owners = offsets_of(sizes), np.repeat(np.arange(len(sizes)), sizes)
-    width = positions.max(initial=0) + 1
+    entries, owners = offsets_of(sizes), run_numbers(sizes)
+    for start, end in pairwise(offsets):
+        own = slice(entries[start], entries[end])
+        vectors = np.zeros((end - start, positions[own].max(initial=0) + 1))
+        vectors[owners[own] - start, positions[own]] = weights[own]
+        yield vectors
+
+
+def search_tiles(rows: pa.Table, tiles: np.ndarray) -> Results:
+    """Search tiles that list their chunks first, through each chunk's ``cell`` if there is one."""
     wanted = np.asarray(rows["top_k_chunks"].fill_null(0))
+    labels = np.asarray(rows["cell"].fill_null(0)) if "cell" in rows.column_names else None
     chunk_counts = np.add.reduceat(wanted == 0, tiles[:-1], dtype=np.int64)
 
     results = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    for start, end, chunks in zip(tiles[:-1], tiles[1:], chunk_counts):
-        limits = wanted[start + chunks : end]
-        if chunks == 0 or len(limits) == 0:
+    for start, chunks, vectors in zip(tiles, chunk_counts, group_vectors(rows, tiles)):
+        if chunks in (0, len(vectors)):
             continue
-        own = slice(entries[start], entries[end])
-        vectors = np.zeros((end - start, width))
-        vectors[owners[own] - start, positions[own]] = weights[own]
-        best, cosines = search(vectors[chunks:], vectors[:chunks], min(limits.max(), chunks))
-        kept = np.arange(best.shape[1]) < limits[:, None]
-        results.append((start + chunks + np.nonzero(kept)[0], start + best[kept], cosines[kept]))
+        sides = vectors[chunks:], vectors[:chunks], wanted[start + chunks : start + len(vectors)]
+        if labels is None:
+            askers, found, cosines = exact_search(*sides)
+        else:
+            askers, found, cosines = cell_search(*sides, labels[start : start + chunks])
+        results.append((start + chunks + askers, start + found, cosines))
     return tuple(map(np.concatenate, zip(*results)))
 
 
-def _best(cosines: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    chunks = cosines.shape[1]
-    order = np.arange(chunks) - rounded(cosines).astype(np.int64) * chunks
-    best = np.sort(np.partition(order, count - 1)[:, :count]) % chunks
-    return best, np.take_along_axis(cosines, best, axis=1)
+def _best(rows: np.ndarray, places: np.ndarray, cosines: np.ndarray, counts: np.ndarray) -> Results:
+    best, _ = winners(rows, places, cosines, counts)
+    return rows[best], places[best], cosines[best]

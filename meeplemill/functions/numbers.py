@@ -34,5 +34,7 @@ def clamp(value: Column, low: int, high: int) -> Column:
 
 def min_max_scaled(value: Column, low: float | None, high: float | None) -> Column:
     """Scale low..high to 0..1. Null gives 0, and a range of a single value gives 0.5."""
-    scaled = F.lit(0.5) if low == high else (value.cast("double") - low) / (high - low)
-    return F.when(value.isNull(), 0.0).otherwise(scaled)
+    if low == high or low / 2 == high / 2:
+        return F.when(value.isNull(), 0.0).otherwise(0.5)
+    # Halving first keeps the difference of two huge values finite.
+    return F.coalesce((value / 2 - low / 2) / (high / 2 - low / 2), F.lit(0.0))

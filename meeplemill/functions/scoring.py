@@ -1,74 +1,73 @@
 """Scoring one batch of callers against one block of games, inside a task.
 
-``meeplemill.operators.ranking`` decides which batches meet which blocks. Here every step is an
-array operation over the whole block, and only each caller's best games leave the task.
+``meeplemill.operators.ranking`` decides which batches meet which blocks. Here the games are cut
+down once for all callers with the same filters, every step works on a matrix of callers by games,
+and only each caller's best games leave the task.
 """
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from meeplemill.functions.batches import (
+    group_offsets,
     list_parts,
     offsets_of,
-    position_rows,
+    ranges,
+    run_numbers,
     to_matrix,
     vector_parts,
 )
+from meeplemill.functions.cells import Cells, cluster
+from meeplemill.functions.selection import contenders, rounded, winners
 
 Blend = Mapping[str, float]
 Figures = dict[str, np.ndarray]
 
-SCORE_DECIMALS = 6
 SESSION_COLUMNS = ("players", "max_duration_minutes", "mode")
 
 # The components that are min-max scaled over each caller's candidates.
 SCALED_COMPONENTS = ("als_score", "popularity")
 
-# Enough callers to make a matrix product efficient, and few enough to keep its result small.
-_CALLERS_PER_PRODUCT = 32
-# A position that more than this share of the games has is cheaper as a dense row than as a list.
-_COMMON_SHARE = 1 / 24
-_LANES = 256
-_REMEMBERED_SESSIONS = 256
+# Enough scores to make a matrix product efficient, and few enough to stay in the cache.
+_SCORES_AT_ONCE = 1 << 18
+# A position that more than this share of the games has is cheaper as a dense column than as a list.
+_COMMON_SHARE = 1 / 64
 
+# An approximate search scores this share of a caller's candidates, and so many more per result.
+_PROBED_SHARE, _PROBED_PER_RESULT = 0.2, 40
+_CALLERS_PER_SEARCH = 1024
+# To find cells, all positions are folded onto this many. Scores use the positions themselves.
+_FOLDED_WIDTH = 512
 
-def rounded(scores: np.ndarray) -> np.ndarray:
-    """Scores in whole millionths, halves away from zero, so that float noise cannot order ties."""
-    return np.trunc(scores * 10.0**SCORE_DECIMALS + np.copysign(0.5, scores))
 
+class Entries(NamedTuple):
+    """The non-zero entries of some sparse vectors."""
 
-def best_places(scores: np.ndarray, count: int) -> np.ndarray:
-    """Where the highest rounded scores are, best first; ties go to the earlier place."""
-    if count <= _LANES <= len(scores):
-        # At least `count` scores reach the count-th highest lane maximum, so no lower one can win.
-        lanes = scores[: len(scores) // _LANES * _LANES].reshape(-1, _LANES).max(axis=0)
-        lanes.sort()
-        contenders = np.flatnonzero(scores >= lanes[-count] - 2 * 10.0**-SCORE_DECIMALS)
-    else:
-        contenders = np.arange(len(scores))
-    return contenders[np.argsort(-rounded(scores[contenders]), kind="stable")[:count]]
+    owners: np.ndarray
+    positions: np.ndarray
+    weights: np.ndarray
 
+    def matrix(self, rows: int, columns: np.ndarray, width: int) -> np.ndarray:
+        """The vectors as rows, with each entry added to its column; -1 leaves an entry out."""
+        kept = columns >= 0
+        cells = self.owners[kept] * width + columns[kept]
+        totals = np.bincount(cells, self.weights[kept], rows * width)
+        return totals.astype(np.float64, copy=False).reshape(rows, width)
 
-def extremes(values: np.ndarray) -> tuple[float, float]:
-    """The least and greatest value that is not NaN; (inf, -inf) if there is none."""
-    return np.fmin.reduce(values, initial=np.inf), np.fmax.reduce(values, initial=-np.inf)
 
+class Shortlist(NamedTuple):
+    """The contenders under one blend: their callers' rows, their places, and their figures."""
 
-def scaled(values: np.ndarray, low: float, high: float) -> np.ndarray:
-    """Scale low..high to 0..1. NaN gives 0, and a range of a single value gives 0.5."""
-    # A matrix product can give equal factors scores that differ in the last bit.
-    is_constant = high <= low or math.isclose(low, high, rel_tol=1e-13)
-    return np.fmax(values * 0 + 0.5 if is_constant else (values - low) / (high - low), 0)
-
-
-def session_of(caller: dict) -> tuple:
-    """A caller's filters, or nothing if it has none."""
-    return tuple(caller[name] for name in SESSION_COLUMNS if name in caller)
+    callers: pa.RecordBatch
+    blend: int
+    rows: np.ndarray
+    places: np.ndarray
+    figures: Figures
 
 
 class GameBlock:
@@ -77,147 +76,222 @@ class GameBlock:
     def __init__(self, games: pa.Table):
         games = games.sort_by("game_id")
         self.ids = np.asarray(games["game_id"])
-        self._columns = {name: np.asarray(games[name]) for name in _plain_columns(games.schema)}
-        self.in_session = lru_cache(_REMEMBERED_SESSIONS)(self._passing)
+        plain = (field.name for field in games.schema if not pa.types.is_nested(field.type))
+        self._columns = {name: np.asarray(games[name]) for name in plain}
         if "vector" in games.column_names:
-            self.index_vectors(*vector_parts(games["vector"]))
+            self.index_vectors(_entries(games["vector"]))
         if "factor" in games.column_names:
             width = list_parts(games["factor"])[0].max(initial=1)
-            self._factors = np.ascontiguousarray(to_matrix(games["factor"], width, np.nan).T)
+            self._factors = to_matrix(games["factor"], width, np.nan)
 
-    def index_vectors(self, sizes: np.ndarray, positions: np.ndarray, weights: np.ndarray) -> None:
+    def index_vectors(self, entries: Entries) -> None:
         """Hold the common positions as a dense matrix, and list the games of each rare one."""
-        used, counts = np.unique(positions, return_counts=True)
-        is_common = counts > _COMMON_SHARE * len(sizes)
-        self._dense = position_rows(used[is_common], sizes, positions, weights, np.float64)
-        self._dense_row = {position: row for row, position in enumerate(used[is_common].tolist())}
-        order, cuts = np.argsort(positions, kind="stable"), np.cumsum(counts)
-        games = np.split(np.repeat(np.arange(len(sizes)), sizes)[order], cuts)
-        self._postings = dict(zip(used.tolist(), zip(games, np.split(weights[order], cuts))))
+        # One more position, which no game has, stands for all later ones.
+        counts = np.append(np.bincount(entries.positions), 0)
+        is_common = counts > _COMMON_SHARE * len(self.ids)
+        self._dense_column = np.where(is_common, np.cumsum(is_common) - 1, -1)
+        columns = self._dense_column[entries.positions]
+        self._dense = entries.matrix(len(self.ids), columns, np.count_nonzero(is_common))
+        rare = np.flatnonzero(columns < 0)
+        rare = rare[np.argsort(entries.positions[rare], kind="stable")]
+        self._postings = Entries(*(field[rare] for field in entries))
+        self._posting_starts = offsets_of(counts * ~is_common)
+
+    def shortlists(self, callers: pa.RecordBatch, blends: Sequence[Blend]) -> Iterator[Shortlist]:
+        """A few games more than each caller's best, with their ``score`` and its components."""
+        for few, places, excluded, figures in self.figures(callers, list(blends[0])):
+            for name in figures.keys() & SCALED_COMPONENTS:
+                ends = f"{name}_low", f"{name}_high"
+                given = [np.asarray(few[end]) for end in ends if end in few.column_names]
+                _scale_rows(figures[name], *(given or extremes(figures[name])))
+            for number, blend in enumerate(blends):
+                scores, *others = (weight * figures[name] for name, weight in blend.items())
+                for other in others:
+                    scores += other
+                scores[excluded] = -np.inf
+                rows, columns = contenders(scores, np.asarray(few["top_k"]))
+                matrices = {"score": scores} | figures
+                chosen = {name: matrix[rows, columns] for name, matrix in matrices.items()}
+                yield Shortlist(few, number, rows, places[columns], chosen)
 
     def figures(
         self, callers: pa.RecordBatch, components: Sequence[str]
-    ) -> Iterator[tuple[dict, np.ndarray, Figures]]:
-        """For each caller: its fields, its candidates, and their components before scaling."""
-        for start in range(0, len(callers), _CALLERS_PER_PRODUCT):
-            few = callers.slice(start, _CALLERS_PER_PRODUCT)
-            records = _records(few)
-            if "content_score" in components:
-                matches = self.cosines(records)
-            else:
-                matches = ((self.candidates(caller), None) for caller in records)
-            affinities = None
-            if "taste" in few.column_names:
-                affinities = to_matrix(few["taste"], len(self._factors)) @ self._factors
-
-            for row, (games, cosines) in enumerate(matches):
-                figures = {"content_score": cosines}
-                if affinities is not None:
-                    figures["raw_score"] = figures["als_score"] = affinities[row][games]
-                if "popularity" in components:
-                    figures["popularity"] = self._columns["bayes_average"][games]
-                yield records[row], games, {name: figures[name] for name in components}
-
-    def cosines(self, callers: Sequence[dict]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each caller, its candidates and their cosines with its profile."""
-        common, rare = np.zeros((len(callers), len(self._dense))), [[] for _ in callers]
-        for row, caller in enumerate(callers):
-            for position, weight in zip(caller["positions"].tolist(), caller["weights"].tolist()):
-                if position in self._dense_row:
-                    common[row, self._dense_row[position]] = weight
-                elif position in self._postings:
-                    rare[row].append((weight, *self._postings[position]))
-        for caller, cosines, postings in zip(callers, common @ self._dense, rare):
-            for weight, tagged, values in postings:
-                np.add.at(cosines, tagged, weight * values)
-            games = self.candidates(caller)
-            yield games, cosines[games]
-
-    def candidates(self, caller: dict) -> np.ndarray:
-        """The games that pass a caller's filters, if it has any, and that it does not exclude."""
-        is_open = self.in_session(session_of(caller)).copy()
-        is_open[self.places_of(caller["excluded"])] = False
-        return is_open.nonzero()[0]
-
-    def places_of(self, game_ids: np.ndarray) -> np.ndarray:
-        """Where the block holds those of the games that it has."""
-        places = self.ids.searchsorted(game_ids)
-        return places[places < self.ids.searchsorted(game_ids, "right")]
-
-    def _passing(self, session: tuple) -> np.ndarray:
-        if not session:
-            return np.ones(len(self.ids), bool)
-        players, minutes, mode = session
+    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, tuple[np.ndarray, np.ndarray], Figures]]:
+        """A few callers, the games open to them, the pairs excluded, and each component unscaled.
+
+        A component is a matrix of those callers by those games, with NaN for an excluded pair.
+        """
+        for alike, is_open in self.sessions(callers):
+            places = np.flatnonzero(is_open)
+            column_of = np.where(is_open, np.cumsum(is_open) - 1, -1)
+            dense = self._dense.take(places, axis=0) if "content_score" in components else None
+            factors = self._factors.take(places, axis=0) if "taste" in alike.column_names else None
+            at_once = max(8, _SCORES_AT_ONCE // max(len(places), 1))
+            for first in range(0, len(alike), at_once):
+                few, figures = alike.slice(first, at_once), {}
+                rows, games = self.excluded_pairs(few)
+                excluded = rows[is_open[games]], column_of[games[is_open[games]]]
+                for name in components:
+                    if name == "content_score":
+                        figures[name] = self._cosines(few, dense, column_of)
+                    elif name == "popularity":
+                        # Halving keeps the difference of two huge averages finite.
+                        halves = self._columns["bayes_average"][places] / 2
+                        figures[name] = np.tile(halves, (len(few), 1))
+                    else:
+                        figures[name] = to_matrix(few["taste"], factors.shape[1]) @ factors.T
+                    figures[name][excluded] = np.nan
+                yield few, places, excluded, figures
+
+    def sessions(self, callers: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        """Each run of callers with the same filters, and whether each game passes those."""
+        if SESSION_COLUMNS[0] not in callers.column_names:
+            yield callers, np.ones(len(self.ids), bool)
+            return
         games = self._columns
-        passes = (games["min_players"] <= players) & (players <= games["max_players"])
-        passes &= games["playing_time"] <= minutes
-        if mode != "any":
-            passes &= games["is_cooperative"] == (mode == "cooperative")
-        return passes
+        for first, end in pairwise(group_offsets(callers, SESSION_COLUMNS)):
+            players, minutes, mode = (callers[name][first].as_py() for name in SESSION_COLUMNS)
+            passes = (games["min_players"] <= players) & (players <= games["max_players"])
+            passes &= games["playing_time"] <= minutes
+            if mode != "any":
+                passes &= games["is_cooperative"] == (mode == "cooperative")
+            yield callers[first:end], passes
+
+    def excluded_pairs(self, callers: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The caller's row and the game's place for every excluded game that the block has."""
+        sizes, game_ids = list_parts(callers["excluded"])
+        places = self.ids.searchsorted(game_ids)
+        is_here = places < self.ids.searchsorted(game_ids, "right")
+        return run_numbers(sizes)[is_here], places[is_here]
+
+    def _cosines(self, few: pa.RecordBatch, dense: np.ndarray, column_of: np.ndarray) -> np.ndarray:
+        profiles = _unit_profiles(few)
+        positions = np.minimum(profiles.positions, len(self._dense_column) - 1)
+        cosines = profiles.matrix(len(few), self._dense_column[positions], dense.shape[1]) @ dense.T
+        starts = self._posting_starts[positions]
+        sizes = self._posting_starts[positions + 1] - starts
+        listed = ranges(starts, sizes)
+        columns = column_of[self._postings.owners[listed]]
+        kept = np.flatnonzero(columns >= 0)
+        asking = run_numbers(sizes)[kept]
+        products = profiles.weights[asking] * self._postings.weights[listed[kept]]
+        np.add.at(cosines.ravel(), profiles.owners[asking] * len(dense) + columns[kept], products)
+        return cosines
+
+
+class CellBlock(GameBlock):
+    """A block that ranks by content alone, and scores only the cells nearest to each profile.
+
+    Scores are true cosines, and a caller is offered as many games as an exact search would give.
+    """
+
+    def index_vectors(self, entries: Entries) -> None:
+        """Cluster the games, and keep each cell as a matrix over the positions that it uses."""
+        if not (count := len(self.ids)):
+            return
+        self._width = min(_FOLDED_WIDTH, entries.positions.max(initial=0) + 1)
+        folded = self._folded(entries, count).astype(np.float32)
+        self._cells = Cells(folded, cluster(folded, math.isqrt(count)))
+        sizes = np.bincount(entries.owners, minlength=count)
+        starts, self._matrices = offsets_of(sizes), []
+        for members in self._cells.members:
+            own = ranges(starts[members], sizes[members])
+            used, columns = np.unique(entries.positions[own], return_inverse=True)
+            inside = Entries(run_numbers(sizes[members]), columns, entries.weights[own])
+            self._matrices.append((used, inside.matrix(len(members), columns, len(used))))
+
+    def shortlists(self, callers: pa.RecordBatch, blends: Sequence[Blend]) -> Iterator[Shortlist]:
+        """``GameBlock.shortlists`` for the one blend of ``content_score``."""
+        for first in range(0, len(callers) if len(self.ids) else 0, _CALLERS_PER_SEARCH):
+            yield self._search(callers.slice(first, _CALLERS_PER_SEARCH))
+
+    def _search(self, few: pa.RecordBatch) -> Shortlist:
+        cells, profiles = self._cells, _unit_profiles(few)
+        runs, passing = zip(*self.sessions(few))
+        session_of, is_open = run_numbers(list(map(len, runs))), np.array(passing)[:, cells.order]
+        sizes = np.add.reduceat(is_open, cells.starts[:-1], axis=1)[session_of]
+        top_k = np.asarray(few["top_k"])
+        needed = top_k + list_parts(few["excluded"])[0]
+        budgets = _PROBED_SHARE * sizes.sum(axis=1) + _PROBED_PER_RESULT * top_k + needed
+        asked, columns = np.unique(profiles.positions, return_inverse=True)
+        by_position = profiles.matrix(len(few), columns, len(asked))
+
+        def score(asking: np.ndarray, cell: int) -> np.ndarray:
+            used, games = self._matrices[cell]
+            _, of_callers, of_games = np.intersect1d(asked, used, True, return_indices=True)
+            cosines = by_position[asking].take(of_callers, axis=1) @ games.take(of_games, axis=1).T
+            closed = np.where(is_open[:, cells.starts[cell] : cells.starts[cell + 1]], 0, -np.inf)
+            return np.add(cosines, closed[session_of[asking]], out=cosines)
+
+        is_probed = cells.probed(self._folded(profiles, len(few)), sizes, budgets)
+        rows, places, cosines = cells.contenders(is_probed, needed, score)
+        shape = len(few), len(self.ids)
+        excluded = np.ravel_multi_index(self.excluded_pairs(few), shape)
+        kept = ~np.isin(np.ravel_multi_index((rows, places), shape), excluded)
+        figures = dict.fromkeys(("score", "content_score"), cosines[kept])
+        return Shortlist(few, 0, rows[kept], places[kept], figures)
+
+    def _folded(self, entries: Entries, count: int) -> np.ndarray:
+        return entries.matrix(count, entries.positions % self._width, self._width)
+
+
+def extremes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's least and greatest value that is not NaN; inf and -inf if it has none."""
+    return np.fmin.reduce(values, 1, initial=np.inf), np.fmax.reduce(values, 1, initial=-np.inf)
 
 
 def component_bounds(
     block: GameBlock, callers: pa.RecordBatch, key: str, components: Sequence[str]
 ) -> pa.RecordBatch:
     """Each caller's ``<component>_low`` and ``<component>_high`` within one block."""
-    bounds = [
-        [bound for values in figures.values() for bound in extremes(values)]
-        for _, _, figures in block.figures(callers, components)
-    ]
-    names = [f"{name}_{end}" for name in components for end in ("low", "high")]
-    return pa.record_batch([callers[key], *np.array(bounds).T], [key, *names])
+    names = [key, *(f"{name}_{end}" for name in components for end in ("low", "high"))]
+    return pa.concat_batches(
+        pa.record_batch([few[key], *chain(*map(extremes, figures.values()))], names)
+        for few, _, _, figures in block.figures(_by_session(callers), components)
+    )
 
 
 def best_games(
     block: GameBlock, callers: pa.RecordBatch, key: str, blends: Sequence[Blend]
 ) -> pa.RecordBatch:
     """Each caller's ``top_k`` games of one block under every blend, with their components."""
-    components = list(blends[0])
-    ids, values = [], []
-    for caller, games, figures in block.figures(callers, components):
-        for name in figures.keys() & SCALED_COMPONENTS:
-            given = caller.get(f"{name}_low"), caller.get(f"{name}_high")
-            bounds = extremes(figures[name]) if None in given else given
-            figures[name] = scaled(figures[name], *bounds)
-        for blend in blends:
-            first, *others = (weight * figures[name] for name, weight in blend.items())
-            scores = sum(others, first)
-            best = best_places(scores, caller["top_k"])
-            ids.append(block.ids[games[best]])
-            values.append([column[best] for column in (scores, *figures.values())])
-
-    sizes = np.array([len(chosen) for chosen in ids])
-    lists = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-    table = np.concatenate(values, axis=1)
-    # The cosine of equal vectors can come out a hair above 1.
-    table[(table > 1) & (table < 1 + 1e-12)] = 1
-    columns = dict(zip(["score", *components], table))
-    return pa.record_batch(
-        {
-            key: callers[key].take(lists // len(blends)),
-            "blend": lists % len(blends),
-            "rank": (np.arange(len(lists)) - offsets_of(sizes)[lists] + 1).astype(np.int32),
-            "game_id": np.concatenate(ids),
-            "rounded_score": rounded(columns["score"]),
-            **columns,
+    lists = []
+    for few, blend, rows, places, figures in block.shortlists(_by_session(callers), blends):
+        best, ranks = winners(rows, places, figures["score"], np.asarray(few["top_k"]))
+        values = np.array([column[best] for column in figures.values()])
+        # The cosine of equal vectors can come out a hair above 1.
+        values[(values > 1) & (values < 1 + 1e-12)] = 1
+        columns = {
+            key: few[key].take(rows[best]),
+            "blend": np.full(len(best), blend, np.int32),
+            "rank": ranks,
+            "game_id": block.ids[places[best]],
+            "rounded_score": rounded(values[0]),
         }
-    )
+        lists.append(pa.record_batch(columns | dict(zip(figures, values))))
+    return pa.concat_batches(lists)
+
+
+def _by_session(callers: pa.RecordBatch) -> pa.RecordBatch:
+    order = [(name, "ascending") for name in SESSION_COLUMNS if name in callers.column_names]
+    return callers.sort_by(order) if order else callers
+
+
+def _scale_rows(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
+    """Scale each row's low..high to 0..1. NaN gives 0, and a range of a single value gives 0.5."""
+    # A matrix product can give equal factors scores that differ in the last bit.
+    is_constant = (high <= low) | np.isclose(low, high, rtol=1e-13, atol=0)
+    values -= np.where(is_constant, 0, low)[:, None]
+    values /= np.where(is_constant, np.inf, high - low)[:, None]
+    values[is_constant] += 0.5
+    np.fmax(values, 0, out=values)
 
 
-def _records(callers: pa.RecordBatch) -> list[dict]:
-    """Each caller's plain fields, its ``excluded`` ids, and its profile at length 1."""
-    arrays = {"excluded": list_parts(callers["excluded"])}
-    if "profile" in callers.column_names:
-        sizes, positions, weights = vector_parts(callers["profile"])
-        owners = np.repeat(np.arange(len(sizes)), sizes)
-        lengths = np.sqrt(np.bincount(owners, weights**2))
-        arrays |= {"positions": (sizes, positions), "weights": (sizes, weights / lengths[owners])}
-    records = callers.select(_plain_columns(callers.schema)).to_pylist()
-    for name, (sizes, values) in arrays.items():
-        for record, (start, end) in zip(records, pairwise(offsets_of(sizes).tolist())):
-            record[name] = values[start:end]
-    return records
+def _entries(vectors: pa.Array) -> Entries:
+    sizes, positions, weights = vector_parts(vectors)
+    return Entries(run_numbers(sizes), positions, weights)
 
 
-def _plain_columns(schema: pa.Schema) -> list[str]:
-    return [field.name for field in schema if not pa.types.is_nested(field.type)]
+def _unit_profiles(callers: pa.RecordBatch) -> Entries:
+    owners, positions, weights = _entries(callers["profile"])
+    return Entries(owners, positions, weights / np.sqrt(np.bincount(owners, weights**2))[owners])

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meeplemill.functions.numbers import min_max_scaled
-from meeplemill.functions.scoring import SCORE_DECIMALS
+from meeplemill.functions.selection import SCORE_DECIMALS
 from meeplemill.functions.vectors import entries, sparse_dot, sparse_vector
 from meeplemill.operators.joins import lookup_join
 from meeplemill.operators.tags import TAG_FAMILIES, catalog_tags

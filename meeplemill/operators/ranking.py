@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -38,9 +39,10 @@ Kernel = Callable[[GameBlock, pa.RecordBatch], pa.RecordBatch]
 class GameRanker:
     """A table of games, prepared once for ranking any number of caller tables.
 
-    Games that fit the broadcast limit go to every executor, and callers stream past them. A larger
-    table is cut into shards and the callers into groups; every shard meets every group in a tile
-    of bounded size, and a window merges the tiles' winners. Both ways give the same rows.
+    Games that fit the broadcast limit are indexed once and go to every executor, and callers stream
+    past them. A larger table is cut into shards and the callers into groups; every shard meets
+    every group in a tile of bounded size, and a window merges the tiles' winners. With an exact
+    block, both ways give the same rows.
     """
 
     def __init__(self, games: DataFrame, block_type: type[GameBlock] = GameBlock):
@@ -51,7 +53,9 @@ class GameRanker:
         self._games = stored.select(_present(stored, _GAME_COLUMNS))
         self._shared = None
         if self._size.bytes <= broadcast_limit(self._spark):
-            self._shared = self._spark.sparkContext.broadcast(self._games.toArrow())
+            block = cloudpickle.dumps(block_type(self._games.toArrow()))
+            if len(block) <= broadcast_limit(self._spark):
+                self._shared = self._spark.sparkContext.broadcast(block)
 
     def rank(self, callers: DataFrame, key: str, *blends: Blend) -> DataFrame:
         """(key, blend, rank, game_id, score, components...) for each caller's ``top_k`` games.
@@ -72,12 +76,12 @@ class GameRanker:
     def _on_shared_games(
         self, callers: DataFrame, key: str, kernel: Kernel, schema: StructType
     ) -> DataFrame:
-        shared, block_type = self._shared, self._block_type
+        shared = self._shared
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             block = None
             for batch in filter(len, batches):
-                block = block or block_type(shared.value)
+                block = block or cloudpickle.loads(shared.value)
                 yield kernel(block, batch)
 
         # Callers with the same filters come together, so that the filters are applied once.

@@ -14,6 +14,8 @@ from meeplemill.operators.requests import is_cold_start, liked_games
 from meeplemill.workspace import materialize
 
 CONTENT_ONLY = {"content_score": 1.0}
+# The catalog columns that a request's duration may be held against; the first is the default.
+DURATIONS = ("playing_time", "max_play_time")
 SHARED_MECHANICS_REASON = "Similar mechanics to liked games"
 
 COLD_START_COLUMNS = (
@@ -62,6 +64,7 @@ class Recommender:
         *,
         weights: HybridWeights = DEFAULT_WEIGHTS,
         regularization: float = DEFAULT_SETTINGS.regularization,
+        duration: str = DURATIONS[0],
         block_type: type[GameBlock] = GameBlock,
     ):
         self.games = materialize(games)
@@ -69,6 +72,8 @@ class Recommender:
         self._factors = factors
         self._regularization = regularization
         scored = self.games if factors is None else factors.join_to(self.games, "left")
+        if duration != DURATIONS[0]:
+            scored = scored.withColumn(DURATIONS[0], F.col(duration))
         self._ranker = GameRanker(scored, block_type)
 
     def rank(self, callers: DataFrame, likes: DataFrame, key: str, *blends: Blend) -> DataFrame:

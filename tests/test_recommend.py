@@ -1,10 +1,14 @@
+import json
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from meeplemill.functions.scoring import best_places
-from meeplemill.operators.recommend import SHARED_MECHANICS_REASON
+from meeplemill.functions.batches import to_vectors, unit_rows
+from meeplemill.functions.scoring import CellBlock, GameBlock, best_games
+from meeplemill.functions.selection import contenders, winners
+from meeplemill.operators.recommend import CONTENT_ONLY, SHARED_MECHANICS_REASON
 from meeplemill.plans import content, serving
 from meeplemill.plans.inputs import load_saved_factors
 from meeplemill.sources.artifacts import MissingArtifactError, load_recommender
@@ -31,10 +35,39 @@ def factors(spark, awkward_dir):
 
 @pytest.mark.parametrize("size", [0, 3, 256, 5000])
 @pytest.mark.parametrize("count", [1, 50, 300])
-def test_best_places_breaks_ties_and_ignores_noise(size, count):
+def test_selection_breaks_ties_and_ignores_noise(size, count):
     rng = np.random.default_rng(size)
     scores = rng.integers(-20, 20, size) / 1e6 + rng.uniform(-4e-7, 4e-7, size)
-    assert best_places(scores, count).tolist() == brute_force.best(dict(enumerate(scores)), count)
+    rows, places = contenders(scores[None], counts := np.array([count]))
+    best, _ = winners(rows, places, scores[places], counts)
+    assert places[best].tolist() == brute_force.best(dict(enumerate(scores)), count)
+
+
+def test_popularity_is_scaled_between_huge_averages():
+    games = pa.table({"game_id": [1, 2, 3, 4], "bayes_average": [1e308, -1e308, 2, None]})
+    callers = pa.record_batch({"key": [1], "top_k": [9], "excluded": [[7]]})
+    ranked = best_games(GameBlock(games), callers, "key", [{"popularity": 1.0}]).to_pydict()
+    assert (ranked["game_id"], ranked["popularity"]) == ([1, 3, 2, 4], [1, 0.5, 0, 0])
+
+
+def test_cells_find_most_winners_among_thousands_of_tags_whoever_else_asks():
+    rng, vectors = np.random.default_rng(0), np.zeros((4000, 2000))
+    for vector in vectors:
+        vector[[*(rng.integers(100) * 20 + rng.integers(20, size=6)), rng.integers(2000)]] = 1
+    games = pa.table({"game_id": np.arange(4000), "vector": to_vectors(unit_rows(vectors))})
+    keys = np.arange(300)
+    callers = pa.record_batch({
+        "key": keys, "top_k": keys % 10 + 1, "excluded": keys[:, None].tolist(),
+        "profile": to_vectors(vectors[keys]),
+    })
+    cells = CellBlock(games)
+    exact, found, alone = (
+        best_games(block, asking, "key", [CONTENT_ONLY]).to_pandas()
+        for block, asking in ((GameBlock(games), callers), (cells, callers), (cells, callers[9:10]))
+    )
+    assert (found.key == exact.key).all()
+    assert (found.score >= exact.groupby("key").score.transform("min") - 1e-6).mean() >= 0.9
+    assert alone.game_id.tolist() == found.game_id[found.key == 9].tolist()
 
 
 def test_similar_games_are_the_nearest_of_all(session, awkward_dir, catalog):
@@ -88,9 +121,39 @@ def test_answers_follow_the_blend(session, awkward_dir, catalog, requests, facto
 def test_a_missing_artifact_is_named(spark, awkward_dir, tmp_path):
     counts = dict(serving.model_artifacts(spark, awkward_dir, str(tmp_path)).collect())
     assert counts["content_vectors"] == counts["serving_catalog"] > counts["item_factors"] > 0
-    (tmp_path / "weights.json").unlink()
+    (folder,) = (tmp_path / "models").iterdir()
+    (folder / "weights.json").unlink()
     with pytest.raises(MissingArtifactError, match="lacks weights.json"):
-        load_recommender(spark, str(tmp_path))
+        load_recommender(spark, str(folder))
+
+
+def test_every_profile_file_is_accounted_for(spark, awkward_dir, catalog, factors, tmp_path):
+    offered = {
+        game_id
+        for game_id, game in catalog.games.items()
+        if game["min_players"] <= 2 <= game["max_players"]
+        and game["max_play_time"] is not None
+        and game["max_play_time"] <= 90
+    }
+    lists = {1: [3, 1, 2, 999], 2: [1, 1, 2, 999], 3: [999], 4: list(offered), 5: None}
+    for list_id, likes in lists.items():
+        (tmp_path / f"{list_id}.json").write_text(json.dumps({"liked_game_ids": likes}))
+    statuses = enumerate(("no_likes", "no_candidates", "malformed"), start=3)
+    expected = [(list_id, 0, status, None, None, None, None) for list_id, status in statuses]
+    cosines = catalog.content([1, 2, 3], offered - {1, 2, 3})
+    als = brute_force.min_max(brute_force.raw_scores(factors, [1, 2, 3], cosines))
+    warm = {game: 0.6 * als[game] + 0.4 * cosines[game] for game in cosines}
+    for list_id, scores in ((1, warm), (2, catalog.cold([1, 2], offered - {1, 2}))):
+        expected += [
+            (list_id, rank, "ok", game, catalog.games[game]["name"], scores[game], list_id == 2)
+            for rank, game in enumerate(brute_force.best(scores, 10), start=1)
+        ]
+
+    saved = serving.export_saved_model(spark, awkward_dir, str(tmp_path / "model"))
+    recommender = load_recommender(spark, saved, duration="max_play_time")
+    found = serving.recommend_profiles(recommender, str(tmp_path), str(tmp_path / "output"))
+
+    assert rows_of(found) == approx_rows(expected)
 
 
 def test_shortlists_hold_only_candidates_with_true_scores(spark, awkward_dir, catalog, requests):
