@@ -13,12 +13,11 @@ from meeplemill.functions.batches import (
     to_matrix,
 )
 
-# At this strength a rating is already fitted all but exactly. An absurd one beyond it, such as
-# 1e300, would only overflow.
-STRONGEST = 1e6
-
-# A block's ratings of one game; users are numbered within their block.
-PACKED_SCHEMA = "user_block int, game_id bigint, users array<int>, strengths array<double>"
+# A block's ratings of one game. Users are numbered within their block as they first appear, in the
+# order of the games, and `new_users` names those who first appear here.
+PACKED_SCHEMA = """
+    user_block int, game_id bigint, users array<int>, strengths array<double>,
+    new_users array<string>"""
 
 # What a user block tells a game block. `equations` holds `sizes` rows for each game;
 # `gram` and `loss` are the sender's shares of the users' Gram matrix and of the loss.
@@ -35,31 +34,36 @@ def pack_ratings(ratings: pa.Table) -> pa.Table:
     """One user block's ratings in ``PACKED_SCHEMA``, in an order that does not depend on theirs."""
     ratings = ratings.sort_by([("game_id", "ascending"), ("username", "ascending")])
     offsets = group_offsets(ratings, ["game_id"]).astype(np.int32)
-    users = pc.dictionary_encode(ratings["username"].combine_chunks()).indices
+    users = pc.dictionary_encode(ratings["username"].combine_chunks())
+    seen = np.append(0, np.maximum.accumulate(users.indices) + 1)
     strengths = ratings["implicit_strength"].combine_chunks()
     return (
         ratings.select(["user_block", "game_id"])
         .take(offsets[:-1])
-        .append_column("users", pa.ListArray.from_arrays(offsets, users))
+        .append_column("users", pa.ListArray.from_arrays(offsets, users.indices))
         .append_column("strengths", pa.ListArray.from_arrays(offsets, strengths))
+        .append_column("new_users", pa.ListArray.from_arrays(seen[offsets], users.dictionary))
     )
 
 
-def solve_users(block: pa.Table, gram: np.ndarray, ridge: float, receivers: int) -> pa.Table:
+def user_factors(block: pa.Table, gram: np.ndarray, ridge: float, dtype: type) -> pa.Table:
+    """The ``username`` and ``taste`` of a block's users, solved from the game factors."""
+    block = block.sort_by("game_id")
+    tastes = to_lists(_tastes(block, gram, ridge, dtype)[0].astype(np.float32))
+    return pa.table({"username": pc.list_flatten(block["new_users"]), "taste": tastes})
+
+
+def solve_users(
+    block: pa.Table, gram: np.ndarray, ridge: float, dtype: type, receivers: int
+) -> pa.Table:
     """Solve a block's users from the game factors, and address its equations to the game blocks."""
     block = block.sort_by([("game_block", "ascending"), ("game_id", "ascending")])
     raters, users = list_parts(block["users"])
-    strengths = list_parts(block["strengths"])[1].clip(-STRONGEST, STRONGEST)
-    games = np.repeat(np.arange(len(block)), raters)
-    is_positive = strengths > 0
-
-    by_user = np.argsort(users, kind="stable")
-    game_factors = list_parts(block["factor"])[1].reshape(len(block), -1)
-    rows = least_squares.equations(game_factors[games[by_user]], strengths[by_user])
-    user_ridge = ridge * np.bincount(users, is_positive)
-    tastes, _ = least_squares.solve(rows, np.bincount(users), user_ridge, gram)
+    strengths = list_parts(block["strengths"])[1]
+    games, is_positive = np.repeat(np.arange(len(block)), raters), strengths > 0
+    tastes, user_ridge = _tastes(block, gram, ridge, dtype)
 
-    rows = least_squares.equations(tastes.astype(game_factors.dtype)[users], strengths)
+    rows = least_squares.equations(tastes.astype(dtype)[users], strengths)
     rows, sizes = least_squares.compress(rows, raters)
     per_game = np.asarray(block["game_id"]), sizes, np.bincount(games, is_positive)
     # The loss if all game factors were zero; each game block subtracts what its games gain.
@@ -89,12 +93,14 @@ def merge_equations(messages: pa.Table, width: int, dtype: type, senders: int) -
     return _message(address, [game_ids, sizes, positives], rows, gram, loss)
 
 
-def solve_games(messages: pa.Table, width: int, dtype: type, ridge: float) -> pa.Table:
+def solve_games(
+    messages: pa.Table, width: int, dtype: type, ridge: float, factor_type: type
+) -> pa.Table:
     """Solve one block's games from the messages of all user blocks."""
     messages = _in_sender_order(messages)
     (game_ids, sizes, positives), rows = _by_game(messages, width, dtype)
     exact, gain = least_squares.solve(rows, sizes, ridge * positives, total_gram(messages, width))
-    factors = exact.astype(dtype)
+    factors = exact.astype(factor_type)
     games = pa.StructArray.from_arrays([game_ids, to_lists(factors)], ["game_id", "factor"])
     stored = factors.astype(np.float64)
     return pa.table(
@@ -110,7 +116,7 @@ def solve_tastes(
     ratings: pa.Table, offsets: np.ndarray, gram: np.ndarray, ridge: float
 ) -> pa.ListArray:
     """The best factor for each run of ratings that already carry their game's ``factor``."""
-    strengths = np.asarray(ratings["implicit_strength"]).clip(-STRONGEST, STRONGEST)
+    strengths = np.asarray(ratings["implicit_strength"])
     rows = least_squares.equations(to_matrix(ratings["factor"], len(gram)), strengths)
     positives = np.add.reduceat(strengths > 0, offsets[:-1], dtype=np.int64)
     return to_lists(least_squares.solve(rows, np.diff(offsets), ridge * positives, gram)[0])
@@ -122,6 +128,19 @@ def total_gram(shares: pa.Table, width: int) -> np.ndarray:
     return values.reshape(-1, width, width).sum(axis=0)
 
 
+def _tastes(
+    block: pa.Table, gram: np.ndarray, ridge: float, dtype: type
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each user's best factor, and the ridge that it was solved with."""
+    raters, users = list_parts(block["users"])
+    strengths, by_user = list_parts(block["strengths"])[1], np.argsort(users, kind="stable")
+    games = np.repeat(np.arange(len(block)), raters)[by_user]
+    game_factors = list_parts(block["factor"])[1].reshape(len(block), -1).astype(dtype, copy=False)
+    rows = least_squares.equations(game_factors[games], strengths[by_user])
+    user_ridge = ridge * np.bincount(users, strengths > 0)
+    return least_squares.solve(rows, np.bincount(users), user_ridge, gram)[0], user_ridge
+
+
 def _message(
     address: tuple[int, int],
     per_game: list[np.ndarray],

@@ -8,13 +8,17 @@ Equations are stored end to end, and ``sizes`` says how many belong to each prob
 """
 
 from collections.abc import Iterator
+from contextlib import suppress
 
 import numpy as np
 
 from meeplemill.functions.batches import offsets_of
 
 _EQUATIONS_AT_ONCE = 1024
-_LEAST_WEIGHT = 1e-12
+# Adding this to a confidence of 1 changes no bit of it, but it can be divided by.
+_LEAST_WEIGHT = 2.0**-54
+# Beyond this entry, the products of one equation would drown those of the others.
+_LARGEST_SQUARED = 1e3
 
 
 def equations(factors: np.ndarray, strengths: np.ndarray) -> np.ndarray:
@@ -56,7 +60,12 @@ def solve(
         z *= scale[:, None, :]
         t = stack[:, -1].reshape(*own_rows.shape, 1)
         count, width = z.shape[1:]
-        if count < width:
+        if _is_lopsided(stack):
+            ridge_rows = np.broadcast_to(np.eye(width, width + 1), (len(z), width, width + 1))
+            triangle = _triangle(np.hstack([np.dstack([z, t]), ridge_rows]))[:, :width]
+            x = np.linalg.solve(triangle[:, :, :-1], triangle[:, :, -1:])
+            gain += float(np.sum(triangle[:, :, -1] ** 2))
+        elif count < width:
             dual = np.linalg.solve(z @ z.mT + np.eye(count), t)
             x = z.mT @ dual
             gain += float(np.vdot(t - dual, t))
@@ -71,11 +80,20 @@ def solve(
 def _square_root(rows: np.ndarray) -> np.ndarray:
     """A square matrix R with R'R = rows'rows, which is all that a solution depends on."""
     exact = rows.astype(np.float64)
-    products = exact.T @ exact
-    # At equal length, the small factor columns do not drown in the error of the large last one.
-    lengths = np.sqrt(np.where(products.diagonal() > 0, products.diagonal(), 1))
-    spectrum, basis = np.linalg.eigh(products / lengths / lengths[:, None])
-    return np.sqrt(np.maximum(spectrum, 0))[:, None] * basis.T * lengths
+    if not _is_lopsided(exact):
+        with suppress(np.linalg.LinAlgError):
+            return np.linalg.cholesky(exact.T @ exact, upper=True)
+    return _triangle(exact)
+
+
+def _is_lopsided(rows: np.ndarray) -> bool:
+    return max(rows.max(), -rows.min()) > _LARGEST_SQUARED
+
+
+def _triangle(rows: np.ndarray) -> np.ndarray:
+    """``_square_root`` by QR. With the heaviest equations first, it is accurate for any weights."""
+    order = np.argsort(-np.abs(rows[..., :-1]).max(axis=-1, keepdims=True), axis=-2, kind="stable")
+    return np.linalg.qr(np.take_along_axis(rows, order, axis=-2), mode="r")
 
 
 def _equally_long(sizes: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -34,6 +34,8 @@ from meeplemill.workspace import materialize, size_of
 FAN_IN = 256
 
 _LEAST_BLOCK_ROWS = 5_000
+# Equations of strengths outside this range need double precision, whatever the settings say.
+_MODERATE_STRENGTHS = (1e-3, 1e3)
 _DTYPES = {"float": np.float32, "double": np.float64}
 
 
@@ -117,17 +119,18 @@ class AlsModel:
 
 
 class AlsTrainer:
-    """Clean ratings, laid out once as one partition per user block, for any number of fits."""
+    """Stored clean ratings, laid out once as a partition per user block, for any number of fits."""
 
     def __init__(self, ratings: DataFrame):
         spark = ratings.sparkSession
-        self._ratings = materialize(ratings)
-        rows = size_of(self._ratings).rows
+        strength = F.abs("implicit_strength")
+        is_extreme = (strength > 0) & ~strength.between(*_MODERATE_STRENGTHS)
+        rows, self._has_extremes = ratings.agg(F.count("*"), F.bool_or(is_extreme)).first()
         busy_cores = min(spark.sparkContext.defaultParallelism, rows // _LEAST_BLOCK_ROWS)
         self._user_blocks = max(math.ceil(rows / rows_per_task(spark)), busy_cores, 1)
         self._game_blocks = min(self._user_blocks, FAN_IN)
         by_user = (
-            self._ratings.select("username", "game_id", "implicit_strength")
+            ratings.select("username", "game_id", "implicit_strength")
             .withColumn("user_block", block_of(self._user_blocks, "username"))
             .repartitionById(self._user_blocks, "user_block")
         )
@@ -138,8 +141,9 @@ class AlsTrainer:
     def fit(self, settings: AlsSettings = DEFAULT_SETTINGS) -> AlsModel:
         """Run all iterations from a seeded start."""
         (last,) = deque(self.iterate(settings), maxlen=1)
-        tastes = fold_in(self._ratings, last.before, "username", settings.regularization)
-        users = tastes.withColumn("taste", F.col("taste").cast("array<float>"))
+        step = partial(als_steps.user_factors, **self._user_step_inputs(last.before, settings))
+        blocks = self._with_factors(self._blocks, last.before)
+        users = _per_block(blocks, step, "username string, taste array<float>")
         return AlsModel(users, last.after, settings)
 
     def iterate(
@@ -156,7 +160,7 @@ class AlsTrainer:
             totals = solved.select("gram", "loss").toArrow()
             gram = als_steps.total_gram(totals, settings.factors)
             after = GameFactors(solved.select(F.inline("games")), gram, size_of(solved).bytes)
-            yield Iteration(number, math.fsum(totals["loss"].to_pylist()), games, after)
+            yield Iteration(number, sum(sorted(totals["loss"].to_pylist())), games, after)
             games = after
 
     def _starting_factors(self, settings: AlsSettings, start: DataFrame | None) -> DataFrame:
@@ -172,17 +176,22 @@ class AlsTrainer:
             factor = F.coalesce("factor", F.array_repeat(F.lit(0.0), settings.factors))
         return rated.select("game_id", factor.cast(f"array<{settings.precision}>").alias("factor"))
 
-    def _next_factors(self, games: GameFactors, settings: AlsSettings) -> DataFrame:
-        ridge = settings.regularization
-        layout = {"width": settings.factors, "dtype": _DTYPES[settings.precision]}
-        game_blocks, senders = self._game_blocks, self._user_blocks
-        blocks = games.join_to(self._blocks)
+    def _with_factors(self, blocks: DataFrame, games: GameFactors) -> DataFrame:
+        joined = games.join_to(blocks)
         if games.table_bytes > broadcast_limit(blocks.sparkSession):
-            blocks = blocks.repartitionById(senders, "user_block")
+            return joined.repartitionById(self._user_blocks, "user_block")
+        return joined
 
-        user_step = partial(
-            als_steps.solve_users, gram=games.gram, ridge=ridge, receivers=game_blocks
-        )
+    def _user_step_inputs(self, games: GameFactors, settings: AlsSettings) -> dict:
+        dtype = np.float64 if self._has_extremes else _DTYPES[settings.precision]
+        return {"gram": games.gram, "ridge": settings.regularization, "dtype": dtype}
+
+    def _next_factors(self, games: GameFactors, settings: AlsSettings) -> DataFrame:
+        inputs = self._user_step_inputs(games, settings)
+        layout = {"width": settings.factors, "dtype": inputs["dtype"]}
+        game_blocks, senders = self._game_blocks, self._user_blocks
+        blocks = self._with_factors(self._blocks.drop("new_users"), games)
+        user_step = partial(als_steps.solve_users, receivers=game_blocks, **inputs)
         equations = _per_block(blocks, user_step, EQUATIONS_SCHEMA)
         while senders > FAN_IN:
             senders = math.ceil(senders / FAN_IN)
@@ -191,7 +200,8 @@ class AlsTrainer:
             merge_step = partial(als_steps.merge_equations, senders=senders, **layout)
             equations = _per_block(merging, merge_step, EQUATIONS_SCHEMA)
         by_game = equations.repartitionById(game_blocks, "game_block")
-        game_step = partial(als_steps.solve_games, ridge=ridge, **layout)
+        layout |= {"ridge": settings.regularization, "factor_type": _DTYPES[settings.precision]}
+        game_step = partial(als_steps.solve_games, **layout)
         return _per_block(by_game, game_step, SOLVED_SCHEMA.format(precision=settings.precision))
 
 

@@ -1,3 +1,4 @@
+from copy import deepcopy
 from dataclasses import replace
 
 import numpy as np
@@ -135,6 +136,26 @@ def test_a_stopped_fit_resumes_after_its_last_saved_iteration(spark, split, tmp_
     assert training.fit_resumably(other_ratings, folder, once) != resumed[:1]
 
 
+def test_very_strong_and_very_faint_ratings_keep_their_own_confidence(spark, split):
+    loud, start = deepcopy(split), np.random.default_rng(3).normal(size=(len(split.games), 4))
+    for row, column, strength in ((0, 0, 1e7), (0, 1, -1e7), (1, 0, -1e7), (2, 1, 1e-14)):
+        loud.strengths[row, column] = strength
+        loud.train[loud.users[row]][loud.games[column]] = 10 * strength
+    start = start.astype(np.float32)
+    table = frame(spark, "game_id bigint, factor array<float>", zip(loud.games, start))
+
+    losses = [step.loss for step in AlsTrainer(train_side(spark, loud)).iterate(SMALL, table)]
+
+    assert losses == pytest.approx(list(loud.losses(start.astype(float), 3)), rel=1e-5)
+
+
+def test_ratings_that_cannot_all_be_fitted_cost_their_full_strength(spark):
+    rows = [("ann", 1, 1e7), ("ann", 2, -1e7), ("bo", 1, -1e7), ("bo", 2, 1e7)]
+    ratings = frame(spark, "username string, game_id bigint, implicit_strength double", rows)
+    (step,) = AlsTrainer(ratings).iterate(AlsSettings(factors=1, iterations=1))
+    assert step.loss == pytest.approx(1e7, rel=1e-4)
+
+
 def test_absurd_ratings_leave_the_factors_finite(spark, split):
     ratings = train_side(spark, split)
     absurd = spark.createDataFrame([("loud", 1, 1e299), ("loud", 2, -1e19), ("faint", 1, 1e-300)])
