@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meeplemill.operators.joins import lookup_join
 from meeplemill.operators.ratings import in_catalog
 from meeplemill.operators.requests import REQUEST_DEFAULTS
 
@@ -40,6 +41,30 @@ def as_requests(lists: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def unknown_likes(lists: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(list_id, unknown_game_ids) for the parsed lists that hold ids which the catalog lacks."""
+    likes = lists.selectExpr("list_id", "explode(liked_game_ids) AS game_id")
+    unknown = lookup_join(likes, catalog, "game_id", "left_anti", columns=()).groupBy("list_id")
+    return unknown.agg(F.sort_array(F.collect_set("game_id")).alias("unknown_game_ids"))
+
+
+def with_outcomes(lists: DataFrame, requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """The answers to ``as_requests`` by list, and a row of rank 0 that says why a list has none."""
+    asked = requests.selectExpr("request_id AS list_id", "true AS has_likes")
+    status = (
+        F.when(F.col("status") != "ok", F.col("status"))
+        .when(F.isnull("has_likes"), "no_likes")
+        .when(F.isnull("rank"), "no_candidates")
+        .otherwise("ok")
+    )
+    return (
+        lists.join(asked, "list_id", "left")
+        .join(answers.withColumnRenamed("request_id", "list_id"), "list_id", "left")
+        .withColumns({"status": status, "rank": F.coalesce("rank", F.lit(0))})
+        .select("list_id", "rank", "status", "game_id", "name", "score", "cold_start")
+    )
+
+
 def _is_one_object(column: str) -> Column:
     """Whether the text is one JSON object and nothing more.
 

@@ -50,7 +50,8 @@ def load_ratings(spark: SparkSession, data_dir: str, *, binary: bool = False) ->
 
 def encode_catalog(catalog: DataFrame) -> tuple[DataFrame, FeatureSpace]:
     """The catalog's scoring columns with each game's content vector, and the vectors' space."""
-    stored = materialize(catalog.select(*SERVING_COLUMNS, "avg_weight", "mechanics", "categories"))
+    further = "max_play_time", "avg_weight", "mechanics", "categories"
+    stored = materialize(catalog.select(*SERVING_COLUMNS, *further))
     space = FeatureSpace.fit(stored)
     return materialize(with_vectors(stored, space).drop("avg_weight", "categories")), space
 

@@ -1,11 +1,13 @@
 """Jobs that check and answer the log of recommendation requests."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meeplemill.functions.sketches import SketchedBlock
-from meeplemill.operators import features
-from meeplemill.operators.als import GameFactors
+from meeplemill.functions.scoring import CellBlock
+from meeplemill.operators import features, liked_lists
+from meeplemill.operators.als import AlsSettings, GameFactors
 from meeplemill.operators.catalog import SERVING_COLUMNS
 from meeplemill.operators.liked_lists import as_requests, parse_liked_lists
 from meeplemill.operators.ranking import GameRanker
@@ -30,18 +32,40 @@ from meeplemill.plans.inputs import (
 from meeplemill.session import run_together
 from meeplemill.sources import artifacts
 from meeplemill.sources.exports import export, read_export, write_export
+from meeplemill.sources.json_files import read_liked_list_files
+from meeplemill.sources.model_store import ModelStore
 from meeplemill.sources.tables import read_table, report_table
 from meeplemill.workspace import materialize, output_folder
 
 
-def recommend(
-    spark: SparkSession, requests: DataFrame, model_dir: str, output_dir: str
-) -> DataFrame:
-    """Answer requests from a saved model, storing the answers and the rejected requests.
+def store_version(
+    model_dir: str,
+    games: DataFrame,
+    space: features.FeatureSpace,
+    factors: DataFrame,
+    settings: AlsSettings,
+) -> str:
+    """Add a model that was not evaluated to a store, and return the new version's folder."""
+    store = ModelStore(games.sparkSession, model_dir)
+    run_id, folder = store.begin_run()
+    artifacts.save_recommender(folder, games, space, factors, settings)
+    store.finish_run(run_id, "export", asdict(settings), {})
+    return folder
+
+
+def export_saved_model(spark: SparkSession, data_dir: str, model_dir: str) -> str:
+    """``store_version`` for the catalog and the saved factors of a data folder."""
+    games, space = encode_catalog(load_catalog(spark, data_dir))
+    factors = load_saved_factors(spark, data_dir)
+    return store_version(model_dir, games, space, factors, SAVED_SETTINGS)
+
+
+def recommend(recommender: Recommender, requests: DataFrame, output_dir: str) -> DataFrame:
+    """Answer requests, storing the answers and the rejected requests.
 
     A bad request is set aside with its errors and never fails the batch.
     """
-    recommender = artifacts.load_recommender(spark, model_dir)
+    spark = requests.sparkSession
     checked = materialize(check_requests(requests, recommender.games))
     answers, _ = run_together(
         spark,
@@ -51,6 +75,27 @@ def recommend(
     return answers
 
 
+def recommend_profiles(recommender: Recommender, profile_dir: str, output_dir: str) -> DataFrame:
+    """Store ten recommendations for each liked-list file of a folder, or the reason for none.
+
+    Each file stands alone and gets the default filters. Ids that the catalog lacks are ignored and
+    listed in the table ``profile_files``. A malformed file never fails the batch.
+    """
+    spark = recommender.games.sparkSession
+    files = materialize(read_liked_list_files(spark, profile_dir))
+    lists = materialize(parse_liked_lists(files))
+    requests = materialize(as_requests(lists, recommender.games))
+    outcomes = liked_lists.with_outcomes(lists, requests, recommender.answer(requests))
+    unknown = liked_lists.unknown_likes(lists, recommender.games)
+    report = files.drop("body").join(unknown, "list_id", "left")
+    stored, _ = run_together(
+        spark,
+        lambda: export(outcomes, output_dir, "profile_recommendations"),
+        lambda: write_export(report, output_dir, "profile_files"),
+    )
+    return stored
+
+
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with its defaults applied, whether it is valid, and if not, why."""
     return _checked(spark, data_dir).drop("requested_at", "liked_game_ids", "invalid_game_ids")
@@ -100,9 +145,9 @@ def content_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def content_rank_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``content_rank`` over a shortlist per request: true scores, with a few winners missed."""
+    """``content_rank`` over each request's nearest cells: true scores, with a few winners missed."""
     requests, games = _requests_and_games(spark, data_dir)
-    ranked = Recommender(games, block_type=SketchedBlock).rank_requests(requests, CONTENT_ONLY)
+    ranked = Recommender(games, block_type=CellBlock).rank_requests(requests, CONTENT_ONLY)
     return ranked.select("request_id", "rank", "game_id", "content_score")
 
 
@@ -153,7 +198,7 @@ def als_score_likes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_artifacts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export a model folder from the saved factors, and count each table's rows as read back."""
-    folder = _export_saved_model(spark, data_dir, output_dir)
+    folder = export_saved_model(spark, data_dir, output_folder(spark, output_dir))
     tables = artifacts.ITEM_FACTORS, artifacts.CONTENT_VECTORS, artifacts.SERVING_CATALOG
     counts = {name: read_export(spark, folder, name).count() for name in tables}
     counts["vocabulary"] = artifacts.load_feature_space(spark, folder).tag_count
@@ -164,16 +209,9 @@ def hybrid_recommend_saved_factors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export a model folder from the saved factors, and answer every request from it alone."""
-    folder = _export_saved_model(spark, data_dir, output_dir)
-    return recommend(spark, read_table(spark, data_dir, "recommend_requests"), folder, folder)
-
-
-def _export_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
     folder = output_folder(spark, output_dir)
-    games, space = encode_catalog(load_catalog(spark, data_dir))
-    factors = load_saved_factors(spark, data_dir)
-    artifacts.save_recommender(folder, games, space, factors, SAVED_SETTINGS)
-    return folder
+    recommender = artifacts.load_recommender(spark, export_saved_model(spark, data_dir, folder))
+    return recommend(recommender, read_table(spark, data_dir, "recommend_requests"), folder)
 
 
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from meeplemill.operators import evaluation
 from meeplemill.operators.als import DEFAULT_SETTINGS, AlsModel, AlsSettings, AlsTrainer
 from meeplemill.operators.evaluation import Holdout, precision_by, precision_figures
 from meeplemill.operators.profiling import stacked
-from meeplemill.operators.ratings import with_holdout_side
+from meeplemill.operators.ratings import with_holdout_side, with_strength
 from meeplemill.operators.recommend import DEFAULT_WEIGHTS, HybridWeights, Recommender
 from meeplemill.operators.requests import COLD_START_LIKES
 from meeplemill.plans import preparation, serving
@@ -22,18 +22,20 @@ from meeplemill.plans.inputs import (
     encode_catalog,
     load_catalog,
     load_encoded_games,
-    load_games,
     load_ratings,
     load_saved_factors,
 )
 from meeplemill.session import run_together
 from meeplemill.sources import artifacts, files
+from meeplemill.sources.artifacts import Run
 from meeplemill.sources.exports import read_export, write_export
+from meeplemill.sources.model_store import ModelStore
 from meeplemill.sources.tables import read_table, report_table
 from meeplemill.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
+STRENGTHS = ("scaled", "binary")
 ALS_WEIGHTS = tuple(Decimal(weight) for weight in ("0.0", "0.2", "0.4", "0.6", "0.8", "1.0"))
 
 # In order of preference, should two models do equally well: smaller, then more regularized.
@@ -47,6 +49,9 @@ _TRAINING_REPORT = """
     train_rows bigint, test_rows bigint, users bigint, games bigint, scored_rows bigint,
     item_factor_rows bigint, content_vector_rows bigint, feature_count int, rmse double,
     precision_at_10 double"""
+_PROMOTION_REPORT = """
+    step int, versions int, production_version int, strength string, positive_ratings bigint,
+    item_factor_rows bigint, rmse double, logged_rmse double, precision_at_10 double"""
 _SEARCH_REPORT = """
     factors int, regularization decimal(3,2), scored_rows bigint, users bigint, rmse double,
     precision_at_10 double, best boolean"""
@@ -60,46 +65,25 @@ def train(
     model_dir: str,
     settings: AlsSettings = DEFAULT_SETTINGS,
     weights: HybridWeights = DEFAULT_WEIGHTS,
+    *,
+    strength: str = STRENGTHS[0],
+    promote: bool = False,
 ) -> DataFrame:
-    """Train on the tables that ``preprocess`` wrote, evaluate, save the model and log the run.
+    """Train on the tables that ``preprocess`` wrote, evaluate, and store the model as a version.
 
-    Returns one row with the sizes of the data and the saved artifacts, and the holdout metrics.
+    Production changes only with ``promote``. Returns one row with the sizes of the data and the
+    saved artifacts, and the holdout metrics.
     """
     stored, names, catalog = (
         read_export(spark, clean_dir, name)
         for name in (preparation.RATINGS_TABLE, preparation.USERS_TABLE, preparation.CATALOG_TABLE)
     )
-    holdout = Holdout(stored.join(names, "user_id"))
-    model, (games, space), users, (train_rows, *users_and_games) = run_together(
-        spark,
-        lambda: AlsTrainer(holdout.train).fit(settings).materialized(),
-        lambda: encode_catalog(catalog),
-        holdout.evaluated_users,
-        holdout.train_sizes,
-    )
-    metrics, *_ = run_together(
-        spark,
-        lambda: holdout.model_metrics(model, users),
-        lambda: write_export(model.users, model_dir, artifacts.USER_FACTORS),
-        lambda: artifacts.save_recommender(
-            model_dir, games, space, model.games.table, settings, weights
-        ),
-    )
-    parameters = asdict(settings) | {f"{name}_weight": w for name, w in asdict(weights).items()}
-    artifacts.log_runs(spark, model_dir, "train", [(parameters, metrics)])
-
-    row = (
-        train_rows,
-        metrics["test_rows"],
-        *users_and_games,
-        metrics["scored_rows"],
-        read_export(spark, model_dir, artifacts.ITEM_FACTORS).count(),
-        read_export(spark, model_dir, artifacts.CONTENT_VECTORS).count(),
-        artifacts.load_feature_space(spark, model_dir).length,
-        metrics["rmse"],
-        metrics["precision_at_10"],
-    )
-    return report_table(spark, [row], _TRAINING_REPORT)
+    holdout = Holdout(with_strength(stored.join(names, "user_id"), binary=strength == "binary"))
+    store = ModelStore(spark, model_dir)
+    version, report = _train_version(store, holdout, catalog, settings, weights, strength)
+    if promote:
+        store.promote(version)
+    return report
 
 
 def fit_resumably(ratings: DataFrame, folder: str, settings: AlsSettings) -> list[float]:
@@ -135,11 +119,41 @@ def train_recommender(
     output_dir: str | None = None,
     settings: AlsSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Clean the raw tables, then train, evaluate and save the recommender."""
-    folder = output_folder(spark, output_dir)
-    games, ratings = load_games(spark, data_dir), materialize(load_ratings(spark, data_dir))
-    preparation.write_clean_tables(games, ratings, f"{folder}/clean")
-    return train(spark, f"{folder}/clean", folder, settings)
+    """Clean the raw tables, then train, evaluate and store the recommender as a new version."""
+    store = ModelStore(spark, output_folder(spark, output_dir))
+    holdout, catalog = Holdout(load_ratings(spark, data_dir)), load_catalog(spark, data_dir)
+    return _train_version(store, holdout, catalog, settings, DEFAULT_WEIGHTS, STRENGTHS[0])[1]
+
+
+def promote_model_versions(
+    spark: SparkSession, data_dir: str, settings: AlsSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Rehearse a release in a new store, reporting the production model after each of four steps.
+
+    A model on scaled strengths is trained and promoted; one on binary strengths is trained; it is
+    promoted; that is rolled back. Each time the production model is loaded and measured afresh.
+    """
+    store, catalog = ModelStore(spark, output_folder(spark)), load_catalog(spark, data_dir)
+    holdouts = {
+        strength: Holdout(load_ratings(spark, data_dir, binary=strength == "binary"))
+        for strength in STRENGTHS
+    }
+
+    def trained(strength: str) -> int:
+        holdout = holdouts[strength]
+        return _train_version(store, holdout, catalog, settings, DEFAULT_WEIGHTS, strength)[0]
+
+    steps = (
+        lambda: store.promote(trained("scaled")),
+        lambda: trained("binary"),
+        lambda: store.promote(store.versions()[-1]),
+        store.roll_back,
+    )
+    rows = []
+    for number, step in enumerate(steps, start=1):
+        step()
+        rows.append((number, *_production_figures(spark, store, holdouts["scaled"])))
+    return report_table(spark, rows, _PROMOTION_REPORT)
 
 
 def hybrid_recommend(
@@ -155,9 +169,9 @@ def hybrid_recommend(
         lambda: _fitted(spark, data_dir, settings),
         lambda: encode_catalog(load_catalog(spark, data_dir)),
     )
-    artifacts.save_recommender(folder, games, space, model.games.table, model.settings)
+    saved = serving.store_version(folder, games, space, model.games.table, model.settings)
     requests = read_table(spark, data_dir, "recommend_requests")
-    return serving.recommend(spark, requests, folder, folder)
+    return serving.recommend(artifacts.load_recommender(spark, saved), requests, folder)
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,7 +306,7 @@ def weight_tuning(
     figures = precision_by(hits, "blend", range(len(blends))).toArrow()
     results = figures.sort_by("blend").drop_columns("blend").to_pylist()
 
-    runs = [(asdict(model.settings) | blend, result) for blend, result in zip(blends, results)]
+    runs = [Run(asdict(model.settings) | blend, result) for blend, result in zip(blends, results)]
     artifacts.log_runs(spark, output_folder(spark, output_dir), "weight_tuning", runs)
     best = max(results, key=lambda result: result["hits"])
     rows = [(w, *result.values(), result is best) for w, result in zip(ALS_WEIGHTS, results)]
@@ -315,10 +329,10 @@ def als_parameter_search(
         return model, holdout.model_metrics(model, users)
 
     attempts = run_together(spark, *(partial(attempt, settings) for settings in grid))
-    runs = [(asdict(model.settings), metrics) for model, metrics in attempts]
+    runs = [Run(asdict(model.settings), metrics) for model, metrics in attempts]
+    (best, _), best_run = max(zip(attempts, runs), key=lambda tried: tried[1].metrics["hits"])
+    artifacts.save_model(best, ModelStore(spark, folder).folder_of_run(best_run.run_id))
     artifacts.log_runs(spark, folder, "als_parameter_search", runs)
-    best, _ = max(attempts, key=lambda tried: tried[1]["hits"])
-    artifacts.save_model(best, folder)
     rows = [
         (
             model.settings.factors,
@@ -331,9 +345,63 @@ def als_parameter_search(
     return report_table(spark, rows, _SEARCH_REPORT)
 
 
+def _train_version(
+    store: ModelStore,
+    holdout: Holdout,
+    catalog: DataFrame,
+    settings: AlsSettings,
+    weights: HybridWeights,
+    strength: str,
+) -> tuple[int, DataFrame]:
+    """Fit, measure and store a model. Returns its version and the training report."""
+    spark, (run_id, folder) = catalog.sparkSession, store.begin_run()
+    model, (games, space), users, sizes = run_together(
+        spark,
+        lambda: AlsTrainer(holdout.train).fit(settings).materialized(),
+        lambda: encode_catalog(catalog),
+        holdout.evaluated_users,
+        holdout.train_sizes,
+    )
+
+    def save_and_read_back() -> tuple[int, int, int]:
+        artifacts.save_recommender(folder, games, space, model.games.table, settings, weights)
+        return (
+            read_export(spark, folder, artifacts.ITEM_FACTORS).count(),
+            read_export(spark, folder, artifacts.CONTENT_VECTORS).count(),
+            artifacts.load_feature_space(spark, folder).length,
+        )
+
+    metrics, saved_sizes, _ = run_together(
+        spark,
+        lambda: holdout.model_metrics(model, users) | sizes,
+        save_and_read_back,
+        lambda: write_export(model.users, folder, artifacts.USER_FACTORS),
+    )
+    parameters = asdict(settings) | {f"{name}_weight": w for name, w in asdict(weights).items()}
+    version = store.finish_run(run_id, "train", parameters | {"strength": strength}, metrics)
+    log.info("Stored run %s as version %d", run_id, version)
+    counts = "train_rows", "test_rows", "train_users", "train_games", "scored_rows"
+    row = *map(metrics.get, counts), *saved_sizes, metrics["rmse"], metrics["precision_at_10"]
+    return version, report_table(spark, [row], _TRAINING_REPORT)
+
+
+def _production_figures(spark: SparkSession, store: ModelStore, holdout: Holdout) -> tuple:
+    version = store.production_version()
+    run, model = store.logged_run(version), artifacts.load_model(spark, store.folder_of(version))
+    return (
+        len(store.versions()),
+        version,
+        run.parameters["strength"],
+        int(run.metrics["positive_ratings"]),
+        model.games.table.count(),
+        holdout.rating_error(model).first().rmse,
+        run.metrics["rmse"],
+        run.metrics["precision_at_10"],
+    )
+
+
 def _train_side(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = with_holdout_side(load_ratings(spark, data_dir))
-    return materialize(split.where("side = 'train'")["username", "game_id", "implicit_strength"])
+    return Holdout(load_ratings(spark, data_dir)).train
 
 
 def _fitted(spark: SparkSession, data_dir: str, settings: AlsSettings) -> tuple[Holdout, AlsModel]:

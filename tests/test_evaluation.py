@@ -8,6 +8,7 @@ from meeplemill.operators.als import AlsSettings
 from meeplemill.plans import serving, training
 from meeplemill.sources import artifacts
 from meeplemill.sources.exports import read_export
+from meeplemill.sources.model_store import ModelStore
 from meeplemill.sources.tables import read_table
 from tests import brute_force
 from tests.support import approx_rows, rows_of
@@ -35,7 +36,7 @@ def trained(spark, awkward_dir, tmp_path_factory):
 @pytest.fixture(scope="module")
 def factors(spark, trained):
     """The saved user and game factors. Training is seeded, so every other job fits the same."""
-    model = artifacts.load_model(spark, trained[0])
+    model = artifacts.load_model(spark, ModelStore(spark, trained[0]).folder_of(1))
     tables = model.users, model.games.table
     return [{key: np.array(factor) for key, factor in table.collect()} for table in tables]
 
@@ -104,7 +105,8 @@ def test_predictions_cover_the_known_held_out_pairs(spark, awkward_dir, factors,
 
 def test_requests_are_answered_from_the_trained_factors(spark, awkward_dir, trained, tmp_path):
     requests = read_table(spark, awkward_dir, "recommend_requests")
-    from_saved = serving.recommend(spark, requests, trained[0], str(tmp_path))
+    saved = artifacts.load_recommender(spark, ModelStore(spark, trained[0]).folder_of(1))
+    from_saved = serving.recommend(saved, requests, str(tmp_path))
     answers = training.hybrid_recommend(spark, awkward_dir, settings=SETTINGS)
     assert rows_of(answers) == approx_rows(rows_of(from_saved), 1e-6)
 
@@ -149,8 +151,10 @@ def test_the_search_saves_its_most_precise_model(spark, awkward_dir, trained, tm
     by_merit = sorted(rows, key=lambda row: (row.precision_at_10, -row.factors, row.regularization))
     assert best == by_merit[-1]
     assert default.rmse == pytest.approx(trained[1].rmse)
-    assert artifacts.load_model(spark, str(tmp_path)).settings.factors == best.factors
-    assert read_export(spark, str(tmp_path), artifacts.RUNS).count() == 4
+    runs = read_export(spark, str(tmp_path), artifacts.RUNS).collect()
+    (run_id,) = [run.run_id for run in runs if run.metrics["rmse"] == best.rmse]
+    saved = artifacts.load_model(spark, ModelStore(spark, str(tmp_path)).folder_of_run(run_id))
+    assert (len(runs), saved.settings.factors) == (4, best.factors)
 
 
 def test_the_model_beats_popularity_on_held_out_ratings(spark, sample_dir):
