@@ -17,6 +17,11 @@ def terms(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def sentences(text: Column | str) -> Column:
+    """A chunk's text, cut at each space that follows a full stop, '!' or '?'."""
+    return F.split(text, r"(?<=[.!?]) ")
+
+
 def folded(text: Column | str) -> Column:
     """The form in which titles are compared: lower case, without surrounding spaces."""
     return F.lower(F.trim(text))

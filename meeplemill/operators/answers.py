@@ -9,9 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meeplemill.functions.text import terms, words
+from meeplemill.functions.text import sentences, terms, words
 from meeplemill.operators.joins import spread
-from meeplemill.operators.top_k import first_per_group
 
 EXCERPT_LENGTH = 200
 NOT_FOUND = "I could not find that in the rulebook."
@@ -33,6 +32,8 @@ FRAMING_WORDS = """
     would you
 """
 
+_PAGE_MENTION = r"(?i)\b(?:pages?|pp?\.) ?\d+(?:(?:, |,? and )\d+)*+"
+
 # Takes a batch of system prompts and user prompts, and returns an answer for each.
 LanguageModel = Callable[[Sequence[str], Sequence[str]], Sequence[str]]
 
@@ -56,63 +57,72 @@ def citations() -> list[Column]:
 
 def prompts(questions: DataFrame) -> DataFrame:
     """(question_id, chunk_ids, pages, system_prompt, user_prompt) for the accepted questions."""
-    passages = F.transform(
-        "results", lambda result: F.format_string("[Page %d]\n%s", result.page, result.text)
-    )
-    user_prompt = F.format_string(USER_PROMPT_FORMAT, F.concat_ws("\n\n", passages), "question")
     return questions.where("status = 'ok'").select(
         "question_id",
         *citations(),
         F.lit(SYSTEM_PROMPT).alias("system_prompt"),
-        user_prompt.alias("user_prompt"),
+        _user_prompt().alias("user_prompt"),
     )
 
 
 def model_answers(questions: DataFrame, load_model: Callable[[], LanguageModel]) -> DataFrame:
-    """(question_id, answer, found, pages) from a language model that each task loads once."""
+    """(question_id, answer, found, pages, sources) from a model that each task loads once.
+
+    ``pages`` are the retrieved pages that the answer cites.
+    """
 
     @F.arrow_udf("string")
-    def generate(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def generate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = load_model()
-        for system, user in batches:
-            yield pa.array(model(system.to_pylist(), user.to_pylist()), pa.string())
+        for asked in batches:
+            yield pa.array(model([SYSTEM_PROMPT] * len(asked), asked.to_pylist()), pa.string())
 
     found = ~F.col("answer").contains(NOT_FOUND)
-    pages = F.when(found, F.sort_array(F.array_distinct("pages"))).otherwise(F.array())
+    mentions = F.concat_ws(" ", F.regexp_extract_all("answer", F.lit(_PAGE_MENTION), 0))
+    numbers = F.regexp_extract_all(mentions, F.lit(r"\d+"), 0)
+    cited = F.filter("results.page", lambda at: found & F.array_contains(numbers, at.cast("string")))
+    pages = F.sort_array(F.array_distinct(cited))
     return (
-        spread(prompts(questions), "question_id")
-        .withColumn("answer", generate.asNondeterministic()("system_prompt", "user_prompt"))
-        .select("question_id", "answer", found.alias("found"), pages.alias("pages"))
+        spread(questions.where("status = 'ok'"), "question_id")
+        .withColumn("answer", generate.asNondeterministic()(_user_prompt()))
+        .select("question_id", "answer", found.alias("found"), pages.alias("pages"), sources())
     )
 
 
 def quoted_answers(questions: DataFrame, least_coverage: float = 0.6) -> DataFrame:
-    """(question_id, answer, found, pages) without a model, by quoting the rulebook.
+    """(question_id, answer, found, pages, sources) without a model, by quoting the rulebook.
 
     The answer is the retrieved sentence that holds most of the question's subject words, with its
     page. If none holds the share ``least_coverage`` of them, the answer is ``NOT_FOUND``.
     """
-    subject = F.array_except(terms("question"), words(F.lit(FRAMING_WORDS)))
-    sentences = (
+
+    def judged(result: Column) -> Column:
+        def with_figures(sentence: Column) -> Column:
+            lacking = F.size(F.array_except("subject", terms(sentence))).alias("lacking")
+            return F.struct(lacking, result.rank, sentence.alias("text"), result.page.alias("page"))
+
+        return F.transform(sentences(result.text), with_figures)
+
+    subject = F.array_except(terms("question"), words(F.lit(FRAMING_WORDS))).alias("subject")
+    best, size = F.col("best"), F.size("subject")
+    found = (size > 0) & (F.try_divide(size - best.lacking, size) >= least_coverage)
+    quote = F.format_string("%s (page %d)", best.text, best.page)
+    return (
         spread(questions.where("status = 'ok'"), "question_id")
-        .withColumn("subject", subject)
-        .select("question_id", "subject", F.inline("results"))
-        .withColumn("sentence", F.explode(F.array_distinct(F.split("text", r"(?<=[.!?]) "))))
+        .select("question_id", "results", subject)
+        .withColumn("best", F.array_min(F.flatten(F.transform("results", judged))))
+        .select(
+            "question_id",
+            F.when(found, quote).otherwise(NOT_FOUND).alias("answer"),
+            found.alias("found"),
+            F.when(found, F.array(best.page)).otherwise(F.array()).alias("pages"),
+            sources(),
+        )
     )
-    covered = F.size(F.array_intersect("subject", terms("sentence")))
-    scored = sentences.select(
-        "question_id",
-        F.try_divide(covered, F.size("subject")).alias("coverage"),
-        F.col("rank").alias("chunk_rank"),
-        "sentence",
-        "page",
-    )
-    best = first_per_group(scored, ["question_id"], [F.desc("coverage"), "chunk_rank", "sentence"])
-    found = F.coalesce(F.col("coverage") >= least_coverage, F.lit(False))
-    quote = F.format_string("%s (page %d)", "sentence", "page")
-    return best.select(
-        "question_id",
-        F.when(found, quote).otherwise(NOT_FOUND).alias("answer"),
-        found.alias("found"),
-        F.when(found, F.array("page")).otherwise(F.array()).alias("pages"),
+
+
+def _user_prompt() -> Column:
+    passages = F.transform(
+        "results", lambda result: F.format_string("[Page %d]\n%s", result.page, result.text)
     )
+    return F.format_string(USER_PROMPT_FORMAT, F.concat_ws("\n\n", passages), "question")

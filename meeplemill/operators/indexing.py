@@ -1,7 +1,7 @@
 """The stored rulebook index: chunks with their vectors, and a manifest of what they came from."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +10,9 @@ from meeplemill.functions.encoders import HASHED_TERMS, Encoder
 from meeplemill.functions.vectors import VECTOR_TYPE
 from meeplemill.operators.fingerprints import CHANGE_ORDER, change_status, latest_changes
 from meeplemill.operators.joins import lookup_join
-from meeplemill.operators.pages import PdfReader, cut_chunks, registered_pages, under_slugs
+from meeplemill.operators.pages import PdfReader, cut_chunks, is_pdf, registered_pages, under_slugs
 from meeplemill.operators.retrieval import Retriever
-from meeplemill.session import run_together
+from meeplemill.session import run_together, task_count
 from meeplemill.sources.table_store import Change, Table, TableStore
 from meeplemill.workspace import materialize, size_of
 
@@ -26,11 +26,12 @@ _TABLES = {
     "chunks": Table(
         f"""chunk_id string, game_slug string, source_file string, page int, chunk_index int,
         text string, token_count int, content_hash string, embedding {VECTOR_TYPE}""",
-        ("chunk_id",),
+        ("game_slug", "chunk_id"),
     ),
     # One row per slug, so that an edit to the registry is noticed like an edit to a file.
     "manifest": Table(
-        "slug string, filename string, mtime double, sha256 string, encoder string", ("slug",)
+        "slug string, filename string, mtime double, sha256 string, encoder string, reader string",
+        ("slug",),
     ),
     # The last logged change seen for each file, deletions included.
     "applied": Table("filename string, modified_at timestamp_ntz, change_id bigint", ("filename",)),
@@ -63,7 +64,8 @@ class RulebookIndex:
     """The index in one folder.
 
     Every update publishes its chunks and its manifest in one commit, after both are written. A
-    run that stops early therefore changes nothing, and a rerun does its work again.
+    run that stops early therefore changes nothing, and a rerun does its work again. Chunks lie in
+    ``buckets`` by slug, by default one per task, and questions and changes read only their own.
     """
 
     def __init__(
@@ -72,34 +74,40 @@ class RulebookIndex:
         folder: str,
         encoder: Encoder = HASHED_TERMS,
         pdf_reader: PdfReader | None = None,
+        buckets: int | None = None,
     ):
         self.encoder = encoder
         self._pdf_reader = pdf_reader
-        self._store = TableStore(spark, folder, _TABLES)
+        chunks = replace(_TABLES["chunks"], buckets=buckets or task_count(spark))
+        self._store = TableStore(spark, folder, _TABLES | {"chunks": chunks})
 
     def exists(self) -> bool:
         """Whether any update has been completed in the folder."""
         return self._store.commits > 0
 
-    def chunks(self) -> DataFrame:
-        """Every stored chunk with its text, its place and its ``embedding``."""
-        return self._store.read("chunks")
+    def chunks(self, near: DataFrame | None = None) -> DataFrame:
+        """The chunks with text, place and ``embedding``: all, or the buckets of some slugs."""
+        return self._store.read("chunks", near)
+
+    def expire(self) -> None:
+        """Free what this object wrote and has since replaced; see ``TableStore.expire``."""
+        self._store.expire()
 
     def manifest(self) -> DataFrame:
-        """(slug, filename, mtime, sha256, encoder) for every slug whose file was found."""
+        """(slug, filename, mtime, sha256, encoder, reader) for every slug whose file was found."""
         return self._store.read("manifest")
 
     def listing(self) -> DataFrame:
         """Every chunk's identity, with its file's hash and the number of entries in its vector."""
         hashes = self.manifest().selectExpr("slug AS game_slug", "sha256 AS file_sha256")
         sized = self.chunks().withColumn("nonzero_slots", F.size("embedding.positions"))
-        return sized.join(hashes, "game_slug").select(*LISTING_COLUMNS)
+        return lookup_join(sized, hashes, "game_slug").select(*LISTING_COLUMNS)
 
     def retriever(self, registry: DataFrame) -> Retriever:
         """A retriever over the stored chunks. Vectors of different encoders cannot be compared."""
         if other := self.manifest().where(F.col("encoder") != self.encoder.name).first():
             raise ValueError(f"The index was built with {other.encoder}, not {self.encoder.name}.")
-        return Retriever(registry, self.chunks(), self.encoder)
+        return Retriever(registry, self.chunks, self.encoder)
 
     def encode(self, files: DataFrame, registry: DataFrame) -> DataFrame:
         """``embedded_chunks`` with this index's encoder and PDF reader."""
@@ -108,8 +116,8 @@ class RulebookIndex:
     def update(self, registry: DataFrame, files: DataFrame, *, full: bool = False) -> IndexRun:
         """Bring the index in line with a resolved registry and a whole ``fingerprinted`` folder.
 
-        Only slugs whose file, bytes or encoder differ from the manifest are embedded, unless
-        ``full``. Slugs whose entry or file is gone are purged.
+        Only slugs whose file, bytes, encoder or PDF reader differ from the manifest are embedded,
+        unless ``full``. Slugs whose entry or file is gone are purged.
         """
         return self._synchronize(self.manifest(), registry, files, full or not self.exists(), {})
 
@@ -126,30 +134,33 @@ class RulebookIndex:
     def upsert(self, chunks: DataFrame) -> DataFrame:
         """Merge ``encode``d chunks by id. Returns each one's ``chunk_id`` and ``action``.
 
-        A chunk that equals the stored one is not written, so a repeat changes nothing.
+        A chunk that equals the stored one is not written, so a repeat changes nothing. A slug that
+        does change no longer matches any file, so the next ``update`` embeds it again.
         """
-        identity = F.struct("source_file", "content_hash")
-        stored = self.chunks().select("chunk_id", identity.alias("stored"))
+        chunks, identity = materialize(chunks), F.struct("source_file", "content_hash")
+        stored = self.chunks(chunks).select("chunk_id", identity.alias("stored"))
         action = (
             F.when(F.isnull("stored"), "inserted")
             .when(identity == F.col("stored"), "same")
             .otherwise("updated")
         )
-        merged = materialize(chunks.join(stored, "chunk_id", "left").withColumn("action", action))
-        self._store.commit({"chunks": Change(merged.where("action != 'same'"))})
-        log.info("Added %d chunks", merged.where("action = 'inserted'").count())
-        return merged.select("chunk_id", "action")
+        merged = chunks.join(stored, "chunk_id", "left")
+        actions = materialize(merged.select("chunk_id", action.alias("action")))
+        changed = lookup_join(chunks, actions.where("action != 'same'"), "chunk_id", "left_semi")
+        entries = changed.groupBy(F.col("game_slug").alias("slug")).agg(
+            F.max("source_file").alias("filename"),
+            F.lit(self.encoder.name).alias("encoder"),
+            *(F.lit(None).alias(unknown) for unknown in ("mtime", "sha256", "reader")),
+        )
+        self._store.commit({"chunks": Change(changed), "manifest": Change(entries)})
+        log.info("Added %d chunks", actions.where("action = 'inserted'").count())
+        return actions
 
     def purge(self, files: DataFrame) -> None:
         """Delete the chunks and manifest rows of each given ``filename``, under all its slugs."""
-        names = materialize(files.select("filename"))
-        chunks = self.chunks().selectExpr("chunk_id", "source_file AS filename")
-        self._store.commit(
-            {
-                name: Change(deletes=lookup_join(rows, names, "filename", "left_semi"))
-                for name, rows in (("chunks", chunks), ("manifest", self.manifest()))
-            }
-        )
+        gone = materialize(lookup_join(self.manifest(), files, "filename", "left_semi", columns=()))
+        stale = self._chunks_of(gone)
+        self._store.commit({"chunks": Change(deletes=stale), "manifest": Change(deletes=gone)})
 
     def _synchronize(
         self,
@@ -160,7 +171,10 @@ class RulebookIndex:
         also: dict[str, Change],
     ) -> IndexRun:
         """Replace the ``recorded`` part of the index by what the registry finds among ``files``."""
-        found = registry.join(files, "filename").withColumn("encoder", F.lit(self.encoder.name))
+        reader = F.when(is_pdf(), F.lit(_name_of(self._pdf_reader))).alias("reader")
+        encoder = F.lit(self.encoder.name).alias("encoder")
+        sources = files.select("filename", "mtime", "sha256", encoder, reader)
+        found = lookup_join(registry, sources, "filename")
         plan = materialize(_compare(recorded, found, full))
         updated = materialize(plan.where("status IN ('new', 'changed')")["slug", "new.filename"])
         chunks = self.encode(files, updated) if size_of(updated).rows else None
@@ -181,13 +195,17 @@ class RulebookIndex:
         return IndexRun(*work, updated.select("slug"))
 
     def _chunks_of(self, slugs: DataFrame) -> DataFrame:
-        chunks = self.chunks().selectExpr("chunk_id", "game_slug AS slug")
-        return lookup_join(chunks, slugs, "slug", "left_semi", columns=())
+        wanted = slugs.selectExpr("slug AS game_slug")
+        return lookup_join(self.chunks(wanted), wanted, "game_slug", "left_semi")
+
+
+def _name_of(reader: PdfReader | None) -> str:
+    return getattr(reader, "__qualname__", type(reader).__qualname__) if reader else "none"
 
 
 def _compare(recorded: DataFrame, found: DataFrame, full: bool) -> DataFrame:
     """Per slug: its ``old`` and ``new`` source, a ``status``, and whether its entry ``differs``."""
-    source = F.struct("filename", "sha256", "encoder")
+    source = F.struct("filename", "sha256", "encoder", "reader")
     both = recorded.select("slug", source.alias("old"), F.col("mtime").alias("old_mtime")).join(
         found.select("slug", source.alias("new"), "mtime"), "slug", "full"
     )

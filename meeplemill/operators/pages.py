@@ -36,6 +36,11 @@ def read_with_pypdf(content: bytes) -> list[str]:
         return []
 
 
+def is_pdf() -> Column:
+    """Whether a file's ``content`` is a real PDF."""
+    return F.startswith("content", F.lit(PDF_SIGNATURE))
+
+
 def split_pages(files: DataFrame, pdf_reader: PdfReader | None = None) -> DataFrame:
     """(filename, page, text) of the pages that hold a word, numbered from 1 with gaps for others.
 
@@ -46,9 +51,8 @@ def split_pages(files: DataFrame, pdf_reader: PdfReader | None = None) -> DataFr
     as_text = F.split(F.try_validate_utf8(F.col("content").cast("string")), "\f")
     paged = files.withColumn("pages", as_text)
     if pdf_reader is not None:
-        is_pdf = F.startswith("content", F.lit(PDF_SIGNATURE))
-        from_pdf = files.where(is_pdf).withColumn("pages", _pdf_pages(pdf_reader))
-        paged = paged.where(~is_pdf).union(from_pdf)
+        from_pdf = files.where(is_pdf()).withColumn("pages", _pdf_pages(pdf_reader))
+        paged = paged.where(~is_pdf()).union(from_pdf)
     return (
         paged.select("filename", F.posexplode_outer("pages").alias("index", "text"))
         .where(F.col("text").rlike(NOT_WHITE_SPACE))

@@ -23,6 +23,17 @@ def resolve_registry(entries: DataFrame) -> DataFrame:
     return latest.select("slug", filename.alias("filename"), "display_name", "game_id")
 
 
+def registry_edits(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """(slug, action) for the later of two resolved registries: 'added', 'repointed' or 'kept'."""
+    action = (
+        F.when(F.isnull("old_filename"), "added")
+        .when(F.col("old_filename") == F.col("filename"), "kept")
+        .otherwise("repointed")
+    )
+    before = earlier.selectExpr("slug", "filename AS old_filename")
+    return later.join(before, "slug", "left").select("slug", action.alias("action"))
+
+
 def audit_registry(entries: DataFrame, files: DataFrame, games: DataFrame) -> DataFrame:
     """(finding, subject) for each mismatch between the registry, the folder and the catalog."""
     registry, slug = materialize(resolve_registry(entries)), F.col("slug")

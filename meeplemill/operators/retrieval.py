@@ -1,8 +1,9 @@
 """Rules questions: checking them, and finding the nearest chunks of their own game's rulebook."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from meeplemill.functions.batches import whole_groups
 from meeplemill.functions.encoders import HASHED_TERMS, Encoder
-from meeplemill.functions.neighbours import Search, exact_search, search_tiles
-from meeplemill.functions.scoring import rounded
+from meeplemill.functions.neighbours import chunk_cells, group_vectors, search_tiles
+from meeplemill.functions.selection import rounded
 from meeplemill.operators.joins import block_of, every_block, lookup_join, spread
 from meeplemill.operators.top_k import top_per_group
 from meeplemill.session import rows_per_task
@@ -61,76 +62,104 @@ def check_questions(questions: DataFrame, sizes: DataFrame) -> DataFrame:
     return sized.select(*asked.columns, status.alias("status"))
 
 
+def with_cells(chunks: DataFrame) -> DataFrame:
+    """Add each chunk's ``cell`` within its rulebook. A search of such chunks is approximate."""
+    block = ["game_slug", "chunk_block"]
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, offsets in whole_groups(batches, block):
+            cells = np.concatenate(list(map(chunk_cells, group_vectors(rows, offsets))))
+            yield from rows.append_column("cell", pa.array(cells)).to_batches()
+
+    sizes = chunks.groupBy("game_slug").agg(_blocks(chunks).alias("chunk_blocks"))
+    placed = lookup_join(chunks, sizes, "game_slug").select(
+        *chunks.columns, block_of(F.col("chunk_blocks"), "chunk_id").alias("chunk_block")
+    )
+    in_order = spread(placed, *block).sortWithinPartitions(*block, "page", "chunk_index")
+    return in_order.mapInArrow(label, f"{placed.schema.toDDL()}, cell bigint").drop("chunk_block")
+
+
 class Retriever:
-    """Embedded chunks and their registry, prepared once for any number of question tables."""
+    """Searches embedded chunks for any number of question tables.
 
-    def __init__(self, registry: DataFrame, chunks: DataFrame, encoder: Encoder = HASHED_TERMS):
-        self._chunks = chunks
-        self._encoder = encoder
-        self._sizes = materialize(rulebook_sizes(registry, chunks))
+    ``chunks_near`` takes rows with a ``game_slug`` and gives at least the chunks of those slugs.
+    """
+
+    def __init__(
+        self,
+        registry: DataFrame,
+        chunks_near: Callable[[DataFrame], DataFrame],
+        encoder: Encoder = HASHED_TERMS,
+    ):
+        self._registry, self._chunks_near, self._encoder = registry, chunks_near, encoder
 
     def check(self, questions: DataFrame) -> DataFrame:
         """``check_questions`` against these rulebooks."""
-        return materialize(check_questions(questions, self._sizes))
+        return self._check(questions, self._chunks_near(questions))
+
+    def nearest(self, checked: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        """(question_id, rank, chunk_id, page, similarity) and the chunks' ``carry`` columns.
+
+        Every 'ok' question is compared with the chunks of its slug, and only each tile's winners
+        become rows. Ranks follow the cosine rounded to 6 decimals, then the place in the rulebook.
+        """
+        return self._nearest(checked, self._chunks_near(checked), carry)
 
     def serve(self, questions: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """The checked questions with their ``nearest`` rows as ``results``, empty if rejected."""
-        checked = self.check(questions)
-        nearest = self.nearest(checked, carry)
+        chunks = self._chunks_near(questions)
+        checked = self._check(questions, chunks)
+        nearest = self._nearest(checked, chunks, carry)
         in_order = F.sort_array(F.collect_list(F.struct(nearest.columns[1:])))
         lists = nearest.groupBy("question_id").agg(in_order.alias("results"))
         listed = checked.join(lists, "question_id", "left")
         return listed.withColumn("results", F.coalesce("results", F.array()))
 
-    def nearest(
-        self, checked: DataFrame, carry: Sequence[str] = (), search: Search = exact_search
-    ) -> DataFrame:
-        """(question_id, rank, chunk_id, page, similarity) and the chunks' ``carry`` columns.
-
-        Every 'ok' question is compared with the chunks of its slug, and only each tile's winners
-        become rows. Ranks follow the cosine rounded to 6 decimals, then the place in the rulebook.
-        """
-        chunk_columns = [*_CHUNK_COLUMNS, *carry]
+    def _check(self, questions: DataFrame, chunks: DataFrame) -> DataFrame:
+        return materialize(check_questions(questions, rulebook_sizes(self._registry, chunks)))
 
+    def _nearest(self, checked: DataFrame, chunks: DataFrame, carry: Sequence[str]) -> DataFrame:
         def winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows, offsets in whole_groups(batches, _TILE):
-                askers, found, cosines = search_tiles(rows, offsets, search)
+                askers, found, cosines = search_tiles(rows, offsets)
                 columns = {name: rows[name].take(askers) for name in _QUESTION_COLUMNS}
-                columns |= {name: rows[name].take(found) for name in chunk_columns}
+                columns |= {name: rows[name].take(found) for name in _CHUNK_COLUMNS}
                 scores = {"similarity": cosines, "rounded": rounded(cosines)}
                 yield from pa.table(columns | scores).to_batches()
 
-        tiles = self._tiles(checked.where("status = 'ok'"), chunk_columns)
-        schema = StructType([tiles.schema[name] for name in (*_QUESTION_COLUMNS, *chunk_columns)])
+        tiles = self._tiles(checked.where("status = 'ok'"), chunks)
+        schema = StructType([tiles.schema[name] for name in (*_QUESTION_COLUMNS, *_CHUNK_COLUMNS)])
         schema.add("similarity", "double").add("rounded", "double")
         scored = tiles.mapInArrow(winners, schema)
         order = [F.desc("rounded"), "page", "chunk_index"]
-        return (
+        ranked = (
             top_per_group(scored, ["question_id"], order, CHUNKS_RANGE[1])
             .where("rank <= top_k_chunks")
-            .select("question_id", "rank", "chunk_id", "page", "similarity", *carry)
+            .select("question_id", "rank", "chunk_id", "page", "similarity")
         )
+        if not carry:
+            return ranked
+        ranked = materialize(ranked)
+        cited = lookup_join(chunks, ranked, "chunk_id", "left_semi", columns=())
+        return lookup_join(ranked, cited, "chunk_id", columns=carry).select(*ranked.columns, *carry)
 
-    def _tiles(self, questions: DataFrame, chunk_columns: Sequence[str]) -> DataFrame:
+    def _tiles(self, questions: DataFrame, chunks: DataFrame) -> DataFrame:
         """Chunks and questions sorted into tiles, each one matrix product of bounded size.
 
         Most slugs are one tile. A much-asked or very long rulebook has its questions and its
         chunks cut into blocks, and every pair of blocks is a tile, so it is not left to one task.
         """
-        side = 2 * math.isqrt(rows_per_task(questions.sparkSession))
-        asked = questions.groupBy("game_slug").count().join(self._sizes, "game_slug")
-        grid = materialize(
-            asked.select(
-                "game_slug",
-                F.ceil(F.col("count") / side).alias("question_blocks"),
-                F.ceil(F.col("chunks") / side).alias("chunk_blocks"),
-            )
+        asked, offered = (
+            rows.groupBy("game_slug").agg(_blocks(rows).alias(name))
+            for rows, name in ((questions, "question_blocks"), (chunks, "chunk_blocks"))
         )
+        grid = materialize(asked.join(offered, "game_slug"))
+        chunk_columns = [name for name in (*_CHUNK_COLUMNS, "cell") if name in chunks.columns]
         embedded = questions.withColumn("embedding", self._encoder.embed("question"))
         question_rows = lookup_join(embedded, grid, "game_slug").select(
             *_QUESTION_COLUMNS, "embedding", *_tiles_of("question", "question_id", "chunk")
         )
-        chunk_rows = lookup_join(self._chunks, grid, "game_slug").select(
+        chunk_rows = lookup_join(chunks, grid, "game_slug").select(
             *chunk_columns, "embedding", *_tiles_of("chunk", "chunk_id", "question")
         )
         tiles = spread(question_rows.unionByName(chunk_rows, allowMissingColumns=True), *_TILE)
@@ -138,6 +167,11 @@ class Retriever:
         return tiles.sortWithinPartitions(*_TILE, *chunks_first)
 
 
+def _blocks(rows: DataFrame) -> Column:
+    """An aggregate: into how many blocks a slug's questions or chunks are cut."""
+    return F.ceil(F.count("*") / (2 * math.isqrt(rows_per_task(rows.sparkSession))))
+
+
 def _tiles_of(side: str, key: str, other_side: str) -> list[Column]:
     """A row belongs to one block of its own side, and meets every block of the other."""
     return [

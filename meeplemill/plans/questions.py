@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meeplemill.functions.encoders import sentence_encoder
-from meeplemill.functions.neighbours import clustered_search
 from meeplemill.operators import answers
 from meeplemill.operators.answers import LanguageModel
 from meeplemill.operators.indexing import embedded_chunks
 from meeplemill.operators.joins import lookup_join, spread
 from meeplemill.operators.pages import registered_pages
 from meeplemill.operators.profiling import stacked
-from meeplemill.operators.retrieval import Retriever, check_questions
+from meeplemill.operators.retrieval import Retriever, check_questions, rulebook_sizes, with_cells
+from meeplemill.operators.retrieval_quality import hit_rates, quoted_rules
 from meeplemill.plans.inputs import load_files, load_registry
 from meeplemill.plans.rulebooks import load_chunks, open_index
 from meeplemill.session import run_together
@@ -22,19 +22,19 @@ from meeplemill.sources.tables import read_table
 from meeplemill.workspace import materialize, output_folder
 
 
-def ask(questions: DataFrame, retriever: Retriever, output_dir: str) -> DataFrame:
-    """Store a prompt for each accepted question and the rejected ones apart; return the citations.
+def ask(
+    questions: DataFrame,
+    retriever: Retriever,
+    output_dir: str,
+    load_model: Callable[[], LanguageModel] | None = None,
+) -> DataFrame:
+    """Every question's status and, if accepted, its answer and sources; see ``generate_answers``.
 
-    A bad question gets its status and no sources, and never fails the batch.
+    Prompts and rejected questions are stored. A bad question never fails the batch.
     """
-    served = materialize(retriever.serve(questions, carry=["text"]))
-    rejects = served.where("status != 'ok'").drop("results")
-    run_together(
-        questions.sparkSession,
-        lambda: write_export(answers.prompts(served), output_dir, "prompts"),
-        lambda: write_export(rejects, output_dir, "rejected_questions"),
-    )
-    return served.select("question_id", "game_slug", "status", answers.sources())
+    served = _serve_and_record(questions, retriever, output_dir)
+    statuses = served.select("question_id", "game_slug", "status")
+    return statuses.join(_answers(served, load_model), "question_id", "left")
 
 
 def load_retriever(spark: SparkSession, data_dir: str, folder: str) -> Retriever:
@@ -61,10 +61,17 @@ def retrieve_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrieve_chunks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``retrieve_chunks``, searching only the nearest clusters of long, much-asked rulebooks."""
-    retriever = _retriever(spark, data_dir)
-    checked = retriever.check(_questions(spark, data_dir))
-    return retriever.nearest(checked, search=clustered_search).drop("page")
+    """``retrieve_chunks`` within the cells of the rulebook that are nearest to each question."""
+    retriever = _retriever(spark, data_dir, in_cells=True)
+    return retriever.nearest(retriever.check(_questions(spark, data_dir))).drop("page")
+
+
+def eval_retrieval(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How often a search of the stored index finds a sentence quoted from each page, by book size."""
+    registry = load_registry(spark, data_dir)
+    index = open_index(spark, data_dir, output_folder(spark, output_dir), registry)
+    sizes = rulebook_sizes(registry, index.chunks())
+    return hit_rates(quoted_rules(index.chunks()), index.retriever(registry), sizes)
 
 
 def embed_chunks_semantic(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
@@ -81,36 +88,55 @@ def embed_chunks_semantic(spark: SparkSession, data_dir: str, model_dir: str) ->
 
 def assemble_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grounded prompt for every accepted question, filled with its retrieved text."""
-    return answers.prompts(_served(spark, data_dir))
+    served = _retriever(spark, data_dir).serve(_questions(spark, data_dir), carry=["text"])
+    return answers.prompts(served)
 
 
 def ask_rulebooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every question's status and page citations; prompts and rejects are stored."""
     folder = output_folder(spark, output_dir)
-    return ask(_questions(spark, data_dir), load_retriever(spark, data_dir, folder), folder)
+    retriever = load_retriever(spark, data_dir, folder)
+    served = _serve_and_record(_questions(spark, data_dir), retriever, folder)
+    return served.select("question_id", "game_slug", "status", answers.sources())
 
 
 def generate_answers(
-    spark: SparkSession, data_dir: str, load_model: Callable[[], LanguageModel] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    load_model: Callable[[], LanguageModel] | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """A cited answer to every accepted question, or word that the rulebook lacks it.
+    """A cited answer to every accepted question, or word that the rulebook lacks it, with sources.
 
-    The answer comes from the language model if one is given, and is otherwise quoted.
+    The stored index is searched. The answer comes from the language model if one is given, and is
+    otherwise quoted.
     """
-    served = _served(spark, data_dir)
-    if load_model is None:
-        return answers.quoted_answers(served)
-    return answers.model_answers(served, load_model)
+    retriever = load_retriever(spark, data_dir, output_folder(spark, output_dir))
+    return _answers(retriever.serve(_questions(spark, data_dir), carry=["text"]), load_model)
 
 
 def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rule_questions")
 
 
-def _retriever(spark: SparkSession, data_dir: str) -> Retriever:
+def _retriever(spark: SparkSession, data_dir: str, *, in_cells: bool = False) -> Retriever:
     registry = load_registry(spark, data_dir)
-    return Retriever(registry, materialize(embedded_chunks(load_files(spark, data_dir), registry)))
+    chunks = materialize(embedded_chunks(load_files(spark, data_dir), registry))
+    if in_cells:
+        chunks = materialize(with_cells(chunks.drop("text")))
+    return Retriever(registry, lambda _: chunks)
+
+
+def _serve_and_record(questions: DataFrame, retriever: Retriever, output_dir: str) -> DataFrame:
+    served = materialize(retriever.serve(questions, carry=["text"]))
+    rejects = served.where("status != 'ok'").drop("results")
+    run_together(
+        questions.sparkSession,
+        lambda: write_export(answers.prompts(served), output_dir, "prompts"),
+        lambda: write_export(rejects, output_dir, "rejected_questions"),
+    )
+    return served
 
 
-def _served(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _retriever(spark, data_dir).serve(_questions(spark, data_dir), carry=["text"])
+def _answers(served: DataFrame, load_model: Callable[[], LanguageModel] | None) -> DataFrame:
+    return answers.model_answers(served, load_model) if load_model else answers.quoted_answers(served)

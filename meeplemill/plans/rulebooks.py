@@ -9,7 +9,12 @@ from meeplemill.operators import fingerprints, pages
 from meeplemill.operators.indexing import LISTING_COLUMNS, RulebookIndex
 from meeplemill.operators.joins import lookup_join
 from meeplemill.operators.pages import PdfReader, read_with_pypdf
-from meeplemill.operators.registry import audit_registry, match_titles, resolve_registry
+from meeplemill.operators.registry import (
+    audit_registry,
+    match_titles,
+    registry_edits,
+    resolve_registry,
+)
 from meeplemill.operators.retrieval import rulebook_sizes
 from meeplemill.plans.inputs import (
     load_catalog,
@@ -18,13 +23,16 @@ from meeplemill.plans.inputs import (
     load_game_ids,
     load_registry,
 )
-from meeplemill.sources.rulebook_folder import read_rulebook_folder
+from meeplemill.sources.folders import read_folder
 from meeplemill.sources.tables import read_table, report_table
 from meeplemill.workspace import output_folder
 
 _RUN_REPORT = """
     run int, files_updated bigint, files_removed bigint, chunks_embedded bigint,
     chunks_stored bigint"""
+_VERSION_LISTING = """
+    version int, chunk_id string, game_slug string, source_file string, page int,
+    content_hash string, file_sha256 string, nonzero_slots int, action string"""
 
 
 def load_chunks(spark: SparkSession, data_dir: str, registry: DataFrame) -> DataFrame:
@@ -62,7 +70,7 @@ def file_fingerprints(
     if rulebook_dir is None:
         files = load_files(spark, data_dir)
     else:
-        files = fingerprints.fingerprinted(read_rulebook_folder(spark, rulebook_dir))
+        files = fingerprints.fingerprinted(read_folder(spark, rulebook_dir))
     return files.select("filename", "mtime", "sha256")
 
 
@@ -139,6 +147,27 @@ def index_rulebooks_incremental(
     )
 
 
+def reindex_after_registry_edit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Update the index to each later version of the registry, and list its chunks after each.
+
+    Only slugs that were added or pointed at another file are embedded. ``action`` tells which.
+    """
+    folder, registry = output_folder(spark, output_dir), load_registry(spark, data_dir)
+    entries = read_table(spark, data_dir, "registry_versions")
+    listings = report_table(spark, [], _VERSION_LISTING)
+    for (version,) in sorted(entries.select("version").distinct().collect()):
+        index, earlier = open_index(spark, data_dir, folder, registry), registry
+        edited = resolve_registry(entries.where(F.col("version") == version))
+        registry = materialize(edited.select("slug", "filename"))
+        index.update(registry, load_files(spark, data_dir))
+        actions = registry_edits(earlier, registry).toDF("game_slug", "action")
+        listed = lookup_join(index.listing(), actions, "game_slug")
+        listings = listings.unionByName(listed.withColumn("version", F.lit(version)))
+    return listings
+
+
 def upsert_chunks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the chunks of all rewritten files into the index, and tell what happened to each id."""
     registry = load_registry(spark, data_dir)

@@ -2,19 +2,19 @@
 
 Rewriting a table for every batch costs as much as the table, and a stop halfway destroys it. Here
 an update writes only its own rows, as a new part, and then publishes a small numbered JSON file
-that lists each table's parts. Later parts override earlier ones key by key. Nothing is changed or
-removed in place, so a stopped update leaves no trace in what readers see. One writer at a time.
+that lists each table's parts. Later parts override earlier ones key by key. Nothing is changed in
+place, so a stopped update leaves no trace in what readers see. One writer at a time.
 """
 
 import uuid
-from bisect import bisect_left
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from meeplemill.operators.joins import block_of
 from meeplemill.session import run_together
 from meeplemill.sources import files
 from meeplemill.sources.tables import report_table, table_path
@@ -27,10 +27,15 @@ Parts = list[tuple[str, int]]
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns, and those of them that identify a row."""
+    """A table's columns, and those of them that identify a row.
+
+    With ``buckets``, each part is partitioned by a hash of the first key column and sorted by key.
+    The number that a store's first commit recorded stays in force.
+    """
 
     schema: str
     key: Sequence[str]
+    buckets: int = 0
 
 
 @dataclass(frozen=True)
@@ -50,17 +55,29 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, folder: str, tables: Mapping[str, Table] | None = None):
         self._spark, self._folder = spark, folder
-        # Commits are numbered without gaps, so a few probes find the first free number.
-        self.commits = bisect_left(range(1 << 30), True, key=self._is_free)
+        self.commits = files.first_free_number(spark, f"{folder}/commits")
         latest = files.read_json(spark, self._commit_path(self.commits - 1)) if self.commits else {}
         recorded = {name: Table(**table) for name, table in latest.get("tables", {}).items()}
-        self._tables = recorded | dict(tables or {})
+        self._tables = recorded | {
+            name: replace(table, buckets=recorded.get(name, table).buckets)
+            for name, table in (tables or {}).items()
+        }
         self._parts: dict[str, Parts] = latest.get("parts", {})
         self._batch_id: int = latest.get("batch_id", -1)
+        # The parts that this object wrote, each with the last commit that listed it.
+        self._own_parts: dict[str, int] = {}
 
-    def read(self, name: str) -> DataFrame:
-        """A table's current rows. Later commits do not affect the returned DataFrame."""
-        return self._merged(name, self._parts.get(name, [])).where("NOT deleted").drop("deleted")
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """A table's current rows. Later commits do not affect the returned DataFrame.
+
+        Given rows ``near`` with the first key column, only their buckets of the table are read.
+        """
+        table, buckets = self._tables[name], None
+        if table.buckets and near is not None:
+            needed = near.select(block_of(table.buckets, table.key[0])).distinct()
+            buckets = [bucket for (bucket,) in needed.collect()]
+        merged = self._merged(name, self._parts.get(name, []), buckets)
+        return merged.where("NOT deleted").drop("deleted")
 
     def commit(self, changes: Mapping[str, Change], batch_id: int | None = None) -> dict[str, int]:
         """Apply changes to several tables together, and return the rows upserted into each.
@@ -79,6 +96,8 @@ class TableStore:
         }
         files.publish_json(self._spark, self._commit_path(self.commits), state)
         self.commits, self._parts, self._batch_id = self.commits + 1, parts, state["batch_id"]
+        for path in self._own_parts.keys() & self.live_paths():
+            self._own_parts[path] = self.commits
         return dict(zip(changes, upserted))
 
     def live_paths(self) -> list[str]:
@@ -86,12 +105,19 @@ class TableStore:
         parts = (part for parts in self._parts.values() for part, _ in parts)
         return [table_path(self._folder, part) for part in parts]
 
+    def expire(self, grace: int = MOST_PARTS) -> None:
+        """Free the parts that this object wrote and that left the store ``grace`` commits ago.
+
+        Readers must finish within that many commits. Parts of other runs are never touched.
+        """
+        for path, last_listed in list(self._own_parts.items()):
+            if self.commits - last_listed > grace:
+                files.remove_folder(self._spark, path)
+                del self._own_parts[path]
+
     def _commit_path(self, number: int) -> str:
         return f"{self._folder}/commits/{number}.json"
 
-    def _is_free(self, number: int) -> bool:
-        return not files.exists(self._spark, self._commit_path(number))
-
     def _apply(self, name: str, change: Change) -> tuple[Parts, int]:
         rows = self._merged(name, [])
         if change.upserts is not None:
@@ -117,16 +143,26 @@ class TableStore:
         """Write a new part. Returns it, unless it is empty, and its rows that are not deletions."""
         part, counted = f"{name}/{self.commits}-{uuid.uuid4().hex}", Observation()
         counts = F.expr("count(*) AS rows"), F.expr("count_if(NOT deleted) AS upserts")
-        rows.observe(counted, *counts).write.parquet(table_path(self._folder, part))
+        table, path = self._tables[name], table_path(self._folder, part)
+        if table.buckets:
+            bucketed = rows.withColumn("bucket", block_of(table.buckets, table.key[0]))
+            grouped = bucketed.hint("rebalance", "bucket").observe(counted, *counts)
+            in_order = grouped.sortWithinPartitions("bucket", *table.key)
+            in_order.write.parquet(path, partitionBy="bucket")
+        else:
+            rows.observe(counted, *counts).write.parquet(path)
+        self._own_parts[path] = self.commits
         written = counted.get
         return [(part, written["rows"])] if written["rows"] else [], written["upserts"]
 
-    def _merged(self, name: str, parts: Parts) -> DataFrame:
+    def _merged(self, name: str, parts: Parts, buckets: list[int] | None = None) -> DataFrame:
         """Each key's rows from the last part that has it. The first part is never grouped."""
         table = self._tables[name]
         schema = f"{table.schema}, deleted boolean"
-        reader = self._spark.read.schema(schema)
-        layers = [reader.parquet(table_path(self._folder, part)) for part, _ in parts]
+        reader = self._spark.read.schema(f"{schema}, bucket int")
+        wanted = F.lit(True) if buckets is None else F.col("bucket").isin(buckets)
+        paths = (table_path(self._folder, part) for part, _ in parts)
+        layers = [reader.parquet(path).where(wanted).drop("bucket") for path in paths]
         if len(layers) < 2:
             return layers[0] if layers else report_table(self._spark, [], schema)
         numbered = [layer.withColumn("layer", F.lit(number)) for number, layer in enumerate(layers)]

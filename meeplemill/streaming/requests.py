@@ -62,6 +62,7 @@ def stream_request_outcomes(
         sums = (F.sum(name).alias(name) for name in added.columns[1:])
         totals = added.unionByName(store.read("days")).groupBy("request_day").agg(*sums)
         store.commit({"days": Change(totals, replace=True)}, batch_id)
+        store.expire()
 
     run_stream(_new_requests(spark, data_dir, pace), folder, pace, count)
     return store.read("days")

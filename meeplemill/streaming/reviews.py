@@ -41,6 +41,7 @@ def _keep_current(
     def merge(updated: DataFrame, batch_id: int) -> None:
         # A replayed batch is merged again, since Spark saves its state only as its rows are read.
         store.commit({name: Change(updated)})
+        store.expire()
 
     run_stream(aggregate, folder, pace, merge)
     return store.read(name)

@@ -29,6 +29,7 @@ def stream_rulebook_index(
 
     def apply(changes: DataFrame, batch_id: int) -> None:
         index.apply_changes(registry, changes)
+        index.expire()
 
     arrivals = read_arrivals(spark, data_dir, "rulebook_changes", pace)
     run_stream(arrivals, f"{folder}/index", pace, apply)

@@ -176,6 +176,16 @@ def _registry():
     return [(number, *row) for number, row in enumerate(rows)]
 
 
+def _registry_versions():
+    """Slugs are dropped, added, repointed and spelt out; then that is undone; then all go."""
+    first = [row[1:] for row in _registry()]
+    edits = {"added": "long.pdf", "copy": "shared.pdf", "edges": "edges.pdf", "twice": "no.pdf"}
+    second = [*first[2:], *((slug, name, None, None) for slug, name in edits.items())]
+    versions = {2: second, 5: first, 6: first[-1:]}
+    rows = [(version, *row) for version, entries in versions.items() for row in entries]
+    return [(number, *row) for number, row in enumerate(rows)]
+
+
 def _changes(rng):
     history = [
         ("edges.pdf", 1, rulebook(page(3), page(1, 1), page(600, 7))),
@@ -232,6 +242,7 @@ TABLES = {
     "name_searches": _searches(random.Random(4)),
     "embeddings": _factors(random.Random(5)),
     "rulebook_registry": _registry(),
+    "registry_versions": _registry_versions(),
     "rulebook_files": _files(),
     "rulebook_changes": _changes(random.Random(6)),
     "rule_questions": _questions(random.Random(7)),

@@ -1,6 +1,7 @@
 import sys
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from meeplemill.functions.encoders import HASHED_TERMS, Encoder
@@ -93,6 +94,36 @@ def test_upserts_and_purges_can_be_repeated(spark, index):
         assert rows_of(index.chunks(), "chunk_id", "text") == [("b:1:0", "new"), ("b:2:0", "more")]
 
 
+def test_an_update_restores_what_an_upsert_replaced_or_added(spark, index):
+    before, rewritten = rows_of(index.listing()), folder(spark, {"b.pdf": rulebook("new", "more")})
+    index.upsert(index.encode(rewritten, registry(spark, {"b": "b.pdf", "c": "b.pdf"})))
+    assert work(index.update(registry(spark, REGISTRY), folder(spark, FILES))) == (1, 0, 1)
+    assert rows_of(index.listing()) == before
+
+
+def test_a_pdf_is_embedded_once_there_is_a_reader(spark, tmp_path):
+    # Not a real PDF; the reader below is made up too.
+    entries, files = registry(spark, REGISTRY), folder(spark, FILES | {"b.pdf": b"%PDF-\xff"})
+    assert work(RulebookIndex(spark, str(tmp_path)).update(entries, files)) == (2, 0, 3)
+    reading = RulebookIndex(spark, str(tmp_path), pdf_reader=lambda content: ["one page"])
+    assert work(reading.update(entries, files)) == (1, 0, 1)
+
+
+def test_a_question_or_a_changed_file_reads_only_its_own_bucket(spark, tmp_path):
+    index = RulebookIndex(spark, str(tmp_path), buckets=64)
+    index.update(entries := registry(spark, REGISTRY), folder(spark, FILES))
+    parts = tmp_path.glob("chunks/*/bucket=*/*.parquet")
+    (of_a,) = [part for part in parts if pq.read_metadata(part).num_rows == 3]
+    # Damaged on purpose, so that reading it would fail.
+    of_a.write_bytes(b"not Parquet")
+
+    index = RulebookIndex(spark, str(tmp_path))
+    assert work(index.update(entries, folder(spark, FILES | {"b.pdf": b"new rule"}))) == (1, 0, 1)
+    asked = input_frame(spark, "rule_questions", [(1, START, "b", "Which rule?", 4)])
+    served = index.retriever(entries).serve(asked, carry=["text"])
+    assert rows_of(served, "results.text") == [(["new rule"],)]
+
+
 def test_only_pdf_files_go_through_the_reader(spark, tmp_path):
     # Not a real PDF: the made-up reader below just splits what follows the signature.
     files = [("a.pdf", START, b"%PDF-\xff|one| |three"), ("b.pdf", START, b"a|b")]

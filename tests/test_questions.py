@@ -6,7 +6,7 @@ import pytest
 
 from meeplemill.functions.batches import unit_rows
 from meeplemill.functions.encoders import count_hashed_terms
-from meeplemill.functions.neighbours import clustered_search, exact_search
+from meeplemill.functions.neighbours import cell_search, chunk_cells, exact_search
 from meeplemill.operators.answers import NOT_FOUND
 from meeplemill.plans import questions
 from meeplemill.sources.exports import read_export
@@ -49,7 +49,9 @@ def test_prompts_and_rejects_are_stored(spark, mill_dir, tmp_path):
 
 
 def test_answers_quote_the_rulebook_or_admit_that_it_is_silent(spark, mill_dir):
-    assert rows_of(questions.generate_answers(spark, mill_dir)) == [
+    answers = rows_of(questions.generate_answers(spark, mill_dir))
+    assert answers[1][-1] == [(2, "mill:2:0", PAGES[1]), (1, "mill:1:0", PAGES[0])]
+    assert [answer[:-1] for answer in answers] == [
         (0, "Deal five cards to each player. (page 1)", True, [1]),
         (1, "Mills score {two} points, or 100%s in\\winter. (page 2)", True, [2]),
         (2, NOT_FOUND, False, []),
@@ -60,8 +62,8 @@ def test_a_language_model_answers_from_the_prompts(spark, mill_dir):
     def model(system_prompts, user_prompts):
         return [NOT_FOUND if "Oslo" in prompt else prompt.split("\n")[1] for prompt in user_prompts]
 
-    assert rows_of(questions.generate_answers(spark, mill_dir, lambda: model)) == [
-        (0, "[Page 1]", True, [1, 2]), (1, "[Page 2]", True, [1, 2]), (2, NOT_FOUND, False, []),
+    assert rows_of(questions.generate_answers(spark, mill_dir, lambda: model).drop("sources")) == [
+        (0, "[Page 1]", True, [1]), (1, "[Page 2]", True, [2]), (2, NOT_FOUND, False, []),
     ]
 
 
@@ -71,11 +73,13 @@ def test_clustered_search_finds_most_neighbours_with_their_true_cosines(sample_d
     asked = [" ".join(rng.choices(text.split(), k=8)) for text in texts]
     chunks, probes = (unit_rows(count_hashed_terms(pa.array(side))) for side in (texts, asked))
 
-    _, exact = exact_search(probes, chunks, 8)
-    found, cosines = clustered_search(probes, chunks, 8)
+    sides = probes, chunks, np.full(len(probes), 8)
+    exact = exact_search(*sides)[2].reshape(-1, 8)
+    _, found, cosines = (part.reshape(-1, 8) for part in cell_search(*sides, chunk_cells(chunks)))
+    _, alone, _ = cell_search(probes[7:8], chunks, np.array([8]), chunk_cells(chunks))
 
     np.testing.assert_allclose(cosines, np.einsum("qd,qkd->qk", probes, chunks[found]), atol=1e-12)
-    assert all(len(set(row)) == 8 for row in found)
+    assert all(len(set(row)) == 8 for row in found) and (alone == found[7]).all()
     assert 0.9 <= np.mean(cosines >= exact[:, -1:] - 1e-6) < 1
 
 

@@ -31,6 +31,17 @@ def test_the_store_behaves_like_a_dict_through_compactions(spark, reopen, monkey
         assert len(reopen().live_paths()) <= 3
 
 
+def test_expiry_frees_only_what_the_writer_made_and_replaced(spark, reopen, tmp_path):
+    reopen().commit({"left": Change(frame(spark, SCHEMA, [(1, 0)]))})
+    store = reopen()
+    store.commit({"right": Change(frame(spark, SCHEMA, [(1, 0)]))})
+    for value in range(4):
+        store.commit({"left": Change(frame(spark, SCHEMA, [(1, value)]), replace=True)})
+        store.expire(grace=1)
+    assert len(list((tmp_path / "left").iterdir())) == 3
+    assert (rows_of(store.read("left")), rows_of(store.read("right"))) == ([(1, 3)], [(1, 0)])
+
+
 def test_a_failed_write_changes_no_table(spark, reopen):
     rows = frame(spark, SCHEMA, [(1, 1)])
     reopen().commit({"left": Change(rows)})
