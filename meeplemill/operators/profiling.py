@@ -19,8 +19,11 @@ def stacked(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, named)
 
 
-def schema_profile(rows: DataFrame) -> DataFrame:
-    """(column_name, position, data_type, row_count) for each column."""
+def schema_profile(rows: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """(column_name, position, data_type, row_count) for each column.
+
+    The rows are not read if the caller has already ``counted`` them, in groups or as a whole.
+    """
     columns = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -29,7 +32,9 @@ def schema_profile(rows: DataFrame) -> DataFrame:
         )
         for position, (name, data_type) in enumerate(rows.dtypes, start=1)
     ]
-    return rows.agg(F.count("*").alias("row_count")).select(F.inline(F.array(columns)), "row_count")
+    counted = rows.groupBy().count() if counted is None else counted
+    total = counted.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"))
+    return total.select(F.inline(F.array(columns)), "row_count")
 
 
 def missing_values(rows: DataFrame) -> DataFrame:
@@ -37,6 +42,11 @@ def missing_values(rows: DataFrame) -> DataFrame:
 
     A value is missing when it is null, empty or only spaces.
     """
+    return rows.agg(missing_counts(rows)).select(F.inline("columns"))
+
+
+def missing_counts(rows: DataFrame) -> Column:
+    """An aggregate ``columns`` that holds the rows of ``missing_values`` as an array."""
     total = F.count("*")
     columns = [
         F.struct(
@@ -48,7 +58,7 @@ def missing_values(rows: DataFrame) -> DataFrame:
         for name, data_type in rows.dtypes
         if data_type == "string"
     ]
-    return rows.agg(F.array(columns).alias("columns")).select(F.inline("columns"))
+    return F.array(columns).alias("columns")
 
 
 def quartiles(column: str, accuracy: int) -> list[Column]:
@@ -98,14 +108,20 @@ def equal_width_histogram(
     The table is read once, into a count per distinct entry. ``value_of`` turns each of those into
     a number, or into null to skip it. A range of a single value is widened by 0.5 each way.
     """
-    distinct = rows.groupBy(column).count()
+    return histogram_of_counts(rows.groupBy(column).count(), column, bins, value_of)
+
+
+def histogram_of_counts(
+    distinct: DataFrame, column: str, bins: int, value_of: Callable[[str], Column]
+) -> DataFrame:
+    """``equal_width_histogram`` from the ``count`` of each distinct entry."""
     counts = materialize(
         distinct.select(value_of(column).cast("double").alias("value"), "count").dropna()
     )
     low, high = counts.agg(F.min("value"), F.max("value")).first()
     if low is None:
         schema = "bin int, bin_start double, bin_end double, count bigint"
-        return report_table(rows.sparkSession, [], schema)
+        return report_table(distinct.sparkSession, [], schema)
     if low == high:
         low, high = low - 0.5, high + 0.5
 

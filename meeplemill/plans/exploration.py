@@ -22,8 +22,10 @@ from meeplemill.plans.inputs import (
 from meeplemill.session import run_together
 from meeplemill.sources.exports import export, read_export
 from meeplemill.sources.tables import read_table
-from meeplemill.workspace import output_folder
+from meeplemill.workspace import materialize, output_folder
 
+TOP_GAMES, TOP_MECHANICS = 20, 30
+LONGEST_BINNED_MINUTES, TIME_BINS, RATING_BINS = 180, 30, 20
 RAW_TABLES = ("games_raw", "reviews_raw")
 SUMMARY_COLUMNS = ("min_players", "max_players", "playing_time", "bayes_average", "avg_weight")
 
@@ -51,16 +53,9 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.summarize(load_games(spark, data_dir), SUMMARY_COLUMNS)
 
 
-def top_games(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
+def top_games(spark: SparkSession, data_dir: str, limit: int = TOP_GAMES) -> DataFrame:
     """The best games by Bayes average, and by plain average."""
-    games = load_games(spark, data_dir)
-    lists = {
-        measure: best_games(games, measure, limit).select(
-            "rank", "game_id", "name", F.col(measure).alias("score"), "num_ratings"
-        )
-        for measure in ("bayes_average", "avg_rating")
-    }
-    return stacked("measure", lists)
+    return _top_games(load_games(spark, data_dir), limit)
 
 
 def filter_player_count(spark: SparkSession, data_dir: str, players: int = 2) -> DataFrame:
@@ -74,10 +69,9 @@ def top_two_player_games(spark: SparkSession, data_dir: str, limit: int = 20) ->
     return best.select("rank", "game_id", "name", "bayes_average", "playing_time")
 
 
-def top_mechanics(spark: SparkSession, data_dir: str, limit: int = 30) -> DataFrame:
+def top_mechanics(spark: SparkSession, data_dir: str, limit: int = TOP_MECHANICS) -> DataFrame:
     """The most frequent mechanics in the catalog."""
-    frequent = frequent_entries(load_games(spark, data_dir), "mechanics", limit)
-    return frequent.withColumnRenamed("entry", "mechanic")
+    return _top_mechanics(load_games(spark, data_dir), limit)
 
 
 def tag_frequency(spark: SparkSession, data_dir: str, limit: int = 30) -> DataFrame:
@@ -95,23 +89,14 @@ def cooperative_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of minimum and maximum player counts, on the edges 1..11."""
-    games = load_games(spark, data_dir)
-    columns = ("min_players", "max_players")
-    histograms = {name: profiling.unit_histogram(games, name, 1, 11) for name in columns}
-    return stacked("column_name", histograms).withColumnRenamed("count", "games")
+    return _player_count_histogram(load_games(spark, data_dir))
 
 
 def playing_time_histogram(
-    spark: SparkSession, data_dir: str, longest: int = 180, bins: int = 30
+    spark: SparkSession, data_dir: str, longest: int = LONGEST_BINNED_MINUTES, bins: int = TIME_BINS
 ) -> DataFrame:
     """The distribution of playing time, with longer games counted as ``longest`` minutes."""
-
-    def capped(column: str) -> Column:
-        return F.when(F.col(column) > longest, longest).otherwise(F.col(column))
-
-    games = load_games(spark, data_dir)
-    histogram = profiling.equal_width_histogram(games, "playing_time", bins, capped)
-    return histogram.withColumnRenamed("count", "games")
+    return _playing_time_histogram(load_games(spark, data_dir), longest, bins)
 
 
 def player_slice_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,14 +149,14 @@ def sample_reviews(spark: SparkSession, data_dir: str, fraction: float = 0.001)
     return profiling.sample_rows(reviews, ["review_id", "_metadata.row_index"], fraction)
 
 
-def rating_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+def rating_histogram(spark: SparkSession, data_dir: str, bins: int = RATING_BINS) -> DataFrame:
     """The distribution of all readable raw ratings."""
-    return _rating_histogram(load_reviews(spark, data_dir), bins)
+    return _rating_histogram(load_reviews(spark, data_dir).groupBy("rating").count(), bins)
 
 
 def sampled_rating_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """The distribution of the ratings in the review sample."""
-    return _rating_histogram(sample_reviews(spark, data_dir), bins)
+    return _rating_histogram(sample_reviews(spark, data_dir).groupBy("rating").count(), bins)
 
 
 def ratings_per_game_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,30 +184,51 @@ def tag_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.tag_figures(load_ratings(spark, data_dir), load_catalog(spark, data_dir))
 
 
-REPORT_SECTIONS = (
-    matrix_sparsity,
-    table_profile,
-    null_blank_profile,
-    numeric_summary,
-    top_games,
-    top_mechanics,
-    player_count_histogram,
-    playing_time_histogram,
-    rating_histogram,
-)
-
-
 def eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every section of the profile as a table, and return the headline figures."""
+    """Store every section of the profile as a table, and return the headline figures.
+
+    The catalog is cleaned once. The reviews are read once for their users and games, and once for
+    their number, missing values and ratings.
+    """
     folder = output_folder(spark, output_dir)
+    games_raw, reviews = (read_table(spark, data_dir, name) for name in RAW_TABLES)
+    counts = F.count("*").alias("count"), profiling.missing_counts(reviews)
+    games, by_rating = run_together(
+        spark,
+        lambda: materialize(load_games(spark, data_dir)),
+        lambda: materialize(reviews.groupBy("rating").agg(*counts)),
+    )
+    schemas = {
+        "games_raw": profiling.schema_profile(games_raw),
+        "reviews_raw": profiling.schema_profile(reviews, by_rating),
+        "games_features": profiling.schema_profile(games.select(*FEATURE_COLUMNS)),
+    }
+    gaps = by_rating.select(F.inline("columns"))
+    missing = {
+        "games_raw": profiling.missing_values(games_raw),
+        "reviews_raw": gaps.groupBy("column_name").sum().toDF(*gaps.columns),
+    }
+    sections = {
+        "matrix_sparsity": lambda: statistics.matrix_size(reviews, games),
+        "table_profile": lambda: stacked("table_name", schemas),
+        "null_blank_profile": lambda: stacked("table_name", missing),
+        "numeric_summary": lambda: profiling.summarize(games, SUMMARY_COLUMNS),
+        "top_games": lambda: _top_games(games, TOP_GAMES),
+        "top_mechanics": lambda: _top_mechanics(games, TOP_MECHANICS),
+        "player_count_histogram": lambda: _player_count_histogram(games),
+        "playing_time_histogram": lambda: _playing_time_histogram(
+            games, LONGEST_BINNED_MINUTES, TIME_BINS
+        ),
+        "rating_histogram": lambda: _rating_histogram(by_rating, RATING_BINS),
+    }
 
-    def stored(section: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
-        return export(section(spark, data_dir), folder, section.__name__)
+    def stored(name: str, section: Callable[[], DataFrame]) -> DataFrame:
+        return export(section(), folder, name)
 
-    sparsity, *_ = run_together(spark, *(partial(stored, section) for section in REPORT_SECTIONS))
+    sparsity, *_ = run_together(spark, *(partial(stored, *section) for section in sections.items()))
     headlines = [
-        read_table(spark, data_dir, "games_raw").agg(F.count("*").alias("games_rows")),
-        statistics.catalog_figures(load_games(spark, data_dir)),
+        games_raw.agg(F.count("*").alias("games_rows")),
+        statistics.catalog_figures(games),
         sparsity.where("scope = 'all'").selectExpr(
             "reviews AS review_rows",
             "users AS review_users",
@@ -237,6 +243,34 @@ def eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return reduce(DataFrame.union, metrics).withColumn("value", F.col("value").cast("double"))
 
 
-def _rating_histogram(reviews: DataFrame, bins: int) -> DataFrame:
-    histogram = profiling.equal_width_histogram(reviews, "rating", bins, parse_double)
+def _top_games(games: DataFrame, limit: int) -> DataFrame:
+    lists = {
+        measure: best_games(games, measure, limit).select(
+            "rank", "game_id", "name", F.col(measure).alias("score"), "num_ratings"
+        )
+        for measure in ("bayes_average", "avg_rating")
+    }
+    return stacked("measure", lists)
+
+
+def _top_mechanics(games: DataFrame, limit: int) -> DataFrame:
+    return frequent_entries(games, "mechanics", limit).withColumnRenamed("entry", "mechanic")
+
+
+def _player_count_histogram(games: DataFrame) -> DataFrame:
+    columns = ("min_players", "max_players")
+    histograms = {name: profiling.unit_histogram(games, name, 1, 11) for name in columns}
+    return stacked("column_name", histograms).withColumnRenamed("count", "games")
+
+
+def _playing_time_histogram(games: DataFrame, longest: int, bins: int) -> DataFrame:
+    def capped(column: str) -> Column:
+        return F.when(F.col(column) > longest, longest).otherwise(F.col(column))
+
+    histogram = profiling.equal_width_histogram(games, "playing_time", bins, capped)
+    return histogram.withColumnRenamed("count", "games")
+
+
+def _rating_histogram(rating_counts: DataFrame, bins: int) -> DataFrame:
+    histogram = profiling.histogram_of_counts(rating_counts, "rating", bins, parse_double)
     return histogram.withColumnRenamed("count", "ratings")
