@@ -13,7 +13,7 @@ from meeplemill.operators.audit import DEFAULT_MINIMUMS, ExportMinimums, ExportT
 from meeplemill.operators.fingerprints import fingerprinted
 from meeplemill.operators.indexing import RulebookIndex
 from meeplemill.operators.pages import read_with_pypdf
-from meeplemill.operators.recommend import DEFAULT_WEIGHTS, HybridWeights
+from meeplemill.operators.recommend import DEFAULT_WEIGHTS, DURATIONS, HybridWeights, Recommender
 from meeplemill.operators.registry import resolve_registry
 from meeplemill.plans import (
     cleaning_steps,
@@ -26,10 +26,11 @@ from meeplemill.plans import (
     training,
 )
 from meeplemill.session import build_session
-from meeplemill.sources.artifacts import MissingArtifactError
+from meeplemill.sources.artifacts import MissingArtifactError, load_recommender
 from meeplemill.sources.exports import export
+from meeplemill.sources.folders import read_folder
 from meeplemill.sources.json_files import read_log_json, read_registry_json
-from meeplemill.sources.rulebook_folder import read_rulebook_folder
+from meeplemill.sources.model_store import ModelStore
 from meeplemill.sources.tables import SCHEMAS
 from meeplemill.streaming import requests as request_streams
 from meeplemill.streaming import reviews as review_streams
@@ -64,7 +65,10 @@ def table_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
+    if options.command == "run" and options.job.startswith("stream_") and not options.output_dir:
+        parser.error("a stream needs --output-dir, where it keeps its progress")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     if options.command == "jobs":
@@ -87,38 +91,54 @@ def _preprocess(spark: SparkSession, options: argparse.Namespace) -> None:
         options.output_dir,
         games_file=options.games_file,
         reviews_file=options.reviews_file,
-        split=options.split,
         minimums=ExportMinimums(games=options.min_games, rated_games=options.min_rated_games),
     )
     report.as_table(spark).show()
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Train and evaluate the recommender on preprocessed tables, and save it."""
+    """Train and evaluate the recommender on preprocessed tables, and store it as a new version."""
     settings = AlsSettings(options.factors, options.iterations, options.regularization)
     weights = HybridWeights(options.als_weight, 1 - options.als_weight)
-    training.train(spark, options.clean_dir, options.model_dir, settings, weights).show()
+    choices = {"strength": options.strength, "promote": options.promote}
+    training.train(spark, options.clean_dir, options.model_dir, settings, weights, **choices).show()
+
+
+def _promote(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Put a stored version of the model into production."""
+    ModelStore(spark, options.model_dir).promote(options.version)
+
+
+def _rollback(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Return to the version that was in production before the latest promotion."""
+    log.info("Version %d is in production", ModelStore(spark, options.model_dir).roll_back())
 
 
 def _recommend(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Answer a table of recommendation requests from a saved model."""
+    """Answer a table of recommendation requests from the production model."""
     requests = _read_log(spark, options.requests, "recommend_requests")
-    serving.recommend(spark, requests, options.model_dir, options.output_dir).show(truncate=60)
+    serving.recommend(_recommender(spark, options), requests, options.output_dir).show(truncate=60)
+
+
+def _profiles(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Recommend games for each liked-list file in a folder from the production model."""
+    recommender = _recommender(spark, options)
+    serving.recommend_profiles(recommender, options.profile_dir, options.output_dir).show()
 
 
 def _index(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the search index up to date with a folder of rulebooks."""
     index, registry = _index_and_registry(spark, options)
-    files = fingerprinted(read_rulebook_folder(spark, options.rulebook_dir))
+    files = fingerprinted(read_folder(spark, options.rulebook_dir))
     index.update(registry, files, full=options.full)
 
 
 def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Find citations and fill prompts for a table of rules questions."""
+    """Answer a table of rules questions from the index, with their sources."""
     index, registry = _index_and_registry(spark, options)
     asked = _read_log(spark, options.questions, "rule_questions")
-    cited = questions.ask(asked, index.retriever(registry), options.output_dir)
-    export(cited, options.output_dir, "citations").show(truncate=60)
+    answers = questions.ask(asked, index.retriever(registry), options.output_dir)
+    export(answers, options.output_dir, "answers").show(truncate=60)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -132,6 +152,12 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     result.show(truncate=60)
 
 
+def _recommender(spark: SparkSession, options: argparse.Namespace) -> Recommender:
+    store = ModelStore(spark, options.model_dir)
+    version = store.production_version() if options.version is None else options.version
+    return load_recommender(spark, store.folder_of(version), options.duration)
+
+
 def _index_and_registry(
     spark: SparkSession, options: argparse.Namespace
 ) -> tuple[RulebookIndex, DataFrame]:
@@ -164,19 +190,22 @@ def _parser() -> argparse.ArgumentParser:
     preprocess.add_argument("--reviews-file", default=preparation.REVIEWS_CSV)
     preprocess.add_argument("--min-games", type=int, default=DEFAULT_MINIMUMS.games)
     preprocess.add_argument("--min-rated-games", type=int, default=DEFAULT_MINIMUMS.rated_games)
-    preprocess.add_argument(
-        "--split",
-        action=argparse.BooleanOptionalAction,
-        help="let many tasks read one review file; by default, only if it is large",
-    )
 
     train = command(_train, "--clean-dir", "--model-dir")
     train.add_argument("--factors", type=int, default=DEFAULT_SETTINGS.factors)
     train.add_argument("--iterations", type=int, default=DEFAULT_SETTINGS.iterations)
     train.add_argument("--regularization", type=float, default=DEFAULT_SETTINGS.regularization)
     train.add_argument("--als-weight", type=float, default=DEFAULT_WEIGHTS.als)
-
-    command(_recommend, "--requests", "--model-dir", "--output-dir")
+    train.add_argument("--strength", choices=training.STRENGTHS, default=training.STRENGTHS[0])
+    train.add_argument("--promote", action="store_true", help="put the new version into production")
+    command(_promote, "--model-dir").add_argument("--version", type=int, required=True)
+    command(_rollback, "--model-dir")
+
+    recommend = command(_recommend, "--requests", "--model-dir", "--output-dir")
+    profiles = command(_profiles, "--profile-dir", "--model-dir", "--output-dir")
+    for scoring in (recommend, profiles):
+        scoring.add_argument("--version", type=int, help="a version to use instead of production")
+        scoring.add_argument("--duration", choices=DURATIONS, default=DURATIONS[0])
 
     index = command(_index, "--registry", "--rulebook-dir", "--index-dir")
     index.add_argument("--full", action="store_true", help="embed every file, changed or not")

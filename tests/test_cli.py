@@ -30,7 +30,11 @@ def test_a_failed_check_keeps_the_tables_and_withholds_the_lookup(spark, raw_dir
     assert run("preprocess", raw_dir=raw_dir, output_dir=clean) == 1
     games = read_export(spark, str(clean), "games_features")
     assert_matches_sql(games, statement("games_features"), awkward_dir)
-    assert not (clean / "game_lookup.json").exists()
+    assert not (lookup := clean / "game_lookup.json").exists()
+
+    lookup.write_text('{"1": "From an earlier run"}')
+    assert run("preprocess", raw_dir=raw_dir, output_dir=clean) == 1
+    assert json.loads(lookup.read_text()) == {}
 
 
 def test_from_csv_exports_to_recommendations(spark, raw_dir):
@@ -46,7 +50,11 @@ def test_from_csv_exports_to_recommendations(spark, raw_dir):
     requests.write_text("\n".join(lines))
 
     assert run("preprocess", raw_dir=raw_dir, output_dir=clean, min_games=9, min_rated_games=9) == 0
-    assert run("train", clean_dir=clean, model_dir=model, factors=4, iterations=2) == 0
+    small = {"factors": 4, "iterations": 2, "strength": "binary"}
+    assert run("train", clean_dir=clean, model_dir=model, **small) == 0
+    assert run("recommend", requests=requests, model_dir=model, output_dir=answers) == 1
+    assert run("promote", model_dir=model, version=1) == 0
+    assert run("rollback", model_dir=model) == 1
     assert run("recommend", requests=requests, model_dir=model, output_dir=answers) == 0
 
     answered = read_export(spark, str(answers), "recommendations")
@@ -56,8 +64,14 @@ def test_from_csv_exports_to_recommendations(spark, raw_dir):
     assert rows_of(sizes) == [(0, False, 10), (1, True, 10)]
     assert rows_of(rejected, "request_id", "invalid_game_ids") == [(2, [999999999]), (3, [])]
 
+    (raw_dir / "ann.json").write_text('{"liked_game_ids": [1, 999999999]}')
+    assert run("profiles", profile_dir=raw_dir, model_dir=model, output_dir=answers) == 0
+    assert read_export(spark, str(answers), "profile_recommendations").count() == 10
+    reported = read_export(spark, str(answers), "profile_files").drop("list_id")
+    assert rows_of(reported) == [("ann.json", [999999999])]
+
 
-def test_from_a_rulebook_folder_to_citations(spark, tmp_path, caplog):
+def test_from_a_rulebook_folder_to_answers(spark, tmp_path, caplog):
     books = tmp_path / "rulebooks"
     books.mkdir()
     # A rulebook and a question made up for this test.
@@ -73,8 +87,15 @@ def test_from_a_rulebook_folder_to_citations(spark, tmp_path, caplog):
         assert f"{updated} files updated" in caplog.text
     assert run("ask", questions=tmp_path / "asked.jsonl", output_dir=tmp_path, **index) == 0
 
-    cited = read_export(spark, str(tmp_path), "citations")
-    assert rows_of(cited) == [(1, "mill", "ok", [(2, "mill:2:0", "Setup: deal five cards.")])]
+    rule = "Setup: deal five cards."
+    expected = 1, "mill", "ok", f"{rule} (page 2)", True, [2], [(2, "mill:2:0", rule)]
+    assert rows_of(read_export(spark, str(tmp_path), "answers")) == [expected]
+
+
+def test_a_stream_needs_a_folder_to_resume_from(capsys):
+    with pytest.raises(SystemExit):
+        run("run", "stream_review_counts", data_dir="data")
+    assert "needs --output-dir" in capsys.readouterr().err
 
 
 def test_table_jobs_are_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys):
