@@ -32,13 +32,3 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     is_start = np.ones(len(values), bool)
     np.not_equal(values[1:], values[:-1], out=is_start[1:])
     return np.flatnonzero(is_start)
-
-
-def run_numbers(sizes: np.ndarray) -> np.ndarray:
-    """For runs of the given sizes, the run to which each element belongs."""
-    return np.repeat(np.arange(len(sizes)), sizes)
-
-
-def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
-    """``start, start + 1, ...`` for each start and size, end to end."""
-    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())

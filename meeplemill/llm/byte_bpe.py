@@ -17,8 +17,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meeplemill.functions.batches import offsets_of
-from meeplemill.llm.arrays import hashed, ranges, run_starts
+from meeplemill.functions.batches import offsets_of, ranges
+from meeplemill.llm.arrays import hashed, run_starts
 from meeplemill.llm.corpus import whole_text
 from meeplemill.llm.texts import text_function
 

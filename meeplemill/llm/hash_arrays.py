@@ -10,7 +10,6 @@ import uuid
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark import SparkFiles
 
 from meeplemill.functions.batches import offsets_of
 from meeplemill.llm.arrays import hashed, narrowed, run_starts
-from meeplemill.sources.files import digest
+from meeplemill.sources.files import arrow_file_system, digest
 
 _ENTRIES_PER_BUCKET = 8
 # Keeps a worker well within the operating system's limit on mapped files.
@@ -75,7 +74,7 @@ class HashArrays:
         lists = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays]
         content = pa.record_batch(lists, [str(place) for place in range(len(lists))])
 
-        file_system, path = _locate(self._path(shard))
+        file_system, path = arrow_file_system(self._path(shard))
         file_system.create_dir(os.path.dirname(path))
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         with (
@@ -118,15 +117,9 @@ def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> 32) * buckets >> 32).view(np.int64)
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    if urlparse(uri).scheme in ("", "file"):
-        return fs.LocalFileSystem(), os.path.abspath(uri.removeprefix("file:"))
-    return fs.FileSystem.from_uri(uri)
-
-
 def _mappable(uri: str) -> str:
     """A mounted file itself, or else a copy that is fetched once into the executor's own folder."""
-    file_system, path = _locate(uri)
+    file_system, path = arrow_file_system(uri)
     if isinstance(file_system, fs.LocalFileSystem):
         return path
     copy = os.path.abspath(os.path.join(SparkFiles.getRootDirectory(), f"{digest(uri)}.arrow"))

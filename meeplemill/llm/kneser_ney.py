@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meeplemill.functions.batches import offsets_of
-from meeplemill.llm.arrays import hashed, narrowed, run_numbers
+from meeplemill.functions.batches import offsets_of, run_numbers
+from meeplemill.llm.arrays import hashed, narrowed
 from meeplemill.llm.corpus import whole_text
 from meeplemill.llm.hash_arrays import HashArrays
 from meeplemill.llm.tallies import BLOCKS, Tally, estimated_words, map_shards, shard_count

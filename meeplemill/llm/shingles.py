@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from meeplemill.functions.batches import offsets_of
-from meeplemill.llm.arrays import hashed, ranges, run_numbers, run_starts
+from meeplemill.functions.batches import offsets_of, ranges, run_numbers
+from meeplemill.llm.arrays import hashed, run_starts
 from meeplemill.llm.tallies import (
     BLOCKS,
     Tally,

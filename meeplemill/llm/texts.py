@@ -9,8 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meeplemill.functions.batches import offsets_of
-from meeplemill.llm.arrays import hashed, ranges, run_starts
+from meeplemill.functions.batches import offsets_of, ranges
+from meeplemill.llm.arrays import hashed, run_starts
 
 SLICE_BYTES = 4 << 20
 _BYTES_PER_ROW = 16

@@ -1,5 +1,14 @@
+import os
+
+import pytest
 from hypothesis import settings
 
 # A busy machine must not fail a test, and a failure must be repeatable.
 settings.register_profile("corpus", deadline=None, derandomize=True, database=None)
 settings.load_profile("corpus")
+
+
+@pytest.fixture(scope="session")
+def larger_dir():
+    """Sample tables with enough labels to learn from."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")

@@ -123,7 +123,7 @@ def test_blocks_give_back_their_records(records):
 @pytest.mark.parametrize("check_bits", [32, 64])
 def test_shards_in_a_remote_store_are_fetched_and_mapped(check_bits, tmp_path, monkeypatch):
     store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
-    monkeypatch.setattr(hash_arrays, "_locate", lambda uri: (store, uri))
+    monkeypatch.setattr(hash_arrays, "arrow_file_system", lambda uri: (store, uri))
     monkeypatch.setattr(hash_arrays.SparkFiles, "getRootDirectory", lambda: str(tmp_path))
     numbers = np.arange(1, 20_000)
     hashes, table = hashed([numbers]), HashArrays("remote", 2, 1, check_bits)
