@@ -1,4 +1,4 @@
-"""Spark jobs for board-game catalogs, ratings, recommendations and rulebook search."""
+"""Spark jobs for board-game catalogs, recommendations, rulebook search and text corpora."""
 
 import sys
 

@@ -31,7 +31,7 @@ def contenders(scores: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
 def winners(
     rows: np.ndarray, places: np.ndarray, scores: np.ndarray, counts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Which contenders are their row's best, and their ranks from 1; the earlier place wins ties."""
+    """Which contenders are their row's best, and their ranks from 1; earlier places win ties."""
     order = np.lexsort((places, -rounded(scores), rows))
     ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows[order], rows[order])
     is_kept = ranks <= counts[rows[order]]

@@ -80,8 +80,8 @@ def model_answers(questions: DataFrame, load_model: Callable[[], LanguageModel])
     found = ~F.col("answer").contains(NOT_FOUND)
     mentions = F.concat_ws(" ", F.regexp_extract_all("answer", F.lit(_PAGE_MENTION), 0))
     numbers = F.regexp_extract_all(mentions, F.lit(r"\d+"), 0)
-    cited = F.filter("results.page", lambda at: found & F.array_contains(numbers, at.cast("string")))
-    pages = F.sort_array(F.array_distinct(cited))
+    cited = F.filter("results.page", lambda page: F.array_contains(numbers, page.cast("string")))
+    pages = F.when(found, F.sort_array(F.array_distinct(cited))).otherwise(F.array())
     return (
         spread(questions.where("status = 'ok'"), "question_id")
         .withColumn("answer", generate.asNondeterministic()(_user_prompt()))

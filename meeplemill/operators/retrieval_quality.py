@@ -14,10 +14,10 @@ LARGE_BOOK_PAGES = 100
 
 
 def quoted_rules(chunks: DataFrame) -> DataFrame:
-    """A stand-in ``question`` for each page with terms: its sentence with the most distinct ones."""
-    quotes = chunks.select(
-        "game_slug", "page", "chunk_index", F.posexplode(sentences("text")).alias("place", "question")
-    ).withColumn("terms", F.size(F.array_distinct(terms("question"))))
+    """A stand-in ``question`` for each page with terms: its sentence with the most of them."""
+    split = F.posexplode(sentences("text")).alias("place", "question")
+    distinct_terms = F.size(F.array_distinct(terms("question")))
+    quotes = chunks.select("*", split).withColumn("terms", distinct_terms)
     order = [F.desc("terms"), "chunk_index", "place"]
     richest = first_per_group(quotes, ["game_slug", "page"], order).where("terms > 0")
     question_id = F.concat_ws(":", "game_slug", "page").alias("question_id")

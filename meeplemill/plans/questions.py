@@ -67,7 +67,7 @@ def retrieve_chunks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eval_retrieval(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """How often a search of the stored index finds a sentence quoted from each page, by book size."""
+    """How often the stored index brings back a sentence quoted from each page, by book size."""
     registry = load_registry(spark, data_dir)
     index = open_index(spark, data_dir, output_folder(spark, output_dir), registry)
     sizes = rulebook_sizes(registry, index.chunks())
@@ -139,4 +139,6 @@ def _serve_and_record(questions: DataFrame, retriever: Retriever, output_dir: st
 
 
 def _answers(served: DataFrame, load_model: Callable[[], LanguageModel] | None) -> DataFrame:
-    return answers.model_answers(served, load_model) if load_model else answers.quoted_answers(served)
+    if load_model is None:
+        return answers.quoted_answers(served)
+    return answers.model_answers(served, load_model)

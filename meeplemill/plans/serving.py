@@ -145,7 +145,7 @@ def content_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def content_rank_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``content_rank`` over each request's nearest cells: true scores, with a few winners missed."""
+    """``content_rank`` over each request's nearest cells: true scores, a few winners missed."""
     requests, games = _requests_and_games(spark, data_dir)
     ranked = Recommender(games, block_type=CellBlock).rank_requests(requests, CONTENT_ONLY)
     return ranked.select("request_id", "rank", "game_id", "content_score")

@@ -63,7 +63,7 @@ def publish_json(spark: SparkSession, path: str, value: Any) -> None:
 
 
 def first_free_number(spark: SparkSession, folder: str, first: int = 0) -> int:
-    """The number for a folder's next ``<number>.json``. They have no gaps, so bisection finds it."""
+    """The number for a folder's next ``<number>.json``, by bisection, since they have no gaps."""
 
     def is_free(number: int) -> bool:
         return not exists(spark, f"{folder}/{number}.json")
