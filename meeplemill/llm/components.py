@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meeplemill.operators.joins import lookup_join
-from meeplemill.workspace import materialize, size_of
+from meeplemill.sources.exports import export
+from meeplemill.workspace import materialize, output_folder, size_of
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -35,7 +36,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         counted = Observation()
         distinct = steps.groupBy("doc_id", "component_id").agg(F.max("moved").alias("moved"))
-        edges = materialize(distinct.observe(counted, F.count_if("moved")).drop("moved"))
+        remaining = distinct.observe(counted, F.count_if("moved")).drop("moved")
+        # A checkpoint would keep the joins' size estimate, whose digits triple in every round.
+        edges = export(remaining, output_folder(links.sparkSession), "links")
         (moved,) = counted.get.values()
     return edges
 
