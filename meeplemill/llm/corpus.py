@@ -32,17 +32,15 @@ def one_row_per_id(rows: DataFrame, id_column: str, order: Column) -> DataFrame:
     Repeats are found from the id column alone, so a table without any is not shuffled.
     """
     identified = rows.where(F.col(id_column).isNotNull())
-    counts = identified.groupBy(id_column).count()
-    repeated = materialize(counts.where("count > 1").select(id_column))
+    counts = identified.groupBy(F.col(id_column).alias("id")).count()
+    repeated = materialize(counts.where("count > 1").select("id"))
     if not size_of(repeated).rows:
         return identified
-    firsts = (
-        lookup_join(identified, repeated, id_column, "left_semi")
-        .groupBy(id_column)
-        .agg(F.min_by(F.struct("*"), order).alias("first"))
-    )
-    single = lookup_join(identified, repeated, id_column, "left_anti")
-    return with_columns_of(rows, single.union(firsts.select("first.*")))
+    wrapped = identified.select(F.col(id_column).alias("id"), order.alias("order"), _whole_row())
+    single = lookup_join(wrapped, repeated, "id", "left_anti")
+    shared = lookup_join(wrapped, repeated, "id", "left_semi")
+    firsts = shared.groupBy("id").agg(F.min_by("row", "order").alias("row"))
+    return single.select("row.*").union(firsts.select("row.*"))
 
 
 def one_row_per_document(docs: DataFrame) -> DataFrame:
@@ -59,11 +57,10 @@ def document_texts(docs: DataFrame) -> DataFrame:
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """``one_row_per_document`` with all its columns, less those whose ``doc_id`` is unwanted."""
-    ids = unwanted.select("doc_id")
-    kept = lookup_join(one_row_per_document(docs), ids, "doc_id", "left_anti")
-    return with_columns_of(docs, kept)
+    wrapped = one_row_per_document(docs).select("doc_id", _whole_row())
+    return lookup_join(wrapped, unwanted.select("doc_id"), "doc_id", "left_anti").select("row.*")
 
 
-def with_columns_of(model: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows cut to the columns that the model table has, in its order."""
-    return rows.select(["`" + name.replace("`", "``") + "`" for name in model.columns])
+def _whole_row() -> Column:
+    """All of a caller's columns as one, so that no name of theirs can clash in a join."""
+    return F.struct("*").alias("row")

@@ -52,26 +52,45 @@ def near_duplicates(
     one has none and links with nothing. Texts of any length count whole. Rows without an id are
     left out, rows that share one count once, and other columns are ignored.
     """
-    sets = materialize(linkable_sets(document_texts(docs), shingle_words, percent))
-    linkable = sets.where("digest IS NOT NULL")
-    copies = _equal_sets(linkable)
-    distinct = lookup_join(linkable, copies, "doc_id", "left_anti")
-    members = materialize(_block_members(distinct, percent))
-
-    likely = _join_tiles(_home_tiles(members, tile_shingles), linkable, percent)
+    sets, copies, members = _blocked_sets(docs, percent, shingle_words)
+    likely = _join_tiles(_home_tiles(members, tile_shingles), sets, percent)
     connected = connected_components(likely)
     open_tiles = _open_tile_pairs(with_components(members, connected), percent, tile_shingles)
-    links = _join_tiles(open_tiles, linkable, percent).union(connected).union(copies)
+    links = _join_tiles(open_tiles, sets, percent).drop("similarity").union(connected).union(copies)
     sizes = sets.select("doc_id", F.col("size").alias("n_shingles"))
     return with_components(sizes, connected_components(links))
 
 
+def similar_pairs(
+    docs: DataFrame, percent: int = 75, shingle_words: int = 5, *, tile_shingles: int = 1 << 18
+) -> tuple[DataFrame, DataFrame]:
+    """Every link that ``near_duplicates`` follows, in two tables.
+
+    The first has ``left``, a greater ``right`` and their ``similarity`` for all linked pairs of
+    different sets, each set under its smallest id. It grows with the square of a group of near
+    copies. The second has the other documents of each set: ``doc_id`` and that ``first_id``.
+    """
+    sets, copies, members = _blocked_sets(docs, percent, shingle_words)
+    apart = members.withColumn("component_id", F.col("doc_id"))
+    tiles = _open_tile_pairs(apart, percent, tile_shingles)
+    return _join_tiles(tiles, sets, percent, every_link=True).distinct(), copies
+
+
 def drop_near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5) -> DataFrame:
     """The first document of each component of ``near_duplicates``, with all its columns."""
     components = near_duplicates(docs, percent, shingle_words)
     return without_documents(docs, components.where("component_id != doc_id"))
 
 
+def _blocked_sets(docs: DataFrame, percent: int, words: int) -> tuple[DataFrame, ...]:
+    """Every document's set, the ``_equal_sets``, and the ``_block_members`` among the others."""
+    sets = materialize(linkable_sets(document_texts(docs), words, percent))
+    linkable = sets.where("digest IS NOT NULL")
+    copies = _equal_sets(linkable)
+    distinct = lookup_join(linkable, copies, "doc_id", "left_anti")
+    return sets, copies, materialize(_block_members(distinct, percent))
+
+
 def _equal_sets(sets: DataFrame) -> DataFrame:
     """``doc_id`` and ``first_id`` for each set that equals one of a smaller id."""
     firsts = sets.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
@@ -177,7 +196,9 @@ def _open_tile_pairs(members: DataFrame, percent: int, tile_shingles: int) -> Da
     )
 
 
-def _join_tiles(tasks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _join_tiles(
+    tasks: DataFrame, sets: DataFrame, percent: int, *, every_link: bool = False
+) -> DataFrame:
     """The new links between the two sides of each task, or within its only side."""
     keys = ["block", "task"]
 
@@ -185,15 +206,16 @@ def _join_tiles(tasks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for rows, offsets in whole_groups(batches, keys):
             sizes, shingles = list_parts(rows["shingles"])
             starts, sides = offsets_of(sizes), np.asarray(rows["side"])
-            labels, found = rows["component_id"].to_pylist(), []
+            ids, labels, found = rows["doc_id"].to_pylist(), rows["component_id"].to_pylist(), []
             for first, end in pairwise(offsets):
-                tokens, own_sides = shingles[starts[first] : starts[end]], sides[first:end]
-                task = SignatureJoin(sizes[first:end], tokens, labels[first:end], percent)
-                trees = [task.tree(np.flatnonzero(own_sides == side)) for side in set(own_sides)]
-                found += [(first + a, first + b) for a, b in task.links(trees[0], trees[-1])]
-            ends = np.asarray(rows["doc_id"])[np.array(found, int).reshape(-1, 2).T]
-            yield pa.record_batch(list(ends), ["left", "right"])
-
-    filled = tasks.join(sets.select("doc_id", "shingles"), "doc_id")
+                own, tokens = slice(first, end), shingles[starts[first] : starts[end]]
+                task = SignatureJoin(sizes[own], tokens, labels[own], percent, every_link)
+                trees = [task.tree(np.flatnonzero(sides[own] == side)) for side in set(sides[own])]
+                for a, b in map(sorted, task.links(trees[0], trees[-1])):
+                    found.append((ids[first + a], ids[first + b], task.similarity(a, b)))
+            if found:
+                yield pa.record_batch(list(zip(*found)), ["left", "right", "similarity"])
+
+    filled = tasks.join(sets.select("doc_id", "shingles").dropna(), "doc_id")
     in_order = spread(filled, *keys).sortWithinPartitions(*keys, "doc_id")
-    return in_order.mapInArrow(join, "left bigint, right bigint")
+    return in_order.mapInArrow(join, "left bigint, right bigint, similarity double")

@@ -35,16 +35,22 @@ class SignatureJoin:
     """Finds enough links to connect all similar sets, given end to end with their sizes.
 
     Sets with equal labels are known to be connected. No link is sought between sets that are
-    connected already, so a large group of near copies takes linear time.
+    connected already, so a large group of near copies takes linear time. With ``every_link``, the
+    links found connect nothing, and so all similar pairs are listed.
     """
 
     def __init__(
-        self, sizes: np.ndarray, tokens: np.ndarray, labels: Sequence[Hashable], percent: int
+        self,
+        sizes: np.ndarray,
+        tokens: np.ndarray,
+        labels: Sequence[Hashable],
+        percent: int,
+        every_link: bool = False,
     ):
         firsts: dict[Hashable, int] = {}
         self._parents = [firsts.setdefault(label, member) for member, label in enumerate(labels)]
         self._leaves = list(_leaves(sizes, tokens))
-        self._percent = percent
+        self._percent, self._every_link = percent, every_link
 
     def tree(self, members: Sequence[int]) -> Node:
         """A balanced tree over some sets, with those of one label or of like sizes together."""
@@ -69,9 +75,16 @@ class SignatureJoin:
             for child in reversed(larger.children):
                 yield from self.links(smaller, child)
             if not larger.children:
-                self._parents[self._root(left.member)] = self._root(right.member)
+                if not self._every_link:
+                    self._parents[self._root(left.member)] = self._root(right.member)
                 yield left.member, right.member
 
+    def similarity(self, left: int, right: int) -> float:
+        """The Jaccard similarity of two different sets."""
+        first, second = self._leaves[left], self._leaves[right]
+        overlap = (first.bitmap & second.bitmap).bit_count()
+        return overlap / (first.least_size + second.least_size - overlap)
+
     def _combined(self, leaves: list[Node]) -> Node:
         if len(leaves) == 1:
             return leaves[0]

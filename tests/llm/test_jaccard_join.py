@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from meeplemill.llm.components import connected_components
-from meeplemill.llm.jaccard_join import drop_near_duplicates, near_duplicates
+from meeplemill.llm.jaccard_join import drop_near_duplicates, near_duplicates, similar_pairs
 from meeplemill.llm.signature_tree import SignatureJoin
 from tests.llm.support import (
     DOCUMENTS,
@@ -27,7 +27,7 @@ def shingles_of(text, size):
     return {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, 1))} - {()}
 
 
-def similar_pairs(sets, percent):
+def linked_pairs(sets, percent):
     return [
         (a, b)
         for (a, left), (b, right) in combinations(enumerate(sets), 2)
@@ -46,7 +46,7 @@ def smallest_reachable(count, links):
 
 def assert_exact(session, texts, percent=75, size=5, **options):
     sets = [shingles_of(text, size) for text in texts]
-    expected = zip(map(len, sets), smallest_reachable(len(texts), similar_pairs(sets, percent)))
+    expected = zip(map(len, sets), smallest_reachable(len(texts), linked_pairs(sets, percent)))
     found = near_duplicates(documents(session, texts), percent, size, **options)
     assert by_id(found, "n_shingles", "component_id") == dict(enumerate(expected))
 
@@ -77,6 +77,19 @@ def test_dense_random_sets(request, which, percent, tile):
     assert_exact(request.getfixturevalue(which), texts, percent, 1, tile_shingles=tile)
 
 
+def test_every_link_between_different_sets_is_listed(spark):
+    texts = [prose(seed % 240, 4 + seed % 8, 25) for seed in range(250)]
+    sets = [shingles_of(text, 1) for text in texts]
+    pairs, copies = similar_pairs(documents(spark, texts), 60, 1, tile_shingles=100)
+    firsts = {doc_id: sets.index(own) for doc_id, own in enumerate(sets) if own in sets[:doc_id]}
+    assert by_id(copies, "first_id") == firsts
+    assert rows_of(pairs) == [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in linked_pairs(sets, 60)
+        if not firsts.keys() & {a, b}
+    ]
+
+
 def test_long_texts_count_whole_and_kept_rows_keep_their_columns(spark):
     start, first, second = (prose(seed, 60_000, 10**6) for seed in range(3))
     rows = [(-5, f"{start} {first}"), (2**62, f"{start} {second}"), (7, f"new {start} {first}")]
@@ -98,7 +111,7 @@ def joined(sets, percent):
 
 @given(st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=1), st.integers(30, 100))
 def test_a_tree_finds_true_links_that_connect_all_similar_sets(sets, percent):
-    join, expected = joined(sets, percent), similar_pairs(sets, percent)
+    join, expected = joined(sets, percent), linked_pairs(sets, percent)
     tree = join.tree(range(len(sets)))
     links = [tuple(sorted(link)) for link in join.links(tree, tree)]
     assert set(links) <= set(expected)
