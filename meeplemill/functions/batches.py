@@ -21,7 +21,9 @@ def run_numbers(sizes: np.ndarray) -> np.ndarray:
 
 def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     """``start, start + 1, ...`` for each start and size, end to end."""
-    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+    places = np.arange(sizes.sum())
+    places += np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+    return places
 
 
 def list_parts(lists: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:

@@ -33,10 +33,10 @@ SESSION_COLUMNS = ("players", "max_duration_minutes", "mode")
 # The components that are min-max scaled over each caller's candidates.
 SCALED_COMPONENTS = ("als_score", "popularity")
 
-# Enough scores to make a matrix product efficient, and few enough to stay in the cache.
-_SCORES_AT_ONCE = 1 << 18
+# Enough callers to make a matrix product efficient, and few enough to keep its result small.
+_CALLERS_PER_PRODUCT = 32
 # A position that more than this share of the games has is cheaper as a dense column than as a list.
-_COMMON_SHARE = 1 / 64
+_COMMON_SHARE = 1 / 24
 
 # An approximate search scores this share of a caller's candidates, and so many more per result.
 _PROBED_SHARE, _PROBED_PER_RESULT = 0.2, 40
@@ -60,6 +60,36 @@ class Entries(NamedTuple):
         return totals.astype(np.float64, copy=False).reshape(rows, width)
 
 
+class ContentIndex(NamedTuple):
+    """Games' vectors: the common positions as a matrix, and the rest listed by position."""
+
+    dense_column: np.ndarray
+    dense: np.ndarray
+    postings: Entries
+
+    def among(self, is_open: np.ndarray) -> "ContentIndex":
+        """The index of some of the games, numbered anew."""
+        if is_open.all():
+            return self
+        kept = np.flatnonzero(is_open[self.postings.owners])
+        games, positions, weights = (field[kept] for field in self.postings)
+        postings = Entries((np.cumsum(is_open) - 1)[games], positions, weights)
+        return ContentIndex(self.dense_column, self.dense.compress(is_open, axis=0), postings)
+
+    def products(self, profiles: Entries, count: int) -> np.ndarray:
+        """The dot products of ``count`` profiles with every game."""
+        columns = self.dense_column.take(profiles.positions, mode="clip")
+        products = profiles.matrix(count, columns, self.dense.shape[1]) @ self.dense.T
+        starts = self.postings.positions.searchsorted(profiles.positions)
+        sizes = self.postings.positions.searchsorted(profiles.positions, "right") - starts
+        listed = ranges(starts, sizes)
+        pairs, terms = self.postings.owners[listed], self.postings.weights[listed]
+        pairs += np.repeat(profiles.owners * len(self.dense), sizes)
+        terms *= np.repeat(profiles.weights, sizes)
+        np.add.at(products.ravel(), pairs, terms)
+        return products
+
+
 class Shortlist(NamedTuple):
     """The contenders under one blend: their callers' rows, their places, and their figures."""
 
@@ -89,13 +119,12 @@ class GameBlock:
         # One more position, which no game has, stands for all later ones.
         counts = np.append(np.bincount(entries.positions), 0)
         is_common = counts > _COMMON_SHARE * len(self.ids)
-        self._dense_column = np.where(is_common, np.cumsum(is_common) - 1, -1)
-        columns = self._dense_column[entries.positions]
-        self._dense = entries.matrix(len(self.ids), columns, np.count_nonzero(is_common))
+        dense_column = np.where(is_common, np.cumsum(is_common) - 1, -1)
+        columns = dense_column[entries.positions]
+        dense = entries.matrix(len(self.ids), columns, np.count_nonzero(is_common))
         rare = np.flatnonzero(columns < 0)
         rare = rare[np.argsort(entries.positions[rare], kind="stable")]
-        self._postings = Entries(*(field[rare] for field in entries))
-        self._posting_starts = offsets_of(counts * ~is_common)
+        self._content = ContentIndex(dense_column, dense, Entries(*(own[rare] for own in entries)))
 
     def shortlists(self, callers: pa.RecordBatch, blends: Sequence[Blend]) -> Iterator[Shortlist]:
         """A few games more than each caller's best, with their ``score`` and its components."""
@@ -105,9 +134,7 @@ class GameBlock:
                 given = [np.asarray(few[end]) for end in ends if end in few.column_names]
                 _scale_rows(figures[name], *(given or extremes(figures[name])))
             for number, blend in enumerate(blends):
-                scores, *others = (weight * figures[name] for name, weight in blend.items())
-                for other in others:
-                    scores += other
+                scores = _blended(figures, blend)
                 scores[excluded] = -np.inf
                 rows, columns = contenders(scores, np.asarray(few["top_k"]))
                 matrices = {"score": scores} | figures
@@ -123,17 +150,15 @@ class GameBlock:
         """
         for alike, is_open in self.sessions(callers):
             places = np.flatnonzero(is_open)
-            column_of = np.where(is_open, np.cumsum(is_open) - 1, -1)
-            dense = self._dense.take(places, axis=0) if "content_score" in components else None
+            content = self._content.among(is_open) if "content_score" in components else None
             factors = self._factors.take(places, axis=0) if "taste" in alike.column_names else None
-            at_once = max(8, _SCORES_AT_ONCE // max(len(places), 1))
-            for first in range(0, len(alike), at_once):
-                few, figures = alike.slice(first, at_once), {}
+            for first in range(0, len(alike), _CALLERS_PER_PRODUCT):
+                few, figures = alike.slice(first, _CALLERS_PER_PRODUCT), {}
                 rows, games = self.excluded_pairs(few)
-                excluded = rows[is_open[games]], column_of[games[is_open[games]]]
+                excluded = rows[is_open[games]], places.searchsorted(games[is_open[games]])
                 for name in components:
                     if name == "content_score":
-                        figures[name] = self._cosines(few, dense, column_of)
+                        figures[name] = content.products(_unit_profiles(few), len(few))
                     elif name == "popularity":
                         # Halving keeps the difference of two huge averages finite.
                         halves = self._columns["bayes_average"][places] / 2
@@ -164,20 +189,6 @@ class GameBlock:
         is_here = places < self.ids.searchsorted(game_ids, "right")
         return run_numbers(sizes)[is_here], places[is_here]
 
-    def _cosines(self, few: pa.RecordBatch, dense: np.ndarray, column_of: np.ndarray) -> np.ndarray:
-        profiles = _unit_profiles(few)
-        positions = np.minimum(profiles.positions, len(self._dense_column) - 1)
-        cosines = profiles.matrix(len(few), self._dense_column[positions], dense.shape[1]) @ dense.T
-        starts = self._posting_starts[positions]
-        sizes = self._posting_starts[positions + 1] - starts
-        listed = ranges(starts, sizes)
-        columns = column_of[self._postings.owners[listed]]
-        kept = np.flatnonzero(columns >= 0)
-        asking = run_numbers(sizes)[kept]
-        products = profiles.weights[asking] * self._postings.weights[listed[kept]]
-        np.add.at(cosines.ravel(), profiles.owners[asking] * len(dense) + columns[kept], products)
-        return cosines
-
 
 class CellBlock(GameBlock):
     """A block that ranks by content alone, and scores only the cells nearest to each profile.
@@ -186,19 +197,19 @@ class CellBlock(GameBlock):
     """
 
     def index_vectors(self, entries: Entries) -> None:
-        """Cluster the games, and keep each cell as a matrix over the positions that it uses."""
+        """Cluster the games, and keep each cell's entries by the positions that it uses."""
         if not (count := len(self.ids)):
             return
         self._width = min(_FOLDED_WIDTH, entries.positions.max(initial=0) + 1)
         folded = self._folded(entries, count).astype(np.float32)
         self._cells = Cells(folded, cluster(folded, math.isqrt(count)))
         sizes = np.bincount(entries.owners, minlength=count)
-        starts, self._matrices = offsets_of(sizes), []
+        starts, self._contents = offsets_of(sizes), []
         for members in self._cells.members:
             own = ranges(starts[members], sizes[members])
-            used, columns = np.unique(entries.positions[own], return_inverse=True)
-            inside = Entries(run_numbers(sizes[members]), columns, entries.weights[own])
-            self._matrices.append((used, inside.matrix(len(members), columns, len(used))))
+            used, rows = np.unique(entries.positions[own], return_inverse=True)
+            by_position = Entries(rows, run_numbers(sizes[members]), entries.weights[own])
+            self._contents.append((used, by_position))
 
     def shortlists(self, callers: pa.RecordBatch, blends: Sequence[Blend]) -> Iterator[Shortlist]:
         """``GameBlock.shortlists`` for the one blend of ``content_score``."""
@@ -215,12 +226,14 @@ class CellBlock(GameBlock):
         budgets = _PROBED_SHARE * sizes.sum(axis=1) + _PROBED_PER_RESULT * top_k + needed
         asked, columns = np.unique(profiles.positions, return_inverse=True)
         by_position = profiles.matrix(len(few), columns, len(asked))
+        penalties = np.where(is_open, np.float32(0), -np.inf)
 
         def score(asking: np.ndarray, cell: int) -> np.ndarray:
-            used, games = self._matrices[cell]
+            used, entries = self._contents[cell]
+            games = entries.matrix(len(used), entries.positions, len(cells.members[cell]))
             _, of_callers, of_games = np.intersect1d(asked, used, True, return_indices=True)
-            cosines = by_position[asking].take(of_callers, axis=1) @ games.take(of_games, axis=1).T
-            closed = np.where(is_open[:, cells.starts[cell] : cells.starts[cell + 1]], 0, -np.inf)
+            cosines = by_position[asking].take(of_callers, axis=1) @ games[of_games]
+            closed = penalties[:, cells.starts[cell] : cells.starts[cell + 1]]
             return np.add(cosines, closed[session_of[asking]], out=cosines)
 
         is_probed = cells.probed(self._folded(profiles, len(few)), sizes, budgets)
@@ -277,6 +290,15 @@ def _by_session(callers: pa.RecordBatch) -> pa.RecordBatch:
     return callers.sort_by(order) if order else callers
 
 
+def _blended(figures: Figures, blend: Blend) -> np.ndarray:
+    if list(blend.values()) == [1]:
+        return figures[next(iter(blend))]
+    total, *others = (weight * figures[name] for name, weight in blend.items())
+    for other in others:
+        total += other
+    return total
+
+
 def _scale_rows(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
     """Scale each row's low..high to 0..1. NaN gives 0, and a range of a single value gives 0.5."""
     # A matrix product can give equal factors scores that differ in the last bit.

@@ -10,6 +10,7 @@ from meeplemill.operators import features, liked_lists
 from meeplemill.operators.als import AlsSettings, GameFactors
 from meeplemill.operators.catalog import SERVING_COLUMNS
 from meeplemill.operators.liked_lists import as_requests, parse_liked_lists
+from meeplemill.operators.popularity import most_popular
 from meeplemill.operators.ranking import GameRanker
 from meeplemill.operators.recommend import CONTENT_ONLY, Recommender, as_callers, liked_tastes
 from meeplemill.operators.requests import (
@@ -153,9 +154,7 @@ def content_rank_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popularity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request's best candidates by Bayes average, scaled within the request."""
-    requests, catalog = _requests_and_catalog(spark, data_dir)
-    ranked = GameRanker(catalog).rank(as_callers(requests), "request_id", {"popularity": 1.0})
-    return ranked.select("request_id", "rank", "game_id", "popularity")
+    return most_popular(*_requests_and_catalog(spark, data_dir))
 
 
 def cold_start_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
