@@ -20,6 +20,7 @@ from meeplemill.llm.corpus import document_texts
 from meeplemill.llm.texts import text_slices
 from meeplemill.llm.tiers import balanced_steps, pack_windows
 from meeplemill.operators.joins import block_of
+from meeplemill.session import task_count
 
 # From the slices of one pool's texts to the token ids of each slice.
 Encoder = Callable[[Sequence[pa.Array]], Iterable[pa.ListArray]]
@@ -66,7 +67,7 @@ def pack_documents(
 
     return (
         texts.withColumn("pool", block_of(pools, "doc_id"))
-        .repartitionById(pools, "pool")
+        .repartitionById(min(pools, task_count(docs.sparkSession)), "pool")
         .sortWithinPartitions("pool", "doc_id")
         .mapInArrow(pack, PIECES)
     )

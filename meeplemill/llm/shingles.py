@@ -88,7 +88,7 @@ def _unshared_counts(texts: DataFrame, words: int) -> DataFrame:
             chosen, is_alone = _distinct(shingles)
             holders = np.repeat(np.asarray(part["doc_id"]).view(np.uint64), sizes)[chosen]
             within_shard, shard = np.divmod(shingles[chosen], shards)
-            yield to_blocks([within_shard, holders * is_alone, is_alone], shard)
+            yield to_blocks([within_shard, holders * is_alone, is_alone], shard, shards)
 
     def count_per_shard(_: int, records: list[np.ndarray]) -> pa.RecordBatch:
         shingles, holders, alone_in_slice = records

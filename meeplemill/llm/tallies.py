@@ -2,11 +2,15 @@
 
 A row per record would take several times the corpus. Instead a task totals its records, and sends
 each shard one compressed block of them. Records are held as one unsigned array per field.
+
+With very many shards such blocks would be tiny. So no task sends to more than ``FAN_OUT`` others:
+records then reach their shard through relay tasks, each of which narrows down the range of shards.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from functools import partial
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +24,8 @@ from meeplemill.llm.arrays import hashed, narrowed, run_starts
 from meeplemill.session import rows_per_task, task_count
 
 BLOCKS = "shard int, block binary"
+FAN_OUT = 1024
+
 _BYTES_PER_WORD = 6
 
 
@@ -43,7 +49,7 @@ class Tally(NamedTuple):
 
     def blocks(self, shards: int) -> pa.RecordBatch:
         """The keys and counts as ``BLOCKS``, each record in the shard of its hash."""
-        return to_blocks([*self.keys, *self.counts], self.hashes % shards)
+        return to_blocks([*self.keys, *self.counts], self.hashes % shards, shards)
 
 
 def shard_count(spark: SparkSession, records: int) -> int:
@@ -65,14 +71,55 @@ def map_shards(
 ) -> DataFrame:
     """Shuffle ``BLOCKS``, and give each shard's number and records to ``work`` in its own task."""
 
+    def relay(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        *records, shard_of = from_blocks(batches, fields + 1)
+        yield _forwarded(records, shard_of, shards, span)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = (block for batch in batches for block in batch["block"].to_pylist())
-        yield work(TaskContext.get().partitionId(), from_blocks(received, fields))
+        yield work(TaskContext.get().partitionId(), from_blocks(batches, fields))
 
+    for span in _spans(shards)[1:]:
+        blocks = blocks.repartitionById(shards, "shard").mapInArrow(partial(relay, span), BLOCKS)
     return blocks.repartitionById(shards, "shard").mapInArrow(run, schema)
 
 
-def to_blocks(fields: list[np.ndarray], shard_of: np.ndarray) -> pa.RecordBatch:
+def to_blocks(fields: list[np.ndarray], shard_of: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Records as ``BLOCKS`` that ``map_shards`` brings to the given shards."""
+    return _forwarded(fields, shard_of, shards, _spans(shards)[0])
+
+
+def from_blocks(batches: Iterable[pa.RecordBatch], fields: int) -> list[np.ndarray]:
+    """The records of some ``BLOCKS``, end to end."""
+    decompressor = zstandard.ZstdDecompressor()
+    decoded = [[np.empty(0, np.uint8)] * fields]
+    for block in (block for batch in batches for block in batch["block"].to_pylist()):
+        widths = list(block[:fields])
+        planes = np.frombuffer(decompressor.decompress(block[fields:]), np.uint8)
+        by_field = np.split(planes.reshape(sum(widths), -1), np.cumsum(widths)[:-1])
+        differences, *rest = (np.stack(own, axis=1).view(f"u{len(own)}")[:, 0] for own in by_field)
+        decoded.append([narrowed(np.cumsum(differences, dtype=np.uint64)), *rest])
+    return [np.concatenate(parts) for parts in zip(*decoded)]
+
+
+def _spans(shards: int) -> list[int]:
+    """To how many neighbouring shards each shuffle narrows a record's place; the last is 1."""
+    shuffles = next(hops for hops in count(1) if FAN_OUT**hops >= shards)
+    fan_out = math.ceil(shards ** (1 / shuffles))
+    return [fan_out**power for power in reversed(range(shuffles))]
+
+
+def _forwarded(
+    fields: list[np.ndarray], shard_of: np.ndarray, shards: int, span: int
+) -> pa.RecordBatch:
+    """Blocks for one task in each span of shards. Different senders pick different ones."""
+    if span == 1:
+        return _encoded(fields, shard_of)
+    first = shard_of.astype(np.int64) // span * span
+    relays = first + TaskContext.get().partitionId() % np.minimum(span, shards - first)
+    return _encoded([*fields, shard_of], relays)
+
+
+def _encoded(fields: list[np.ndarray], shard_of: np.ndarray) -> pa.RecordBatch:
     """One block for each shard that gets records.
 
     A block is sorted by its first field, which it stores as differences. It holds the fields'
@@ -100,16 +147,3 @@ def to_blocks(fields: list[np.ndarray], shard_of: np.ndarray) -> pa.RecordBatch:
     blocks = [block(*bounds) for bounds in pairwise([*starts.tolist(), len(order)])]
     shards = shard_of[order[starts]].astype(np.int32)
     return pa.record_batch({"shard": shards, "block": pa.array(blocks, pa.binary())})
-
-
-def from_blocks(blocks: Iterable[bytes], fields: int) -> list[np.ndarray]:
-    """The records of some blocks, end to end."""
-    decompressor = zstandard.ZstdDecompressor()
-    decoded = [[np.empty(0, np.uint8)] * fields]
-    for block in blocks:
-        widths = list(block[:fields])
-        planes = np.frombuffer(decompressor.decompress(block[fields:]), np.uint8)
-        by_field = np.split(planes.reshape(sum(widths), -1), np.cumsum(widths)[:-1])
-        differences, *rest = (np.stack(own, axis=1).view(f"u{len(own)}")[:, 0] for own in by_field)
-        decoded.append([narrowed(np.cumsum(differences, dtype=np.uint64)), *rest])
-    return [np.concatenate(parts) for parts in zip(*decoded)]

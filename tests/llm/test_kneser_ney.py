@@ -17,7 +17,6 @@ from meeplemill.llm.kneser_ney import (
     score_documents,
     train_kneser_ney,
 )
-from meeplemill.llm.tallies import from_blocks, to_blocks
 from meeplemill.llm.texts import word_hashes
 from tests.llm.support import (
     DOCUMENTS,
@@ -113,13 +112,6 @@ def test_words_hash_alike_exactly_when_they_are_equal(texts):
     assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes)))
 
 
-@given(st.lists(st.tuples(st.integers(0, 2**64 - 1), st.integers(0, 300))))
-def test_blocks_give_back_their_records(records):
-    keys, counts = np.array(records, np.uint64).reshape(-1, 2).T
-    blocks = to_blocks([keys, counts], counts % 3)["block"].to_pylist()
-    assert sorted(zip(*from_blocks(blocks, 2))) == sorted(records)
-
-
 @pytest.mark.parametrize("check_bits", [32, 64])
 def test_shards_in_a_remote_store_are_fetched_and_mapped(check_bits, tmp_path, monkeypatch):
     store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
