@@ -15,7 +15,7 @@ from meeplemill.functions.selection import contenders, winners
 Results = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 # An approximate search scores this share of the chunks, and so many more per result.
-_PROBED_SHARE, _PROBED_PER_RESULT = 0.3, 12
+_PROBED_SHARE, _PROBED_PER_RESULT = 0.2, 12
 
 
 def exact_search(questions: np.ndarray, chunks: np.ndarray, counts: np.ndarray) -> Results:
@@ -27,7 +27,7 @@ def exact_search(questions: np.ndarray, chunks: np.ndarray, counts: np.ndarray)
 
 def chunk_cells(chunks: np.ndarray) -> np.ndarray:
     """The cell of each chunk, for ``cell_search``."""
-    return cluster(chunks, math.ceil(min(2 * len(chunks) ** 0.5, len(chunks) / 8)))
+    return cluster(chunks, math.ceil(min(len(chunks) ** 0.5, len(chunks) / 8)))
 
 
 def cell_search(
