@@ -40,6 +40,7 @@ EXCEPTIONS = (
 # Added to a text's length, so that one mild word does not condemn a short text outright.
 _PRIOR_WORDS = 50
 _STEM_LENGTHS = range(3, 8)
+_MANY_EXTENSIONS = 4
 # A learned term needs this log-likelihood ratio against chance, and this share of toxic uses.
 _LEAST_EVIDENCE, _LEAST_PRECISION = 14.0, 0.7
 _CLEAN_PRIOR_USES = 3
@@ -234,12 +235,13 @@ def _learn_terms(examples: DataFrame, most_terms: int) -> dict[str, float]:
 
 
 def _generalised(uses: Mapping[str, tuple[int, int]]) -> list[str]:
-    """Longest first, a stem replaces its extensions if what it matches beyond them is toxic too."""
+    """Longest first, a stem replaces its extensions if they are many or all it adds is toxic."""
     kept, extensions = set(), defaultdict(set)
     for term in sorted(uses, key=lambda term: (-len(term.rstrip("*")), term)):
         covered = extensions[term] & kept
         toxic, clean = np.subtract(uses[term], np.sum([uses[other] for other in covered], axis=0))
-        if (toxic or len(covered) > 1) and toxic >= _LEAST_PRECISION * (toxic + clean):
+        adds_toxic = (toxic or len(covered) > 1) and toxic >= _LEAST_PRECISION * (toxic + clean)
+        if adds_toxic or len(covered) >= _MANY_EXTENSIONS:
             kept -= covered
             kept.add(term)
             for size in _STEM_LENGTHS:
