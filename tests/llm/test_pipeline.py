@@ -1,10 +1,13 @@
 """The documents, insults and addresses in these tests are made up for them."""
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from meeplemill.sources.exports import read_export
 from tests.llm.support import prose
+from tests.llm.test_packing import TOKENIZER_FILE
 from tests.support import arrow_table, deliver, rows_of
 
 # The last three columns share their names with columns that the stages use.
@@ -31,7 +34,7 @@ def stage(spark, tmp_path_factory):
         7: None,
         8: "",
     }
-    rows = [(n, text, None, "web", text and len(text), "a", None, "c") for n, text in texts.items()]
+    rows = [(n, text, None, "web", len(text or ""), "a", None, "c") for n, text in texts.items()]
     deliver_corpus(folder, [*rows, rows[1], (None, "no id")], [(1, 1), (2, 0), (3, None)])
     pieces = corpus_pipeline.run(spark, folder, folder)
     return lambda name: pieces if name == "packing" else read_export(spark, folder, name)
@@ -57,7 +60,10 @@ def test_only_personal_data_changes_a_row(stage):
 def test_the_redacted_documents_are_packed_whole(stage):
     sizes = rows_of(stage("packing").groupBy("doc_id", "doc_tokens").sum("length"))
     assert all(whole == packed for _, whole, packed in sizes)
-    assert [row[0] for row in sizes] == [2, 3, 6, 7] and sizes[2:] == [(6, 6, 6), (7, 1, 1)]
+    assert [row[0] for row in sizes] == [2, 3, 6, 7]
+    tagged = Tokenizer.from_file(TOKENIZER_FILE).encode("Write to <EMAIL>.").ids
+    packed = rows_of(stage("packing").where("doc_id >= 6"), "doc_id", "ids")
+    assert [np.frombuffer(ids, "<u4").tolist() for _, ids in packed] == [[*tagged, 2], [2]]
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
