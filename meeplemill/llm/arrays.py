@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 import numpy as np
+import pyarrow as pa
 
 # The constants of the SplitMix64 generator.
 _INCREMENT = np.uint64(0x9E3779B97F4A7C15)
@@ -32,3 +33,9 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     is_start = np.ones(len(values), bool)
     np.not_equal(values[1:], values[:-1], out=is_start[1:])
     return np.flatnonzero(is_start)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. Arrow and NumPy each keep theirs from the other."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

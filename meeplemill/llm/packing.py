@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meeplemill.functions.batches import list_parts, whole_groups
-from meeplemill.llm.arrays import narrowed
+from meeplemill.llm.arrays import narrowed, release_memory
 from meeplemill.llm.corpus import document_texts
 from meeplemill.llm.texts import text_slices
 from meeplemill.llm.tiers import balanced_steps, pack_windows
@@ -64,6 +64,7 @@ def pack_documents(
             for first, end in pairwise(offsets):
                 pool = rows[first:end]
                 yield from _pieces(pool, _tokenized(pool, encode, end_id), contexts, devices)
+                release_memory()
 
     return (
         texts.withColumn("pool", block_of(pools, "doc_id"))

@@ -1,13 +1,16 @@
 """Encoding many texts with a word-level ``tokenizers`` file, each distinct word only once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_WORDS_AT_ONCE = 4096
+from meeplemill.llm.arrays import release_memory
+
+_WORDS_PER_SLICE, _WORDS_AT_ONCE = 1 << 17, 1 << 12
 _PUNCTUATION = ".,;:!?"
 
 
@@ -19,30 +22,33 @@ def word_encoder(tokenizer_path: str) -> Callable[[Sequence[pa.Array]], Iterator
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
-    def encode(slices: Sequence[pa.Array]) -> Iterator[pa.ListArray]:
-        tokenizer = Tokenizer.from_str(definition)
-
-        def encode_words(words: pa.Array) -> pa.ListArray:
-            (ids,) = _word_by_word([_simplified(words)], lambda parts: _ids(tokenizer, parts))
-            return ids
-
-        return _word_by_word(slices, encode_words)
+    def encode_words(words: pa.Array) -> pa.ListArray:
+        simplified = map(_simplified, _in_parts(words, _WORDS_PER_SLICE))
+        return pa.concat_arrays(list(_word_by_word(simplified, partial(_ids, definition))))
 
-    return encode
+    return partial(_word_by_word, encode_distinct=encode_words)
 
 
 def _word_by_word(
-    slices: Sequence[pa.Array], encode_distinct: Callable[[pa.Array], pa.ListArray]
+    slices: Iterable[pa.Array], encode_distinct: Callable[[pa.Array], pa.ListArray]
 ) -> Iterator[pa.ListArray]:
+    release_memory()
+    first_words, numbers, distinct = _numbered_words(slices)
+    release_memory()
+    encoded = encode_distinct(distinct)
+    release_memory()
+    for firsts, own in zip(first_words, numbers):
+        ids = encoded.take(own)
+        yield pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values)
+
+
+def _numbered_words(slices: Iterable[pa.Array]) -> tuple[Sequence, Sequence, pa.Array]:
+    """For each slice, its texts' first words and every word's number; and the numbered words."""
     lists = map(pc.ascii_split_whitespace, slices)
-    split = [(words.offsets, words.values.dictionary_encode()) for words in lists]
-    distinct = pa.concat_arrays([words.dictionary for _, words in split]).dictionary_encode()
-    pa.default_memory_pool().release_unused()
-    encoded, first = encode_distinct(distinct.dictionary), 0
-    for first_words, words in split:
-        ids = encoded.take(distinct.indices[first:].take(words.indices))
-        first += len(words.dictionary)
-        yield pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
+    first_words, words = zip(*((own.offsets, own.values.dictionary_encode()) for own in lists))
+    release_memory()
+    unified = pa.chunked_array(words).unify_dictionaries().chunks
+    return first_words, [own.indices for own in unified], unified[0].dictionary
 
 
 def _simplified(words: pa.Array) -> pa.Array:
@@ -52,7 +58,8 @@ def _simplified(words: pa.Array) -> pa.Array:
     return pc.if_else(is_ordinary, apart, words)
 
 
-def _ids(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+def _ids(definition: str, words: pa.Array) -> pa.ListArray:
+    tokenizer = Tokenizer.from_str(definition)
     model = tokenizer.model
 
     def ids_of(word: str) -> list[int]:
@@ -61,6 +68,9 @@ def _ids(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
             return [token.id for token in model.tokenize(word)]
         return tokenizer.encode(word, add_special_tokens=False).ids
 
-    parts = (words.slice(first, _WORDS_AT_ONCE) for first in range(0, len(words), _WORDS_AT_ONCE))
-    lists = pa.list_(pa.int32())
+    parts, lists = _in_parts(words, _WORDS_AT_ONCE), pa.list_(pa.int32())
     return pa.concat_arrays([pa.array(map(ids_of, part.to_pylist()), lists) for part in parts])
+
+
+def _in_parts(words: pa.Array, size: int) -> Iterator[pa.Array]:
+    return (words.slice(first, size) for first in range(0, len(words), size))
