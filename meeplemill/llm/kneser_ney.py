@@ -4,7 +4,7 @@ Every n-gram of the corpus is counted, with one shuffle per order, from the high
 distinct n-gram adds one to the continuation count of its suffix, and its own count to the follower
 statistics of its prefix. Records are totalled before each shuffle and sharded by a hash of the
 whole n-gram, so a frequent word or context makes no shard larger. The tasks store their shards as
-``HashArrays``, which scoring tasks memory-map; the model never passes through the driver.
+``HashArrays``, which scoring tasks memory-map; no process ever holds the whole model.
 """
 
 import uuid
@@ -21,7 +21,14 @@ from meeplemill.functions.batches import offsets_of, run_numbers
 from meeplemill.llm.arrays import hashed, narrowed
 from meeplemill.llm.corpus import whole_text
 from meeplemill.llm.hash_arrays import HashArrays
-from meeplemill.llm.tallies import BLOCKS, Tally, estimated_words, map_shards, shard_count
+from meeplemill.llm.tallies import (
+    BLOCKS,
+    Tally,
+    estimated_words,
+    map_shards,
+    shard_count,
+    sum_of_shards,
+)
 from meeplemill.llm.texts import text_function, text_slices, word_hashes
 from meeplemill.session import task_count
 from meeplemill.sources import files
@@ -177,7 +184,7 @@ def _count_words(texts: DataFrame, model: KneserNeyModel) -> KneserNeyModel:
 
     blocks = texts.mapInArrow(count, BLOCKS)
     per_shard = map_shards(blocks, shards, 2, store, "tokens bigint, words bigint")
-    tokens, distinct = per_shard.groupBy().sum().first()
+    tokens, distinct = sum_of_shards(per_shard)
     return replace(counted, train_tokens=tokens, distinct_tokens=distinct) if tokens else model
 
 
@@ -209,7 +216,7 @@ def _count_ngrams(texts: DataFrame, model: KneserNeyModel) -> list[int]:
     for n in range(model.order, 0, -1):
         schema = BLOCKS if n > 1 else ", ".join(f"{name} bigint" for name in names)
         rows = map_shards(rows, shards, n + model.ngrams[n].fields, partial(store, n), schema)
-    return list(rows.groupBy().sum().first())
+    return sum_of_shards(rows)
 
 
 def _estimate_discounts(spark: SparkSession, model: KneserNeyModel) -> list[list[float]]:

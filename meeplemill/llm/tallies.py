@@ -27,6 +27,7 @@ BLOCKS = "shard int, block binary"
 FAN_OUT = 1024
 
 _BYTES_PER_WORD = 6
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Tally(NamedTuple):
@@ -83,6 +84,17 @@ def map_shards(
     return blocks.repartitionById(shards, "shard").mapInArrow(run, schema)
 
 
+def sum_of_shards(per_shard: DataFrame) -> list[int]:
+    """Each column's total. Spark frees the shuffles at once, not at a later garbage collection."""
+    settings = per_shard.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES)
+    settings.set(_FREE_SHUFFLES, "true")
+    try:
+        return list(per_shard.groupBy().sum().first())
+    finally:
+        settings.set(_FREE_SHUFFLES, before)
+
+
 def to_blocks(fields: list[np.ndarray], shard_of: np.ndarray, shards: int) -> pa.RecordBatch:
     """Records as ``BLOCKS`` that ``map_shards`` brings to the given shards."""
     return _forwarded(fields, shard_of, shards, _spans(shards)[0])
