@@ -6,25 +6,21 @@ Nothing is shuffled, and tasks receive only the vocabulary.
 """
 
 import base64
-import sys
 from collections.abc import Mapping
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meeplemill.functions.batches import offsets_of, ranges
-from meeplemill.llm.arrays import hashed, run_starts
+from meeplemill.llm.arrays import hashed
 from meeplemill.llm.corpus import whole_text
+from meeplemill.llm.splitting import SPLIT_PATTERN, Splitter
 from meeplemill.llm.texts import text_function
 
-# The split pattern that belongs to the public 50k rank files.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # Pads a row of ids, and is the rank of a pair that cannot merge.
 _NONE = np.iinfo(np.int32).max
 _MATRIX_WIDTHS = np.array([4, 6, 8, 10, 12, 16, 24, *(1 << power for power in range(5, 14))])
@@ -56,13 +52,16 @@ class PairRanks:
     def of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair."""
         pairs, slots = self._locate(left.ravel(), right.ravel())
-        probing = np.arange(len(pairs))
+        probing = np.flatnonzero(self._holds_another(slots, pairs))
         while len(probing):
-            found = self._pairs[slots[probing]]
-            probing = probing[(found >= 0) & (found != pairs[probing])]
-            slots[probing] = (slots[probing] + 1) & self._mask
+            slots[probing] = further = (slots[probing] + 1) & self._mask
+            probing = probing[self._holds_another(further, pairs[probing])]
         return self._ranks[slots].reshape(left.shape)
 
+    def _holds_another(self, slots: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        found = self._pairs.take(slots)
+        return (found >= 0) & (found != pairs)
+
     def _locate(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         pairs = left.astype(np.int64) << 32 | right
         return pairs, hashed([pairs]).view(np.int64) & self._mask
@@ -76,8 +75,7 @@ class ByteBpe:
         self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._pair_ranks = PairRanks(ranks)
-        self._pattern = regex.compile(pattern)
-        self._too_new = _newest_characters()
+        self._splitter = Splitter(pattern)
 
     @classmethod
     def from_rank_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "ByteBpe":
@@ -87,13 +85,10 @@ class ByteBpe:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each non-null text."""
-        has_new = pc.match_substring_regex(texts, self._too_new).to_pylist()
-        per_text = map(self._split, texts.to_pylist(), has_new)
-        pieces = [pa.array(found, pa.string()) for found in per_text]
-        distinct = pa.concat_arrays(pieces).dictionary_encode()
-        ids = self._encode_pieces(distinct.dictionary.cast(pa.binary())).take(distinct.indices)
-        first_pieces = offsets_of([len(found) for found in pieces])
-        return pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
+        pieces = self._splitter.pieces(texts)
+        distinct = pieces.values.dictionary_encode()
+        ids = self._encode_pieces(distinct.dictionary).take(distinct.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null for a null list or one with a null or unknown id."""
@@ -103,12 +98,6 @@ class ByteBpe:
         offsets = offsets_of(np.asarray(pc.fill_null(pc.list_value_length(ids), 0)))
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null()), b"")
 
-    def _split(self, text: str, has_new_characters: bool) -> list[str]:
-        if not has_new_characters:
-            return self._pattern.findall(text, concurrent=False)
-        masked = regex.sub(self._too_new, "\N{REPLACEMENT CHARACTER}", text)
-        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
-
     def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.ListArray:
         """Each piece's ids overwrite the start of its bytes, and padding fills the rest."""
         sizes = np.asarray(pc.binary_length(pieces))
@@ -137,8 +126,9 @@ class ByteBpe:
 def encode_documents(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """Add ``ids``, the tokens of each row's whole ``text``, as the tiktoken library gives them.
 
-    A null or empty text has no ids, and the spelling of a special token is ordinary text. Every
-    row stays, repeated or not, and an existing ``ids`` column is replaced.
+    A null or empty text has no ids, and the spelling of a special token is ordinary text. Bytes
+    that are not valid UTF-8 are encoded as they are. Every row stays, repeated or not, and an
+    existing ``ids`` column is replaced.
     """
     return docs.withColumn("ids", text_function(vocabulary.encode, "array<int>")(whole_text()))
 
@@ -163,10 +153,11 @@ def _merge_rows(ids: np.ndarray, pair_ranks: PairRanks) -> np.ndarray:
         best = ranks[np.arange(len(ids)), at]
         done = best == _NONE
         finished[origins[done], : ids.shape[1]] = ids[done]
-        ids, ranks, origins, at, best = (kept[~done] for kept in (ids, ranks, origins, at, best))
 
-        stays = np.arange(ids.shape[1] - 1) <= at[:, None]
-        ids, ranks = (np.where(stays, wide[:, :-1], wide[:, 1:]) for wide in (ids, ranks))
+        stays = np.repeat(~done[:, None], ids.shape[1], axis=1)
+        stays[np.arange(len(ids)), at + 1] = False
+        ids, ranks = (wide[stays].reshape(-1, wide.shape[1] - 1) for wide in (ids, ranks))
+        origins, at, best = origins[~done], at[~done], best[~done]
         rows = np.arange(len(ids))
         ids[rows, at] = best
         ranks[rows, at] = pair_ranks.of(best, ids[rows, at + 1])
@@ -197,17 +188,3 @@ def _merge_long_row(ids: np.ndarray, pair_ranks: PairRanks) -> np.ndarray:
         ranks[at] = pair_ranks.of(ids[at], ids[at + 1])
         ranks[at - 1] = pair_ranks.of(ids[at - 1], ids[at])
     return ids[:-1]
-
-
-def _newest_characters() -> str:
-    """A character class of the letters and digits that ``regex`` knows but Arrow does not yet.
-
-    ``regex`` adopts new Unicode versions ahead of Arrow and tiktoken, to which they are symbols.
-    """
-    points = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4")
-    known = pa.array(regex.sub(r"[^\p{L}\p{N}]+", "", points.tobytes().decode("utf-32-le")))
-    is_old = pc.or_(pc.utf8_is_alpha(known), pc.utf8_is_numeric(known))
-    # The last code point is no character; it keeps the class from being empty.
-    new = np.array([*map(ord, known.filter(pc.invert(is_old)).to_pylist()), sys.maxunicode])
-    runs = np.split(new, run_starts(new - np.arange(len(new)))[1:])
-    return "[" + "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs) + "]"

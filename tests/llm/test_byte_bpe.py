@@ -10,8 +10,9 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from meeplemill.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_documents, encode_documents
+from meeplemill.llm.byte_bpe import ByteBpe, decode_documents, encode_documents
 from meeplemill.llm.queries import BYTE_VOCABULARY
+from meeplemill.llm.splitting import SPLIT_PATTERN
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -84,3 +85,12 @@ def test_repeated_rows_null_ids_and_empty_tables(spark, vocabulary):
     found = rows_of(encode_documents(docs, vocabulary), "doc_id", "ids")
     assert found == [(1, [64]), (1, [64]), (None, [])]
     assert rows_of(encode_documents(documents(spark, []), vocabulary), "ids") == []
+
+
+def test_bytes_that_are_not_valid_text_decode_again(spark, vocabulary):
+    # Deliberately corrupted texts, made up for this test.
+    broken = [b"caf\xc3", b"\xa9 x", b"\xff\xfe ok", b"\xc2", b"\xa0a", b"\xed\xa0\x80's"]
+    raw = frame(spark, "doc_id bigint, raw binary", list(enumerate(broken))).coalesce(1)
+    docs = raw.selectExpr("doc_id", "string(raw) AS text")
+    found = decode_documents(encode_documents(docs, vocabulary), vocabulary)
+    assert by_id(found, "decoded") == dict(enumerate(broken))
