@@ -129,6 +129,9 @@ def encode_documents(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     A null or empty text has no ids, and the spelling of a special token is ordinary text. Bytes
     that are not valid UTF-8 are encoded as they are. Every row stays, repeated or not, and an
     existing ``ids`` column is replaced.
+
+    Spark repeats the encoding for each Python function that reads ``ids`` in the same plan,
+    ``decode_documents`` included, so store the result first if there are several.
     """
     return docs.withColumn("ids", text_function(vocabulary.encode, "array<int>")(whole_text()))
 

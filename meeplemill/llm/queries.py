@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from meeplemill.functions.batches import list_parts
 from meeplemill.llm.block_naming import exact_duplicates
-from meeplemill.llm.byte_bpe import ByteBpe, decode_documents, encode_documents
+from meeplemill.llm.byte_bpe import ByteBpe, encode_documents
 from meeplemill.llm.corpus import fold_of_document, read_documents
 from meeplemill.llm.jaccard_join import near_duplicates
 from meeplemill.llm.kneser_ney import score_documents, train_kneser_ney
@@ -57,21 +57,20 @@ def byte_bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode every text: its token count, and digests of the ids and decoded bytes."""
+    vocabulary = ByteBpe.from_rank_file(_vocabulary_path(tokenizer_dir, BYTE_VOCABULARY))
 
-    @F.arrow_udf("string")
-    def ids_digest(ids: pa.Array) -> pa.Array:
+    # Spark would run the encoder again for every further Python function that reads the ids.
+    @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def round_trip(ids: pa.Array) -> pa.Array:
         sizes, values = list_parts(ids)
-        per_text = np.split(values.astype("<u4"), np.cumsum(sizes)[:-1])
-        return pa.array([hashlib.sha256(own).hexdigest() for own in per_text])
-
-    vocabulary = ByteBpe.from_rank_file(_vocabulary_path(tokenizer_dir, BYTE_VOCABULARY))
-    encoded = encode_documents(read_documents(spark, data_dir), vocabulary)
-    return decode_documents(encoded, vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        ids_digest("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+        encoded = np.split(values.astype("<u4"), np.cumsum(sizes)[:-1])
+        decoded = (text.as_buffer() for text in vocabulary.decode(ids))
+        digests = ([hashlib.sha256(own).hexdigest() for own in side] for side in (encoded, decoded))
+        names = ["n_tokens", "ids_sha256", "decoded_sha256"]
+        return pa.StructArray.from_arrays([sizes.astype(np.int64), *digests], names)
+
+    with_ids = encode_documents(read_documents(spark, data_dir), vocabulary)
+    return with_ids.select("doc_id", round_trip("ids").alias("trip")).select("doc_id", "trip.*")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,11 @@ from tokenizers import Tokenizer
 
 from meeplemill.llm import queries, statements
 from meeplemill.sources.tables import table_path
-from tests.llm.support import assert_matches_corpus_sql, by_id, words_of
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, assert_matches_corpus_sql, by_id, words_of
 from tests.llm.test_byte_bpe import library_encoder
 from tests.llm.test_packing import TOKENIZER_FILE
 from tests.llm.test_pii import STRICT_RULES, strict_spans
-from tests.support import deliver, rows_of
+from tests.support import arrow_table, deliver, physical_plan, rows_of
 
 STATED = {
     queries.nearest_embeddings: statements.HIGHEST_INNER_PRODUCTS_SQL,
@@ -82,6 +82,17 @@ def test_every_text_is_encoded_as_in_the_library_and_comes_back(spark, sample_di
     )
 
 
+@pytest.mark.parametrize("given", [ODD_TEXTS, []], ids=["odd", "none"])
+def test_the_round_trip_encodes_each_text_once(spark, tmp_path, given):
+    deliver(tmp_path, "documents", arrow_table(DOCUMENTS, list(enumerate(given))))
+    found, encode = queries.byte_bpe_round_trip(spark, str(tmp_path)), library_encoder()
+    assert physical_plan(found).count("over_slices(") == 1
+    assert rows_of(found) == [
+        (doc_id, len(encode(text)), sha256(as_bytes(encode(text))), sha256(text.encode()))
+        for doc_id, text in enumerate(text or "" for text in given)
+    ]
+
+
 def test_toxicity_is_found_in_held_out_documents(spark, larger_dir):
     labels = column_by_id(larger_dir, "labels", "toxic")
     rows = queries.toxicity_scores(spark, larger_dir).collect()
