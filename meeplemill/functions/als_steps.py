@@ -1,5 +1,7 @@
 """What one task of ``meeplemill.operators.als`` does with its block of users or games."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -93,6 +95,28 @@ def merge_equations(messages: pa.Table, width: int, dtype: type, senders: int) -
     return _message(address, [game_ids, sizes, positives], rows, gram, loss)
 
 
+def merge_blocks(
+    per_block: Iterable[pa.Table], width: int, dtype: type, senders: int, most_equations: int
+) -> Iterator[pa.Table]:
+    """Merge what ``solve_users`` gives for each of a task's blocks, game block by game block.
+
+    The merged messages leave early whenever they hold more than ``most_equations``.
+    """
+    held = None
+    for messages in per_block:
+        if held is not None:
+            pairs = ([held.slice(to, 1), messages.slice(to, 1)] for to in range(len(held)))
+            messages = pa.concat_tables(
+                merge_equations(pa.concat_tables(pair), width, dtype, senders) for pair in pairs
+            )
+        held = messages
+        if list_parts(held["sizes"])[1].sum() > most_equations:
+            yield held
+            held = None
+    if held is not None:
+        yield held
+
+
 def solve_games(
     messages: pa.Table, width: int, dtype: type, ridge: float, factor_type: type
 ) -> pa.Table:

@@ -5,15 +5,16 @@ saved factors or report its loss, takes only 32-bit ids, and solves a game with
 its raters in one task, which fails once a game holds a third of the ratings.
 
 Here ratings are grouped once into blocks of users. An iteration joins the game factors to the
-blocks and solves each block's users. The block then reduces its ratings of every game to a
+blocks and solves each block's users. A task then reduces its blocks' ratings of every game to a
 bounded number of equations, and only those are shuffled to solve the games.
 """
 
 import math
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import groupby, pairwise
 from typing import Literal
 
 import numpy as np
@@ -23,17 +24,20 @@ from pyspark.sql import functions as F
 
 from meeplemill.functions import als_steps
 from meeplemill.functions.als_steps import EQUATIONS_SCHEMA, PACKED_SCHEMA, SOLVED_SCHEMA
-from meeplemill.functions.batches import to_matrix, whole_groups
+from meeplemill.functions.batches import group_offsets, to_matrix, whole_groups
 from meeplemill.functions.hashing import DEFAULT_SEED, seeded_uniform
 from meeplemill.functions.vectors import dense_dot
 from meeplemill.operators.joins import block_of, lookup_join, spread
-from meeplemill.session import broadcast_limit, rows_per_task
+from meeplemill.session import broadcast_limit, rows_per_task, task_count
 from meeplemill.workspace import materialize, size_of
 
 # The most game blocks, and the most user blocks whose equations one task takes in.
 FAN_IN = 256
 
 _LEAST_BLOCK_ROWS = 5_000
+# One block has too few ratings of most games to reduce them. Where there are more blocks than
+# tasks, a task solves up to this many in turn, holding the equations of no more than a few.
+_BLOCKS_PER_TASK, _HELD_BLOCKS = 32, 3
 # Equations of strengths outside this range need double precision, whatever the settings say.
 _MODERATE_STRENGTHS = (1e-3, 1e3)
 _DTYPES = {"float": np.float32, "double": np.float64}
@@ -119,7 +123,7 @@ class AlsModel:
 
 
 class AlsTrainer:
-    """Stored clean ratings, laid out once as a partition per user block, for any number of fits."""
+    """Stored clean ratings, laid out once in blocks of users, for any number of fits."""
 
     def __init__(self, ratings: DataFrame):
         spark = ratings.sparkSession
@@ -129,12 +133,12 @@ class AlsTrainer:
         busy_cores = min(spark.sparkContext.defaultParallelism, rows // _LEAST_BLOCK_ROWS)
         self._user_blocks = max(math.ceil(rows / rows_per_task(spark)), busy_cores, 1)
         self._game_blocks = min(self._user_blocks, FAN_IN)
-        by_user = (
-            ratings.select("username", "game_id", "implicit_strength")
-            .withColumn("user_block", block_of(self._user_blocks, "username"))
-            .repartitionById(self._user_blocks, "user_block")
-        )
-        packed = _per_block(by_user, als_steps.pack_ratings, PACKED_SCHEMA)
+        fewest_tasks = math.ceil(self._user_blocks / _BLOCKS_PER_TASK)
+        self._tasks = max(fewest_tasks, min(self._user_blocks, task_count(spark)))
+        user_block = block_of(self._user_blocks, "username").alias("user_block")
+        by_user = ratings.select("username", "game_id", "implicit_strength", user_block)
+        pack = partial(map, als_steps.pack_ratings)
+        packed = self._over_blocks(self._dealt(by_user), pack, PACKED_SCHEMA)
         game_block = block_of(self._game_blocks, "game_id")
         self._blocks = materialize(packed.withColumn("game_block", game_block))
 
@@ -143,7 +147,7 @@ class AlsTrainer:
         (last,) = deque(self.iterate(settings), maxlen=1)
         step = partial(als_steps.user_factors, **self._user_step_inputs(last.before, settings))
         blocks = self._with_factors(self._blocks, last.before)
-        users = _per_block(blocks, step, "username string, taste array<float>")
+        users = self._over_blocks(blocks, partial(map, step), "username string, taste array<float>")
         return AlsModel(users, last.after, settings)
 
     def iterate(
@@ -179,9 +183,25 @@ class AlsTrainer:
     def _with_factors(self, blocks: DataFrame, games: GameFactors) -> DataFrame:
         joined = games.join_to(blocks)
         if games.table_bytes > broadcast_limit(blocks.sparkSession):
-            return joined.repartitionById(self._user_blocks, "user_block")
+            return self._dealt(joined)
         return joined
 
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._tasks, "user_block")
+
+    def _over_blocks(
+        self, rows: DataFrame, step: Callable[[Iterator[pa.Table]], Iterable[pa.Table]], schema: str
+    ) -> DataFrame:
+        """Hand each task's user blocks to a step, one whole block at a time."""
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for result in step(_whole_blocks(batches)):
+                yield from result.to_batches()
+
+        if self._tasks < self._user_blocks:
+            rows = rows.sortWithinPartitions("user_block")
+        return rows.mapInArrow(apply, schema)
+
     def _user_step_inputs(self, games: GameFactors, settings: AlsSettings) -> dict:
         dtype = np.float64 if self._has_extremes else _DTYPES[settings.precision]
         return {"gram": games.gram, "ridge": settings.regularization, "dtype": dtype}
@@ -192,7 +212,11 @@ class AlsTrainer:
         game_blocks, senders = self._game_blocks, self._user_blocks
         blocks = self._with_factors(self._blocks.drop("new_users"), games)
         user_step = partial(als_steps.solve_users, receivers=game_blocks, **inputs)
-        equations = _per_block(blocks, user_step, EQUATIONS_SCHEMA)
+        most_held = _HELD_BLOCKS * rows_per_task(blocks.sparkSession)
+        merge = partial(als_steps.merge_blocks, senders=senders, most_equations=most_held, **layout)
+        equations = self._over_blocks(
+            blocks, lambda own: merge(map(user_step, own)), EQUATIONS_SCHEMA
+        )
         while senders > FAN_IN:
             senders = math.ceil(senders / FAN_IN)
             merger = F.col("sender") % senders * game_blocks + F.col("game_block")
@@ -231,6 +255,16 @@ def usable_factors(saved: DataFrame, catalog: DataFrame, width: int) -> DataFram
     return whole.join(catalog.select("game_id"), "game_id", "left_semi")
 
 
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    runs = (
+        batch[first:end]
+        for batch in filter(len, batches)
+        for first, end in pairwise(group_offsets(batch, ["user_block"]))
+    )
+    by_block = groupby(runs, key=lambda run: run["user_block"][0].as_py())
+    return (pa.Table.from_batches(own) for _, own in by_block)
+
+
 def _per_block(blocks: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply a step to each partition of a table that has one bounded block per partition."""
 

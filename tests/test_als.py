@@ -2,14 +2,17 @@ from copy import deepcopy
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.recommendation import ALS
 
-from meeplemill.functions import least_squares
+from meeplemill.functions import als_steps, least_squares
+from meeplemill.functions.batches import list_parts, to_lists
 from meeplemill.operators import als
 from meeplemill.operators.als import AlsSettings, AlsTrainer, GameFactors, fold_in
 from meeplemill.plans import training
 from meeplemill.plans.inputs import load_saved_factors
+from meeplemill.session import ROWS_PER_TASK
 from meeplemill.sources.exports import read_export
 from tests import brute_force
 from tests.support import frame, rows_of
@@ -106,6 +109,57 @@ def test_salted_joins_and_merged_equations_give_the_same_fit(cramped, split, mon
     assert [iteration.loss for iteration in iterations] == pytest.approx(expected, rel=1e-6)
 
 
+def test_merging_within_a_task_sends_fewer_equations_for_the_same_games():
+    rng = np.random.default_rng(4)
+    factors, layout = rng.normal(size=(30, 4)), {"width": 4, "dtype": np.float64}
+
+    def messages_of(number):
+        users, games = np.nonzero(rng.random((20, 30)) < 0.2)
+        ratings = {"user_block": 0 * users + number, "username": users.astype(str)}
+        ratings |= {"game_id": games, "implicit_strength": rng.random(len(games))}
+        block = als_steps.pack_ratings(pa.table(ratings))
+        rated = np.asarray(block["game_id"])
+        block = block.append_column("factor", to_lists(factors[rated]))
+        # The third game block gets no games.
+        block = block.append_column("game_block", pa.array(rated % 2))
+        return als_steps.solve_users(block, factors.T @ factors, 0.1, np.float64, receivers=3)
+
+    def outcome(sent):
+        inboxes = (pa.concat_tables(own.slice(to, 1) for own in sent) for to in range(3))
+        options = layout | {"ridge": 0.1, "factor_type": np.float64}
+        solved = pa.concat_tables(als_steps.solve_games(inbox, **options) for inbox in inboxes)
+        games = (game["factor"] for own in solved["games"].to_pylist() for game in own)
+        return np.concatenate([*games, solved["loss"]])
+
+    def equation_counts(sent):
+        return [list_parts(own["sizes"])[1].sum() for own in sent]
+
+    apart = [messages_of(number) for number in range(16)]
+    merged, limited = (
+        list(als_steps.merge_blocks(apart, senders=16, most_equations=most, **layout))
+        for most in (300, 150)
+    )
+
+    assert len(merged) == 1 and 1 < len(limited) < 16
+    assert 6 * sum(equation_counts(merged)) < sum(equation_counts(apart))
+    for sent in (merged, limited):
+        np.testing.assert_allclose(outcome(sent), outcome(apart), atol=1e-9)
+
+
+def test_tasks_with_several_blocks_fit_the_same_model(spark, split):
+    crowded = spark.newSession()
+    crowded.conf.set(ROWS_PER_TASK, str(sum(map(len, split.train.values())) // 12))
+    crowded.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    settings = replace(SMALL, iterations=2)
+
+    usual, merged = (AlsTrainer(train_side(own, split)).fit(settings) for own in (spark, crowded))
+
+    for tables in ((usual.users, merged.users), (usual.games.table, merged.games.table)):
+        (names, expected), (found_names, found) = (zip(*sorted(t.collect())) for t in tables)
+        assert found_names == names
+        np.testing.assert_allclose(found, expected, atol=1e-4)
+
+
 def test_training_returns_one_finite_factor_per_user_and_game(spark, awkward_dir, split):
     rows = training.als_train(spark, awkward_dir).collect()
     factors = {(row.kind, row.entity): row.factor for row in rows}
