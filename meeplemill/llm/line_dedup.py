@@ -61,14 +61,16 @@ class LineIndex:
         """The ``key`` digest, ``holders`` and ``owner`` of each line in two or more documents."""
         return self._store.read("counts").where("holders > 1")
 
-    def deduplicate(self, docs: DataFrame) -> DataFrame:
+    def deduplicate(self, docs: DataFrame, *, as_inserted: bool = False) -> DataFrame:
         """Each ``doc_id`` and its ``text`` without the shared lines that another document owns.
 
         ``n_lines`` counts the lines before, and ``n_dropped`` those removed. An owner keeps all its
-        own repeats of a line.
+        own repeats of a line. Pass ``as_inserted`` if the index holds every one of the documents
+        with this very text: the stored keys are then read instead of being worked out again.
         """
         texts = document_texts(docs)
-        lines = _document_keys(texts).select("doc_id", F.explode_outer("keys").alias("key"))
+        keyed = self._store.read("documents") if as_inserted else _document_keys(texts)
+        lines = keyed.select("doc_id", F.explode_outer("keys").alias("key"))
         lost = (
             lookup_join(self._probably_shared(lines), self.shared_lines(), "key", columns=["owner"])
             .where("doc_id != owner")
@@ -172,7 +174,7 @@ def deduplicate_lines(docs: DataFrame) -> DataFrame:
     """``LineIndex.deduplicate`` for one table, through a new index of just its documents."""
     index = LineIndex(docs.sparkSession)
     index.insert(docs)
-    return index.deduplicate(docs)
+    return index.deduplicate(docs, as_inserted=True)
 
 
 def _line_key(line: bytes) -> bytes | None:
