@@ -21,16 +21,21 @@ PACKED_SCHEMA = """
     user_block int, game_id bigint, users array<int>, strengths array<double>,
     new_users array<string>"""
 
-# What a user block tells a game block. `equations` holds `sizes` rows for each game;
-# `gram` and `loss` are the sender's shares of the users' Gram matrix and of the loss.
+# What user blocks tell a game block. `equations` holds `sizes` rows for each game, and `sums` the
+# added-up equations of the `summed_ids`. `gram` and `loss` are the sender's shares of the users'
+# Gram matrix and of the loss.
 EQUATIONS_SCHEMA = """
     game_block int, sender int, game_ids array<bigint>, sizes array<bigint>,
-    positives array<bigint>, equations binary, gram binary, loss double"""
+    positives array<bigint>, equations binary, gram binary, loss double, summed_ids array<bigint>,
+    sums binary"""
 
 # A game block's new factors, with its shares of the games' Gram matrix and of the loss.
 SOLVED_SCHEMA = """
     games array<struct<game_id: bigint, factor: array<{precision}>>>, gram binary, loss double"""
 
+# Adding to a sum costs about the same for one equation as for several, so a few blocks' worth wait.
+_WAITING_SHARE = 1 / 20
+
 
 def pack_ratings(ratings: pa.Table) -> pa.Table:
     """One user block's ratings in ``PACKED_SCHEMA``, in an order that does not depend on theirs."""
@@ -65,7 +70,7 @@ def solve_users(
     games, is_positive = np.repeat(np.arange(len(block)), raters), strengths > 0
     tastes, user_ridge = _tastes(block, gram, ridge, dtype)
 
-    rows = least_squares.equations(tastes.astype(dtype)[users], strengths)
+    rows = least_squares.LazyEquations(tastes.astype(dtype), users, strengths)
     rows, sizes = least_squares.compress(rows, raters)
     per_game = np.asarray(block["game_id"]), sizes, np.bincount(games, is_positive)
     # The loss if all game factors were zero; each game block subtracts what its games gain.
@@ -85,36 +90,43 @@ def solve_users(
     )
 
 
-def merge_equations(messages: pa.Table, width: int, dtype: type, senders: int) -> pa.Table:
-    """Reduce several messages for a game block to an equivalent one, from one of ``senders``."""
+def merge_equations(
+    messages: pa.Table, width: int, dtype: type, senders: int, summing: bool = True
+) -> pa.Table:
+    """Reduce several messages for a game block to an equivalent one, from one of ``senders``.
+
+    Without ``summing`` it is larger, but stays accurate beside strengths of any size.
+    """
     messages = _in_sender_order(messages)
-    (game_ids, sizes, positives), rows = _by_game(messages, width, dtype)
-    rows, sizes = least_squares.compress(rows, sizes)
-    address = messages["game_block"][0].as_py(), messages["sender"][0].as_py() % senders
-    gram, loss = total_gram(messages, width), pc.sum(messages["loss"]).as_py()
-    return _message(address, [game_ids, sizes, positives], rows, gram, loss)
+    sums = _sent_sums(messages, width, dtype)
+    return _with_sums(_folded(messages, sums, dtype, summing), sums, dtype, senders)
 
 
 def merge_blocks(
-    per_block: Iterable[pa.Table], width: int, dtype: type, senders: int, most_equations: int
+    per_block: Iterable[pa.Table],
+    width: int,
+    dtype: type,
+    senders: int,
+    most_equations: int,
+    summing: bool = True,
 ) -> Iterator[pa.Table]:
     """Merge what ``solve_users`` gives for each of a task's blocks, game block by game block.
 
-    The merged messages leave early whenever they hold more than ``most_equations``.
+    However many blocks there are, a game takes no more room than one sum. The merged messages
+    leave early once they hold ``most_equations``, a sum counting as ``width + 1``.
     """
-    held = None
-    for messages in per_block:
-        if held is not None:
-            pairs = ([held.slice(to, 1), messages.slice(to, 1)] for to in range(len(held)))
-            messages = pa.concat_tables(
-                merge_equations(pa.concat_tables(pair), width, dtype, senders) for pair in pairs
-            )
-        held = messages
-        if list_parts(held["sizes"])[1].sum() > most_equations:
-            yield held
-            held = None
-    if held is not None:
-        yield held
+    blocks = iter(per_block)
+    while held := _per_game_block(next(blocks, [])):
+        sums = [least_squares.Sums(width, dtype) for _ in held]
+        while waiting := _next_blocks(blocks, most_equations * _WAITING_SHARE):
+            for to, own in enumerate(sums):
+                arrived = (messages.slice(to, 1) for messages in waiting)
+                held[to] = _folded(pa.concat_tables([held[to], *arrived]), own, dtype, summing)
+            waiting.clear()
+            summed = sum(len(own.ids) for own in sums)
+            if sum(map(_equation_count, held)) + (width + 1) * summed >= most_equations:
+                break
+        yield pa.concat_tables(_with_sums(*own, dtype, senders) for own in zip(held, sums))
 
 
 def solve_games(
@@ -123,7 +135,11 @@ def solve_games(
     """Solve one block's games from the messages of all user blocks."""
     messages = _in_sender_order(messages)
     (game_ids, sizes, positives), rows = _by_game(messages, width, dtype)
-    exact, gain = least_squares.solve(rows, sizes, ridge * positives, total_gram(messages, width))
+    gram, sums = total_gram(messages, width), _sent_sums(messages, width, dtype)
+    rows, sizes = sums.absorb(game_ids, rows, sizes, admit=False)
+    exact, gain = least_squares.solve(rows, sizes, ridge * positives * (sizes > 0), gram)
+    summed = game_ids.searchsorted(sums.ids)
+    exact[summed], summed_gain = sums.solve(ridge * positives[summed], gram)
     factors = exact.astype(factor_type)
     games = pa.StructArray.from_arrays([game_ids, to_lists(factors)], ["game_id", "factor"])
     stored = factors.astype(np.float64)
@@ -131,7 +147,7 @@ def solve_games(
         {
             "games": pa.ListArray.from_arrays([0, len(games)], games),
             "gram": [(stored.T @ stored).tobytes()],
-            "loss": [pc.sum(messages["loss"]).as_py() - gain],
+            "loss": [pc.sum(messages["loss"]).as_py() - gain - summed_gain],
         }
     )
 
@@ -160,7 +176,7 @@ def _tastes(
     strengths, by_user = list_parts(block["strengths"])[1], np.argsort(users, kind="stable")
     games = np.repeat(np.arange(len(block)), raters)[by_user]
     game_factors = list_parts(block["factor"])[1].reshape(len(block), -1).astype(dtype, copy=False)
-    rows = least_squares.equations(game_factors[games], strengths[by_user])
+    rows = least_squares.LazyEquations(game_factors, games, strengths[by_user])
     user_ridge = ridge * np.bincount(users, strengths > 0)
     return least_squares.solve(rows, np.bincount(users), user_ridge, gram)[0], user_ridge
 
@@ -172,17 +188,76 @@ def _message(
     gram: np.ndarray,
     loss: float,
 ) -> pa.Table:
+    game_ids, sizes, positives = map(_one_list, per_game)
     return pa.table(
-        [
-            *(pa.array([number], pa.int32()) for number in address),
-            *(pa.array([values.astype(np.int64)], pa.list_(pa.int64())) for values in per_game),
-            *(pa.array([matrix.tobytes()], pa.binary()) for matrix in (rows, gram)),
-            pa.array([loss], pa.float64()),
-        ],
-        ["game_block", "sender", "game_ids", "sizes", "positives", "equations", "gram", "loss"],
+        {
+            "game_block": pa.array([address[0]], pa.int32()),
+            "sender": pa.array([address[1]], pa.int32()),
+            "game_ids": game_ids,
+            "sizes": sizes,
+            "positives": positives,
+            "equations": _one_binary(rows),
+            "gram": _one_binary(gram),
+            "loss": pa.array([loss], pa.float64()),
+            "summed_ids": _one_list(np.empty(0)),
+            "sums": _one_binary(np.empty(0)),
+        }
     )
 
 
+def _one_list(values: np.ndarray) -> pa.ListArray:
+    return to_lists(values.astype(np.int64)[None])
+
+
+def _one_binary(matrix: np.ndarray) -> pa.BinaryArray:
+    """The bytes of a matrix as a single value, without a copy."""
+    parts = np.array([0, matrix.nbytes], np.int32), matrix.ravel()
+    return pa.Array.from_buffers(pa.binary(), 1, [None, *map(pa.py_buffer, parts)])
+
+
+def _equation_count(messages: pa.Table) -> int:
+    return list_parts(messages["sizes"])[1].sum()
+
+
+def _next_blocks(blocks: Iterator[pa.Table], equations: float) -> list[pa.Table]:
+    """The messages of as many blocks as it takes to reach a number of equations."""
+    taken = []
+    for messages in blocks:
+        taken.append(messages)
+        if (equations := equations - _equation_count(messages)) <= 0:
+            break
+    return taken
+
+
+def _per_game_block(messages: pa.Table | list) -> list[pa.Table]:
+    return [messages.slice(to, 1) for to in range(len(messages))]
+
+
+def _folded(messages: pa.Table, sums: least_squares.Sums, dtype: type, summing: bool) -> pa.Table:
+    """One message for several, without the equations that went into the sums."""
+    (game_ids, sizes, positives), rows = _by_game(messages, sums.width, dtype)
+    rows, sizes = least_squares.compress(*sums.absorb(game_ids, rows, sizes, admit=summing))
+    address = messages["game_block"][0].as_py(), messages["sender"][0].as_py()
+    gram, loss = total_gram(messages, sums.width), pc.sum(messages["loss"]).as_py()
+    return _message(address, [game_ids, sizes, positives], rows, gram, loss)
+
+
+def _with_sums(message: pa.Table, sums: least_squares.Sums, dtype: type, senders: int) -> pa.Table:
+    completed = {
+        "sender": pa.array([message["sender"][0].as_py() % senders], pa.int32()),
+        "summed_ids": _one_list(sums.ids),
+        "sums": _one_binary(sums.values.astype(dtype, copy=False)),
+    }
+    return pa.table(dict(zip(message.column_names, message.columns)) | completed)
+
+
+def _sent_sums(messages: pa.Table, width: int, dtype: type) -> least_squares.Sums:
+    sums = least_squares.Sums(width, np.float64)
+    for ids, values in zip(messages["summed_ids"], messages["sums"]):
+        sums.add(np.asarray(ids.values), np.frombuffer(values.as_buffer(), dtype))
+    return sums
+
+
 def _in_sender_order(messages: pa.Table) -> pa.Table:
     """A shuffle delivers in any order; a fixed one makes a retried task give the same bits."""
     return pa.concat_tables(messages.slice(row, 1) for row in np.argsort(messages["sender"]))

@@ -5,8 +5,9 @@ saved factors or report its loss, takes only 32-bit ids, and solves a game with
 its raters in one task, which fails once a game holds a third of the ratings.
 
 Here ratings are grouped once into blocks of users. An iteration joins the game factors to the
-blocks and solves each block's users. A task then reduces its blocks' ratings of every game to a
-bounded number of equations, and only those are shuffled to solve the games.
+blocks and solves each block's users. Each core's task adds up its blocks' equations of every game,
+and only those sums are shuffled to solve the games. So the shuffle is bounded by the number of
+tasks times the size of the catalog, and a task's memory by one block and the catalog.
 """
 
 import math
@@ -28,7 +29,7 @@ from meeplemill.functions.batches import group_offsets, to_matrix, whole_groups
 from meeplemill.functions.hashing import DEFAULT_SEED, seeded_uniform
 from meeplemill.functions.vectors import dense_dot
 from meeplemill.operators.joins import block_of, lookup_join, spread
-from meeplemill.session import broadcast_limit, rows_per_task, task_count
+from meeplemill.session import broadcast_limit, freed_shuffles, rows_per_task, wide_rows_per_task
 from meeplemill.workspace import materialize, size_of
 
 # The most game blocks, and the most user blocks whose equations one task takes in.
@@ -36,8 +37,10 @@ FAN_IN = 256
 
 _LEAST_BLOCK_ROWS = 5_000
 # One block has too few ratings of most games to reduce them. Where there are more blocks than
-# tasks, a task solves up to this many in turn, holding the equations of no more than a few.
-_BLOCKS_PER_TASK, _HELD_BLOCKS = 32, 3
+# cores, a task solves up to this many in turn, holding a few times `rows_per_task` equations.
+_BLOCKS_PER_TASK, _HELD_TASKS = 128, 3
+# About how many equations take the room of one game's sum.
+_SUM_ROWS = 32
 # Equations of strengths outside this range need double precision, whatever the settings say.
 _MODERATE_STRENGTHS = (1e-3, 1e3)
 _DTYPES = {"float": np.float32, "double": np.float64}
@@ -129,25 +132,35 @@ class AlsTrainer:
         spark = ratings.sparkSession
         strength = F.abs("implicit_strength")
         is_extreme = (strength > 0) & ~strength.between(*_MODERATE_STRENGTHS)
-        rows, self._has_extremes = ratings.agg(F.count("*"), F.bool_or(is_extreme)).first()
-        busy_cores = min(spark.sparkContext.defaultParallelism, rows // _LEAST_BLOCK_ROWS)
-        self._user_blocks = max(math.ceil(rows / rows_per_task(spark)), busy_cores, 1)
-        self._game_blocks = min(self._user_blocks, FAN_IN)
-        fewest_tasks = math.ceil(self._user_blocks / _BLOCKS_PER_TASK)
-        self._tasks = max(fewest_tasks, min(self._user_blocks, task_count(spark)))
+        rows, games, self._has_extremes, self._has_huge = ratings.agg(
+            F.count("*"),
+            F.approx_count_distinct("game_id"),
+            F.bool_or(is_extreme),
+            F.bool_or(strength > _MODERATE_STRENGTHS[1]),
+        ).first()
+        cores, block_rows = spark.sparkContext.defaultParallelism, wide_rows_per_task(spark)
+        blocks = max(math.ceil(rows / block_rows), min(cores, rows // _LEAST_BLOCK_ROWS), 1)
+        self._tasks = max(math.ceil(blocks / _BLOCKS_PER_TASK), min(blocks, cores))
+        per_task = math.ceil(blocks / self._tasks)
+        self._user_blocks = self._tasks * per_task
+        sent_rows = min(rows, self._tasks * games * _SUM_ROWS)
+        self._game_blocks = min(max(self._tasks, math.ceil(sent_rows / block_rows)), FAN_IN)
         user_block = block_of(self._user_blocks, "username").alias("user_block")
         by_user = ratings.select("username", "game_id", "implicit_strength", user_block)
-        pack = partial(map, als_steps.pack_ratings)
-        packed = self._over_blocks(self._dealt(by_user), pack, PACKED_SCHEMA)
+        # Each block is stored on its own, next to the others that the same task will solve.
+        place = F.expr(f"user_block % {self._tasks} * {per_task} + user_block DIV {self._tasks}")
+        apart = by_user.repartitionById(self._user_blocks, place.cast("int"))
+        packed = _per_block(apart, als_steps.pack_ratings, PACKED_SCHEMA)
         game_block = block_of(self._game_blocks, "game_id")
-        self._blocks = materialize(packed.withColumn("game_block", game_block))
+        with freed_shuffles(spark):
+            self._blocks = materialize(packed.withColumn("game_block", game_block))
 
     def fit(self, settings: AlsSettings = DEFAULT_SETTINGS) -> AlsModel:
         """Run all iterations from a seeded start."""
         (last,) = deque(self.iterate(settings), maxlen=1)
         step = partial(als_steps.user_factors, **self._user_step_inputs(last.before, settings))
-        blocks = self._with_factors(self._blocks, last.before)
-        users = self._over_blocks(blocks, partial(map, step), "username string, taste array<float>")
+        blocks = _with_factors(self._blocks, last.before, self._user_blocks)
+        users = _over_blocks(blocks, partial(map, step), "username string, taste array<float>")
         return AlsModel(users, last.after, settings)
 
     def iterate(
@@ -160,7 +173,8 @@ class AlsTrainer:
         """
         games = GameFactors.of(self._starting_factors(settings, start), settings.factors)
         for number in range(first, settings.iterations + 1):
-            solved = materialize(self._next_factors(games, settings))
+            with freed_shuffles(games.table.sparkSession):
+                solved = materialize(self._next_factors(games, settings))
             totals = solved.select("gram", "loss").toArrow()
             gram = als_steps.total_gram(totals, settings.factors)
             after = GameFactors(solved.select(F.inline("games")), gram, size_of(solved).bytes)
@@ -180,28 +194,6 @@ class AlsTrainer:
             factor = F.coalesce("factor", F.array_repeat(F.lit(0.0), settings.factors))
         return rated.select("game_id", factor.cast(f"array<{settings.precision}>").alias("factor"))
 
-    def _with_factors(self, blocks: DataFrame, games: GameFactors) -> DataFrame:
-        joined = games.join_to(blocks)
-        if games.table_bytes > broadcast_limit(blocks.sparkSession):
-            return self._dealt(joined)
-        return joined
-
-    def _dealt(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(self._tasks, "user_block")
-
-    def _over_blocks(
-        self, rows: DataFrame, step: Callable[[Iterator[pa.Table]], Iterable[pa.Table]], schema: str
-    ) -> DataFrame:
-        """Hand each task's user blocks to a step, one whole block at a time."""
-
-        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for result in step(_whole_blocks(batches)):
-                yield from result.to_batches()
-
-        if self._tasks < self._user_blocks:
-            rows = rows.sortWithinPartitions("user_block")
-        return rows.mapInArrow(apply, schema)
-
     def _user_step_inputs(self, games: GameFactors, settings: AlsSettings) -> dict:
         dtype = np.float64 if self._has_extremes else _DTYPES[settings.precision]
         return {"gram": games.gram, "ridge": settings.regularization, "dtype": dtype}
@@ -209,19 +201,22 @@ class AlsTrainer:
     def _next_factors(self, games: GameFactors, settings: AlsSettings) -> DataFrame:
         inputs = self._user_step_inputs(games, settings)
         layout = {"width": settings.factors, "dtype": inputs["dtype"]}
-        game_blocks, senders = self._game_blocks, self._user_blocks
-        blocks = self._with_factors(self._blocks.drop("new_users"), games)
+        merging_layout = layout | {"summing": not self._has_huge}
+        game_blocks, senders = self._game_blocks, self._tasks
+        blocks = _with_factors(self._blocks.drop("new_users"), games, self._tasks)
         user_step = partial(als_steps.solve_users, receivers=game_blocks, **inputs)
-        most_held = _HELD_BLOCKS * rows_per_task(blocks.sparkSession)
-        merge = partial(als_steps.merge_blocks, senders=senders, most_equations=most_held, **layout)
-        equations = self._over_blocks(
-            blocks, lambda own: merge(map(user_step, own)), EQUATIONS_SCHEMA
+        merge = partial(
+            als_steps.merge_blocks,
+            senders=self._user_blocks,
+            most_equations=_HELD_TASKS * rows_per_task(blocks.sparkSession),
+            **merging_layout,
         )
+        equations = _over_blocks(blocks, lambda own: merge(map(user_step, own)), EQUATIONS_SCHEMA)
         while senders > FAN_IN:
             senders = math.ceil(senders / FAN_IN)
             merger = F.col("sender") % senders * game_blocks + F.col("game_block")
             merging = equations.repartitionById(senders * game_blocks, merger)
-            merge_step = partial(als_steps.merge_equations, senders=senders, **layout)
+            merge_step = partial(als_steps.merge_equations, senders=senders, **merging_layout)
             equations = _per_block(merging, merge_step, EQUATIONS_SCHEMA)
         by_game = equations.repartitionById(game_blocks, "game_block")
         layout |= {"ridge": settings.regularization, "factor_type": _DTYPES[settings.precision]}
@@ -255,6 +250,26 @@ def usable_factors(saved: DataFrame, catalog: DataFrame, width: int) -> DataFram
     return whole.join(catalog.select("game_id"), "game_id", "left_semi")
 
 
+def _with_factors(blocks: DataFrame, games: GameFactors, tasks: int) -> DataFrame:
+    """Stored user blocks with their games' factors, each block in one run of one task's rows."""
+    if games.table_bytes <= broadcast_limit(blocks.sparkSession):
+        return games.join_to(blocks.coalesce(tasks))
+    dealt = games.join_to(blocks).repartitionById(tasks, "user_block")
+    return dealt.sortWithinPartitions("user_block")
+
+
+def _over_blocks(
+    rows: DataFrame, step: Callable[[Iterator[pa.Table]], Iterable[pa.Table]], schema: str
+) -> DataFrame:
+    """Hand each task's user blocks to a step, one whole block at a time."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for result in step(_whole_blocks(batches)):
+            yield from result.to_batches()
+
+    return rows.mapInArrow(apply, schema)
+
+
 def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     runs = (
         batch[first:end]

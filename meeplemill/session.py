@@ -1,7 +1,9 @@
 """Session defaults, and the settings that size the library's broadcasts and tasks."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -9,6 +11,9 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.meeplemill.broadcastBytes"
 ROWS_PER_TASK = "spark.meeplemill.rowsPerTask"
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_MOST_WIDE_ROWS = 250_000
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,6 +26,10 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each session: how many threads are within `freed_shuffles`, and the setting before the first.
+_freeing: dict[SparkSession, tuple[int, str]] = {}
+_freeing_lock = Lock()
+
 
 def build_session(
     app_name: str = "meeplemill", settings: Mapping[str, str] | None = None
@@ -40,6 +49,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "1000000"))
 
 
+def wide_rows_per_task(spark: SparkSession) -> int:
+    """``rows_per_task`` for rows that each grow into a whole vector while they are worked on."""
+    return min(rows_per_task(spark), _MOST_WIDE_ROWS)
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose cost is CPU rather than bytes, which Spark would coalesce."""
     context = spark.sparkContext
@@ -48,6 +62,23 @@ def task_count(spark: SparkSession) -> int:
     return max(context.defaultParallelism, shuffle_partitions)
 
 
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files as it ends, not at a later garbage collection."""
+    with _freeing_lock:
+        threads, before = _freeing.get(spark) or (0, spark.conf.get(FREE_SHUFFLES))
+        spark.conf.set(FREE_SHUFFLES, "true")
+        _freeing[spark] = threads + 1, before
+    try:
+        yield
+    finally:
+        with _freeing_lock:
+            if others := _freeing.pop(spark)[0] - 1:
+                _freeing[spark] = others, before
+            else:
+                spark.conf.set(FREE_SHUFFLES, before)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that small ones do not leave cores idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
