@@ -4,10 +4,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from meeplemill.functions import als_steps
 from meeplemill.functions.batches import to_lists
 from meeplemill.operators.als import AlsSettings, AlsTrainer
+from meeplemill.operators.evaluation import Holdout
 from meeplemill.session import FREE_SHUFFLES
 
 SMALL = AlsSettings(factors=4, iterations=2)
@@ -46,6 +48,19 @@ def shuffle_files(spark):
     return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
 
 
+@pytest.fixture(scope="module")
+def holdout(spark):
+    """In a session that shuffles both sides of a join, as for large tables."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return Holdout(ratings_of(session, 2_000))
+
+
+@pytest.fixture(scope="module")
+def model(holdout):
+    return AlsTrainer(holdout.train).fit(SMALL).materialized()
+
+
 def test_a_task_sends_one_triangle_per_game_however_many_ratings_it_has():
     games, layout = 20, {"width": 64, "dtype": np.float64}
     factors = np.random.default_rng(0).normal(size=(games, 64))
@@ -70,3 +85,9 @@ def test_an_iteration_leaves_no_shuffle_files_behind(spark):
     next(iterations)
     assert shuffle_files(spark) <= before
     assert spark.conf.get(FREE_SHUFFLES) == "false"
+
+
+def test_measuring_a_model_leaves_no_shuffle_files_behind(spark, holdout, model):
+    before = shuffle_files(spark)
+    assert holdout.model_metrics(model, holdout.evaluated_users())["scored_rows"] > 0
+    assert shuffle_files(spark) <= before
