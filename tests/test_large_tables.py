@@ -10,7 +10,9 @@ from meeplemill.functions import als_steps
 from meeplemill.functions.batches import to_lists
 from meeplemill.operators.als import AlsSettings, AlsTrainer
 from meeplemill.operators.evaluation import Holdout
+from meeplemill.operators.ratings import with_strength
 from meeplemill.session import FREE_SHUFFLES
+from tests.support import rows_of
 
 SMALL = AlsSettings(factors=4, iterations=2)
 
@@ -91,3 +93,11 @@ def test_measuring_a_model_leaves_no_shuffle_files_behind(spark, holdout, model)
     before = shuffle_files(spark)
     assert holdout.model_metrics(model, holdout.evaluated_users())["scored_rows"] > 0
     assert shuffle_files(spark) <= before
+
+
+def test_both_strengths_share_one_stored_split(spark, holdout):
+    shared = holdout.with_strength(binary=True)
+    apart = Holdout(with_strength(ratings_of(spark, 2_000), binary=True))
+    assert sorted(shared.train.inputFiles()) == sorted(holdout.train.inputFiles())
+    assert rows_of(shared.train) == rows_of(apart.train) != rows_of(holdout.train)
+    assert rows_of(shared.test) == rows_of(apart.test)
