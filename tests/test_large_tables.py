@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from meeplemill.functions import als_steps
+from meeplemill.functions import als_steps, scoring
 from meeplemill.functions.batches import to_lists
 from meeplemill.operators.als import AlsSettings, AlsTrainer
 from meeplemill.operators.evaluation import Holdout
@@ -101,3 +101,36 @@ def test_both_strengths_share_one_stored_split(spark, holdout):
     assert sorted(shared.train.inputFiles()) == sorted(holdout.train.inputFiles())
     assert rows_of(shared.train) == rows_of(apart.train) != rows_of(holdout.train)
     assert rows_of(shared.test) == rows_of(apart.test)
+
+
+@pytest.mark.parametrize("decay", [0, 1])
+def test_skipping_short_factors_gives_the_lists_of_scoring_every_game(decay, monkeypatch):
+    rng, games, users = np.random.default_rng(5), 6_000, 400
+    factors = rng.normal(size=(games, 8)) / (1 + rng.permutation(games)[:, None]) ** decay
+    factors[1::50] = factors[::50]
+    # Faint and all-zero tastes make most scores tie once they are rounded.
+    tastes = rng.normal(size=(users, 8)) * rng.choice([1, 1, 1e-5, 1e-7, 0], (users, 1))
+    favourites = np.argsort(-tastes @ factors.T, kind="stable")
+    excluded = [own[:count] for own, count in zip(favourites, rng.choice([0, 3, 60], users))]
+    excluded[0] = favourites[0, :-4]
+    callers = {"user": np.arange(users), "taste": to_lists(tastes), "excluded": excluded}
+    callers = pa.record_batch(callers | {"top_k": rng.choice([1, 10], users)})
+    table = pa.table({"game_id": np.arange(games), "factor": to_lists(factors)})
+    scored, contenders = [], scoring.contenders
+
+    def counting(scores, counts):
+        scored.append(scores.size)
+        return contenders(scores, counts)
+
+    def lists(block):
+        found = scoring.best_games(block, callers, "user", [{"raw_score": 1.0}])
+        return found.sort_by([("user", "ascending"), ("rank", "ascending")])
+
+    expected = lists(scoring.GameBlock(table))
+    monkeypatch.setattr(scoring, "contenders", counting)
+    found = lists(scoring.FactorBlock(table))
+
+    exact = ["user", "rank", "game_id", "rounded_score"]
+    assert found.select(exact).equals(expected.select(exact))
+    np.testing.assert_allclose(found["score"], expected["score"], atol=1e-12)
+    assert not decay or sum(scored) < games * users / 5
