@@ -1,5 +1,6 @@
 """Shuffles and memory must stay bounded as ratings grow. All ratings here are made up."""
 
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -45,6 +46,15 @@ def block_messages(factors, blocks, users):
         yield als_steps.solve_users(block, factors.T @ factors, 0.1, np.float64, receivers=1)
 
 
+def peak_bytes(action):
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def shuffle_files(spark):
     folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
     return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
@@ -134,3 +144,10 @@ def test_skipping_short_factors_gives_the_lists_of_scoring_every_game(decay, mon
     assert found.select(exact).equals(expected.select(exact))
     np.testing.assert_allclose(found["score"], expected["score"], atol=1e-12)
     assert not decay or sum(scored) < games * users / 5
+
+
+def test_solving_a_block_never_holds_a_factor_for_each_rating():
+    factors = np.random.default_rng(6).normal(size=(60, 50))
+    block, gram = user_block(0, factors, users=2_000), factors.T @ factors
+    peak = peak_bytes(lambda: als_steps.solve_users(block, gram, 0.1, np.float64, receivers=1))
+    assert peak < 2_000 * 30 * 50 * 8 / 2
