@@ -12,7 +12,7 @@ from meeplemill.functions.batches import to_lists
 from meeplemill.operators.als import AlsSettings, AlsTrainer
 from meeplemill.operators.evaluation import Holdout
 from meeplemill.operators.ratings import with_strength
-from meeplemill.session import FREE_SHUFFLES
+from meeplemill.session import FREE_SHUFFLES, wide_rows_per_task
 from tests.support import rows_of
 
 SMALL = AlsSettings(factors=4, iterations=2)
@@ -151,3 +151,11 @@ def test_solving_a_block_never_holds_a_factor_for_each_rating():
     block, gram = user_block(0, factors, users=2_000), factors.T @ factors
     peak = peak_bytes(lambda: als_steps.solve_users(block, gram, 0.1, np.float64, receivers=1))
     assert peak < 2_000 * 30 * 50 * 8 / 2
+
+
+def test_more_ratings_make_more_blocks_rather_than_larger_ones(spark):
+    blocks = AlsTrainer(ratings_of(spark, 1_200_000))._blocks
+    sizes = blocks.selectExpr("user_block", "size(users) AS ratings").groupBy("user_block").sum()
+    ratings = [count for (count,) in rows_of(sizes, "sum(ratings)")]
+    assert sum(ratings) == 1_200_000
+    assert max(ratings) <= wide_rows_per_task(spark) == 250_000
