@@ -13,7 +13,7 @@ from meeplemill.operators.als import AlsSettings, AlsTrainer
 from meeplemill.operators.evaluation import Holdout
 from meeplemill.operators.ratings import with_strength
 from meeplemill.session import FREE_SHUFFLES, wide_rows_per_task
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 SMALL = AlsSettings(factors=4, iterations=2)
 
@@ -159,3 +159,13 @@ def test_more_ratings_make_more_blocks_rather_than_larger_ones(spark):
     ratings = [count for (count,) in rows_of(sizes, "sum(ratings)")]
     assert sum(ratings) == 1_200_000
     assert max(ratings) <= wide_rows_per_task(spark) == 250_000
+
+
+def test_error_and_precision_share_one_shuffle_of_the_user_factors(holdout, model):
+    users = holdout.evaluated_users()
+    figures = holdout.model_figures(model, users)
+    (found,) = figures.collect()
+    error, precision = holdout.rating_error(model), holdout.model_precision(model, users)
+    assert found.asDict() == pytest.approx(error.first().asDict() | precision.first().asDict())
+    steps = physical_plan(figures).splitlines()
+    assert any("ReusedExchange" in step and "taste" in step for step in steps)
