@@ -10,7 +10,7 @@ import pytest
 from meeplemill.functions import als_steps, scoring
 from meeplemill.functions.batches import to_lists
 from meeplemill.operators.als import AlsSettings, AlsTrainer
-from meeplemill.operators.evaluation import Holdout
+from meeplemill.operators.evaluation import Holdout, model_lists
 from meeplemill.operators.ratings import with_strength
 from meeplemill.session import FREE_SHUFFLES, wide_rows_per_task
 from tests.support import physical_plan, rows_of
@@ -169,3 +169,8 @@ def test_error_and_precision_share_one_shuffle_of_the_user_factors(holdout, mode
     assert found.asDict() == pytest.approx(error.first().asDict() | precision.first().asDict())
     steps = physical_plan(figures).splitlines()
     assert any("ReusedExchange" in step and "taste" in step for step in steps)
+
+
+def test_users_are_ranked_where_their_factors_were_joined(holdout, model):
+    lists = model_lists(model, holdout.evaluated_users())
+    assert physical_plan(lists).count("Exchange") == 2
