@@ -174,3 +174,10 @@ def test_error_and_precision_share_one_shuffle_of_the_user_factors(holdout, mode
 def test_users_are_ranked_where_their_factors_were_joined(holdout, model):
     lists = model_lists(model, holdout.evaluated_users())
     assert physical_plan(lists).count("Exchange") == 2
+
+
+def test_a_task_holds_one_sum_per_game_rather_than_the_equations_of_its_blocks():
+    games, factors = 300, np.random.default_rng(7).normal(size=(300, 50))
+    apart = list(block_messages(factors, blocks=24, users=8))
+    merged = als_steps.merge_blocks(apart, 50, np.float64, senders=24, most_equations=40_000)
+    assert peak_bytes(lambda: list(merged)) < 5 * games * (51 * 52 // 2) * 8
