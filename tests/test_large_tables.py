@@ -12,7 +12,7 @@ from meeplemill.functions.batches import to_lists
 from meeplemill.operators.als import AlsSettings, AlsTrainer
 from meeplemill.operators.evaluation import Holdout, model_lists
 from meeplemill.operators.ratings import with_strength
-from meeplemill.session import FREE_SHUFFLES, wide_rows_per_task
+from meeplemill.session import FREE_SHUFFLES, ROWS_PER_TASK, wide_rows_per_task
 from tests.support import physical_plan, rows_of
 
 SMALL = AlsSettings(factors=4, iterations=2)
@@ -181,3 +181,11 @@ def test_a_task_holds_one_sum_per_game_rather_than_the_equations_of_its_blocks()
     apart = list(block_messages(factors, blocks=24, users=8))
     merged = als_steps.merge_blocks(apart, 50, np.float64, senders=24, most_equations=40_000)
     assert peak_bytes(lambda: list(merged)) < 5 * games * (51 * 52 // 2) * 8
+
+
+def test_more_shuffle_partitions_do_not_multiply_the_tasks_that_send_sums(spark):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK, "200")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    trainer = AlsTrainer(ratings_of(session, 2_400))
+    assert (trainer._user_blocks, trainer._tasks) == (12, spark.sparkContext.defaultParallelism)
