@@ -7,12 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from meeplemill.functions import als_steps, scoring
+from meeplemill.functions import als_steps, least_squares, scoring
 from meeplemill.functions.batches import to_lists
 from meeplemill.operators.als import AlsSettings, AlsTrainer
 from meeplemill.operators.evaluation import Holdout, model_lists
 from meeplemill.operators.ratings import with_strength
 from meeplemill.session import FREE_SHUFFLES, ROWS_PER_TASK, wide_rows_per_task
+from tests import brute_force
 from tests.support import physical_plan, rows_of
 
 SMALL = AlsSettings(factors=4, iterations=2)
@@ -189,3 +190,20 @@ def test_more_shuffle_partitions_do_not_multiply_the_tasks_that_send_sums(spark)
     session.conf.set("spark.sql.shuffle.partitions", "64")
     trainer = AlsTrainer(ratings_of(session, 2_400))
     assert (trainer._user_blocks, trainer._tasks) == (12, spark.sparkContext.defaultParallelism)
+
+
+def test_sums_give_the_best_factors_for_negative_faint_and_zero_strengths():
+    rng = np.random.default_rng(8)
+    others, ids = rng.normal(size=(40, 5)), np.array([30, 10, 20])
+    strengths = rng.choice([-0.3, 0, 1e-14, 0.7], (3, 40))
+    strengths[2] = -abs(strengths[2])
+    sums = least_squares.Sums(5, np.float64)
+
+    for part in np.split(np.arange(40), [30, 31]):
+        rows = least_squares.equations(np.tile(others[part], (3, 1)), strengths[:, part].ravel())
+        left, sizes = sums.absorb(ids, rows, np.full(3, len(part)), admit=True)
+        assert len(left) == sizes.sum() == 0
+    solved, _ = sums.solve(0.1 * (strengths > 0).sum(axis=1), others.T @ others)
+
+    assert sums.ids.tolist() == ids.tolist()
+    np.testing.assert_allclose(solved, brute_force.best_factors(strengths, others), atol=1e-12)
