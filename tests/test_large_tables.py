@@ -207,3 +207,21 @@ def test_sums_give_the_best_factors_for_negative_faint_and_zero_strengths():
 
     assert sums.ids.tolist() == ids.tolist()
     np.testing.assert_allclose(solved, brute_force.best_factors(strengths, others), atol=1e-12)
+
+
+def test_relayed_sums_keep_their_size_and_the_loss():
+    factors, layout = np.random.default_rng(9).normal(size=(30, 6)), (6, np.float64)
+    apart = list(block_messages(factors, blocks=9, users=20))
+    per_task = [
+        next(als_steps.merge_blocks(own, *layout, senders=9, most_equations=10_000))
+        for own in (apart[:4], apart[4:8], apart[8:])
+    ]
+
+    relayed = als_steps.merge_equations(pa.concat_tables(per_task), *layout, senders=1)
+
+    assert len(relayed["equations"][0].as_py() + relayed["sums"][0].as_py()) == 30 * 28 * 8
+    found, expected = (
+        als_steps.solve_games(sent, *layout, 0.1, np.float64)["loss"][0].as_py()
+        for sent in (relayed, pa.concat_tables(apart))
+    )
+    assert found == pytest.approx(expected, rel=1e-12)
