@@ -1,5 +1,6 @@
 """Content vectors for games, and taste profiles for whoever likes them."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,8 +11,7 @@ from meeplemill.functions.selection import SCORE_DECIMALS
 from meeplemill.functions.vectors import entries, sparse_dot, sparse_vector
 from meeplemill.operators.joins import lookup_join
 from meeplemill.operators.tags import TAG_FAMILIES, catalog_tags
-from meeplemill.operators.top_k import top_per_group
-from meeplemill.session import run_together, task_count
+from meeplemill.session import run_together, task_count, wide_rows_per_task
 from meeplemill.workspace import materialize, size_of
 
 # The numeric features in vector order, with the name of each once it is scaled.
@@ -127,9 +127,12 @@ def profile_entries(likes: DataFrame, games: DataFrame, key: str) -> DataFrame:
     """(key, position, value): the mean ``vector`` of each key's distinct (key, game_id) likes.
 
     Likes are shuffled once, while they are still two columns; the entries that they fan out to are
-    summed in place. Likes of unknown games are ignored, so a key has no more than the catalog.
+    summed in place, in as many tasks as keep each one's share of the likes bounded. Likes of
+    unknown games are ignored, so a key has no more than the catalog.
     """
-    by_key = likes.repartition(task_count(likes.sparkSession), key)
+    spark, likes = likes.sparkSession, materialize(likes)
+    tasks = max(task_count(spark), math.ceil(size_of(likes).rows / wide_rows_per_task(spark)))
+    by_key = likes.repartition(tasks, key)
     return (
         lookup_join(by_key, games, "game_id", columns=["vector"])
         .withColumn("likes", F.count("*").over(Window.partitionBy(key)))
@@ -149,10 +152,17 @@ def mean_profiles(likes: DataFrame, games: DataFrame, key: str) -> DataFrame:
 
 def strongest_tags(profiles: DataFrame, space: FeatureSpace, key: str, limit: int = 5) -> DataFrame:
     """(key, rank, family, tag, weight) of the tags that weigh most in each packed profile."""
-    weights = profiles.select(key, entries("profile", "vector_position", "weight"))
-    tags = weights.where(F.col("vector_position") < space.tag_count)
-    millionths = F.floor(F.col("weight") * 10**SCORE_DECIMALS + 0.5)
-    best = top_per_group(tags, [key], [millionths.desc(), "vector_position"], limit)
+
+    def sortable(position: Column, weight: Column) -> Column:
+        order = -F.floor(weight * 10**SCORE_DECIMALS + 0.5)
+        return F.struct(order.alias("order"), position.alias("position"), weight.alias("weight"))
+
+    weights = F.zip_with("profile.positions", "profile.weights", sortable)
+    tags = F.sort_array(F.filter(weights, lambda entry: entry["position"] < space.tag_count))
+    listed = profiles.select(key, F.posexplode(F.slice(tags, 1, limit)).alias("place", "entry"))
+    best = listed.selectExpr(
+        key, "place + 1 AS rank", "entry.position AS vector_position", "entry.weight"
+    )
     named = lookup_join(best, space.vocabulary, "vector_position", columns=["family", "tag"])
     return named.select(key, "rank", "family", "tag", "weight")
 

@@ -78,6 +78,7 @@ class Recommender:
 
     def rank(self, callers: DataFrame, likes: DataFrame, key: str, *blends: Blend) -> DataFrame:
         """``GameRanker.rank`` for callers that are known by their distinct (key, game_id) likes."""
+        likes = materialize(likes)
         callers = callers.join(mean_profiles(likes, self.games, key), key, "left")
         if "als_score" in blends[0]:
             tastes = liked_tastes(likes, self._factors, key, self._regularization)

@@ -9,12 +9,14 @@ import pytest
 
 from meeplemill.functions import als_steps, least_squares, scoring
 from meeplemill.functions.batches import to_lists
+from meeplemill.functions.vectors import VECTOR_TYPE
+from meeplemill.operators import features
 from meeplemill.operators.als import AlsSettings, AlsTrainer
 from meeplemill.operators.evaluation import Holdout, model_lists
 from meeplemill.operators.ratings import with_strength
 from meeplemill.session import FREE_SHUFFLES, ROWS_PER_TASK, wide_rows_per_task
 from tests import brute_force
-from tests.support import physical_plan, rows_of
+from tests.support import frame, physical_plan, rows_of
 
 SMALL = AlsSettings(factors=4, iterations=2)
 
@@ -225,3 +227,33 @@ def test_relayed_sums_keep_their_size_and_the_loss():
         for sent in (relayed, pa.concat_tables(apart))
     )
     assert found == pytest.approx(expected, rel=1e-12)
+
+
+def test_more_likes_are_averaged_in_more_tasks(spark):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK, "100")
+    vectors = [(game, {"positions": [0, game + 1], "weights": [0.5, 1.0]}) for game in range(37)]
+    games = frame(session, f"game_id bigint, vector {VECTOR_TYPE}", vectors)
+    likes = ratings_of(session, 1_000).select("username", "game_id")
+
+    profiles = features.mean_profiles(likes, games, "username")
+
+    assert profiles.rdd.getNumPartitions() == 10
+    assert rows_of(profiles, "profile.weights") == [([0.5, *[0.1] * 10],)] * 100
+
+
+def test_the_strongest_tags_are_picked_within_each_profile(spark):
+    tags = [("mechanic", tag, place) for place, tag in enumerate("abcd")]
+    vocabulary = frame(spark, "family string, tag string, vector_position int", tags)
+    rows = [
+        ("ann", {"positions": [0, 1, 2, 3, 4], "weights": [0.1, 0.3, 0.3000001, 0.4, 0.9]}),
+        ("bo", {"positions": [2, 5], "weights": [0.2, 0.7]}),
+        ("cy", {"positions": [4], "weights": [1.0]}),
+    ]
+    profiles = frame(spark, f"username string, profile {VECTOR_TYPE}", rows)
+
+    best = features.strongest_tags(profiles, features.FeatureSpace(vocabulary, {}), "username", 2)
+
+    expected = [("ann", 1, "d", 0.4), ("ann", 2, "b", 0.3), ("bo", 1, "c", 0.2)]
+    assert rows_of(best, "username", "rank", "tag", "weight") == expected
+    assert "Window" not in physical_plan(best) and "hashpartitioning" not in physical_plan(best)
