@@ -257,3 +257,19 @@ def test_the_strongest_tags_are_picked_within_each_profile(spark):
     expected = [("ann", 1, "d", 0.4), ("ann", 2, "b", 0.3), ("bo", 1, "c", 0.2)]
     assert rows_of(best, "username", "rank", "tag", "weight") == expected
     assert "Window" not in physical_plan(best) and "hashpartitioning" not in physical_plan(best)
+
+
+def test_a_solved_block_builds_the_equations_of_one_game_block_at_a_time():
+    factors = np.random.default_rng(10).normal(size=(1_000, 50))
+    block = user_block(0, factors, users=100).drop_columns("game_block")
+    block = block.append_column("game_block", pa.array(np.asarray(block["game_id"]) % 20))
+    sent = []
+
+    def send():
+        solved = als_steps.SolvedBlock(block, factors.T @ factors, 0.1, np.float64, receivers=20)
+        sent.extend(solved.slice(to, 1)["equations"][0].as_buffer().size for to in range(20))
+
+    peak = peak_bytes(send)
+
+    assert sum(sent) == sum(map(len, block["users"])) * 51 * 8
+    assert peak < sum(sent) / 3
