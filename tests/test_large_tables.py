@@ -13,6 +13,7 @@ from meeplemill.functions.vectors import VECTOR_TYPE
 from meeplemill.operators import features
 from meeplemill.operators.als import AlsSettings, AlsTrainer
 from meeplemill.operators.evaluation import Holdout, model_lists
+from meeplemill.operators.ranking import GameRanker
 from meeplemill.operators.ratings import with_strength
 from meeplemill.session import FREE_SHUFFLES, ROWS_PER_TASK, wide_rows_per_task
 from tests import brute_force
@@ -273,3 +274,22 @@ def test_a_solved_block_builds_the_equations_of_one_game_block_at_a_time():
 
     assert sum(sent) == sum(map(len, block["users"])) * 51 * 8
     assert peak < sum(sent) / 3
+
+
+def test_a_large_batch_of_callers_is_answered_in_parts(spark):
+    class SmallBatches(scoring.GameBlock):
+        def shortlists(self, callers, blends):
+            if len(callers) > 1_024:
+                raise MemoryError(f"{len(callers)} callers at once")
+            return super().shortlists(callers, blends)
+
+    games = spark.range(3).selectExpr("id AS game_id", "array(double(id)) AS factor")
+    callers = spark.range(0, 2_500, 1, 1).selectExpr(
+        "id AS user", "1 AS top_k", "array(id % 3) AS excluded", "array(1D) AS taste"
+    )
+
+    ranker = GameRanker(games, SmallBatches)
+    lists = ranker.rank(callers, "user", {"raw_score": 1.0}, is_spread=True)
+
+    expected = [(user, 1 if user % 3 == 2 else 2) for user in range(2_500)]
+    assert rows_of(lists, "user", "game_id") == expected
