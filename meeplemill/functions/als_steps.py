@@ -36,6 +36,9 @@ SOLVED_SCHEMA = """
 
 # Adding to a sum costs about the same for one equation as for several, so blocks wait for others.
 _BLOCKS_AT_ONCE = 2
+# Growing sums and equations leave holes in the heap as large as themselves, which a worker keeps.
+# They are given back to the system after every so many game blocks.
+_FOLDS_PER_RELEASE = 8
 
 
 def pack_ratings(ratings: pa.Table) -> pa.Table:
@@ -57,7 +60,7 @@ def pack_ratings(ratings: pa.Table) -> pa.Table:
 def user_factors(block: pa.Table, gram: np.ndarray, ridge: float, dtype: type) -> pa.Table:
     """The ``username`` and ``taste`` of a block's users, solved from the game factors."""
     block = block.sort_by("game_id")
-    tastes = to_lists(_tastes(block, gram, ridge, dtype)[0].astype(np.float32))
+    tastes = to_lists(_tastes(block, gram, ridge, dtype, stored_as=np.float32)[0])
     return pa.table({"username": pc.list_flatten(block["new_users"]), "taste": tastes})
 
 
@@ -140,6 +143,8 @@ def merge_blocks(
             for to, own in enumerate(sums):
                 arrived = (messages.slice(to, 1) for messages in waiting)
                 held[to] = _folded(pa.concat_tables([held[to], *arrived]), own, dtype, summing)
+                if to % _FOLDS_PER_RELEASE == 0:
+                    pa.system_memory_pool().release_unused()
             waiting.clear()
             summed = sum(len(own.ids) for own in sums)
             if sum(map(_equation_count, held)) + (width + 1) * summed >= most_equations:
@@ -187,7 +192,7 @@ def total_gram(shares: pa.Table, width: int) -> np.ndarray:
 
 
 def _tastes(
-    block: pa.Table, gram: np.ndarray, ridge: float, dtype: type
+    block: pa.Table, gram: np.ndarray, ridge: float, dtype: type, stored_as: type = np.float64
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each user's best factor, and the ridge that it was solved with."""
     raters, users = list_parts(block["users"])
@@ -196,7 +201,7 @@ def _tastes(
     game_factors = list_parts(block["factor"])[1].reshape(len(block), -1).astype(dtype, copy=False)
     rows = least_squares.LazyEquations(game_factors, games, strengths[by_user])
     user_ridge = ridge * np.bincount(users, strengths > 0)
-    return least_squares.solve(rows, np.bincount(users), user_ridge, gram)[0], user_ridge
+    return least_squares.solve(rows, np.bincount(users), user_ridge, gram, stored_as)[0], user_ridge
 
 
 def _message(

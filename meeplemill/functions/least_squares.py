@@ -116,7 +116,11 @@ def compress(rows: np.ndarray | LazyEquations, sizes: np.ndarray) -> tuple[np.nd
 
 
 def solve(
-    rows: np.ndarray | LazyEquations, sizes: np.ndarray, ridge: np.ndarray, gram: np.ndarray
+    rows: np.ndarray | LazyEquations,
+    sizes: np.ndarray,
+    ridge: np.ndarray,
+    gram: np.ndarray,
+    stored_as: type = np.float64,
 ) -> tuple[np.ndarray, float]:
     """Each problem's exact solution, and how far below all-zero factors they bring the loss.
 
@@ -125,7 +129,7 @@ def solve(
     needs a system only as large as their number.
     """
     spectrum, basis = np.linalg.eigh(gram)
-    solutions = np.zeros((len(sizes), len(gram)))
+    solutions = np.zeros((len(sizes), len(gram)), stored_as)
     gain = 0.0
     for problems, own_rows in _equally_long(sizes, ridge > 0):
         stack = rows[own_rows.ravel()].astype(np.float64, copy=False)

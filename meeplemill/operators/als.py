@@ -280,6 +280,9 @@ def _over_blocks(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for result in step(_whole_blocks(batches)):
             yield from result.to_batches()
+        # The worker outlives the task, and would keep its freed memory beside that of later steps.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, schema)
 

@@ -293,3 +293,16 @@ def test_a_large_batch_of_callers_is_answered_in_parts(spark):
 
     expected = [(user, 1 if user % 3 == 2 else 2) for user in range(2_500)]
     assert rows_of(lists, "user", "game_id") == expected
+
+
+def test_user_factors_are_never_all_held_in_double_precision():
+    users, factors = np.arange(30_000), np.random.default_rng(11).normal(size=(60, 50))
+    ratings = {"user_block": 0 * users, "username": users.astype(str), "game_id": users % 60}
+    block = als_steps.pack_ratings(pa.table(ratings | {"implicit_strength": 0 * users + 0.8}))
+    block, gram, found = block.append_column("factor", to_lists(factors)), factors.T @ factors, []
+
+    peak = peak_bytes(lambda: found.append(als_steps.user_factors(block, gram, 0.1, np.float64)))
+
+    assert peak < len(users) * 50 * 8
+    expected = brute_force.best_factors(0.8 * np.eye(1, 60), factors)[0]
+    np.testing.assert_allclose(found[0]["taste"][0].as_py(), expected, rtol=1e-6)
