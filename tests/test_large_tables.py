@@ -50,6 +50,15 @@ def block_messages(factors, blocks, users):
         yield als_steps.solve_users(block, factors.T @ factors, 0.1, np.float64, receivers=1)
 
 
+def task_message(users, dtype=np.float32, games=400):
+    """What a task with two blocks of so many users sends to the only game block."""
+    factors = np.random.default_rng(12).normal(size=(games, 50))
+    blocks = (user_block(number, factors, users) for number in range(2))
+    solved = (als_steps.SolvedBlock(own, factors.T @ factors, 0.1, dtype, 1) for own in blocks)
+    (message,) = als_steps.merge_blocks(solved, 50, dtype, senders=2, most_equations=10**6)
+    return message
+
+
 def peak_bytes(action):
     tracemalloc.start()
     try:
@@ -306,3 +315,12 @@ def test_user_factors_are_never_all_held_in_double_precision():
     assert peak < len(users) * 50 * 8
     expected = brute_force.best_factors(0.8 * np.eye(1, 60), factors)[0]
     np.testing.assert_allclose(found[0]["taste"][0].as_py(), expected, rtol=1e-6)
+
+
+@pytest.mark.parametrize("dtype", [np.float32, np.float64])
+@pytest.mark.parametrize("users", [8, 26, 60])
+def test_equations_and_sums_are_compressed_for_the_shuffle_without_loss(users, dtype):
+    message = task_message(users, dtype, games=100)
+    sent = als_steps.deflated(message, dtype)
+    assert sent.nbytes < 0.95 * message.nbytes
+    assert als_steps.inflated(sent, dtype).equals(message)
