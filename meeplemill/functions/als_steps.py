@@ -157,6 +157,24 @@ def merge_blocks(
         yield pa.concat_tables(_with_sums(*own, dtype, senders) for own in zip(held, sums))
 
 
+def trimmed(message: pa.Table, width: int, dtype: type, ridge: float, senders: int) -> pa.Table:
+    """One message rounded to the precision of its games' systems, so that it deflates well.
+
+    The Gram matrix is the sum of the shares of all ``senders``, whose rounding errors are
+    independent and so grow with the root of their number. Together they are like one rounding.
+    """
+    (game_ids, sizes, positives), rows = _by_game(message, width, dtype)
+    least_share = max(np.linalg.eigvalsh(total_gram(message, width))[0], 0)
+    floors = np.sqrt(senders) * least_share + ridge * positives
+    summed = game_ids.searchsorted(list_parts(message["summed_ids"])[1])
+    sums = np.frombuffer(message["sums"][0].as_buffer(), dtype)
+    sums = sums.reshape(len(summed), (width + 1) * (width + 2) // 2)
+    numbers = {
+        "sums": _one_binary(least_squares.trim_sums(sums, width, floors[summed])),
+    }
+    return _replaced(message, numbers)
+
+
 def deflated(messages: pa.Table, dtype: type) -> pa.Table:
     """Messages with their numbers compressed for a shuffle, without loss.
 

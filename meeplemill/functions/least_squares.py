@@ -115,6 +115,17 @@ def compress(rows: np.ndarray | LazyEquations, sizes: np.ndarray) -> tuple[np.nd
     return np.concatenate(pieces, dtype=dtype), np.where(is_long, width, sizes)
 
 
+def trim_sums(values: np.ndarray, width: int, floors: np.ndarray) -> np.ndarray:
+    """The ``values`` of ``Sums`` with zeros for the bits that lie below their system's precision.
+
+    Z'Z only ever counts as part of G + ridge * I + Z'Z. ``floors`` is at most the least eigenvalue
+    of that matrix, so the bits lost in an addition to it move a solution by just a few units in
+    its last place. Z't, to which nothing is added, keeps every bit.
+    """
+    beside = floors.astype(values.dtype)[:, None] * (np.triu_indices(width + 1)[1] < width)
+    return values + beside - beside
+
+
 def solve(
     rows: np.ndarray | LazyEquations,
     sizes: np.ndarray,

@@ -59,6 +59,20 @@ def task_message(users, dtype=np.float32, games=400):
     return message
 
 
+def assert_trimming_saves_room_and_keeps_the_fit(message, column):
+    trimmed = als_steps.trimmed(message, 50, np.float32, 0.1, senders=1)
+    small, large = (als_steps.deflated(own, np.float32)[column] for own in (trimmed, message))
+    assert small.nbytes < 0.75 * large.nbytes
+    found, expected = (
+        als_steps.solve_games(own, 50, np.float32, 0.1, np.float64).to_pylist()[0]
+        for own in (trimmed, message)
+    )
+    assert found["loss"] == pytest.approx(expected["loss"], rel=1e-8)
+    for game, wanted in zip(found["games"], expected["games"], strict=True):
+        error = np.linalg.norm(np.subtract(game["factor"], wanted["factor"]))
+        assert error <= 2 * np.finfo(np.float32).eps * np.linalg.norm(wanted["factor"])
+
+
 def peak_bytes(action):
     tracemalloc.start()
     try:
@@ -324,3 +338,7 @@ def test_equations_and_sums_are_compressed_for_the_shuffle_without_loss(users, d
     sent = als_steps.deflated(message, dtype)
     assert sent.nbytes < 0.95 * message.nbytes
     assert als_steps.inflated(sent, dtype).equals(message)
+
+
+def test_trimmed_sums_take_less_room_and_give_the_same_factors():
+    assert_trimming_saves_room_and_keeps_the_fit(task_message(users=60), "sums")
