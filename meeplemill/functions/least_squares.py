@@ -126,6 +126,28 @@ def trim_sums(values: np.ndarray, width: int, floors: np.ndarray) -> np.ndarray:
     return values + beside - beside
 
 
+def trim_equations(rows: np.ndarray, sizes: np.ndarray, floors: np.ndarray) -> np.ndarray:
+    """Equivalent equations whose Z'Z is rounded about as finely as by ``trim_sums``.
+
+    A Householder reflection, which changes no product of two columns, first moves all of a
+    problem's t into its first equation. That one then holds Z't alone and keeps every bit.
+    """
+    trimmed = rows.copy()
+    for problems, own_rows in _equally_long(sizes, sizes > 1):
+        stack = rows[own_rows].astype(np.float64)
+        normal = stack[:, :, -1:].copy()
+        normal[:, 0] += np.copysign(np.linalg.norm(normal, axis=1), normal[:, 0])
+        squared = normal.mT @ normal
+        stack -= 2 * normal / np.where(squared > 0, squared, 1) * (normal.mT @ stack)
+        stack[:, 1:, -1] = 0
+        lengths = np.linalg.norm(stack[:, 1:], axis=1).max(axis=1)
+        beside = floors[problems] / np.maximum(4 * lengths, np.finfo(rows.dtype).eps)
+        stack, beside = stack.astype(rows.dtype), beside.astype(rows.dtype)[:, None, None]
+        stack[:, 1:] = stack[:, 1:] + beside - beside
+        trimmed[own_rows] = stack
+    return trimmed
+
+
 def solve(
     rows: np.ndarray | LazyEquations,
     sizes: np.ndarray,

@@ -32,10 +32,10 @@ def ratings_of(session, count):
     )
 
 
-def user_block(number, factors, users):
-    """A packed block whose users each rate about half of the games."""
+def user_block(number, factors, users, share=0.5):
+    """A packed block whose users each rate about the given share of the games."""
     rng = np.random.default_rng(number)
-    names, games = np.nonzero(rng.random((users, len(factors))) < 0.5)
+    names, games = np.nonzero(rng.random((users, len(factors))) < share)
     ratings = {"user_block": 0 * names + number, "username": names.astype(str)}
     ratings |= {"game_id": games, "implicit_strength": rng.random(len(games))}
     block = als_steps.pack_ratings(pa.table(ratings))
@@ -50,10 +50,10 @@ def block_messages(factors, blocks, users):
         yield als_steps.solve_users(block, factors.T @ factors, 0.1, np.float64, receivers=1)
 
 
-def task_message(users, dtype=np.float32, games=400):
+def task_message(users, dtype=np.float32, games=400, share=0.5):
     """What a task with two blocks of so many users sends to the only game block."""
     factors = np.random.default_rng(12).normal(size=(games, 50))
-    blocks = (user_block(number, factors, users) for number in range(2))
+    blocks = (user_block(number, factors, users, share) for number in range(2))
     solved = (als_steps.SolvedBlock(own, factors.T @ factors, 0.1, dtype, 1) for own in blocks)
     (message,) = als_steps.merge_blocks(solved, 50, dtype, senders=2, most_equations=10**6)
     return message
@@ -342,3 +342,21 @@ def test_equations_and_sums_are_compressed_for_the_shuffle_without_loss(users, d
 
 def test_trimmed_sums_take_less_room_and_give_the_same_factors():
     assert_trimming_saves_room_and_keeps_the_fit(task_message(users=60), "sums")
+
+
+def test_trimmed_equations_take_less_room_and_give_the_same_loss():
+    assert_trimming_saves_room_and_keeps_the_fit(task_message(users=400, share=0.02), "equations")
+
+
+@pytest.mark.parametrize("floor", [0.0, 10.0])
+def test_trimming_keeps_problems_without_equations_targets_or_factors(floor):
+    rng, sizes = np.random.default_rng(13), np.array([0, 1, 3, 3, 4, 0])
+    factors = rng.normal(size=(11, 5)).astype(np.float32)
+    factors[4:7] = 0
+    strengths = np.array([0.7, 0, -0.3, 0, 0.5, 0.5, 0.9, 0, 0.2, -0.4, 1.1])
+    rows = least_squares.equations(factors, strengths)
+
+    trimmed = least_squares.trim_equations(rows, sizes, np.full(len(sizes), floor))
+
+    for found, expected in zip(*(np.split(own, np.cumsum(sizes)) for own in (trimmed, rows))):
+        np.testing.assert_allclose(found.T @ found, expected.T @ expected, rtol=1e-6, atol=2e-6)
