@@ -1,6 +1,6 @@
 """NumPy routines on flat arrays that hold many runs end to end."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +8,8 @@ import pyarrow as pa
 # The constants of the SplitMix64 generator.
 _INCREMENT = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+# So many 64-bit values, and a few temporaries of their size, stay in a core's own cache.
+_CACHED_VALUES = 1 << 14
 
 
 def hashed(columns: Iterable[np.ndarray]) -> np.ndarray:
@@ -23,6 +25,19 @@ def hashed(columns: Iterable[np.ndarray]) -> np.ndarray:
     return hashes
 
 
+def cached_pieces(length: int) -> Iterator[slice]:
+    """Consecutive parts of an array, so small that steps on one need not go to main memory."""
+    return (slice(first, first + _CACHED_VALUES) for first in range(0, length, _CACHED_VALUES))
+
+
+def hashed_in_pieces(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """The same as ``hashed``, and faster for long columns."""
+    hashes = np.empty(len(columns[0]), np.uint64)
+    for rows in cached_pieces(len(hashes)):
+        hashes[rows] = hashed(column[rows] for column in columns)
+    return hashes
+
+
 def narrowed(values: np.ndarray) -> np.ndarray:
     """Non-negative integers in the smallest unsigned type that holds them."""
     return values.astype(np.min_scalar_type(int(values.max(initial=0))), copy=False)
@@ -35,6 +50,38 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
+def rough_order(values: np.ndarray) -> np.ndarray:
+    """The stable order of non-negative integers by as many leading bits as fit beside a place.
+
+    NumPy sorts numbers several times faster than it sorts their places, so both are packed into
+    one 64-bit number. Among a million values, the order is exact for those of up to 44 bits.
+    """
+    place_bits = len(values).bit_length()
+    dropped_bits = max(int(values.max(initial=0)).bit_length() + place_bits - 64, 0)
+    packed = np.arange(len(values), dtype=np.uint64)
+    for rows in cached_pieces(len(values)):
+        packed[rows] |= values[rows].astype(np.uint64, copy=False) >> dropped_bits << place_bits
+    packed.sort()
+    packed &= (1 << place_bits) - 1
+    return packed.view(np.int64)
+
+
+def sorted_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative integers in ascending order, and where each came from; ties keep their order."""
+    order = rough_order(values)
+    ordered = values.take(order)
+    if is_ascending(ordered):
+        return ordered, order
+    # A merge sort, which takes little time on what is nearly in order.
+    exact = np.argsort(ordered, kind="stable")
+    return ordered.take(exact), order.take(exact)
+
+
+def is_ascending(values: np.ndarray) -> bool:
+    """Whether no value is smaller than the one before it."""
+    return not (values[1:] < values[:-1]).any()
+
+
 def release_memory() -> None:
     """Return freed memory to the system. Arrow and NumPy each keep theirs from the other."""
     pa.default_memory_pool().release_unused()

@@ -17,12 +17,21 @@ from pyarrow import fs
 from pyspark import SparkFiles
 
 from meeplemill.functions.batches import offsets_of
-from meeplemill.llm.arrays import hashed, narrowed, run_starts
+from meeplemill.llm.arrays import (
+    cached_pieces,
+    hashed_in_pieces,
+    narrowed,
+    rough_order,
+    run_starts,
+    sorted_with_order,
+)
 from meeplemill.sources.files import arrow_file_system, digest
 
 _ENTRIES_PER_BUCKET = 8
 # Keeps a worker well within the operating system's limit on mapped files.
 _MOST_MAPPED_SHARDS = 4096
+# A shard is searched in the order of this many leading bits of the hashes, so from front to back.
+_ORDERED_BITS = 24
 
 
 class Shard(NamedTuple):
@@ -35,16 +44,18 @@ class Shard(NamedTuple):
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the hashes are present, and their palette indexes."""
+        if not len(self.checks):
+            return np.empty(0, np.int64), self.codes
         buckets = _bucket_of(hashes, len(self.bucket_starts) - 1)
         wanted = hashes.astype(self.checks.dtype)
-        low = self.bucket_starts[buckets].astype(np.int64)
-        end = self.bucket_starts[buckets + 1].astype(np.int64)
-        for power in reversed(range(int((end - low).max()).bit_length())):
-            probe = np.minimum(low + (1 << power), end - 1)
-            low = np.maximum(low, probe * (self.checks[probe] <= wanted))
-        present = np.flatnonzero(low < end)
-        present = present[self.checks[low[present]] == wanted[present]]
-        return present, self.codes[low[present]]
+        low = self.bucket_starts.take(buckets).astype(np.int64)
+        last = self.bucket_starts[1:].take(buckets).astype(np.int64) - 1
+        for power in reversed(range(int((last - low).max(initial=0)).bit_length())):
+            probe = np.minimum(low + (1 << power), last)
+            probe *= self.checks.take(probe, mode="clip") <= wanted
+            np.maximum(low, probe, out=low)
+        present = np.flatnonzero((low <= last) & (self.checks.take(low, mode="clip") == wanted))
+        return present, self.codes.take(low[present])
 
 
 @dataclass(frozen=True)
@@ -64,8 +75,8 @@ class HashArrays:
         """Store a shard's distinct hashes. A retried task replaces the file with an equal one."""
         bucket_count = len(hashes) // _ENTRIES_PER_BUCKET + 1
         buckets, checks = _bucket_of(hashes, bucket_count), hashes.astype(f"uint{self.check_bits}")
-        order = np.argsort(hashes if self.check_bits == 64 else buckets << 32 | checks)
-        count_hashes = hashed(counts)
+        _, order = sorted_with_order(hashes if self.check_bits == 64 else buckets << 32 | checks)
+        count_hashes = hashed_in_pieces(counts)
         codes = np.searchsorted(distinct := np.unique(count_hashes), count_hashes)
         examples = np.zeros(len(distinct), np.int64)
         examples[codes] = np.arange(len(codes))
@@ -97,17 +108,41 @@ class HashArrays:
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """The counts of each hash, as one row per field; zeros for an absent hash."""
-        found = np.zeros((self.fields, len(hashes)), np.int64)
+        found, entry_of = self.entries(hashes)
+        return found.take(entry_of, axis=1)
+
+    def entries(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``lookup`` in a compact form: columns of counts, and which column belongs to each hash.
+
+        Repeats of a hash share a search. Where a shard's palette is smaller than what is found in
+        it, the columns are that palette, so a caller computes on far fewer of them than hashes.
+        """
+        columns, width = [np.zeros((self.fields, 1), np.int64)], 1
         if not self.shards:
-            return found
-        shard_of = narrowed(hashes % self.shards)
-        order = np.argsort(shard_of, kind="stable")
-        for first, end in pairwise([*run_starts(shard_of[order]), len(order)]):
-            places = order[first:end]
-            shard = self.read(int(shard_of[places[0]]))
-            present, codes = shard.find(hashes[places])
-            found[:, places[present]] = [counts[codes] for counts in shard.palette]
-        return found
+            return columns[0], np.zeros(len(hashes), np.int64)
+        wanted, wanted_of = self._in_stored_order(hashes)
+        shard_of, entry_of = wanted % self.shards, np.zeros(len(wanted), np.int64)
+        for first, end in pairwise([*run_starts(shard_of).tolist(), len(wanted)]):
+            shard = self.read(int(shard_of[first]))
+            present, codes = shard.find(wanted[first:end])
+            palette = shard.palette
+            if len(palette[0]) > len(codes):
+                palette, codes = [counts.take(codes) for counts in palette], np.arange(len(codes))
+            entry_of[first:end][present] = codes.astype(np.int64) + width
+            columns.append(np.array(palette, np.int64))
+            width += len(palette[0])
+        return np.concatenate(columns, axis=1), narrowed(entry_of).take(wanted_of)
+
+    def _in_stored_order(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes by shard and bucket with equal neighbours merged, and where each now lies."""
+        keys = hashes >> (64 - _ORDERED_BITS)
+        for rows in cached_pieces(len(keys)):
+            keys[rows] |= (hashes[rows] % self.shards) << _ORDERED_BITS
+        order = rough_order(keys)
+        ordered = hashes.take(order)
+        places = np.zeros(len(hashes), np.min_scalar_type(len(hashes)))
+        places[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1], dtype=places.dtype)
+        return ordered.take(run_starts(ordered)), places
 
     def _path(self, shard: int) -> str:
         return f"{self.folder}/{shard}.arrow"

@@ -1,8 +1,8 @@
 """An interpolated modified Kneser-Ney word model (Chen and Goodman, 1998), for perplexity.
 
 Every n-gram of the corpus is counted, with one shuffle per order, from the highest down. Each
-distinct n-gram adds one to the continuation count of its suffix, and its own count to the follower
-statistics of its prefix. Records are totalled before each shuffle and sharded by a hash of the
+distinct n-gram adds one to the continuation count of its suffix, and a repeated one its count to
+the followers of its prefix. Records are totalled before each shuffle and sharded by a hash of the
 whole n-gram, so a frequent word or context makes no shard larger. The tasks store their shards as
 ``HashArrays``, which scoring tasks memory-map; no process ever holds the whole model.
 """
@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meeplemill.functions.batches import offsets_of, run_numbers
-from meeplemill.llm.arrays import hashed, narrowed
+from meeplemill.functions.batches import offsets_of, ranges
+from meeplemill.llm.arrays import cached_pieces, hashed_in_pieces, narrowed
 from meeplemill.llm.corpus import whole_text
 from meeplemill.llm.hash_arrays import HashArrays
 from meeplemill.llm.tallies import (
@@ -28,6 +28,7 @@ from meeplemill.llm.tallies import (
     map_shards,
     shard_count,
     sum_of_shards,
+    totalled_blocks,
 )
 from meeplemill.llm.texts import text_function, text_slices, word_hashes
 from meeplemill.session import task_count
@@ -42,6 +43,8 @@ _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 # After its own count, an entry below the highest order holds how many words follow it once, twice
 # and more often, and the total count of the last kind.
 _FOLLOWER_FIELDS = 4
+# Texts are split into words in parts that stay in a core's own cache.
+_CACHED_TEXT_BYTES = 128 << 10
 _SCORES = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
 
 
@@ -71,31 +74,45 @@ class KneserNeyModel:
 
     def ids_and_counts(self, token_hashes: np.ndarray) -> np.ndarray:
         """A row of ids and a row of training counts; zeros for an unknown token."""
-        return self.vocabulary.lookup(hashed([token_hashes]))
+        return self.vocabulary.lookup(hashed_in_pieces([token_hashes]))
 
     def score(self, texts: pa.Array) -> pa.StructArray:
         """The figures that ``score_documents`` describes, for each text."""
         sizes, hashes = _tokens(texts)
-        ids, counts = self.ids_and_counts(hashes)
+        (ids, counts), words = self.vocabulary.entries(hashed_in_pieces([hashes]))
         add_one = (counts + 1) / (self.train_tokens + self.distinct_tokens + 1)
-        per_token = counts > 0, np.log10(add_one), np.log10(self._probabilities(ids, sizes))
+        smoothed = self._probabilities(ids, words, sizes)
+        per_token = (counts > 0).take(words), np.log10(add_one).take(words), np.log10(smoothed)
         totals = (np.add.reduceat(values, offsets_of(sizes)[:-1]) for values in per_token)
         return pa.StructArray.from_arrays([sizes, *totals], list(_SCORES))
 
-    def _probabilities(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Interpolate upwards from the uniform distribution over the known words and one more."""
-        padded, places = _with_start_marks(ids, sizes, self.order)
-        probability = np.full(len(ids), 1 / (self.distinct_tokens + 1))
-        once, twice, often, often_total = self.root_followers
+    def _probabilities(self, ids: np.ndarray, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Interpolate upwards from the uniform distribution over the known words and one more.
+
+        The tokens are ``ids[words]``. Weights are worked out per table entry, not per token.
+        """
+        padded, places = _with_start_marks(narrowed(ids).take(words), sizes, self.order)
+        probability = np.full(len(words), 1 / (self.distinct_tokens + 1))
+        followers, contexts = np.array(self.root_followers)[:, None], np.zeros_like(padded)
         for n, (first, second, third) in enumerate(self.discounts, 1):
-            ngrams = hashed(np.roll(padded, back) for back in reversed(range(n)))
-            entries = self.ngrams[n].lookup(ngrams)
-            count, total = entries[0, places], once + 2 * twice + often_total
+            if n == 1:
+                unigrams = hashed_in_pieces([np.append(ids, _START_ID)])
+                entries, of_word = self.ngrams[n].entries(unigrams)
+                entry_of = np.full(len(padded), of_word[-1])
+                entry_of[places] = of_word.take(words)
+            else:
+                ngrams = hashed_in_pieces([np.roll(padded, back) for back in reversed(range(n))])
+                entries, entry_of = self.ngrams[n].entries(ngrams)
+            once, twice, often, often_total = followers
+            count, total = entries[0], once + 2 * twice + often_total
             kept = count - np.array([0, first, second, third])[np.minimum(count, 3)]
             freed = first * once + second * twice + third * often
-            np.divide(kept + freed * probability, total, out=probability, where=total > 0)
-            if n < self.order:
-                once, twice, often, often_total = (row[places - 1] for row in entries[1:])
+            for tokens in cached_pieces(len(places)):
+                own, context = entry_of.take(places[tokens]), contexts.take(places[tokens] - 1)
+                mass = kept.take(own) + freed.take(context) * probability[tokens]
+                seen = total.take(context)
+                np.divide(mass, seen, out=probability[tokens], where=seen > 0)
+            followers, contexts = entries[1:], entry_of
         return probability
 
 
@@ -148,8 +165,12 @@ def modified_discounts(counts_of_counts: Sequence[int]) -> list[float]:
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    sizes, hashes = word_hashes(texts)
-    return sizes + 1, np.insert(hashes, np.cumsum(sizes), _END_HASH)
+    def with_end_marks(rows: slice) -> tuple[np.ndarray, np.ndarray]:
+        sizes, hashes = word_hashes(texts[rows])
+        return sizes + 1, np.insert(hashes, np.cumsum(sizes), _END_HASH)
+
+    sizes, hashes = zip(*map(with_end_marks, text_slices(texts, _CACHED_TEXT_BYTES)))
+    return np.concatenate(sizes), np.concatenate(hashes)
 
 
 def _token_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -160,10 +181,10 @@ def _with_start_marks(
     ids: np.ndarray, sizes: np.ndarray, order: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ids with a full context of start marks before each text, and where each id now lies."""
-    places = np.arange(len(ids)) + (run_numbers(sizes) + 1) * (order - 1)
-    padded = np.full(places[-1] + 1, _START_ID)
+    ids, places = narrowed(ids), ranges(np.cumsum(sizes + (order - 1)) - sizes, sizes)
+    padded = np.full(places[-1] + 1, _START_ID, ids.dtype)
     padded[places] = ids
-    return narrowed(padded), places
+    return padded, places
 
 
 def _count_words(texts: DataFrame, model: KneserNeyModel) -> KneserNeyModel:
@@ -173,7 +194,7 @@ def _count_words(texts: DataFrame, model: KneserNeyModel) -> KneserNeyModel:
     counted = replace(model, word_shards=shards)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (Tally.of([hashes]).blocks(shards) for _, hashes in _token_slices(batches))
+        return (totalled_blocks([hashes], None, shards) for _, hashes in _token_slices(batches))
 
     def store(shard: int, records: list[np.ndarray]) -> pa.RecordBatch:
         hashes, _, (counts,) = Tally.of(records[:1], records[1:])
@@ -189,7 +210,11 @@ def _count_words(texts: DataFrame, model: KneserNeyModel) -> KneserNeyModel:
 
 
 def _count_ngrams(texts: DataFrame, model: KneserNeyModel) -> list[int]:
-    """Store the table of every order, and return the follower statistics of the empty context."""
+    """Store the table of every order, and return the follower statistics of the empty context.
+
+    Most n-grams count 1, and send their prefix nothing. As much leaves a context as arrives at it,
+    so the n-grams that end in it bring its total, from which its single followers are worked out.
+    """
     shards, names = model.ngram_shards, ["once", "twice", "often", "often_total"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,20 +222,32 @@ def _count_ngrams(texts: DataFrame, model: KneserNeyModel) -> list[int]:
             ids, _ = model.ids_and_counts(hashes)
             padded, places = _with_start_marks(ids, sizes, model.order)
             words = [padded[places - back] for back in reversed(range(model.order))]
-            yield Tally.of(words).blocks(shards)
+            yield totalled_blocks(words, None, shards)
 
     def store(n: int, shard: int, records: list[np.ndarray]) -> pa.RecordBatch:
         hashes, words, counts = Tally.of(records[:n], records[n:])
-        model.ngrams[n].write(shard, hashes, counts)
         own = counts[0]
-        followers = [own == 1, own == 2, own > 2, own * (own > 2)]
+        if n < model.order:
+            total, twice, often, often_total = (field.astype(np.int64) for field in counts[1:])
+            # Only two n-grams with one hash could make this negative.
+            once = np.maximum(total - 2 * twice - often_total, 0)
+            counts[1] = narrowed(once)
+            arriving, opens_text = narrowed(once + twice + often), np.zeros(len(own), bool)
+        elif n > 1:
+            (end_id,), _ = model.ids_and_counts(np.array([_END_HASH]))
+            arriving, opens_text = own * (words[-1] != end_id), words[-2] == _START_ID
+        model.ngrams[n].write(shard, hashes, counts)
         if n == 1:
+            followers = [own == 1, *_repeated_followers(own)]
             return pa.record_batch([[int(kind.sum())] for kind in followers], names)
         nothing = np.zeros(len(own), np.uint8)
-        suffixes = [*words[1:], own > 0, *[nothing] * _FOLLOWER_FIELDS]
-        prefixes = [*words[:-1], nothing, *followers]
+        suffixes = [*words[1:], own > 0, arriving, *_repeated_followers(nothing)]
+        # Nothing arrives at the start marks, so the n-grams that open a text bring their total.
+        sent = np.flatnonzero((own > 1) | opens_text)
+        prefixes = [field[sent] for field in (*words[:-1], nothing, own * opens_text)]
+        prefixes += _repeated_followers(own[sent])
         lower = [np.concatenate(both) for both in zip(suffixes, prefixes)]
-        return Tally.of(lower[: n - 1], lower[n - 1 :]).blocks(shards)
+        return totalled_blocks(lower[: n - 1], lower[n - 1 :], shards)
 
     rows = texts.mapInArrow(count, BLOCKS)
     for n in range(model.order, 0, -1):
@@ -219,6 +256,11 @@ def _count_ngrams(texts: DataFrame, model: KneserNeyModel) -> list[int]:
     return sum_of_shards(rows)
 
 
+def _repeated_followers(counts: np.ndarray) -> list[np.ndarray]:
+    """What n-grams with these counts add to the last three follower fields of their prefixes."""
+    return [counts == 2, counts > 2, counts * (counts > 2)]
+
+
 def _estimate_discounts(spark: SparkSession, model: KneserNeyModel) -> list[list[float]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number in (number for batch in batches for number in batch["id"].to_pylist()):

@@ -8,6 +8,7 @@ records then reach their shard through relay tasks, each of which narrows down t
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import count, pairwise
@@ -20,13 +21,23 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meeplemill.llm.arrays import hashed, narrowed, run_starts
+from meeplemill.functions.batches import offsets_of
+from meeplemill.llm.arrays import (
+    hashed_in_pieces,
+    is_ascending,
+    narrowed,
+    rough_order,
+    run_starts,
+    sorted_with_order,
+)
 from meeplemill.session import rows_per_task, task_count
 
 BLOCKS = "shard int, block binary"
 FAN_OUT = 1024
 
 _BYTES_PER_WORD = 6
+# A sender tells keys with the same first field apart by this many bits of their hashes.
+_GROUPING_BITS = 20
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -40,13 +51,7 @@ class Tally(NamedTuple):
     @classmethod
     def of(cls, keys: list[np.ndarray], counts: list[np.ndarray] | None = None) -> "Tally":
         """Total the counts of equal keys; by default each record counts once."""
-        hashes = hashed(keys)
-        order = np.argsort(hashes)
-        firsts = run_starts(hashes[order])
-        counts = counts or [np.ones(len(hashes), np.uint8)]
-        totals = [narrowed(np.add.reduceat(c[order], firsts, dtype=np.uint64)) for c in counts]
-        chosen = order[firsts]
-        return cls(hashes[chosen], [key[chosen] for key in keys], totals)
+        return cls(*_merged(*sorted_with_order(hashed_in_pieces(keys)), keys, counts))
 
     def blocks(self, shards: int) -> pa.RecordBatch:
         """The keys and counts as ``BLOCKS``, each record in the shard of its hash."""
@@ -95,24 +100,65 @@ def sum_of_shards(per_shard: DataFrame) -> list[int]:
         settings.set(_FREE_SHUFFLES, before)
 
 
+def totalled_blocks(
+    keys: list[np.ndarray], counts: list[np.ndarray] | None, shards: int
+) -> pa.RecordBatch:
+    """Like ``Tally.of(keys, counts).blocks(shards)``, with one sort to both total and encode.
+
+    Now and then a key's counts come in several records, which its shard adds up with the rest.
+    """
+    if len(keys) == 1 and not counts:
+        distinct, times = np.unique(keys[0], return_counts=True)
+        return to_blocks([distinct, narrowed(times)], hashed_in_pieces([distinct]) % shards, shards)
+    hashes = hashed_in_pieces(keys)
+    grouped = keys[0].astype(np.uint64)
+    grouped <<= _GROUPING_BITS
+    grouped |= hashes >> (64 - _GROUPING_BITS)
+    order = rough_order(grouped)
+    hashes, keys, counts = _merged(hashes.take(order), order, keys, counts)
+    return to_blocks([*keys, *counts], hashes % shards, shards)
+
+
 def to_blocks(fields: list[np.ndarray], shard_of: np.ndarray, shards: int) -> pa.RecordBatch:
     """Records as ``BLOCKS`` that ``map_shards`` brings to the given shards."""
     return _forwarded(fields, shard_of, shards, _spans(shards)[0])
 
 
 def from_blocks(batches: Iterable[pa.RecordBatch], fields: int) -> list[np.ndarray]:
-    """The records of some ``BLOCKS``, end to end."""
-    decompressor = zstandard.ZstdDecompressor()
-    decoded = [[np.empty(0, np.uint8)] * fields]
+    """The records of some ``BLOCKS``, end to end. Blocks of equal widths are decoded together."""
+    decompressor, by_widths = zstandard.ZstdDecompressor(), defaultdict(list)
     for block in (block for batch in batches for block in batch["block"].to_pylist()):
-        widths = list(block[:fields])
+        widths = block[:fields]
         planes = np.frombuffer(decompressor.decompress(block[fields:]), np.uint8)
-        by_field = np.split(planes.reshape(sum(widths), -1), np.cumsum(widths)[:-1])
-        differences, *rest = (np.stack(own, axis=1).view(f"u{len(own)}")[:, 0] for own in by_field)
-        decoded.append([narrowed(np.cumsum(differences, dtype=np.uint64)), *rest])
+        by_widths[widths].append(planes.reshape(sum(widths), -1))
+    decoded = [[np.empty(0, np.uint8)] * fields]
+    decoded += [_decoded(widths, by_widths.pop(widths)) for widths in list(by_widths)]
     return [np.concatenate(parts) for parts in zip(*decoded)]
 
 
+def _merged(
+    hashes: np.ndarray, order: np.ndarray, keys: list[np.ndarray], counts: list[np.ndarray] | None
+) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """The hash, keys and totals of each run of equal hashes; ``order`` gives their records."""
+    firsts = run_starts(hashes)
+    chosen = order.take(firsts)
+    distinct = hashes.take(firsts), [key.take(chosen) for key in keys]
+    if not counts:
+        return *distinct, [narrowed(np.diff(firsts, append=len(hashes)))]
+    # Most keys occur once, so only the repeats are added, each to the first record of its run.
+    repeats = np.flatnonzero(hashes[1:] == hashes[:-1])
+    runs, added = repeats - np.arange(len(repeats)), order[1:].take(repeats)
+
+    def totals(field: np.ndarray) -> np.ndarray:
+        first, more = field.take(chosen), field.take(added)
+        wide_enough = np.min_scalar_type(int(first.max(initial=0)) + int(more.sum()))
+        first = first.astype(wide_enough, copy=False)
+        np.add.at(first, runs, more.astype(wide_enough, copy=False))
+        return narrowed(first)
+
+    return *distinct, [totals(field) for field in counts]
+
+
 def _spans(shards: int) -> list[int]:
     """To how many neighbouring shards each shuffle narrows a record's place; the last is 1."""
     shuffles = next(hops for hops in count(1) if FAN_OUT**hops >= shards)
@@ -131,6 +177,17 @@ def _forwarded(
     return _encoded([*fields, shard_of], relays)
 
 
+def _decoded(widths: bytes, blocks: list[np.ndarray]) -> list[np.ndarray]:
+    """The fields of some blocks, each given as one row for every byte of a record."""
+    by_field = np.split(np.concatenate(blocks, axis=1), np.cumsum(list(widths))[:-1])
+    differences, *rest = (np.stack(own, axis=1).view(f"u{len(own)}")[:, 0] for own in by_field)
+    sizes = [block.shape[1] for block in blocks]
+    starts, first = offsets_of(sizes)[:-1], np.cumsum(differences, dtype=np.uint64)
+    # Each block's differences start from zero. Both steps wrap around alike, so this is exact.
+    first -= np.repeat(first[starts] - differences[starts], sizes)
+    return [narrowed(first), *rest]
+
+
 def _encoded(fields: list[np.ndarray], shard_of: np.ndarray) -> pa.RecordBatch:
     """One block for each shard that gets records.
 
@@ -138,8 +195,11 @@ def _encoded(fields: list[np.ndarray], shard_of: np.ndarray) -> pa.RecordBatch:
     widths, and then each byte of each field as a separately compressed run.
     """
     shard_of = narrowed(shard_of)
-    order = np.argsort(fields[0])
-    order = order[np.argsort(shard_of[order], kind="stable")]
+    if is_ascending(fields[0]):
+        order = np.argsort(shard_of, kind="stable")
+    else:
+        _, order = sorted_with_order(fields[0])
+        order = order[np.argsort(shard_of[order], kind="stable")]
     starts = run_starts(shard_of[order])
     ascending = fields[0][order]
     differences = np.diff(ascending, prepend=ascending[:1])

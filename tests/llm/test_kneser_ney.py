@@ -124,3 +124,23 @@ def test_shards_in_a_remote_store_are_fetched_and_mapped(check_bits, tmp_path, m
         table.write(shard, hashes[own], [numbers[own]])
     assert (table.lookup(hashes)[0] == numbers * (numbers < 10_000)).all()
     assert len(list(tmp_path.glob("*.arrow"))) == 2
+
+
+def test_a_lookup_searches_each_hash_once_and_a_shard_from_front_to_back(tmp_path, monkeypatch):
+    numbers = np.arange(1, 600)
+    hashes, table = hashed([numbers]), HashArrays(tmp_path.as_uri(), 3, 2)
+    counts = np.array([numbers, numbers % 4]) * (hashes % 3 < 2)
+    for shard in range(3):
+        own = (hashes % 3 == shard) & (counts[0] > 0)
+        table.write(shard, hashes[own], list(counts[:, own]))
+    searched, find = [], hash_arrays.Shard.find
+
+    def recorded(shard, wanted):
+        searched.append(wanted.tolist())
+        return find(shard, wanted)
+
+    monkeypatch.setattr(hash_arrays.Shard, "find", recorded)
+    assert (table.lookup(np.tile(hashes, 50)) == np.tile(counts, 50)).all()
+    assert searched == [sorted(hashes[hashes % 3 == shard].tolist()) for shard in range(3)]
+    assert (table.lookup(hashes[:9]) == counts[:, :9]).all()
+    assert table.lookup(hashes[:0]).shape == (2, 0)

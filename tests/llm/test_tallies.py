@@ -1,11 +1,13 @@
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from meeplemill.llm import tallies
-from meeplemill.llm.tallies import BLOCKS, from_blocks, map_shards, to_blocks
+from meeplemill.llm import arrays, tallies
+from meeplemill.llm.tallies import BLOCKS, Tally, from_blocks, map_shards, to_blocks
 from tests.support import physical_plan, rows_of
 
 
@@ -31,3 +33,43 @@ def test_records_reach_their_shard_through_any_relays(spark, monkeypatch, fan_ou
     found = map_shards(blocks, 7, 1, received, "shard bigint, numbers array<bigint>")
     assert physical_plan(found).count("Exchange") == shuffles
     assert rows_of(found) == [(shard, list(range(shard, 500, 7))) for shard in range(7)]
+
+
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1) | st.integers(0, 2**64 - 1)))
+def test_sorting_is_exact_and_stable_when_only_the_last_bits_differ(values):
+    ordered, order = arrays.sorted_with_order(np.array(values, np.uint64))
+    assert ordered.tolist() == sorted(values)
+    assert order.tolist() == sorted(range(len(values)), key=values.__getitem__)
+
+
+def test_counting_needs_no_index_sort_of_wide_numbers(monkeypatch):
+    widths, argsort = set(), np.argsort
+
+    def recorded(values, **options):
+        widths.add(values.itemsize)
+        return argsort(values, **options)
+
+    monkeypatch.setattr(np, "argsort", recorded)
+    keys = list(np.random.default_rng(0).integers(0, 100_000, (2, 40_000), np.uint32))
+    assert from_blocks([Tally.of(keys).blocks(5)], 3)[2].sum() == 40_000
+    assert widths <= {1}
+
+
+@pytest.mark.parametrize("weighted", [False, True])
+@pytest.mark.parametrize("fields", [1, 3])
+@pytest.mark.parametrize(("records", "step"), [(0, 1), (40_000, 1), (40_000, 2**57 + 1)])
+def test_totalled_blocks_keep_every_count_and_merge_repeats(records, step, fields, weighted):
+    draw = np.random.default_rng(1)
+    keys = list(np.minimum(draw.zipf(2, (fields, records)), 99).astype(np.uint64) * step)
+    weights = draw.integers(0, 256, records, np.uint8) if weighted else np.ones(records, np.uint8)
+    expected = Counter()
+    for key, weight in zip(zip(*keys), weights.tolist()):
+        expected[key] += weight
+    blocks = tallies.totalled_blocks(keys, [weights] if weighted else None, 5)
+    found = {}
+    for row, shard in enumerate(blocks["shard"].to_pylist()):
+        sent = from_blocks([blocks.slice(row, 1)], fields + 1)
+        tally = Tally.of(sent[:fields], sent[fields:])
+        assert (tally.hashes % 5 == shard).all() and len(sent[0]) <= 1.05 * len(tally.hashes)
+        found |= zip(zip(*tally.keys), tally.counts[0].tolist())
+    assert found == dict(expected)
