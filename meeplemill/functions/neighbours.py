Halve the shuffle of eval_retrieval by finishing searches in their tile

Symptom: eval_retrieval wrote and read 479 MB of shuffle for 0.021 GB of input.
Evidence: Chunk text was joined to all 624,204 results and shuffled again to meet each question (198 MB); ranking and the text join moved 89 MB more and broadcast the ranked rows.
Fix: A tile that holds a whole rulebook now ranks its results and attaches text and question itself. Longer rulebooks and reused ids still merge tiles first, and get their text only after meeting the question.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1249 -> 962 s, shuffle 6.07 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.39 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 5432 -> 4257 s, shuffle 48.83 -> 26.94 GB, spill 2.88 -> 3.84 GB, read 9.36 -> 9.22 GB, longest task 67 -> 37 s, peak JVM execution memory of a task 1208 -> 1174 MB; with hot keys, at 1 GB of input CPU 1187 -> 952 s, shuffle 6.07 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.39 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -1,19 +1,25 @@
 """Finding the nearest chunks for the questions of one tile, inside a task."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from meeplemill.functions.batches import offsets_of, run_numbers, vector_parts
+from meeplemill.functions.batches import offsets_of, ranges, run_numbers, vector_parts
 from meeplemill.functions.cells import Cells, cluster
-from meeplemill.functions.selection import contenders, winners
+from meeplemill.functions.selection import contenders, rounded, winners
 
 # The question, the chunk and the cosine of each result; best first, and ties to the earlier chunk.
 Results = tuple[np.ndarray, np.ndarray, np.ndarray]
 
+# What ``list_results`` can tell of a result besides the columns of its chunk.
+SCORE_FIELDS = "rank int, similarity double, rounded double"
+
+# Each result may hold a copy of its chunk's text, so only so many questions are listed at a time.
+_QUESTIONS_AT_ONCE = 128
+
 # An approximate search scores this share of the chunks, and so many more per result.
 _PROBED_SHARE, _PROBED_PER_RESULT = 0.2, 12
 
@@ -74,6 +80,30 @@ def search_tiles(rows: pa.Table, tiles: np.ndarray) -> Results:
     return tuple(map(np.concatenate, zip(*results)))
 
 
+def list_results(
+    rows: pa.Table, results: Results, keep: Sequence[str], fields: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """The ``keep`` columns of each question among the rows, and its results' ``fields`` listed."""
+    askers, found, cosines = results
+    questions = np.flatnonzero(rows["top_k_chunks"].is_valid())
+    starts = np.searchsorted(askers, np.append(questions, len(rows)))
+    ranks = ranges(1, np.diff(starts)).astype(np.int32)
+    scores = {"rank": ranks, "similarity": cosines, "rounded": rounded(cosines)}
+    given = {name: rows[name].combine_chunks() for name in (*keep, *fields) if name not in scores}
+
+    for first in range(0, len(questions), _QUESTIONS_AT_ONCE):
+        asking = questions[first : first + _QUESTIONS_AT_ONCE]
+        offsets = starts[first : first + len(asking) + 1]
+        own = slice(offsets[0], offsets[-1])
+        values = [
+            scores[name][own] if name in scores else given[name].take(found[own]) for name in fields
+        ]
+        entries = pa.StructArray.from_arrays(values, fields)
+        lists = pa.ListArray.from_arrays(offsets - offsets[0], entries)
+        columns = {name: given[name].take(asking) for name in keep}
+        yield pa.record_batch(columns | {"results": lists})
+
+
 def _best(rows: np.ndarray, places: np.ndarray, cosines: np.ndarray, counts: np.ndarray) -> Results:
     best, _ = winners(rows, places, cosines, counts)
     return rows[best], places[best], cosines[best]

@@ -7,16 +7,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from meeplemill.functions.batches import whole_groups
 from meeplemill.functions.encoders import HASHED_TERMS, Encoder
-from meeplemill.functions.neighbours import chunk_cells, group_vectors, search_tiles
-from meeplemill.functions.selection import rounded
+from meeplemill.functions.neighbours import (
+    SCORE_FIELDS,
+    chunk_cells,
+    group_vectors,
+    list_results,
+    search_tiles,
+)
 from meeplemill.operators.joins import block_of, every_block, lookup_join, spread
 from meeplemill.operators.top_k import top_per_group
 from meeplemill.session import rows_per_task
-from meeplemill.workspace import materialize
+from meeplemill.workspace import materialize, size_of
 
 # The inclusive bounds on a question's length and on the chunks it may ask for, and the default.
 QUESTION_LENGTH_RANGE = (3, 500)
@@ -26,6 +31,8 @@ DEFAULT_CHUNKS = 4
 _TILE = ("game_slug", "question_block", "chunk_block")
 _QUESTION_COLUMNS = ("question_id", "top_k_chunks")
 _CHUNK_COLUMNS = ("chunk_id", "page", "chunk_index")
+_SHARED_COLUMNS = ("game_slug", "embedding")
+_RESULT_COLUMNS = ("rank", "chunk_id", "page", "similarity")
 
 
 def rulebook_sizes(registry: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -97,19 +104,28 @@ class Retriever:
         """``check_questions`` against these rulebooks."""
         return self._check(questions, self._chunks_near(questions))
 
-    def nearest(self, checked: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    def nearest(
+        self, checked: DataFrame, carry: Sequence[str] = (), keep: Sequence[str] = ()
+    ) -> DataFrame:
         """(question_id, rank, chunk_id, page, similarity) and the chunks' ``carry`` columns.
 
         Every 'ok' question is compared with the chunks of its slug, and only each tile's winners
         become rows. Ranks follow the cosine rounded to 6 decimals, then the place in the rulebook.
+        The questions' ``keep`` columns follow their id, which saves joining the rows back to them.
         """
-        return self._nearest(checked, self._chunks_near(checked), carry)
+        chunks, asker = self._chunks_near(checked), ["question_id", *keep]
+        whole, split = _grids(checked, chunks)
+        listed = self._nearest(checked, chunks, whole, asker, [*_RESULT_COLUMNS, *carry])
+        settled = listed.select(*asker, F.inline("results"))
+        if not size_of(split).rows:
+            return settled
+        return settled.unionByName(self._merged(checked, chunks, split, carry, keep))
 
     def serve(self, questions: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """The checked questions with their ``nearest`` rows as ``results``, empty if rejected."""
         chunks = self._chunks_near(questions)
         checked = self._check(questions, chunks)
-        nearest = self._nearest(checked, chunks, carry)
+        nearest = self.nearest(checked, carry)
         in_order = F.sort_array(F.collect_list(F.struct(nearest.columns[1:])))
         lists = nearest.groupBy("question_id").agg(in_order.alias("results"))
         listed = checked.join(lists, "question_id", "left")
@@ -118,55 +134,102 @@ class Retriever:
     def _check(self, questions: DataFrame, chunks: DataFrame) -> DataFrame:
         return materialize(check_questions(questions, rulebook_sizes(self._registry, chunks)))
 
-    def _nearest(self, checked: DataFrame, chunks: DataFrame, carry: Sequence[str]) -> DataFrame:
+    def _nearest(
+        self,
+        checked: DataFrame,
+        chunks: DataFrame,
+        grid: DataFrame,
+        keep: Sequence[str],
+        fields: Sequence[str],
+    ) -> DataFrame:
+        """A row per question and tile: ``keep``, and the winners' ``fields`` as ``results``."""
+
         def winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows, offsets in whole_groups(batches, _TILE):
-                askers, found, cosines = search_tiles(rows, offsets)
-                columns = {name: rows[name].take(askers) for name in _QUESTION_COLUMNS}
-                columns |= {name: rows[name].take(found) for name in _CHUNK_COLUMNS}
-                scores = {"similarity": cosines, "rounded": rounded(cosines)}
-                yield from pa.table(columns | scores).to_batches()
-
-        tiles = self._tiles(checked.where("status = 'ok'"), chunks)
-        schema = StructType([tiles.schema[name] for name in (*_QUESTION_COLUMNS, *_CHUNK_COLUMNS)])
-        schema.add("similarity", "double").add("rounded", "double")
-        scored = tiles.mapInArrow(winners, schema)
+                yield from list_results(rows, search_tiles(rows, offsets), keep, fields)
+
+        tiles = self._tiles(checked.where("status = 'ok'"), chunks, grid, keep, fields)
+        known = StructType([*tiles.schema, *StructType.fromDDL(SCORE_FIELDS)])
+        schema, result = (StructType([known[name] for name in names]) for names in (keep, fields))
+        return tiles.mapInArrow(winners, schema.add("results", ArrayType(result)))
+
+    def _merged(
+        self,
+        checked: DataFrame,
+        chunks: DataFrame,
+        grid: DataFrame,
+        carry: Sequence[str],
+        keep: Sequence[str] = (),
+    ) -> DataFrame:
+        """``nearest`` across tiles. Most winners drop out here, so wide columns are added last."""
+        fields = [*_CHUNK_COLUMNS, "similarity", "rounded"]
+        listed = self._nearest(checked, chunks, grid, _QUESTION_COLUMNS, fields)
+        scored = listed.select(*_QUESTION_COLUMNS, F.inline("results"))
         order = [F.desc("rounded"), "page", "chunk_index"]
         ranked = (
             top_per_group(scored, ["question_id"], order, CHUNKS_RANGE[1])
             .where("rank <= top_k_chunks")
-            .select("question_id", "rank", "chunk_id", "page", "similarity")
+            .select("question_id", *_RESULT_COLUMNS)
         )
+        if keep:
+            asked = lookup_join(checked, grid, "game_slug", "left_semi", columns=())
+            ranked = asked.select("question_id", *keep).join(ranked, "question_id")
         if not carry:
             return ranked
         ranked = materialize(ranked)
-        cited = lookup_join(chunks, ranked, "chunk_id", "left_semi", columns=())
+        searched = lookup_join(chunks, grid, "game_slug", "left_semi", columns=())
+        cited = lookup_join(searched, ranked.select("chunk_id").distinct(), "chunk_id", "left_semi")
         return lookup_join(ranked, cited, "chunk_id", columns=carry).select(*ranked.columns, *carry)
 
-    def _tiles(self, questions: DataFrame, chunks: DataFrame) -> DataFrame:
-        """Chunks and questions sorted into tiles, each one matrix product of bounded size.
+    def _tiles(
+        self,
+        questions: DataFrame,
+        chunks: DataFrame,
+        grid: DataFrame,
+        keep: Sequence[str],
+        fields: Sequence[str],
+    ) -> DataFrame:
+        """The grid's chunks and questions sorted into tiles, each one bounded matrix product.
 
         Most slugs are one tile. A much-asked or very long rulebook has its questions and its
         chunks cut into blocks, and every pair of blocks is a tile, so it is not left to one task.
         """
-        asked, offered = (
-            rows.groupBy("game_slug").agg(_blocks(rows).alias(name))
-            for rows, name in ((questions, "question_blocks"), (chunks, "chunk_blocks"))
-        )
-        grid = materialize(asked.join(offered, "game_slug"))
-        chunk_columns = [name for name in (*_CHUNK_COLUMNS, "cell") if name in chunks.columns]
-        embedded = questions.withColumn("embedding", self._encoder.embed("question"))
-        question_rows = lookup_join(embedded, grid, "game_slug").select(
-            *_QUESTION_COLUMNS, "embedding", *_tiles_of("question", "question_id", "chunk")
-        )
-        chunk_rows = lookup_join(chunks, grid, "game_slug").select(
-            *chunk_columns, "embedding", *_tiles_of("chunk", "chunk_id", "question")
+        asked, offered = (lookup_join(rows, grid, "game_slug") for rows in (questions, chunks))
+        question_columns = dict.fromkeys([*_QUESTION_COLUMNS, *_SHARED_COLUMNS, *keep])
+        wanted = {*_CHUNK_COLUMNS, *_SHARED_COLUMNS, "cell", *fields}
+        chunk_columns = [name for name in chunks.columns if name in wanted]
+        question_rows = asked.withColumn("embedding", self._encoder.embed("question")).select(
+            *question_columns, *_tiles_of("question", "question_id", "chunk")
         )
+        chunk_rows = offered.select(*chunk_columns, *_tiles_of("chunk", "chunk_id", "question"))
         tiles = spread(question_rows.unionByName(chunk_rows, allowMissingColumns=True), *_TILE)
         chunks_first = F.asc_nulls_last("page"), "chunk_index", "question_id"
         return tiles.sortWithinPartitions(*_TILE, *chunks_first)
 
 
+def _grids(checked: DataFrame, chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(game_slug, question_blocks, chunk_blocks) of the slugs asked about: whole ones, split ones.
+
+    A question about a whole slug meets all its chunks in one tile, whose winners are its results.
+    A slug is split if it has several chunk blocks, or an id that does not stand for just one row.
+    """
+    reused = checked.groupBy("question_id").agg(F.count("*").alias("uses")).where("uses > 1")
+    questions = lookup_join(checked.where("status = 'ok'"), reused, "question_id", "left")
+    asked = questions.groupBy("game_slug").agg(
+        _blocks(questions).alias("question_blocks"),
+        F.bool_and(F.isnotnull("question_id") & F.isnull("uses")).alias("unique_questions"),
+    )
+    offered = lookup_join(chunks.select("game_slug", "page", "chunk_index"), asked, "game_slug")
+    counted = offered.groupBy(asked.columns).agg(
+        _blocks(chunks).alias("chunk_blocks"),
+        (F.count_distinct("page", "chunk_index") == F.count("*")).alias("unique_chunks"),
+    )
+    grid = materialize(counted)
+    is_whole = F.expr("chunk_blocks = 1 AND unique_questions AND unique_chunks")
+    columns = "game_slug", "question_blocks", "chunk_blocks"
+    return tuple(materialize(grid.where(part).select(*columns)) for part in (is_whole, ~is_whole))
+
+
 def _blocks(rows: DataFrame) -> Column:
     """An aggregate: into how many blocks a slug's questions or chunks are cut."""
     return F.ceil(F.count("*") / (2 * math.isqrt(rows_per_task(rows.sparkSession))))
@@ -175,7 +238,6 @@ def _blocks(rows: DataFrame) -> Column:
 def _tiles_of(side: str, key: str, other_side: str) -> list[Column]:
     """A row belongs to one block of its own side, and meets every block of the other."""
     return [
-        F.col("game_slug"),
         block_of(F.col(f"{side}_blocks"), key).alias(f"{side}_block"),
         every_block(F.col(f"{other_side}_blocks")).alias(f"{other_side}_block"),
     ]

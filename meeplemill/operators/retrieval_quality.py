@@ -32,8 +32,7 @@ def hit_rates(quotes: DataFrame, retriever: Retriever, sizes: DataFrame) -> Data
     fewest, most = CHUNKS_RANGE
     asked = materialize(quotes.withColumns({"top_k_chunks": F.lit(most), "status": F.lit("ok")}))
     first_hits = (
-        retriever.nearest(asked, carry=["text"])
-        .join(asked, "question_id")
+        retriever.nearest(asked, carry=["text"], keep=["game_slug", "question"])
         .groupBy("question_id", "game_slug")
         .agg(F.min(F.when(F.contains("text", "question"), F.col("rank"))).alias("rank"))
     )
