Stop shuffling every question's passages in ask_rulebooks

Symptom: ask_rulebooks wrote and read 349 MB of shuffle for 0.024 GB of input.
Evidence: Regrouping the results by question moved a chunk's whole text once per citation (117 MB); ranking, the text join and the join back to the questions moved 56 MB more.
Fix: Serving takes the finished lists straight from the tiles and appends the rejected questions. Only rulebooks that span several tiles, and reused ids, are still regrouped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1034 -> 864 s, shuffle 4.14 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.09 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 306 -> 237 MB; at 6 GB of input CPU 4219 -> 3475 s, shuffle 36.87 -> 25.34 GB, spill 1.56 -> 0.00 GB, read 7.64 -> 7.50 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 338 -> 338 MB; with hot keys, at 1 GB of input CPU 990 -> 830 s, shuffle 3.93 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.09 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 340 -> 237 MB.

@@ -122,13 +122,22 @@ class Retriever:
         return settled.unionByName(self._merged(checked, chunks, split, carry, keep))
 
     def serve(self, questions: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-        """The checked questions with their ``nearest`` rows as ``results``, empty if rejected."""
+        """The checked questions with their ``nearest`` rows as ``results``, empty if rejected.
+
+        A list that one tile completes stays in that tile's task, so its texts are not shuffled.
+        """
         chunks = self._chunks_near(questions)
         checked = self._check(questions, chunks)
-        nearest = self.nearest(checked, carry)
-        in_order = F.sort_array(F.collect_list(F.struct(nearest.columns[1:])))
-        lists = nearest.groupBy("question_id").agg(in_order.alias("results"))
-        listed = checked.join(lists, "question_id", "left")
+        whole, split = _grids(checked, chunks)
+        settled = self._nearest(checked, chunks, whole, checked.columns, [*_RESULT_COLUMNS, *carry])
+        others = checked.where("status != 'ok'")
+        if size_of(split).rows:
+            pending = lookup_join(checked.where("status = 'ok'"), split, "game_slug", "left_semi")
+            nearest = self._merged(checked, chunks, split, carry)
+            in_order = F.sort_array(F.collect_list(F.struct(nearest.columns[1:])))
+            lists = nearest.groupBy("question_id").agg(in_order.alias("results"))
+            others = others.unionByName(pending).join(lists, "question_id", "left")
+        listed = settled.unionByName(others, allowMissingColumns=True)
         return listed.withColumn("results", F.coalesce("results", F.array()))
 
     def _check(self, questions: DataFrame, chunks: DataFrame) -> DataFrame:

@@ -92,6 +92,44 @@ def test_odd_questions_and_chunks_are_ranked_under_their_ids(session):
     ]
 
 
+def test_serving_shuffles_texts_only_on_their_way_to_the_tiles(spark):
+    asked = [(at, START, slug, text, 2) for at, (slug, text) in enumerate(MANY_QUESTIONS)]
+    retriever = retriever_over(spark, SHORT_BOOK + LONG_BOOK)
+
+    served = retriever.serve(input_frame(spark, "rule_questions", asked), carry=["text"])
+
+    (only_shuffle,) = shuffled_columns(served)
+    assert {"text", "embedding"} <= only_shuffle
+
+
+def test_short_and_long_books_are_served_together(session):
+    asked = [(at, START, slug, text, 2) for at, (slug, text) in enumerate(MANY_QUESTIONS)]
+    retriever = retriever_over(session, SHORT_BOOK + LONG_BOOK)
+
+    served = retriever.serve(input_frame(session, "rule_questions", asked), carry=["text"])
+
+    pages = {"mill": [1, 2], "tome": [101, 102]}
+    assert rows_of(served, "question_id", "results.rank", "results.page", "results.text") == [
+        (at, [1, 2], pages[slug], ["deal cards", "cards deal"]) for at, _, slug, _, _ in asked
+    ]
+
+
+def test_every_distinct_odd_question_is_served(session):
+    asked = input_frame(session, "rule_questions", ODD_QUESTIONS)
+    served = retriever_over(session, ODD_PAGES).serve(asked, carry=["text"])
+    assert rows_of(served, "question_id", "question", "status", "results.page") == [
+        (1, "score points", "ok", [2, 1, 3]),
+        (2, "???", "ok", [1]),
+        (3, None, "invalid", []),
+        (4, "deal cards", "invalid", []),
+        (5, "", "invalid", [1, 2]),
+        (5, "deal cards", "ok", [1, 2]),
+        (5, "score points", "ok", [1, 2]),
+        (6, "deal cards", "ok", [1, 1]),
+        (None, "deal cards", "ok", []),
+    ]
+
+
 def test_copies_of_a_much_cited_text_are_made_a_few_at_a_time():
     asked, text = 2000, "rule " * 200
     rows = pa.table({"top_k_chunks": [None] + [1] * asked, "text": [text] + [None] * asked})
