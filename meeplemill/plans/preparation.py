@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meeplemill.operators import audit, tags
@@ -15,6 +15,7 @@ from meeplemill.operators.catalog import (
     lookup_entries,
     one_row_per_game,
 )
+from meeplemill.operators.joins import block_of
 from meeplemill.operators.liked_lists import parse_liked_lists
 from meeplemill.operators.profiling import stacked
 from meeplemill.operators.ratings import STORED_RATING_COLUMNS, clean_ratings, user_directory
@@ -105,14 +106,19 @@ def check_exports(
     *,
     strict: bool = False,
 ) -> DataFrame:
-    """Read both stored tables back, log their first rows and apply the four size checks."""
+    """Read both stored tables back, log their first rows and apply the four size checks.
+
+    Only the checks read all ratings. They note how high the first rows' user ids can be, so that
+    the search for those rows skips every Parquet page without so low an id.
+    """
     games, ratings = (read_export(spark, folder, name) for name in (GAMES_TABLE, RATINGS_TABLE))
-    checks, previews = run_together(
-        spark,
-        lambda: materialize(audit.export_checks(games, ratings, minimums)),
-        lambda: _first_rows(games, ratings).collect(),
-    )
-    for preview in previews:
+    lowest = Observation()
+    figures = audit.export_checks(games, ratings.observe(lowest, *_lowest_user_ids()), minimums)
+    checks = report_table(spark, figures.collect(), figures.schema.toDDL())
+    user_ids = [user_id for user_id in lowest.get.values() if user_id is not None]
+    if len(user_ids) == PREVIEW_ROWS:
+        ratings = ratings.where(F.isnull("user_id") | (F.col("user_id") <= max(user_ids)))
+    for preview in _first_rows(games, ratings).collect():
         log.info("%s: %s", preview.table_name, preview.row)
     if strict and (missed := audit.missed_checks(checks)):
         raise ExportTooSmallError("; ".join(missed))
@@ -241,6 +247,18 @@ def _export_both(spark: SparkSession, data_dir: str, folder: str) -> dict[str, i
     return {GAMES_TABLE: game_rows, RATINGS_TABLE: rating_rows}
 
 
+def _lowest_user_ids() -> list[Column]:
+    """Aggregates: the lowest ``user_id`` in each of ``PREVIEW_ROWS`` blocks of games.
+
+    They come from different ratings, so none of the first rows has an id above them all.
+    """
+    block = block_of(PREVIEW_ROWS, "game_id")
+    return [
+        F.min(F.when(block == number, F.col("user_id"))).alias(f"block_{number}")
+        for number in range(PREVIEW_ROWS)
+    ]
+
+
 def _first_rows(games: DataFrame, ratings: DataFrame) -> DataFrame:
     shown = {
         GAMES_TABLE: games.select("game_id", "name", "min_players", "max_players", "bayes_average"),
